@@ -1,0 +1,12 @@
+"""The reporting period that the ready-made queries cover unless they are given another."""
+
+from datetime import date, timedelta
+
+from tallyspark.scope import DateRange
+
+FIRST_SALE_DAY = date(2025, 2, 17)
+REPORT_DAY = date(2025, 4, 1)
+YESTERDAY = REPORT_DAY - timedelta(days=1)
+
+ALL_DAYS = DateRange(FIRST_SALE_DAY, REPORT_DAY)
+CLOSED_DAYS = DateRange(FIRST_SALE_DAY, YESTERDAY)
