@@ -3,3 +3,35 @@
 A query that stores something does so in a new folder under the cluster's checkpoint directory.
 To keep state from one run to the next, call its job in `tallyspark.jobs` with a folder of your own.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "verification",
+    "checks",
+    "api",
+    "drops",
+    "warehouse",
+    "audits",
+    "disputes",
+    "billing",
+    "estimates",
+    "streams",
+)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the topic modules."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
