@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from tallyspark.functions.dates import report_date
 from tallyspark.operators import flags, verdict_reports
 from tallyspark.operators.checks import ERROR, PASS, full_verdicts
-from tallyspark.operators.ratio_checks import RATIO_CHECKS
-from tallyspark.operators.roster import enrolled_tenants
 from tallyspark.operators.frames import stack
+from tallyspark.operators.ratio_checks import RATIO_CHECKS
+from tallyspark.operators.roster import enrolled_tenants, on_local_yesterday
 from tallyspark.operators.verdict_summaries import system_outcomes
 from tallyspark.scope import Scope
 from tallyspark.sinks.folder import Folder
@@ -31,10 +32,10 @@ log = logging.getLogger(__name__)
 def run_trailing(tables: Tables, scope: Scope, out: Folder, export: bool = False) -> DataFrame:
     """Verify a span of days for reporting. The tenants' flags are left alone.
 
-    Writes `results`, `digest` and on request `export`. Each is divided by system, and only the
-    systems in scope are replaced.
+    Writes `results`, `digest` and on request `export` under `trailing`. Each is divided by system,
+    and only the systems in scope are replaced.
     """
-    systems = scope.supported_systems
+    systems, out = scope.supported_systems, out / "trailing"
     results = StoredTable(out / "results", ["crm_name"])
     results.replace_partitions(full_verdicts(tables, scope), also=systems)
     verdicts = results.read_last_write()
@@ -71,7 +72,7 @@ def run_scheduled(tables: Tables, scope: Scope, out: Folder) -> DataFrame:
         raise RuntimeError(f"none of {', '.join(systems)} could be verified; see the log")
     enrolled = enrolled_tenants(tables["tenants"], tables["crm_credentials"], scope)
     outcomes = system_outcomes(stack(*finished), enrolled, systems, crashed)
-    return StoredTable(out / "outcomes").replace(outcomes).read()
+    return StoredTable(out / "trailing" / "outcomes").replace(outcomes).read()
 
 
 def run_daily(
@@ -79,12 +80,12 @@ def run_daily(
 ) -> DataFrame:
     """Verify the days in scope and, unless it is a dry run, set the tenants' flags.
 
-    Writes `results`, on request `export`, and what `update_flags` writes.
+    Writes `results` and on request `export` under `daily`, and what `update_flags` writes.
     """
     judged = full_verdicts(tables, scope).withColumn("is_verified", F.col("status") == PASS)
-    verdicts = StoredTable(out / "results").replace(judged).read()
+    verdicts = StoredTable(out / "daily" / "results").replace(judged).read()
     if export:
-        _write_stage_export(verdicts, scope, out)
+        _write_stage_export(verdicts, scope, out / "daily")
     if not dry_run:
         update_flags(tables, verdicts, out)
     return verdicts
@@ -108,15 +109,23 @@ def run_ratio_check(
     out: Folder,
     dry_run: bool = False,
     export: bool = False,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Run one system's quick check and set each tenant's flag from its latest PASS or FAIL.
 
-    Writes `results`, on request `export`, and what `update_flags` writes.
+    Writes `results` and on request `export` under `<system>_ratio`, and what `update_flags` writes.
+
+    Args:
+        now: Of the days in scope, judge only the one that is each tenant's own yesterday then.
     """
-    verdicts = StoredTable(out / "results").replace(RATIO_CHECKS[system](tables, scope)).read()
+    judged = RATIO_CHECKS[system](tables, scope)
+    if now is not None:
+        judged = on_local_yesterday(judged, tables["tenant_status"], now)
+    folder = out / f"{system}_ratio"
+    verdicts = StoredTable(folder / "results").replace(judged).read()
     if export:
         in_order = verdicts.orderBy(*TENANT_DAY)
-        csv_report(out / "export").replace(
+        csv_report(folder / "export").replace(
             in_order.withColumn("sale_date", report_date(F.col("sale_date")))
         )
     if not dry_run:

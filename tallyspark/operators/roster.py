@@ -1,5 +1,7 @@
 """Which tenants are checked, against which commerce system, and on which clock."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,15 +61,25 @@ def tenant_days(tenants: DataFrame, credentials: DataFrame, scope: Scope) -> Dat
     return with_days(checked, scope.days)
 
 
+def with_zone(rows: DataFrame, tenant_status: DataFrame) -> DataFrame:
+    """Add the `zone_name` of each row's tenant."""
+    zone = zone_name(F.col("timezone"), region_names(rows.sparkSession))
+    settings = tenant_status.select("client_id", "timezone")
+    return rows.join(settings, "client_id", "left").withColumn("zone_name", zone).drop("timezone")
+
+
+def on_local_yesterday(rows: DataFrame, tenant_status: DataFrame, now: datetime) -> DataFrame:
+    """Keep the rows whose `sale_date` is the last whole day where their tenant is, at `now`."""
+    utc_clock = F.lit(f"{now.astimezone(timezone.utc):%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
+    today = F.convert_timezone(F.lit("UTC"), F.col("zone_name"), utc_clock).cast("date")
+    return with_zone(rows, tenant_status).where(F.col("sale_date") == today - 1).drop("zone_name")
+
+
 def local_day_bounds(tenants: DataFrame, tenant_status: DataFrame, days: DateRange) -> DataFrame:
     """For each given tenant and day, the first and last second of its local day on the API clock."""
-    zone = zone_name(F.col("timezone"), region_names(tenants.sparkSession))
-    zoned = tenants.join(tenant_status, "client_id", "left").select(
-        "client_id", zone.alias("zone_name")
-    )
     midnight = F.col("sale_date").cast("timestamp_ntz")
     last_second = midnight + F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
-    return with_days(zoned, days).select(
+    return with_days(with_zone(tenants, tenant_status), days).select(
         "client_id",
         "sale_date",
         "zone_name",

@@ -31,6 +31,14 @@ def board_revenue_sync(
     )
 
 
+def board_update_plan(
+    spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
+) -> DataFrame:
+    """Preview the board sync: each reported tenant's new values, and its record if it has one."""
+    tables = Tables(spark, data_dir)
+    return billing.board_updates(billing.accounts(tables, report_day), tables["board_records"])
+
+
 def tier_change_feed(
     spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
 ) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.jobs import freshness as jobs
 from tallyspark.operators import disputes, freshness
-from tallyspark.operators.freshness import ALERT, CHARGEBACK
+from tallyspark.operators.frames import stack
+from tallyspark.operators.freshness import ALERT, CHARGEBACK, FEEDS
 from tallyspark.plans.defaults import CLOSED_DAYS, YESTERDAY
 from tallyspark.scope import DateRange
 from tallyspark.sinks.folder import new_run_folder
@@ -30,6 +31,21 @@ def freshness_digest(spark: SparkSession, data_dir: str, end: date = YESTERDAY)
     return jobs.write_notices(Tables(spark, data_dir), end, new_run_folder(spark))
 
 
+def freshness_notices(spark: SparkSession, data_dir: str, end: date = YESTERDAY) -> DataFrame:
+    """Give the text of each feed's notice, ready to be posted."""
+    tables = Tables(spark, data_dir)
+    coverage = freshness.coverage(tables["tenants"], tables["dispute_events"], end)
+    return freshness.notices(coverage, end)
+
+
+def silent_feed_tenants(spark: SparkSession, data_dir: str, end: date = YESTERDAY) -> DataFrame:
+    """List, as rows to act on, the active tenants that a feed has not reached in 3 or 7 days."""
+    tables = Tables(spark, data_dir)
+    tenants, events = tables["tenants"], tables["dispute_events"]
+    reports = {feed: freshness.feed_report(tenants, events, feed, end) for feed in FEEDS}
+    return stack(*[freshness.silent_tenants(report, feed) for feed, report in reports.items()])
+
+
 def dispute_feed_gaps(
     spark: SparkSession, data_dir: str, days: DateRange = CLOSED_DAYS
 ) -> DataFrame:

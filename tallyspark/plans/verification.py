@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.jobs import verification as jobs
 from tallyspark.models import failure_causes
-from tallyspark.operators import verdict_reports, verdict_summaries
-from tallyspark.operators.checks import VERDICT_COLUMNS, full_verdicts
+from tallyspark.operators import flags, verdict_reports, verdict_summaries
+from tallyspark.operators.checks import ERROR, VERDICT_COLUMNS, full_verdicts
 from tallyspark.plans.defaults import CLOSED_DAYS, FIRST_SALE_DAY, REPORT_DAY, YESTERDAY
 from tallyspark.scope import FLAGGED, NESTED, TOTALS, DateRange, Scope
 from tallyspark.sinks.folder import materialize, new_run_folder
@@ -88,6 +88,22 @@ def verification_export(spark: SparkSession, data_dir: str, scope: Scope = TRAIL
     return verdict_reports.stage_report(verdicts).drop("sale_date")
 
 
+def verification_console_rows(
+    spark: SparkSession, data_dir: str, scope: Scope = TRAILING
+) -> DataFrame:
+    """Render the trailing run for a terminal, one line of short texts per tenant and day."""
+    verdicts = full_verdicts(Tables(spark, data_dir), scope)
+    return verdict_reports.console_rows(verdict_reports.stage_report(verdicts).drop("sale_date"))
+
+
+def latest_tenant_verdicts(
+    spark: SparkSession, data_dir: str, scope: Scope = TRAILING
+) -> DataFrame:
+    """Give each tenant's last day that could be judged, and whether all its systems passed then."""
+    verdicts = full_verdicts(Tables(spark, data_dir), scope)
+    return flags.latest_flags(verdicts.where(verdicts["status"] != ERROR))
+
+
 def failure_digest_lines(spark: SparkSession, data_dir: str, scope: Scope = TRAILING) -> DataFrame:
     """Word every day that did not pass as one line for the digest."""
     verdicts = full_verdicts(Tables(spark, data_dir), scope)

@@ -100,3 +100,11 @@ class Scope:
     def supported_systems(self) -> tuple[str, ...]:
         """The systems in scope that have a check."""
         return tuple(name for name in SYSTEMS if self.systems is None or name in self.systems)
+
+    def covers_verdicts(self) -> Column:
+        """A filter for those stored verdicts that lie within this scope."""
+        tenant = F.col("client_id")
+        covered = self.days.covers("sale_date") & ~tenant.isin(*self.excluded)
+        if self.systems is not None:
+            covered &= F.col("crm_name").isin(*self.systems)
+        return covered if self.tenant is None else covered & (tenant == self.tenant)

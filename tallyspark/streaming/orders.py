@@ -7,6 +7,7 @@ untouched on disk. Every merge is idempotent, so a replayed batch changes nothin
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,9 +25,9 @@ from tallyspark.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 def keep_drop_orders(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> DataFrame:
-    """Maintain `drop_orders`, the winning row of every order; set `undated_drops` aside."""
+    """Maintain `live_drop_orders`, the winning row of every order; set `undated_drops` aside."""
     landing = tables.stream("order_drops", pace.files_per_batch)
-    orders = StoredTable(out / "drop_orders", ["sale_date"])
+    orders = StoredTable(out / "live_drop_orders", ["sale_date"])
     quarantine = StoredTable(out / "undated_drops", ["batch_id"])
 
     def winners(rows: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def keep_drop_orders(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> Data
             partial(quarantine.replace_partitions, undated.withColumn("batch_id", F.lit(batch_id))),
         )
 
-    run_stream(landing, "append", store, out, pace)
+    run_stream(landing, "append", store, orders, pace)
     return orders.read_or(no_rows(tables.spark, winners(landing).schema))
 
 
@@ -74,13 +75,20 @@ def keep_replication_pairs(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -
     return _keep_derived(events, "start_date", replication.match_loads, "replication_pairs", out, pace)
 
 
-def _keep_derived(rows: DataFrame, day: str, derive, name: str, out: Folder, pace: Pace) -> DataFrame:
+def _keep_derived(
+    rows: DataFrame,
+    day: str,
+    derive: Callable[[DataFrame], DataFrame],
+    name: str,
+    out: Folder,
+    pace: Pace,
+) -> DataFrame:
     """Remember the stream's distinct rows, and derive the named table anew for each touched day."""
-    seen, derived = StoredTable(out / "seen", [day]), StoredTable(out / name, [day])
+    seen, derived = StoredTable(out / f"{name}_input", [day]), StoredTable(out / name, [day])
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         seen.merge(batch.distinct(), lambda stored, new: stored.unionByName(new).distinct())
         derived.replace_partitions(derive(seen.read_last_write()))
 
-    run_stream(rows, "append", store, out, pace)
+    run_stream(rows, "append", store, derived, pace)
     return derived.read() if derived.exists() else derive(no_rows(out.spark, rows.schema))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyspark.sinks.folder import Folder
+from tallyspark.sinks.table import StoredTable
 
 
 @dataclass(frozen=True)
@@ -31,10 +31,10 @@ def run_stream(
     rows: DataFrame,
     output_mode: str,
     store_batch: Callable[[DataFrame, int], object],
-    out: Folder,
+    table: StoredTable,
     pace: Pace,
 ) -> None:
-    """Hand every batch to `store_batch`, resuming from the checkpoint in `out`.
+    """Hand every batch to `store_batch`, resuming from a checkpoint in the table's folder.
 
     After a stop, Spark replays the batch that was under way. Storing a batch twice must therefore
     leave the same tables as storing it once.
@@ -43,7 +43,7 @@ def run_stream(
     query = (
         rows.writeStream.outputMode(output_mode)
         .foreachBatch(store_batch)
-        .option("checkpointLocation", (out / "checkpoint").path)
+        .option("checkpointLocation", (table.folder / "_checkpoint").path)
         .trigger(**trigger)
         .start()
     )

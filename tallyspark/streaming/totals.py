@@ -31,7 +31,7 @@ def keep_dispute_counts(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> D
     def store(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(changed, ["feed", "client_id", "event_date"])
 
-    run_stream(counts, "update", store, out, pace)
+    run_stream(counts, "update", store, table, pace)
     return table.read_or(no_rows(tables.spark, counts.schema))
 
 
@@ -44,7 +44,7 @@ def keep_daily_revenue(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> Da
         active = active_tenants(tables["tenants"]).select("client_id")
         table.upsert(changed.join(active, "client_id"), ["client_id", "report_date"])
 
-    run_stream(sums, "update", store, out, pace)
+    run_stream(sums, "update", store, table, pace)
     return table.read_or(no_rows(tables.spark, sums.schema))
 
 
@@ -64,7 +64,7 @@ def keep_feed_states(tables: Tables, end: date, out: Folder, pace: Pace = CATCH_
         deliveries.replace(all_days)
         refresh_states()
 
-    run_stream(days, "complete", store, out, pace)
+    run_stream(days, "complete", store, states, pace)
     # Without new files there is no batch, and that is just when the feeds are falling silent.
     if states.progress() != end.isoformat():
         refresh_states()
@@ -96,5 +96,5 @@ def keep_api_health(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> DataF
     def store(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(changed, ["crm_name", "window_start"])
 
-    run_stream(windows, "update", store, out, pace)
+    run_stream(windows, "update", store, table, pace)
     return table.read_or(no_rows(tables.spark, windows.schema))
