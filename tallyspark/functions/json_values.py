@@ -2,27 +2,41 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyspark.functions.logic import is_true
+from tallyspark.functions.logic import is_true, once
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "complaint",
+}
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether the whole text is one valid JSON object; never null.
+    """Whether the whole text is one valid JSON object; never null."""
+    reached_end = F.from_json(_wrapped(text), "reached_end boolean", _STANDARD_JSON)["reached_end"]
+    return is_true(text.rlike(r"\A[ \t\r\n]*\{") & reached_end)
 
-    Spark's parser keeps the good beginning of a cut-off text and ignores whatever follows the first
-    value. So the text is wrapped in an object whose last field the parser only reaches by skipping
-    over exactly one well-formed value. Skipping builds nothing, which keeps the test cheap.
+
+def parse_object(text: Column, schema: str) -> Column:
+    """Read a JSON object by a declared schema; null unless the whole text is one valid object.
+
+    Absent and wrongly typed fields are null. The parser complains of a wrong type as it does of
+    broken syntax, so after a complaint, and only then, the text is gone over a second time.
     """
-    wrapped = F.concat(F.lit('{"skipped":'), text, F.lit(',"reached":true}'))
-    reached = F.from_json(wrapped, "reached boolean", _STANDARD_JSON)["reached"]
-    return is_true(text.rlike(r"\A[ \t\r\n]*\{") & reached)
+    wrapper = (
+        StructType()
+        .add("value", StructType.fromDDL(schema))
+        .add("reached_end", "boolean")
+        .add("complaint", "string")
+    )
 
+    def value_if_valid(parsed: Column) -> Column:
+        is_clean = is_true(parsed["reached_end"] & parsed["complaint"].isNull())
+        return F.when(is_clean | is_json_object(text), parsed["value"])
 
-def parse(text: Column, schema: str) -> Column:
-    """Read a JSON object by a declared schema. Absent and wrongly typed fields are null."""
-    return F.from_json(text, schema, _STANDARD_JSON)
+    return once(F.from_json(_wrapped(text), wrapper, _STANDARD_JSON), value_if_valid)
 
 
 def as_text(value: Column) -> Column:
@@ -31,11 +45,20 @@ def as_text(value: Column) -> Column:
 
 
 def is_number(value: Column, number: int) -> Column:
-    """Whether a variant is that number, as opposed to a string or boolean that converts to it."""
-    is_numeric = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return is_true(is_numeric & (value.try_cast("double") == number))
+    """Whether a variant is that number, as opposed to a string that spells it."""
+    reads_so = as_text(value).isin(str(number), str(float(number)))
+    return is_true(reads_so) & (F.schema_of_variant(value) != "STRING")
 
 
 def as_count(value: Column) -> Column:
     """A variant holding an integer or a string of digits, as bigint; null for anything else."""
     return F.when(F.to_json(value).rlike(r'\A(-?[0-9]+|"[0-9]+")\z'), value.try_cast("bigint"))
+
+
+def _wrapped(text: Column) -> Column:
+    """The text inside an object whose last field is reached only past one well-formed value.
+
+    By itself, Spark's parser keeps the good beginning of a cut-off text and ignores whatever
+    follows the first value.
+    """
+    return F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}'))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from typing import Any
 
@@ -35,3 +35,8 @@ def case_of(selector: Column | str, branches: Mapping[Any, Any], default: Any =
 
 def or_zero(count: Column | str) -> Column:
     return F.coalesce(count, F.lit(0))
+
+
+def once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(costly)`, evaluating `costly` a single time however often `use` refers to it."""
+    return F.transform(F.array(costly), use)[0]

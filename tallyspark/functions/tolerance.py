@@ -33,9 +33,7 @@ class Tolerance:
 
     def allowed(self, volume: Column) -> Column:
         """The mismatches tolerated at this volume; null if the volume is unknown."""
-        expected = F.greatest(volume, F.lit(0)) * self.rate
-        limit = F.greatest(F.lit(self.floor), expected + self.z * F.sqrt(expected))
-        return F.when(volume.isNotNull(), limit)
+        return F.when(volume >= 0, self._limit(volume)).when(volume < 0, self.floor)
 
     def allowed_pct(self, volume: Column) -> Column:
         """The tolerated mismatches as a percentage of the volume; 100 for no volume."""
@@ -43,11 +41,15 @@ class Tolerance:
 
     def agree(self, first: Column, second: Column) -> Column:
         """Whether two counts match in both directions; false if either is unknown."""
-        return is_true(F.abs(first - second) <= self.allowed(F.greatest(first, second)))
+        return is_true(F.abs(first - second) <= self._limit(F.greatest(first, second)))
 
     def keeps_up(self, source: Column, copy: Column) -> Column:
         """Whether a copy is not too far short of its source. A surplus always passes."""
-        return is_true(source - copy <= self.allowed(source))
+        return is_true(source - copy <= self._limit(source))
+
+    def _limit(self, count: Column) -> Column:
+        expected = count * self.rate
+        return F.greatest(F.lit(self.floor), expected + self.z * F.sqrt(expected))
 
 
 DEFAULT_TOLERANCE = Tolerance()

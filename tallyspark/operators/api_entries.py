@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import strict_clock_time
-from tallyspark.functions.json_values import parse
 from tallyspark.functions.logic import or_zero
 from tallyspark.operators.paging import PAGE, last_fetches
 from tallyspark.scope import FLAGGED, IDLIST, NESTED, TOTALS
@@ -94,8 +93,8 @@ def _entries(
     calls = calls.where(F.col("crm_name") == system)
     if requests:
         calls = calls.where(F.col("request").isin(*requests))
-    body = F.when(api_bodies.is_good_call(), parse(F.col("body"), api_bodies.BODY_SCHEMAS[system]))
-    listed = calls.withColumn("body", body).withColumn("entries", entries_of(F.col("body")))
+    parsed = calls.withColumn("body", api_bodies.good_body(system))
+    listed = parsed.withColumn("entries", entries_of(F.col("body")))
     return last_fetches(listed, ["entries"]).select(
         *PAGE, "fetch_id", F.posexplode("entries").alias("entry_no", "entry")
     )

@@ -66,6 +66,7 @@ VERDICT_COLUMNS = [
     "sync_pass",
     "enrichment_pass",
 ]
+_REPORT_COLUMNS = ["client_name", "step_failed", "api_total", "staged_count"]
 
 # What a core check may report besides its status, and the type of each figure.
 _CORE_FIGURES = {
@@ -113,9 +114,9 @@ def core_verdicts(
         reported = {system: c.figures[name] for system, c in checks.items() if name in c.figures}
         return F.when(~is_error, case_of("crm_name", reported)).cast(_CORE_FIGURES[name])
 
-    return counts.withColumn("error", error).withColumns(
-        {"status": status_of(is_error, passed), **{name: figure(name) for name in _CORE_FIGURES}}
-    )
+    judged = counts.withColumns({"error": error, "core_passed": passed})
+    figures = {name: figure(name) for name in _CORE_FIGURES}
+    return judged.withColumns({"status": status_of(is_error, F.col("core_passed")), **figures})
 
 
 def full_verdicts(
@@ -127,7 +128,7 @@ def full_verdicts(
     and not an ERROR. Besides `VERDICT_COLUMNS`, the rows hold what the reports need.
     """
     core = core_verdicts(tables, scope, tolerance, [WAREHOUSE, ANALYTICS])
-    is_error = F.col("status") == ERROR
+    is_error = F.col("error").isNotNull()
     warehouse, analytics, enriched = F.col("wh_count"), F.col("an_count"), F.col("enriched_count")
     later_hops = {
         "wh_count": warehouse,
@@ -136,11 +137,15 @@ def full_verdicts(
         "sync_pass": tolerance.agree(warehouse, analytics),
         "enrichment_pass": tolerance.agree(analytics, enriched),
     }
-    judged = core.withColumns({name: F.when(~is_error, hop) for name, hop in later_hops.items()})
-    passed = (F.col("status") == PASS) & F.col("sync_pass") & F.col("enrichment_pass")
-    return judged.withColumns(
-        {"core_status": F.col("status"), "status": status_of(is_error, passed)}
-    ).select(*VERDICT_COLUMNS, "client_name", "step_failed", "api_total", "staged_count")
+    passed = F.col("core_passed") & later_hops["sync_pass"] & later_hops["enrichment_pass"]
+    judged = core.withColumns(
+        {
+            **{name: F.when(~is_error, hop) for name, hop in later_hops.items()},
+            "core_status": F.col("status"),
+            "status": status_of(is_error, passed),
+        }
+    )
+    return judged.select(*VERDICT_COLUMNS, *_REPORT_COLUMNS)
 
 
 def sync_check(

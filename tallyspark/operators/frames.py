@@ -39,8 +39,8 @@ def keep_best(
     This is an aggregate rather than a ranking window, so each task sends on only its own best row
     of a key. `totals` are further aggregates over all rows of the key.
     """
-    best = F.max_by(F.struct(*columns), F.struct(*rank)).alias("best")
-    grouped = rows.groupBy(*keys).agg(best, *totals)
+    ranked = rows.withColumns({"best": F.struct(*columns), "rank": F.struct(*rank)})
+    grouped = ranked.groupBy(*keys).agg(F.max_by("best", "rank").alias("best"), *totals)
     return grouped.select(*["best.*" if name == "best" else name for name in grouped.columns])
 
 

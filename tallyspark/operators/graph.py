@@ -1,4 +1,4 @@
-"""Graph algorithms on DataFrames whose nodes are strings.
+"""Graph algorithms on DataFrames whose nodes are named by strings.
 
 Both need a number of passes that grows with the logarithm of the graph's size. Every pass is
 written to the shared directory, so plans stay short and a lost executor costs one pass at most.
@@ -11,10 +11,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.logic import or_zero
 from tallyspark.operators.frames import lookup, stack
 from tallyspark.sinks.folder import materialize
 
@@ -25,42 +24,31 @@ HOPS_PER_PASS = 3
 CHUNK_BYTES = 128 * 1024 * 1024
 
 
-def find_roots(parents: DataFrame) -> DataFrame:
-    """Follow `node -> parent` links to their end, by pointer jumping.
+def follow_to_roots(pointers: DataFrame) -> DataFrame:
+    """Advance every node's pointer to the end of its path, by pointer jumping.
 
-    Returns `node`, `root` and `depth` for every node that has a parent. Root and depth are null if
-    the path runs into a cycle.
+    A row says that `node` reaches `target` in `depth` steps, and whether that `is_final`. Every
+    target that is not final needs a row of its own. Any other columns describe the target and move
+    along with it. Rows that are still not final in the result run into a cycle.
     """
-    pending = materialize(
-        parents.select(
-            "node",
-            F.col("parent").alias("root"),
-            F.lit(1).cast("bigint").alias("depth"),
-            F.lit(False).alias("is_final"),
-        )
-    )
-    finished: list[DataFrame] = []
+    is_final = F.col("is_final")
+    pointers = materialize(pointers)
+    pending = pointers.where(~is_final)
+    # A path only ever lands on today's targets, so the other final rows can stay out of the loop.
+    landings = pointers.where(is_final).join(pending.select(F.col("target").alias("node")), "node", "semi")
+    landings, finished = materialize(landings), []
+
     before, remaining = None, pending.count()
     # The pending node nearest to a root always finishes, so a pass without progress leaves cycles.
     while remaining and remaining != before:
-        pointers = stack(pending, *finished).select(
-            F.col("node").alias("root"), F.struct("root", "depth", "is_final").alias("onward")
-        )
+        known = stack(pending, landings, *finished)
         for _ in range(HOPS_PER_PASS):
-            pending = pending.join(pointers, "root", "left").select(
-                "node",
-                F.coalesce("onward.root", "root").alias("root"),
-                F.try_add("depth", or_zero("onward.depth")).alias("depth"),
-                F.coalesce("onward.is_final", F.lit(True)).alias("is_final"),
-            )
+            pending = _hop(pending, known)
         advanced = materialize(pending)
-        finished.append(advanced.where("is_final"))
-        pending = advanced.where(~F.col("is_final"))
+        finished.append(advanced.where(is_final))
+        pending = advanced.where(~is_final)
         before, remaining = remaining, pending.count()
-    endless = pending.withColumns(
-        {"root": F.lit(None).cast("string"), "depth": F.lit(None).cast("bigint")}
-    )
-    return stack(*finished, endless).drop("is_final")
+    return stack(pointers.where(is_final), *finished, pending)
 
 
 def connected_components(edges: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -70,6 +58,8 @@ def connected_components(edges: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
     leader for each piece. A node with different leaders in different chunks ties these together,
     and those ties are the next, much smaller graph. Leaders are drawn by a fresh hash in every
     pass, so that long paths shrink as fast as anything else. No component has to fit in one task.
+
+    The edges should be distinct. A node's row is repeated for each chunk that held it.
     """
     levels = []
     for seed in itertools.count():
@@ -84,27 +74,36 @@ def connected_components(edges: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
             )
             .mapInArrow(_chunk_contraction(chunk_bytes), "node string, leader string, rank bigint")
         )
-        lowest = F.min(F.struct("rank", "leader"))["leader"]
-        labels = pieces.groupBy("node").agg(lowest.alias("component"), F.count("*").alias("chunks"))
-        levels.append(labels.drop("chunks"))
-        edges = materialize(
-            pieces.join(labels.where(F.col("chunks") > 1), "node")
-            .where(F.col("leader") != F.col("component"))
-            .select(F.col("component").alias("node"), F.col("leader").alias("other"))
-            .distinct()
-        )
-        if edges.isEmpty():
+        levels.append(pieces.select("node", F.col("leader").alias("component")))
+        shared = materialize(pieces.groupBy("node").count().where(F.col("count") > 1))
+        if shared.isEmpty():
             break
+        # The window holds one row for each chunk in which the node occurs.
+        lowest = F.min(F.struct("rank", "leader")).over(Window.partitionBy("node"))["leader"]
+        ties = pieces.join(shared, "node").select(lowest.alias("node"), F.col("leader").alias("other"))
+        edges = ties.where(F.col("node") != F.col("other"))
 
     resolved = levels.pop()
     for labels in reversed(levels):
-        renames = resolved.select(F.col("node").alias("component"), F.col("component").alias("final"))
+        renames = resolved.distinct().toDF("component", "final")
         resolved = lookup(labels, renames, ["component"]).select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return resolved
 
 
+def _hop(pointers: DataFrame, known: DataFrame) -> DataFrame:
+    """Point every unfinished row at whatever its target is known to point at."""
+    moving = [name for name in known.columns if name != "node"]
+    onward = known.select(F.col("node").alias("target"), F.struct(*moving).alias("onward"))
+    advanced = {name: F.col("onward")[name] for name in moving}
+    advanced["depth"] = F.try_add("depth", "onward.depth")
+    return pointers.join(onward, "target", "left").select(
+        "node",
+        *[F.when(F.col("is_final"), F.col(name)).otherwise(advanced[name]).alias(name) for name in moving],
+    )
+
+
 def _chunk_contraction(
     chunk_bytes: int,
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

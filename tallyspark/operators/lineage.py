@@ -7,7 +7,7 @@ from tallyspark.functions.logic import all_present, is_true
 from tallyspark.functions.rules import is_current
 from tallyspark.functions.text import empty_as_null, normal_email, words
 from tallyspark.operators.frames import lookup, stack
-from tallyspark.operators.graph import connected_components, find_roots
+from tallyspark.operators.graph import connected_components, follow_to_roots
 from tallyspark.sinks.folder import materialize
 from tallyspark.sources.schemas import ORDER
 
@@ -21,28 +21,38 @@ def ancestor_roots(wh_orders: DataFrame) -> DataFrame:
     ancestor = F.min(empty_as_null(F.col("ancestor_order_id")))
     orders = materialize(_orders(wh_orders, _order_node(ancestor).alias("parent")))
     has_parent = F.col("parent").isNotNull()
-    known = orders.select(F.col("node").alias("parent"))
-    paths = find_roots(orders.where(has_parent).join(known, "parent", "left_semi"))
-
-    # An order without a known parent has no path, and is its own root.
-    own_root = F.col("has_path").isNull()
-    located = orders.join(paths.withColumn("has_path", F.lit(True)), "node", "left").select(
-        *ORDER,
-        F.when(own_root, F.col("node")).otherwise(F.col("root")).alias("root"),
-        F.when(own_root, 0).otherwise(F.col("depth")).cast("int").alias("depth"),
-    )
-    roots = orders.select(
-        F.col("node").alias("root"),
+    as_root = F.struct(
         F.when(has_parent, "dangling").otherwise("rooted").alias("outcome"),
         F.col("order_id").alias("root_order_id"),
         F.col("is_test").alias("root_is_test"),
     )
-    return located.join(roots, "root", "left").select(
+    parents = orders.select(F.col("node").alias("parent"), as_root.alias("parent_as_root"))
+    is_linked = F.col("parent_as_root").isNotNull()
+    first_steps = (
+        orders.where(has_parent)
+        .join(parents, "parent", "left")
+        .select(
+            "node",
+            F.col("parent").alias("target"),
+            is_linked.cast("int").alias("depth"),
+            (~is_linked | (F.col("parent_as_root.outcome") == "rooted")).alias("is_final"),
+            F.coalesce("parent_as_root", as_root).alias("root"),
+        )
+    )
+    is_final = F.col("is_final")
+    followers = follow_to_roots(first_steps).select(
+        *_order_of(F.col("node")),
+        *[F.when(is_final, F.col(name)).alias(name) for name in ("depth", "root")],
+    )
+    first_orders = orders.where(~has_parent).select(
+        *ORDER, F.lit(0).alias("depth"), as_root.alias("root")
+    )
+    return stack(first_orders, followers).select(
         *ORDER,
-        F.coalesce("outcome", F.lit("cycle")).alias("outcome"),
-        "root_order_id",
+        F.coalesce("root.outcome", F.lit("cycle")).alias("outcome"),
+        "root.root_order_id",
         "depth",
-        "root_is_test",
+        "root.root_is_test",
     )
 
 
@@ -60,16 +70,16 @@ def linked_groups(wh_orders: DataFrame, drops: DataFrame) -> DataFrame:
         words(F.col("client_id"), "@", normal_email(F.col("bill_email"))).alias("node"),
         _order_node(F.col("order_id")).alias("other"),
     )
-    links = (
+    links = materialize(
         stack(ancestry, addresses)
         .where(all_present("node", "other"))
         .distinct()
         .join(orders.select(F.col("node").alias("other")), "other")
     )
     members = materialize(
-        orders.join(connected_components(links), "node", "left").select(
-            *ORDER, "is_test", F.coalesce("component", "node").alias("component")
-        )
+        orders.join(connected_components(links), "node", "left")
+        .distinct()
+        .select(*ORDER, "is_test", F.coalesce("component", "node").alias("component"))
     )
     groups = members.groupBy("component").agg(
         F.min("order_id").alias("group_id"),
@@ -86,6 +96,11 @@ def _order_node(order_id: Column) -> Column:
     return words(F.col("client_id"), "#", order_id)
 
 
+def _order_of(node: Column) -> list[Column]:
+    parts = F.split(node, "#", 2)
+    return [parts[0].cast("bigint").alias("client_id"), parts[1].alias("order_id")]
+
+
 def _orders(wh_orders: DataFrame, *facts: Column) -> DataFrame:
     return (
         wh_orders.where(is_current() & F.col("order_id").isNotNull())

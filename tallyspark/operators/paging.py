@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.json_values import as_count, parse
+from tallyspark.functions.json_values import as_count
 from tallyspark.functions.logic import case_of, is_true, or_zero
 from tallyspark.scope import FLAGGED, IDLIST, NESTED, TOTALS
 from tallyspark.sources import api_bodies
@@ -63,14 +63,6 @@ def page_facts(
     Args:
         extra: Further facts, each a function of the parsed body.
     """
-    good = F.col("good")
-    bodies = {
-        system: F.when(
-            good & (F.col("crm_name") == system),
-            parse(F.col("body"), api_bodies.BODY_SCHEMAS[system]),
-        )
-        for system in systems
-    }
     facts_by_system = {
         system: _FACT_READERS[system](F.col(system))
         | {name: read(F.col(system)) for name, read in (extra or {}).items()}
@@ -83,13 +75,13 @@ def page_facts(
 
     facts = {name: across_systems(name).cast(kind) for name, kind in _FACT_TYPES.items()}
     facts |= {name: across_systems(name) for name in extra or {}}
+    facts["good"] = case_of("crm_name", {name: F.col(name).isNotNull() for name in systems}, False)
     measured = (
         calls.where(F.col("crm_name").isin(*systems))
-        .withColumn("good", api_bodies.is_good_call())
-        .withColumns(bodies)
+        .withColumns({system: api_bodies.good_body(system) for system in systems})
         .withColumns(facts)
     )
-    return last_fetches(measured, ["good", *facts])
+    return last_fetches(measured, list(facts))
 
 
 def walk_requests(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:

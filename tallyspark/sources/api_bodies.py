@@ -6,7 +6,7 @@ Fields whose JSON type varies from answer to answer are declared as `variant`.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyspark.functions.json_values import as_text, is_json_object, is_number
+from tallyspark.functions.json_values import as_text, is_json_object, is_number, parse_object
 from tallyspark.functions.logic import is_true, or_zero
 from tallyspark.functions.text import empty_as_null, mentions_test
 from tallyspark.scope import FLAGGED, IDLIST, NESTED, TOTALS
@@ -67,9 +67,10 @@ def call_outcome() -> Column:
     )
 
 
-def is_good_call() -> Column:
-    """api_pages: status 200 and a body that is a JSON object; never null."""
-    return F.col("http_status").eqNullSafe(200) & is_json_object(F.col("body"))
+def good_body(system: str) -> Column:
+    """api_pages: the parsed body of a good call to this system; null for any other call."""
+    is_answer = (F.col("crm_name") == system) & (F.col("http_status") == 200)
+    return F.when(is_answer, parse_object(F.col("body"), BODY_SCHEMAS[system]))
 
 
 def is_refusal(body: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import epoch_date
-from tallyspark.functions.json_values import is_json_object, parse
+from tallyspark.functions.json_values import is_json_object, parse_object
 from tallyspark.sources.schemas import MONEY
 
 # Times are epoch seconds and amounts are cents.
@@ -52,6 +52,5 @@ def unreadable_objects(billing_objects: DataFrame) -> DataFrame:
 
 
 def _objects_of_type(billing_objects: DataFrame, object_type: str) -> DataFrame:
-    text = F.col("body")
-    body = F.when(is_json_object(text), parse(text, BODY_SCHEMAS[object_type]))
+    body = parse_object(F.col("body"), BODY_SCHEMAS[object_type])
     return billing_objects.where(F.col("object_type") == object_type).withColumn("body", body)
