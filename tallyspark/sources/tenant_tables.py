@@ -1,5 +1,7 @@
 """Stores that keep one table per tenant, exported as folders such as `orders_10013/`."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,7 +13,7 @@ def read_tenant_tables(spark: SparkSession, table: str, prefix: str) -> DataFram
     """Read every folder `<prefix><client_id>` as one of the input tables, in a single scan."""
     columns = [column for column in StructType.fromDDL(SCHEMAS[table]) if column.name != "client_id"]
     rows = spark.read.schema(StructType(columns)).parquet(f"{prefix}[0-9]*")
-    owned = rows.select(_owner(F.col("_metadata.file_path")).alias("client_id"), "*")
+    owned = rows.select(_owner(F.col("_metadata.file_path"), prefix).alias("client_id"), "*")
     return owned.where(F.col("client_id").isNotNull())
 
 
@@ -21,11 +23,13 @@ def mark_missing_tables(tenants: DataFrame, table: str, prefix: str) -> DataFram
     Such a tenant's counts then read as unavailable. An export without rows reads as 0.
     """
     files = tenants.sparkSession.read.format("binaryFile").load(f"{prefix}[0-9]*")
-    exported = files.groupBy(_owner(F.col("path")).alias("client_id")).count()
+    exported = files.groupBy(_owner(F.col("path"), prefix).alias("client_id")).count()
     offline = F.array_union(F.coalesce("offline_tables", F.array()), F.array(F.lit(table)))
     marked = F.when(F.col("count").isNull(), offline).otherwise(F.col("offline_tables"))
     return tenants.join(exported, "client_id", "left").withColumn("offline_tables", marked).drop("count")
 
 
-def _owner(file_path: Column) -> Column:
-    return F.regexp_extract(file_path, "([0-9]+)/[^/]+$", 1).try_cast("bigint")
+def _owner(file_path: Column, prefix: str) -> Column:
+    """The tenant whose folder holds the file; null for a folder that only begins like one."""
+    folder = re.escape(prefix.rsplit("/", 1)[-1])
+    return F.regexp_extract(file_path, f"/{folder}([0-9]+)/[^/]+$", 1).try_cast("bigint")

@@ -3,8 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from tallyspark import build_session
+from tallyspark import Tables, build_session
 from tallyspark.sinks.folder import Folder
+from tallyspark.sources.schemas import SCHEMAS
+from tests.hostile import hostile_tables
+from tests.made_up import land
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +35,25 @@ def data_root() -> Path:
 @pytest.fixture
 def out(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture(scope="session")
+def make_tables(spark, tmp_path_factory):
+    """Writes the given rows to a new folder of input tables; the other tables are empty."""
+
+    def make(**rows_by_table: list[dict]) -> Tables:
+        folder = tmp_path_factory.mktemp("tables")
+        land(folder, **{name: [] for name in SCHEMAS} | rows_by_table)
+        return Tables(spark, str(folder))
+
+    return make
+
+
+@pytest.fixture(scope="session")
+def hostile(make_tables) -> Tables:
+    return make_tables(**hostile_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def sample(spark, data_root) -> Tables:
+    return Tables(spark, str(data_root / "sf0.01"))
