@@ -40,8 +40,7 @@ def screen_missing_orders(tables: Tables, out: Folder) -> DataFrame:
     blocks = sketches.bloom_blocks_for(copied.count())
     bloom = StoredTable(out / "analytics_filter")
     bloom.replace(sketches.bloom_filter(copied, blocks), progress=f"{blocks} blocks")
-    missing = sketches.not_in_bloom_filter(tables["wh_orders"].where(is_order), bloom.read(), blocks)
-    return missing.groupBy(*ORDER).agg(F.min("date_of_sale").alias("sale_date"))
+    return sketches.orders_ruled_out(tables["wh_orders"].where(is_order), bloom.read(), blocks)
 
 
 def forecast_volumes(tables: Tables, learning: DateRange, out: Folder) -> DataFrame:

@@ -21,31 +21,37 @@ from tallyspark.sources.tables import Tables
 def run_feed_check(tables: Tables, feed: str, end: date, out: Folder) -> DataFrame:
     """Check one feed for the week up to `end`, and return its report per active tenant.
 
-    Writes `report`, `report_3d`, `report_7d` and `silent_tenants` in a subfolder named after the
-    feed, and the feed's part of what `write_notices` writes.
+    Writes `report`, `report_3d` and `report_7d` in a subfolder named after the feed, and the
+    feed's part of what `write_notices` writes.
     """
-    rows = freshness.feed_report(tables["tenants"], tables["dispute_events"], feed, end)
     stored = StoredTable(out / feed / "report")
 
+    def write_sheet(window_days: int) -> None:
+        sheet = _window_sheet(stored.read(), feed, end, window_days)
+        csv_report(out / feed / f"report_{window_days}d").replace(sheet)
+
     def write_reports() -> None:
-        report = stored.replace(rows).read()
-        sheets = {f"report_{days}d": _window_sheet(report, feed, end, days) for days in WINDOWS}
-        sheets["silent_tenants"] = freshness.silent_tenants(report, feed)
-        write_together(
-            tables.spark,
-            *[partial(csv_report(out / feed / name).replace, sheets[name]) for name in sheets],
-        )
+        stored.replace(freshness.feed_report(tables["tenants"], tables["dispute_events"], feed, end))
+        write_together(tables.spark, *[partial(write_sheet, days) for days in WINDOWS])
 
     write_together(tables.spark, write_reports, partial(write_notices, tables, end, out, [feed]))
     return stored.read()
 
 
-def write_notices(tables: Tables, end: date, out: Folder, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    """Write each feed's `coverage` of both windows and its `notice`; return the coverage."""
-    rows = freshness.coverage(tables["tenants"], tables["dispute_events"], end, feeds)
-    coverage = StoredTable(out / "coverage", ["feed"]).replace_partitions(rows).read_last_write()
-    text_report(out / "notice", ["feed"]).replace_partitions(freshness.notices(coverage, end))
-    return coverage
+def write_notices(
+    tables: Tables, end: date, out: Folder, feeds: Sequence[str] = FEEDS
+) -> DataFrame:
+    """Write the given feeds' `feed_reach`, `silent_tenants` and `notice`; return their coverage."""
+    rows = freshness.feed_reach(tables["tenants"], tables["dispute_events"], end, feeds)
+    stored = StoredTable(out / "feed_reach", ["feed"]).replace_partitions(rows, also=feeds)
+    reach = stored.read_last_write()
+    lists, notices = csv_report(out / "silent_tenants", ["feed"]), text_report(out / "notice", ["feed"])
+    write_together(
+        tables.spark,
+        partial(lists.replace_partitions, freshness.silent_tenants(reach), also=feeds),
+        partial(notices.replace_partitions, freshness.notices(reach, end, feeds).drop("client_id")),
+    )
+    return freshness.coverage(reach, end, feeds)
 
 
 def _window_sheet(report: DataFrame, feed: str, end: date, window_days: int) -> DataFrame:

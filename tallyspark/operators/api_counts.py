@@ -28,13 +28,10 @@ def attempt_counts(
 
     All systems are read in one pass over the calls.
     """
-    is_order_request = case_of(
-        "crm_name", {name: F.col("request").isin(*ORDER_REQUESTS[name]) for name in systems}, False
-    )
-    # The totals system states its count on page 1. Pages that play no role in a count still show
-    # that the attempt was made, but their bodies need not be parsed.
-    is_needed = is_order_request & ((F.col("crm_name") != TOTALS) | (F.col("page_no") == 1))
-    pages = page_facts(calls.withColumn("body", F.when(is_needed, F.col("body"))), systems)
+    # Pages that play no role in a count still show that the attempt was made, but their bodies
+    # need not be parsed.
+    needed_body = F.when(is_needed_for_count(systems), F.col("body"))
+    pages = page_facts(calls.withColumn("body", needed_body), systems)
     requests = walk_requests(pages)
     attempts = requests.groupBy(*ATTEMPT).agg(
         _of_request("FULL", "listed").alias("full_length"),
@@ -107,6 +104,13 @@ def daily_counts(
     )
 
 
+def is_needed_for_count(systems: Sequence[str] = SYSTEMS) -> Column:
+    """api_pages: the call asks for orders. The totals system states its count on page 1."""
+    asks_for_orders = {name: F.col("request").isin(*ORDER_REQUESTS[name]) for name in systems}
+    is_later_totals_page = (F.col("crm_name") == TOTALS) & (F.col("page_no") != 1)
+    return case_of("crm_name", asks_for_orders, False) & ~is_later_totals_page
+
+
 def day_was_answered(system: str) -> Column:
     """An aggregate over a day's walked requests: the request that opens the day got an answer."""
     return is_true(_of_request(ORDER_REQUESTS[system][0], "answered"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,13 @@ def with_days(rows: DataFrame, days: DateRange, name: str = "sale_date") -> Data
     return rows.withColumn(name, F.explode(F.sequence(F.lit(days.start), F.lit(days.end))))
 
 
+def with_each(rows: DataFrame, **values: Iterable[object]) -> DataFrame:
+    """Every row once for each of a few constant values of a new column."""
+    for name, options in values.items():
+        rows = rows.withColumn(name, F.explode(F.lit(list(options))))
+    return rows
+
+
 def keep_best(
     rows: DataFrame,
     keys: Sequence[str],
@@ -54,9 +61,6 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(values.coalesce(_MANY_PARTITIONS), list(keys), how)
 
 
-def constant_rows(like: DataFrame, **values: Sequence[object]) -> DataFrame:
+def constant_rows(like: DataFrame, **values: Iterable[object]) -> DataFrame:
     """One row per combination of the values, to stack under rows whose groups must always show."""
-    rows = like.sparkSession.range(1, numPartitions=1).drop("id")
-    for name, options in values.items():
-        rows = rows.withColumn(name, F.explode(F.lit(list(options))))
-    return rows
+    return with_each(like.sparkSession.range(1, numPartitions=1).drop("id"), **values)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyspark.exit_codes import FINDINGS, OK
 from tallyspark.functions.logic import all_present, case_of, is_true, or_zero
 from tallyspark.functions.text import words
-from tallyspark.operators.frames import constant_rows, stack
+from tallyspark.operators.frames import constant_rows, stack, with_each
 from tallyspark.operators.roster import active_tenants
 from tallyspark.scope import DateRange
 
@@ -73,85 +73,91 @@ def feed_report(tenants: DataFrame, events: DataFrame, feed: str, end: date) ->
     return report.fillna(NO_DATA, [summary_column(feed, days) for days in WINDOWS])
 
 
-def silent_tenants(report: DataFrame, feed: str) -> DataFrame:
-    """From a feed's report, one row per tenant and window in which nothing arrived."""
-    summary = case_of("window_days", {days: F.col(summary_column(feed, days)) for days in WINDOWS})
-    return (
-        report.withColumn("window_days", F.explode(F.lit(list(WINDOWS))))
-        .where(summary == NO_DATA)
-        .select(F.lit(feed).alias("feed"), "window_days", "client_id", "client_name")
+def feed_reach(
+    tenants: DataFrame, events: DataFrame, end: date, feeds: Sequence[str] = FEEDS
+) -> DataFrame:
+    """The `events` per feed, window and tenant, for active tenants and any others with notices."""
+    is_recent = F.col("feed").isin(*feeds) & DateRange.ending(end, LONG_WINDOW).covers("event_date")
+    counts = [
+        F.count_if(DateRange.ending(end, days).covers("event_date")).alias(f"in_{days}d")
+        for days in WINDOWS
+    ]
+    volumes = events.where(is_recent).groupBy("client_id", "feed").agg(*counts)
+    expected = with_each(active_tenants(tenants), feed=feeds).withColumn("is_active", F.lit(True))
+    per_tenant = expected.join(volumes, ["client_id", "feed"], "full")
+    return with_each(per_tenant, window_days=WINDOWS).select(
+        "feed",
+        "window_days",
+        "client_id",
+        "client_name",
+        is_true("is_active").alias("is_active"),
+        case_of("window_days", {days: or_zero(f"in_{days}d") for days in WINDOWS}).alias("events"),
     )
 
 
-def coverage(
-    tenants: DataFrame, events: DataFrame, end: date, feeds: Sequence[str] = FEEDS
-) -> DataFrame:
+def silent_tenants(reach: DataFrame) -> DataFrame:
+    """One row per feed, window and active tenant for which nothing arrived."""
+    return reach.where(_is_missing()).select("feed", "window_days", "client_id", "client_name")
+
+
+def coverage(reach: DataFrame, end: date, feeds: Sequence[str] = FEEDS) -> DataFrame:
     """Per feed and window: how many active tenants it reached, who is missing, and its volume.
 
-    The volume includes notices of inactive and unknown tenants.
+    The volume includes notices of inactive and unknown tenants. `missing_list` is a single string,
+    built only if it is selected; with very many tenants, `silent_tenants` is the form to use.
     """
-    is_recent = F.col("feed").isin(*feeds) & DateRange.ending(end, LONG_WINDOW).covers("event_date")
-    volumes = (
-        events.where(is_recent)
-        .groupBy("client_id", "feed")
+    missing = F.when(_is_missing(), F.struct("client_id", _tenant_label().alias("label")))
+    always_shown = constant_rows(reach, feed=feeds, window_days=WINDOWS)
+    windows = (
+        stack(reach, always_shown)
+        .groupBy("feed", "window_days")
         .agg(
-            *[
-                F.count_if(DateRange.ending(end, days).covers("event_date")).alias(f"in_{days}d")
-                for days in WINDOWS
-            ]
+            F.date_sub(F.lit(end), F.col("window_days") - 1).alias("start_date"),
+            F.count_if("is_active").alias("active_tenants"),
+            F.count_if(F.col("is_active") & ~_is_missing()).alias("with_data"),
+            F.count_if(_is_missing()).alias("missing"),
+            or_zero(F.sum("events")).alias("event_count"),
+            F.array_join(F.sort_array(F.collect_list(missing))["label"], "\n").alias("missing_list"),
         )
     )
-    expected = active_tenants(tenants).withColumns(
-        {"feed": F.explode(F.lit(list(feeds))), "is_active": F.lit(True)}
-    )
-    per_tenant = expected.join(volumes, ["client_id", "feed"], "full")
-    per_window = (
-        stack(per_tenant, constant_rows(events, feed=feeds))
-        .withColumn("window_days", F.explode(F.lit(list(WINDOWS))))
-        .withColumn("events", case_of("window_days", {n: or_zero(f"in_{n}d") for n in WINDOWS}))
-    )
+    is_overdue = (F.col("window_days") == SHORT_WINDOW) & (F.col("missing") > 0)
+    feed_is_overdue = F.bool_or(is_overdue).over(Window.partitionBy("feed"))
+    return windows.withColumn("exit_code", F.when(feed_is_overdue, FINDINGS).otherwise(OK))
 
-    is_active = is_true("is_active")
-    is_missing = is_active & (F.col("events") == 0)
-    is_overdue = is_active & (or_zero(f"in_{SHORT_WINDOW}d") == 0)
-    label = words(F.col("client_id"), ": ", F.coalesce("client_name", F.lit("None")))
-    missing = F.collect_list(F.when(is_missing, F.struct("client_id", label.alias("label"))))
-    return per_window.groupBy("feed", "window_days").agg(
-        F.date_sub(F.lit(end), F.col("window_days") - 1).alias("start_date"),
-        F.count_if(is_active).alias("active_tenants"),
-        F.count_if(is_active & ~is_missing).alias("with_data"),
-        F.count_if(is_missing).alias("missing"),
-        F.sum("events").alias("event_count"),
-        F.array_join(F.sort_array(missing)["label"], "\n").alias("missing_list"),
-        F.when(F.bool_or(is_overdue), FINDINGS).otherwise(OK).alias("exit_code"),
-    )
 
-
-def notices(windows: DataFrame, end: date) -> DataFrame:
-    """From `coverage`, one message per feed: both windows, and who was silent all week."""
+def notices(reach: DataFrame, end: date, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """Each feed's notice in reading order: a summary, then a line per tenant silent all week."""
     title = F.initcap("feed")
-    paragraph = F.format_string(
-        f"\n\n<b>Last %d Days (%s - {end:%m/%d})</b>\nClients with Data: %d/%d\nMissing: %d | %ss: %d",
-        "window_days",
-        F.date_format("start_date", "MM/dd"),
-        "with_data",
-        "active_tenants",
-        "missing",
-        title,
-        "event_count",
+
+    def count_in(window_days: int, counted: Column) -> Column:
+        return or_zero(F.sum(F.when(F.col("window_days") == window_days, counted.cast("bigint"))))
+
+    def paragraph(window_days: int) -> Column:
+        start = DateRange.ending(end, window_days).start
+        return F.format_string(
+            f"<b>Last {window_days} Days ({start:%m/%d} - {end:%m/%d})</b>\n"
+            "Clients with Data: %d/%d\nMissing: %d | %ss: %d",
+            count_in(window_days, F.col("is_active") & ~_is_missing()),
+            count_in(window_days, F.col("is_active")),
+            count_in(window_days, _is_missing()),
+            title,
+            count_in(window_days, F.col("events")),
+        )
+
+    has_list = count_in(LONG_WINDOW, _is_missing()) > 0
+    summary = F.concat_ws(
+        "\n\n",
+        words("<b>", title, " Data Check</b>"),
+        *map(paragraph, WINDOWS),
+        F.when(has_list, f"<b>Missing (all {LONG_WINDOW} days):</b>"),
     )
-    names = F.when(
-        (F.col("window_days") == LONG_WINDOW) & (F.col("missing") > 0),
-        words(
-            f"\n\n<b>Missing (all {LONG_WINDOW} days):</b>\n  - ",
-            F.replace("missing_list", F.lit("\n"), F.lit("\n  - ")),
-        ),
+    summaries = (
+        stack(reach, constant_rows(reach, feed=feeds)).groupBy("feed").agg(summary.alias("text"))
     )
-    sections = F.sort_array(
-        F.collect_list(F.struct("window_days", F.concat_ws("", paragraph, names).alias("text")))
+    listed = reach.where(_is_missing() & (F.col("window_days") == LONG_WINDOW)).select(
+        "feed", "client_id", words("  - ", _tenant_label()).alias("text")
     )
-    message = words("<b>", title, " Data Check</b>", F.array_join(sections["text"], ""))
-    return windows.groupBy("feed").agg(message.alias("message"))
+    return stack(listed, summaries).orderBy("feed", F.asc_nulls_first("client_id"))
 
 
 def delivery_days(events: DataFrame, end: date) -> DataFrame:
@@ -183,7 +189,7 @@ def silence_states(tenants: DataFrame, deliveries: DataFrame, end: date) -> Data
         .otherwise("silent")
     )
     return (
-        _with_feeds(active_tenants(tenants), FEEDS)
+        _active_feeds(tenants)
         .join(last_events, ["client_id", "feed"], "left")
         .withColumns({"silent_days": silent_days, "freshness": freshness})
     )
@@ -197,9 +203,7 @@ def feed_gaps(
     counted = F.col("feed").isin(*FEEDS) & days.covers("event_date")
     delivered = events.where(counted).select(*feed_day).distinct()
     # A mark on the day after the range closes an open gap, and shows that the tenant is active.
-    closing = _with_feeds(active_tenants(tenants), FEEDS).withColumn(
-        "event_date", F.lit(days.end + timedelta(days=1))
-    )
+    closing = _active_feeds(tenants).withColumn("event_date", F.lit(days.end + timedelta(days=1)))
     feed = Window.partitionBy("client_id", "feed")
     day_after_previous = F.date_add(F.lag("event_date").over(feed.orderBy("event_date")), 1)
     stretches = stack(delivered, closing).select(
@@ -217,5 +221,13 @@ def feed_gaps(
     )
 
 
-def _with_feeds(tenants: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    return tenants.select("client_id", F.explode(F.lit(list(feeds))).alias("feed"))
+def _active_feeds(tenants: DataFrame) -> DataFrame:
+    return with_each(active_tenants(tenants).select("client_id"), feed=FEEDS)
+
+
+def _is_missing() -> Column:
+    return F.col("is_active") & (F.col("events") == 0)
+
+
+def _tenant_label() -> Column:
+    return words(F.col("client_id"), ": ", F.coalesce("client_name", F.lit("None")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions import rules
 from tallyspark.functions.arrays import median
 from tallyspark.functions.logic import all_present, case_of, is_true, or_zero
-from tallyspark.operators.frames import with_days
+from tallyspark.operators.frames import with_days, with_each
 from tallyspark.operators.roster import active_tenants
 from tallyspark.operators.stores import warehouse_daily_counts
 from tallyspark.scope import DateRange
@@ -74,7 +74,7 @@ def restatements(wh_orders: DataFrame, ages: Sequence[int] = RESTATEMENT_AGES) -
         .agg(*[F.count_if(name).alias(name) for name in moments])
     )
     orders_then = case_of("age_days", {age: F.col(f"after_{age}") for age in ages})
-    return days.withColumn("age_days", F.explode(F.lit(list(ages)))).select(
+    return with_each(days, age_days=ages).select(
         *TENANT_DAY,
         "age_days",
         orders_then.alias("orders_then"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.logic import is_true
 from tallyspark.functions.text import normal_email
 from tallyspark.operators import stores
-from tallyspark.operators.frames import stack
+from tallyspark.operators.frames import stack, with_each
 from tallyspark.scope import DateRange
 from tallyspark.sinks.folder import materialize
 from tallyspark.sources.schemas import ORDER, TENANT_DAY
@@ -31,6 +31,9 @@ LAG_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 BLOOM_WORDS = [f"word_{number}" for number in range(8)]
 BLOOM_IDS_PER_BLOCK = 32
 
+# The largest filter that is broadcast: 36 MB, for 16 million ids.
+BLOOM_BROADCAST_BLOCKS = 500_000
+
 # A frequent-items sketch of this size miscounts an item by less than 0.05% of its rows.
 FREQUENT_ITEMS_TRACKED = 12_000
 FREQUENT_ITEM_SKETCHES = 256
@@ -51,8 +54,8 @@ def daily_order_sketches(wh_orders: DataFrame, an_orders: DataFrame) -> DataFram
 def span_estimates(sketches: DataFrame, end: date, spans: Sequence[int] = SPAN_DAYS) -> DataFrame:
     """Distinct orders per store and tenant over each span of days up to `end`."""
     return (
-        sketches.where(DateRange.ending(end, max(spans)).covers("sale_date"))
-        .withColumn("window_days", F.explode(F.lit(list(spans))))
+        with_each(sketches, window_days=spans)
+        .where(DateRange.ending(end, max(spans)).covers("sale_date"))
         .where(F.datediff(F.lit(end), "sale_date") < F.col("window_days"))
         .groupBy("store", "client_id", "window_days")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("order_estimate"))
@@ -73,21 +76,31 @@ def bloom_blocks_for(ids: int) -> int:
 
 
 def bloom_filter(orders: DataFrame, blocks: int) -> DataFrame:
-    """A split-block Bloom filter of the orders, as a table with one row per block.
+    """A split-block Bloom filter of the orders, as a table with one row per block."""
+    words = [F.bit_or(bit).alias(word) for word, bit in _bloom_bits().items()]
+    return _hashed(orders, blocks).groupBy("block_no").agg(*words)
+
 
-    Being a table, it may grow with the data: Spark broadcasts it only while it measures small.
+def orders_ruled_out(
+    rows: DataFrame, bloom: DataFrame, blocks: int, broadcast_blocks: int = BLOOM_BROADCAST_BLOCKS
+) -> DataFrame:
+    """The orders among the rows that are certainly not in the filter, with their first sale date.
+
+    A filter of known small size is sent to the rows, and only the few misses are shuffled. A larger
+    one is joined block by block, after the rows have been folded into orders.
     """
-    words = [F.bit_or(word).alias(word) for word in BLOOM_WORDS]
-    bits = orders.withColumns({"block_no": _bloom_block(blocks), "fingerprint": _fingerprint()})
-    return bits.withColumns(_bloom_bits()).groupBy("block_no").agg(*words)
 
+    def folded(some_rows: DataFrame) -> DataFrame:
+        return some_rows.groupBy(*ORDER).agg(F.min("date_of_sale").alias("sale_date"))
+
+    def misses(probes: DataFrame, words: DataFrame) -> DataFrame:
+        is_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bloom_bits().items()]
+        probed = _hashed(probes, blocks).join(words, "block_no", "left")
+        return probed.where(~is_true(reduce(operator.and_, is_set))).select(probes.columns)
 
-def not_in_bloom_filter(orders: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
-    """The rows whose order is certainly not in the filter."""
-    probes = orders.withColumns({"block_no": _bloom_block(blocks), "fingerprint": _fingerprint()})
-    is_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bloom_bits().items()]
-    may_be_present = is_true(reduce(operator.and_, is_set))
-    return probes.join(bloom, "block_no", "left").where(~may_be_present).select(orders.columns)
+    if blocks <= broadcast_blocks:
+        return folded(misses(rows, F.broadcast(bloom)))
+    return misses(folded(rows), bloom)
 
 
 def frequent_emails(drops: DataFrame, min_share: float = FREQUENT_SHARE) -> DataFrame:
@@ -117,13 +130,14 @@ def frequent_emails(drops: DataFrame, min_share: float = FREQUENT_SHARE) -> Data
     )
 
 
-def _bloom_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64(*ORDER), blocks)
-
-
-def _fingerprint() -> Column:
-    """A second hash of the order, independent of the one that picks its block."""
-    return F.xxhash64(F.lit(1), *ORDER)
+def _hashed(orders: DataFrame, blocks: int) -> DataFrame:
+    """Add two independent hashes of each order: one picks its block, the other its bits."""
+    return orders.withColumns(
+        {
+            "block_no": F.pmod(F.xxhash64(*ORDER), blocks),
+            "fingerprint": F.xxhash64(F.lit(1), *ORDER),
+        }
+    )
 
 
 def _bloom_bits() -> dict[str, Column]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.jobs import ingest
-from tallyspark.operators import api_counts, paging
+from tallyspark.operators import api_counts, api_failures, paging
 from tallyspark.scope import FLAGGED, NESTED, TOTALS
 from tallyspark.sinks.folder import new_run_folder
 from tallyspark.sources.tables import Tables
@@ -45,6 +45,16 @@ def api_retry_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_counts.daily_counts(_calls(spark, data_dir))
 
 
+def api_retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days each further attempt rescues per system, to choose how often to retry."""
+    return api_failures.retry_yield(api_counts.daily_counts(_calls(spark, data_dir)))
+
+
+def api_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say why each tenant day that has no API count after its retries went without one."""
+    return api_failures.reasons(_calls(spark, data_dir))
+
+
 def totals_api_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the totals system's transactions as typed rows."""
     return ingest.load_entries(_calls(spark, data_dir), TOTALS, new_run_folder(spark))

@@ -32,18 +32,13 @@ def freshness_digest(spark: SparkSession, data_dir: str, end: date = YESTERDAY)
 
 
 def freshness_notices(spark: SparkSession, data_dir: str, end: date = YESTERDAY) -> DataFrame:
-    """Give the text of each feed's notice, ready to be posted."""
-    tables = Tables(spark, data_dir)
-    coverage = freshness.coverage(tables["tenants"], tables["dispute_events"], end)
-    return freshness.notices(coverage, end)
+    """Give the text of each feed's notice: its summary, and a line per tenant silent all week."""
+    return freshness.notices(_feed_reach(Tables(spark, data_dir), end), end)
 
 
 def silent_feed_tenants(spark: SparkSession, data_dir: str, end: date = YESTERDAY) -> DataFrame:
     """List, as rows to act on, the active tenants that a feed has not reached in 3 or 7 days."""
-    tables = Tables(spark, data_dir)
-    tenants, events = tables["tenants"], tables["dispute_events"]
-    reports = {feed: freshness.feed_report(tenants, events, feed, end) for feed in FEEDS}
-    return stack(*[freshness.silent_tenants(report, feed) for feed, report in reports.items()])
+    return freshness.silent_tenants(_feed_reach(Tables(spark, data_dir), end))
 
 
 def dispute_feed_gaps(
@@ -63,3 +58,7 @@ def dispute_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_chargeback_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which provider, if any, warned of each chargeback, and how many days ahead."""
     return disputes.preceding_alerts(Tables(spark, data_dir)["dispute_events"])
+
+
+def _feed_reach(tables: Tables, end: date) -> DataFrame:
+    return freshness.feed_reach(tables["tenants"], tables["dispute_events"], end)

@@ -193,9 +193,7 @@ def test_a_feed_must_have_reached_every_active_tenant_within_three_days(run, mak
         ["2", "Shop 2", "—", "—", "—", "NO DATA"],
     ]
     assert [row["sources_7d"] for row in sheet_in(out / "alert" / "report_7d")] == ["None", "Watch"]
-    assert [list(row.values()) for row in sheet_in(out / "alert" / "silent_tenants")] == [
-        ["alert", "3", "2", "Shop 2"]
-    ]
+    assert [list(row.values()) for row in sheet_in(out / "silent_tenants")] == [["3", "2", "Shop 2"]]
 
     assert run("freshness chargeback", feeds.folder) == FINDINGS
     alerts, chargebacks = texts_in(out / "notice")

@@ -91,15 +91,20 @@ def test_the_screen_lists_only_missing_orders_and_nearly_all_of_them(spark, tabl
     assert len(missing - found) <= max(3, 0.02 * len(missing))
 
 
-def test_a_full_bloom_filter_lets_few_strangers_pass(spark):
+@pytest.mark.parametrize("broadcast_blocks", [0, sketches.BLOOM_BROADCAST_BLOCKS])
+def test_a_full_bloom_filter_lets_few_strangers_pass(spark, broadcast_blocks):
     def orders_of(tenant):
-        numbers = spark.range(200_000)
-        return numbers.select(F.lit(tenant).alias("client_id"), F.hex("id").alias("order_id"))
+        columns = {"client_id": F.lit(tenant), "order_id": F.hex("id"), "date_of_sale": F.lit(DAY)}
+        return spark.range(200_000).withColumns(columns)
 
     blocks = sketches.bloom_blocks_for(200_000)
     bloom = sketches.bloom_filter(orders_of(1), blocks)
-    assert sketches.not_in_bloom_filter(orders_of(1), bloom, blocks).isEmpty()
-    assert sketches.not_in_bloom_filter(orders_of(2), bloom, blocks).count() > 0.998 * 200_000
+    members, strangers = (
+        sketches.orders_ruled_out(orders_of(tenant), bloom, blocks, broadcast_blocks)
+        for tenant in (1, 2)
+    )
+    assert members.isEmpty()
+    assert strangers.count() > 0.998 * 200_000
 
 
 def test_frequent_addresses_are_all_found_and_rare_ones_never(spark, tables):
