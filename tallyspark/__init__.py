@@ -2,6 +2,8 @@
 
 from tallyspark.scope import DateRange, Scope
 from tallyspark.session import build_session
+from tallyspark.sinks.folder import Folder
+from tallyspark.sinks.table import StoredTable
 from tallyspark.sources.tables import Tables
 
-__all__ = ["DateRange", "Scope", "Tables", "build_session"]
+__all__ = ["DateRange", "Folder", "Scope", "StoredTable", "Tables", "build_session"]
