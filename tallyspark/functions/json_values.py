@@ -1,8 +1,9 @@
 """Reading JSON that other systems wrote: strict validity and loosely typed fields."""
 
+from __future__ import annotations
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyspark.functions.logic import is_true, once
 
@@ -13,52 +14,42 @@ _STANDARD_JSON = {
 }
 
 
-def is_json_object(text: Column) -> Column:
+def is_json_object(text: Column | str) -> Column:
     """Whether the whole text is one valid JSON object; never null."""
-    reached_end = F.from_json(_wrapped(text), "reached_end boolean", _STANDARD_JSON)["reached_end"]
-    return is_true(text.rlike(r"\A[ \t\r\n]*\{") & reached_end)
+    return is_true(_is_object(text, _wrapped(text)))
 
 
-def parse_object(text: Column, schema: str) -> Column:
+def parse_object(text: Column | str, schema: str) -> Column:
     """Read a JSON object by a declared schema; null unless the whole text is one valid object.
 
     Absent and wrongly typed fields are null. The parser complains of a wrong type as it does of
     broken syntax, so after a complaint, and only then, the text is gone over a second time.
     """
-    wrapper = (
-        StructType()
-        .add("value", StructType.fromDDL(schema))
-        .add("reached_end", "boolean")
-        .add("complaint", "string")
-    )
+    wrapped = _wrapped(text)
+    wrapper = f"value struct<{schema}>, reached_end boolean, complaint string"
 
     def value_if_valid(parsed: Column) -> Column:
-        is_clean = is_true(parsed["reached_end"] & parsed["complaint"].isNull())
-        return F.when(is_clean | is_json_object(text), parsed["value"])
-
-    return once(F.from_json(_wrapped(text), wrapper, _STANDARD_JSON), value_if_valid)
-
-
-def as_text(value: Column) -> Column:
-    """A variant's string, or the JSON spelling of any other value; null for JSON null."""
-    return value.try_cast("string")
+        is_valid = F.nvl2(parsed["complaint"], _is_object(text, wrapped), parsed["reached_end"])
+        return F.when(is_valid, parsed["value"])
 
+    return once(F.from_json(wrapped, wrapper, _STANDARD_JSON), value_if_valid)
 
-def is_number(value: Column, number: int) -> Column:
-    """Whether a variant is that number, as opposed to a string that spells it."""
-    reads_so = as_text(value).isin(str(number), str(float(number)))
-    return is_true(reads_so) & (F.schema_of_variant(value) != "STRING")
 
-
-def as_count(value: Column) -> Column:
+def as_count(value: Column | str) -> Column:
     """A variant holding an integer or a string of digits, as bigint; null for anything else."""
-    return F.when(F.to_json(value).rlike(r'\A(-?[0-9]+|"[0-9]+")\z'), value.try_cast("bigint"))
+    is_count = F.to_json(value).rlike(r'\A(-?[0-9]+|"[0-9]+")\z')
+    return F.when(is_count, F.try_variant_get(value, "$", "bigint"))
 
 
-def _wrapped(text: Column) -> Column:
+def _wrapped(text: Column | str) -> Column:
     """The text inside an object whose last field is reached only past one well-formed value.
 
     By itself, Spark's parser keeps the good beginning of a cut-off text and ignores whatever
     follows the first value.
     """
     return F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}'))
+
+
+def _is_object(text: Column | str, wrapped: Column) -> Column:
+    reached_end = F.from_json(wrapped, "reached_end boolean", _STANDARD_JSON)["reached_end"]
+    return F.rlike(text, F.lit(r"\A[ \t\r\n]*\{")) & reached_end

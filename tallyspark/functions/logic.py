@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Mapping
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -13,12 +11,12 @@ from pyspark.sql import functions as F
 
 def is_true(condition: Column | str) -> Column:
     """SQL's IS TRUE: never null, and false where the condition is null."""
-    return (F.col(condition) if isinstance(condition, str) else condition).eqNullSafe(True)
+    return F.equal_null(condition, F.lit(True))
 
 
 def all_present(*columns: str) -> Column:
     """None of the columns is null. Unlike `dropna`, this filter is pushed down to the scan."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def case_of(selector: Column | str, branches: Mapping[Any, Any], default: Any = None) -> Column:

@@ -6,17 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyspark.functions.logic import is_true
-from tallyspark.functions.text import mentions_test, trimmed
+from tallyspark.functions.text import trimmed
 
 # The end date that marks the current version of a row.
 OPEN_END = date(9999, 12, 31)
 
-# Staged transaction types that stand for an order.
-ORDER_TRANSACTION_TYPES = ("SALE", "AUTHORIZE")
-
-# Kinds of enriched rows that carry revenue.
-BILLABLE_ROW_KINDS = ("order", "alert_orphan", "alert_event")
-
 # What exporters write into drop files in place of a missing id.
 PLACEHOLDER_TRANSACTION_IDS = ("", "0", "nan", "none")
 PLACEHOLDER_ORDER_IDS = ("", "nan", "None")
@@ -24,66 +18,66 @@ PLACEHOLDER_ORDER_IDS = ("", "nan", "None")
 
 def is_active() -> Column:
     """tenants: switched on and not deleted. A null flag is neither."""
-    return F.col("is_active") & ~F.col("is_deleted")
+    return F.expr("is_active AND NOT is_deleted")
 
 
 def is_offline(table: str) -> Column:
     """tenants: the table cannot be read for this tenant, whatever rows it holds."""
-    return is_true(F.array_contains("offline_tables", table))
+    return F.expr(f"array_contains(offline_tables, '{table}') IS TRUE")
 
 
 def is_current() -> Column:
     """Versioned tables: the row has not been superseded."""
-    return F.col("end_date") == OPEN_END
+    return F.expr(f"end_date = DATE '{OPEN_END}'")
 
 
 def is_real_in_warehouse() -> Column:
     """wh_orders: neither a test nor excluded. Null flags keep the row."""
-    return ~is_true("is_test") & ~is_true("is_exclude")
+    return F.expr("is_test IS NOT TRUE AND is_exclude IS NOT TRUE")
 
 
 def is_raised(flag: str) -> Column:
     """an_orders, an_enriched: an integer flag that is neither null nor 0."""
-    return F.col(flag).isNotNull() & (F.col(flag) != 0)
+    return F.expr(f"{flag} IS NOT NULL AND {flag} != 0")
 
 
 def is_real_in_analytics() -> Column:
     """an_orders, an_enriched: neither a test nor excluded."""
-    return ~is_raised("is_test") & ~is_raised("is_exclude")
+    return ~(is_raised("is_test") | is_raised("is_exclude"))
 
 
 def is_confirmed_non_test() -> Column:
     """wh_orders: the source said that this is no test. Here a null drops the row."""
-    return F.col("is_test_actual") != "Yes"
+    return F.expr("is_test_actual != 'Yes'")
 
 
 def is_order_transaction() -> Column:
     """wh_transactions: a sale or an authorisation."""
-    return F.col("txn_type").isin(*ORDER_TRANSACTION_TYPES)
+    return F.expr("txn_type IN ('SALE', 'AUTHORIZE')")
 
 
 def is_sale_line() -> Column:
     """an_enriched: a line of the order itself rather than a later event of it."""
-    return (F.col("kind") == "sale") & (F.col("row_kind") == "order")
+    return F.expr("kind = 'sale' AND row_kind = 'order'")
 
 
 def is_billable() -> Column:
-    """an_enriched: an approved sale that counts towards the tenant's revenue."""
-    is_approved_sale = (F.col("kind") == "sale") & F.col("is_approved")
-    return is_approved_sale & F.col("row_kind").isin(*BILLABLE_ROW_KINDS)
+    """an_enriched: an approved sale, in a kind of row that carries revenue."""
+    return F.expr(
+        "kind = 'sale' AND is_approved AND row_kind IN ('order', 'alert_orphan', 'alert_event')"
+    )
 
 
 def has_real_transaction_id() -> Column:
     """order_drops: the transaction id is no placeholder, in any case or padding."""
-    spelling = F.lower(trimmed(F.col("transaction_id")))
-    return is_true(~spelling.isin(*PLACEHOLDER_TRANSACTION_IDS))
+    return is_true(~F.lower(trimmed("transaction_id")).isin(*PLACEHOLDER_TRANSACTION_IDS))
 
 
 def has_usable_order_id() -> Column:
     """order_drops: the order id is worth looking up. Here case matters."""
-    return is_true(~trimmed(F.col("order_id")).isin(*PLACEHOLDER_ORDER_IDS))
+    return is_true(~trimmed("order_id").isin(*PLACEHOLDER_ORDER_IDS))
 
 
 def is_test_drop() -> Column:
     """order_drops: marked 'true' in any case, or billed to an address that mentions a test."""
-    return is_true(F.lower("is_test") == "true") | mentions_test(F.col("bill_email"))
+    return F.expr("(lower(is_test) = 'true' OR contains(lower(bill_email), 'test')) IS TRUE")

@@ -1,12 +1,12 @@
 """Text normalisation."""
 
+from __future__ import annotations
+
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyspark.functions.logic import is_true
-
 # The characters with Unicode's White_Space property. Spark's plain trim removes spaces only.
 WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680"
@@ -15,7 +15,7 @@ WHITE_SPACE = (
 )
 
 
-def trimmed(text: Column) -> Column:
+def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
@@ -35,11 +35,6 @@ def normal_email(email: Column) -> Column:
     return empty_as_null(trimmed(ascii_lower(email)))
 
 
-def mentions_test(text: Column) -> Column:
-    """Whether the text contains 'test' in any case; false for null."""
-    return is_true(F.lower(text).contains("test"))
-
-
 def words(*parts: Column | str) -> Column:
     """Join literal text and columns of any type into one string; null if a column is null."""
     return F.concat(*[F.lit(p) if isinstance(p, str) else p.cast("string") for p in parts])

@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.logic import case_of, is_true, or_zero
-from tallyspark.functions.tolerance import larger
+from tallyspark.functions.sql_text import columns, one_of, per_system
 from tallyspark.operators.api_entries import idlist_order_ids
 from tallyspark.operators.paging import ATTEMPT, page_facts, walk_requests
 from tallyspark.scope import DEFAULT_RETRIES, FLAGGED, IDLIST, NESTED, SYSTEMS, TOTALS
-from tallyspark.sources.api_bodies import ID_LIST_CAP, ORDER_REQUESTS
+from tallyspark.sources.api_bodies import APIS, ID_LIST_CAP
 from tallyspark.sources.schemas import SYSTEM_DAY
 
 _DAY_ATTEMPT = ["client_id", "sale_date", "attempt"]
@@ -30,29 +29,38 @@ def attempt_counts(
     """
     # Pages that play no role in a count still show that the attempt was made, but their bodies
     # need not be parsed.
-    needed_body = F.when(is_needed_for_count(systems), F.col("body"))
-    pages = page_facts(calls.withColumn("body", needed_body), systems)
-    requests = walk_requests(pages)
-    attempts = requests.groupBy(*ATTEMPT).agg(
-        _of_request("FULL", "listed").alias("full_length"),
-        larger(_of_request("AM", "listed"), _of_request("PM", "listed")).alias("longer_half"),
-        _of_request("SALE", "declared").alias("sale_count"),
-        _of_request("AUTHORIZE", "declared").alias("authorize_count"),
-        F.when(_is_fully_walked(), F.sum("all_units")).alias("api_total"),
-        F.when(_is_fully_walked(), F.sum("order_units")).alias("order_units"),
+    needed_body = F.when(is_needed_for_count(), F.col("body"))
+    requests = walk_requests(page_facts(calls.withColumn("body", needed_body), systems))
+
+    def is_fully_walked(system: str) -> str:
+        complete = f"count_if(is_complete) = {len(APIS[system].order_requests)}"
+        return f"{day_was_answered(system)} AND {complete}"
+
+    fully_walked = per_system({name: is_fully_walked(name) for name in (NESTED, FLAGGED)})
+    figures = columns(
+        full_length=_of_request("FULL", "listed"),
+        am_length=_of_request("AM", "listed"),
+        pm_length=_of_request("PM", "listed"),
+        sale_count=_of_request("SALE", "declared"),
+        authorize_count=_of_request("AUTHORIZE", "declared"),
+        api_total=f"CASE WHEN {fully_walked} THEN sum(all_units) END",
+        order_units=f"CASE WHEN {fully_walked} THEN sum(order_units) END",
     )
+    attempts = requests.groupBy(ATTEMPT).agg(*figures)
     if IDLIST in systems:
         attempts = attempts.join(_distinct_half_day_ids(calls), ATTEMPT, "left")
 
-    from_halves = F.when(F.col("longer_half").isNotNull(), or_zero("half_day_ids"))
     counts = {
-        IDLIST: F.when(F.col("full_length") >= id_cap, from_halves).otherwise(F.col("full_length")),
-        TOTALS: F.col("sale_count") + F.col("authorize_count"),
-        NESTED: F.col("order_units"),
-        FLAGGED: F.col("order_units"),
+        IDLIST: f"""
+            CASE WHEN full_length < {id_cap} THEN full_length
+            WHEN full_length + am_length + pm_length IS NOT NULL THEN coalesce(half_day_ids, 0) END
+            """,
+        TOTALS: "sale_count + authorize_count",
+        NESTED: "order_units",
+        FLAGGED: "order_units",
     }
-    api_count = case_of("crm_name", {name: counts[name] for name in systems})
-    return attempts.withColumn("api_count", api_count.cast("bigint"))
+    api_count = per_system({name: counts[name] for name in systems})
+    return attempts.withColumn("api_count", F.expr(f"cast({api_count} AS bigint)"))
 
 
 def idlist_counts(calls: DataFrame, id_cap: int = ID_LIST_CAP) -> DataFrame:
@@ -60,12 +68,12 @@ def idlist_counts(calls: DataFrame, id_cap: int = ID_LIST_CAP) -> DataFrame:
 
     `half_capped` warns that a half hit the cap too, so that the count may still be too low.
     """
-    was_split = is_true(F.col("full_length") >= id_cap)
+    was_split = f"(full_length >= {id_cap}) IS TRUE"
+    a_half_is_full = f"api_count IS NOT NULL AND greatest(am_length, pm_length) >= {id_cap}"
     return attempt_counts(calls, [IDLIST], id_cap).select(
         *_DAY_ATTEMPT,
         "full_length",
-        was_split.alias("was_split"),
-        (was_split & is_true(F.col("longer_half") >= id_cap)).alias("half_capped"),
+        *columns(was_split=was_split, half_capped=f"{was_split} AND {a_half_is_full}"),
         "api_count",
     )
 
@@ -83,9 +91,8 @@ def nested_counts(calls: DataFrame) -> DataFrame:
 
 def flagged_counts(calls: DataFrame) -> DataFrame:
     """The day's transactions (`api_total`), divided into orders (`api_count`) and the rest."""
-    excluded = F.col("api_total") - F.col("api_count")
-    return attempt_counts(calls, [FLAGGED]).select(
-        *_DAY_ATTEMPT, "api_total", excluded.alias("excluded_count"), "api_count"
+    return attempt_counts(calls, [FLAGGED]).selectExpr(
+        *_DAY_ATTEMPT, "api_total", "api_total - api_count AS excluded_count", "api_count"
     )
 
 
@@ -93,44 +100,33 @@ def daily_counts(
     calls: DataFrame, systems: Sequence[str] = SYSTEMS, retries: int = DEFAULT_RETRIES
 ) -> DataFrame:
     """Per tenant, system and day, the first attempt that got an answer, or else the last one."""
-    attempts = attempt_counts(calls.where(F.col("attempt").between(0, retries)), systems)
-    answering = F.when(F.col("api_count").isNotNull(), F.col("attempt"))
-    flagged_total = F.when(F.col("crm_name") == FLAGGED, F.col("api_total"))
-    return attempts.groupBy(*SYSTEM_DAY).agg(
-        F.coalesce(F.min(answering), F.max("attempt")).alias("attempt"),
-        F.count("*").alias("attempts_landed"),
-        F.min_by("api_count", answering).alias("api_count"),
-        F.min_by(flagged_total, answering).alias("api_total"),
+    attempts = attempt_counts(calls.where(f"attempt BETWEEN 0 AND {retries}"), systems)
+    answered = "FILTER (WHERE api_count IS NOT NULL)"
+    chosen = columns(
+        attempt=f"coalesce(min(attempt) {answered}, max(attempt))",
+        attempts_landed="count(*)",
+        api_count=f"min_by(api_count, attempt) {answered}",
+        api_total=per_system({FLAGGED: f"min_by(api_total, attempt) {answered}"}),
     )
+    return attempts.groupBy(SYSTEM_DAY).agg(*chosen)
 
 
-def is_needed_for_count(systems: Sequence[str] = SYSTEMS) -> Column:
+def is_needed_for_count() -> Column:
     """api_pages: the call asks for orders. The totals system states its count on page 1."""
-    asks_for_orders = {name: F.col("request").isin(*ORDER_REQUESTS[name]) for name in systems}
-    is_later_totals_page = (F.col("crm_name") == TOTALS) & (F.col("page_no") != 1)
-    return case_of("crm_name", asks_for_orders, False) & ~is_later_totals_page
+    needed = {name: one_of("request", api.order_requests) for name, api in APIS.items()}
+    needed[TOTALS] += " AND page_no = 1"
+    return F.expr(per_system(needed))
 
 
-def day_was_answered(system: str) -> Column:
+def day_was_answered(system: str) -> str:
     """An aggregate over a day's walked requests: the request that opens the day got an answer."""
-    return is_true(_of_request(ORDER_REQUESTS[system][0], "answered"))
+    return f"{_of_request(APIS[system].order_requests[0], 'answered')} IS TRUE"
 
 
-def _of_request(request: str, column: str) -> Column:
-    return F.max(F.when(F.col("request") == request, F.col(column)))
-
-
-def _is_fully_walked() -> Column:
-    complete = F.count_if("is_complete")
-    return case_of(
-        "crm_name",
-        {
-            system: day_was_answered(system) & (complete == len(ORDER_REQUESTS[system]))
-            for system in (NESTED, FLAGGED)
-        },
-    )
+def _of_request(request: str, column: str) -> str:
+    return f"max({column}) FILTER (WHERE request = '{request}')"
 
 
 def _distinct_half_day_ids(calls: DataFrame) -> DataFrame:
     ids = idlist_order_ids(calls, ["AM", "PM"])
-    return ids.groupBy(*ATTEMPT).agg(F.count_distinct("order_id").alias("half_day_ids"))
+    return ids.groupBy(ATTEMPT).agg(*columns(half_day_ids="count(DISTINCT order_id)"))

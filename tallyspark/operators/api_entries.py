@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import strict_clock_time
 from tallyspark.functions.logic import or_zero
+from tallyspark.functions.sql_text import one_of
 from tallyspark.operators.paging import PAGE, last_fetches
 from tallyspark.scope import FLAGGED, IDLIST, NESTED, TOTALS
-from tallyspark.sources import api_bodies
+from tallyspark.sources.api_bodies import (
+    ANCESTOR_ID,
+    APIS,
+    IS_TEST_TRANSACTION,
+    TRANSACTION_CLASS,
+    good_body,
+)
 from tallyspark.sources.schemas import MONEY
 
 _ORIGIN = ["client_id", "sale_date", "attempt"]
@@ -19,14 +26,13 @@ _ORIGIN = ["client_id", "sale_date", "attempt"]
 
 def idlist_order_ids(calls: DataFrame, requests: Sequence[str] = ()) -> DataFrame:
     """One row per id on the good idlist pages, as text and with repeats."""
-    entries = _entries(calls, IDLIST, requests, lambda body: body["order_id"])
+    entries = _entries(calls, IDLIST, APIS[IDLIST].entries, requests)
     return entries.withColumnRenamed("entry", "order_id")
 
 
 def totals_transactions(calls: DataFrame) -> DataFrame:
     """One row per transaction on the good totals pages. Unreadable times and amounts are null."""
-    entries = _entries(calls, TOTALS, (), lambda body: body["message"]["data"])
-    return entries.select(
+    return _entries(calls, TOTALS, APIS[TOTALS].entries).select(
         "fetch_id",
         "entry_no",
         *_ORIGIN,
@@ -41,17 +47,13 @@ def totals_transactions(calls: DataFrame) -> DataFrame:
 
 def nested_line_items(calls: DataFrame) -> DataFrame:
     """One row per line item of the nested system's orders; an order without lines has one."""
-
-    def marked(transaction: Column) -> Column:
-        return F.struct(
-            transaction["order_id"].alias("order_id"),
-            transaction["customer"]["email"].alias("email"),
-            transaction["line_items"]["price"].alias("prices"),
-            api_bodies.is_test_transaction(transaction).alias("is_test"),
-        )
-
-    requests = api_bodies.ORDER_REQUESTS[NESTED]
-    entries = _entries(calls, NESTED, requests, lambda body: F.transform(body["transactions"], marked))
+    api = APIS[NESTED]
+    orders = f"""transform({api.entries}, entry -> named_struct(
+        'order_id', entry.order_id,
+        'email', entry.customer.email,
+        'prices', entry.line_items.price,
+        'is_test', {IS_TEST_TRANSACTION}))"""
+    entries = _entries(calls, NESTED, orders, api.order_requests)
     lines = entries.select("*", F.posexplode_outer("entry.prices").alias("position", "price"))
     return lines.select(
         "fetch_id",
@@ -67,34 +69,26 @@ def nested_line_items(calls: DataFrame) -> DataFrame:
 
 def flagged_transactions(calls: DataFrame) -> DataFrame:
     """One row per transaction on the flagged system's successful pages, with its class."""
-
-    def classed(transaction: Column) -> Column:
-        return F.struct(
-            transaction["transactionId"].alias("transaction_id"),
-            api_bodies.ancestor_id(transaction).alias("ancestor_id"),
-            api_bodies.transaction_class(transaction).alias("txn_class"),
-        )
-
-    def transactions(body: Column) -> Column:
-        return F.when(body["success"], F.transform(body["transactions"], classed))
-
-    entries = _entries(calls, FLAGGED, (), transactions)
-    return entries.select("fetch_id", "entry_no", *_ORIGIN, "entry.*")
+    api = APIS[FLAGGED]
+    classed = f"""transform(if({api.refused}, NULL, {api.entries}), entry -> named_struct(
+        'transaction_id', entry.transactionId,
+        'ancestor_id', {ANCESTOR_ID},
+        'txn_class', {TRANSACTION_CLASS}))"""
+    return _entries(calls, FLAGGED, classed).select("fetch_id", "entry_no", *_ORIGIN, "entry.*")
 
 
 def _entries(
-    calls: DataFrame, system: str, requests: Sequence[str], entries_of: Callable[[Column], Column]
+    calls: DataFrame, system: str, entries: str, requests: Sequence[str] = ()
 ) -> DataFrame:
-    """Explode the list of every good page into `entry_no` and `entry`.
+    """Explode a list, given as SQL over the body, of every good page into `entry_no` and `entry`.
 
     Each body is parsed as it is scanned, so only the wanted fields travel through the shuffle
     that finds a page's last fetch.
     """
-    calls = calls.where(F.col("crm_name") == system)
+    calls = calls.where(one_of("crm_name", [system]))
     if requests:
-        calls = calls.where(F.col("request").isin(*requests))
-    parsed = calls.withColumn("body", api_bodies.good_body(system))
-    listed = parsed.withColumn("entries", entries_of(F.col("body")))
-    return last_fetches(listed, ["entries"]).select(
-        *PAGE, "fetch_id", F.posexplode("entries").alias("entry_no", "entry")
+        calls = calls.where(one_of("request", requests))
+    listed = calls.withColumn(system, good_body(system)).withColumn("entries", F.expr(entries))
+    return last_fetches(listed, ["entries"]).selectExpr(
+        *PAGE, "fetch_id", "posexplode(entries) AS (entry_no, entry)"
     )

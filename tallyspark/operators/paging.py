@@ -9,16 +9,15 @@ Bodies are reduced to a few numbers while they are scanned, so no shuffle here c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.json_values import as_count
-from tallyspark.functions.logic import case_of, is_true, or_zero
-from tallyspark.scope import FLAGGED, IDLIST, NESTED, TOTALS
-from tallyspark.sources import api_bodies
-from tallyspark.sources.api_bodies import is_refusal, length_of
+from tallyspark.functions.sql_text import columns, one_of, per_system
+from tallyspark.scope import FLAGGED, NESTED, TOTALS
+from tallyspark.sources.api_bodies import APIS, Api, call_outcome, good_body
 from tallyspark.sources.schemas import SYSTEM_DAY
 
 ATTEMPT = [*SYSTEM_DAY, "attempt"]
@@ -29,30 +28,26 @@ PAGED_SYSTEMS = (NESTED, TOTALS, FLAGGED)
 PAGES_PER_BLOCK = 32_768
 
 
-def last_fetches(calls: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per page, with the number of its fetches and the given columns of the last one."""
-    return calls.groupBy(*PAGE).agg(
-        F.max("fetch_id").alias("fetch_id"),
-        F.count("*").alias("fetches"),
-        *[F.max_by(name, "fetch_id").alias(name) for name in columns],
+def last_fetches(calls: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """One row per page, with the number of its fetches and the kept columns of the last one."""
+    of_last = {name: f"max_by({name}, fetch_id)" for name in kept}
+    return calls.groupBy(PAGE).agg(
+        *columns(fetch_id="max(fetch_id)", fetches="count(*)", **of_last)
     )
 
 
 def validated_pages(calls: DataFrame) -> DataFrame:
     """Every page with its body and its outcome: good, no_answer, http_error or bad_body."""
-    judged = calls.withColumn("outcome", api_bodies.call_outcome())
+    judged = calls.withColumn("outcome", call_outcome())
     return last_fetches(judged, ["outcome", "http_status", "fetched_at", "body"])
 
 
-def page_facts(
-    calls: DataFrame,
-    systems: Sequence[str],
-    extra: Mapping[str, Callable[[Column], Column]] | None = None,
-) -> DataFrame:
+def page_facts(calls: DataFrame, systems: Sequence[str], **extra: str) -> DataFrame:
     """One row per page of these systems, with what the counts need to know about it.
 
     Columns:
         good: The page can be read. If not, the other facts mean nothing.
+        refused: It reports an error.
         is_last: No page follows it.
         answered: As the first page of a day, it shows that the API took the question.
         entries: The length of its list.
@@ -61,25 +56,32 @@ def page_facts(
         declared: The count that it states for the whole request.
 
     Args:
-        extra: Further facts, each a function of the parsed body.
+        extra: Further facts, each as SQL like the rules of `Api`.
     """
-    facts_by_system = {
-        system: _FACT_READERS[system](F.col(system))
-        | {name: read(F.col(system)) for name, read in (extra or {}).items()}
-        for system in systems
-    }
-
-    def across_systems(name: str) -> Column:
-        known = {system: facts[name] for system, facts in facts_by_system.items() if name in facts}
-        return case_of("crm_name", known)
 
-    facts = {name: across_systems(name).cast(kind) for name, kind in _FACT_TYPES.items()}
-    facts |= {name: across_systems(name) for name in extra or {}}
-    facts["good"] = case_of("crm_name", {name: F.col(name).isNotNull() for name in systems}, False)
+    def each(rule: Callable[[Api], str], kind: str) -> str:
+        return f"cast({per_system({name: rule(APIS[name]) for name in systems})} AS {kind})"
+
+    facts = {
+        "good": f"{per_system({name: f'{name} IS NOT NULL' for name in systems})} IS TRUE",
+        "refused": "refused",
+        "is_last": each(lambda api: f"refused OR ({api.has_more}) IS NOT TRUE", "boolean"),
+        "answered": each(lambda api: f"NOT refused AND ({api.is_trusted}) IS TRUE", "boolean"),
+        "entries": each(lambda api: f"coalesce(array_size({api.entries}), 0)", "bigint"),
+        "all_units": each(lambda api: _units(api, "true"), "bigint"),
+        "order_units": each(lambda api: _units(api, api.is_order), "bigint"),
+        "declared": each(lambda api: api.declared, "bigint"),
+        **extra,
+    }
+    read_first = {
+        "refused": F.expr(each(lambda api: api.refused, "boolean")),
+        "total": as_count(F.expr(each(lambda api: api.total, "variant"))),
+    }
     measured = (
-        calls.where(F.col("crm_name").isin(*systems))
-        .withColumns({system: api_bodies.good_body(system) for system in systems})
-        .withColumns(facts)
+        calls.where(one_of("crm_name", systems))
+        .withColumns({name: good_body(name) for name in systems})
+        .withColumns(read_first)
+        .select(*PAGE, "fetch_id", *columns(**facts))
     )
     return last_fetches(measured, list(facts))
 
@@ -97,48 +99,45 @@ def walk_requests(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> D
         answered, declared: The facts of page 1; false and null if it is missing or not good.
         listed: The entries of all pages, walked or not; null unless all of them are good.
     """
-    good, is_last = F.col("good"), F.col("is_last")
-    position = F.col("page_no").cast("bigint") - 1
-    leads_on = good & ~is_last
-    walked = good & F.col("reached")
-    opens = good & (position == 0)
     sums = ["entries", "all_units", "order_units"]
-
     block = [*REQUEST, "block_no"]
-    blocks = (
-        pages.withColumn("block_no", F.floor(position / pages_per_block))
-        .withColumn("reached", _is_reached(block, F.pmod(position, pages_per_block), leads_on))
-        .groupBy(*block)
-        .agg(
-            (F.count_if(leads_on & (position >= 0)) == pages_per_block).alias("leads_on"),
-            F.bool_or(walked & is_last).alias("is_complete"),
-            F.count_if(walked).alias("pages_walked"),
-            *[F.sum(F.when(walked, F.col(name))).alias(name) for name in sums],
-            F.bool_or(opens & F.col("answered")).alias("answered"),
-            F.max(F.when(opens, F.col("declared"))).alias("declared"),
-            F.count("*").alias("pages"),
-            F.bool_and(good).alias("all_good"),
-            F.sum("entries").alias("listed"),
-        )
+    placed = pages.selectExpr(
+        "*",
+        f"floor((page_no - 1L) / {pages_per_block}) AS block_no",
+        f"pmod(page_no - 1L, {pages_per_block}) AS place",
+        "good AND NOT is_last AS leads_on",
+    )
+    per_block = columns(
+        leads_on=f"count_if(leads_on AND page_no > 0) = {pages_per_block}",
+        is_complete="bool_or(reached AND good AND is_last)",
+        pages_walked="count_if(reached AND good)",
+        **{name: f"sum({name}) FILTER (WHERE reached AND good)" for name in sums},
+        answered="bool_or(good AND page_no = 1 AND answered)",
+        declared="max(declared) FILTER (WHERE good AND page_no = 1)",
+        pages="count(*)",
+        all_good="bool_and(good)",
+        listed="sum(entries)",
+    )
+    blocks = placed.withColumn("reached", _is_reached(block, "place")).groupBy(block).agg(*per_block)
+
+    def over_reached(name: str) -> str:
+        return f"coalesce(sum({name}) FILTER (WHERE reached), 0)"
+
+    per_request = columns(
+        is_complete="bool_or(reached AND is_complete) IS TRUE",
+        pages_walked=over_reached("pages_walked"),
+        other_pages=f"sum(pages) - {over_reached('pages_walked')}",
+        **{name: over_reached(name) for name in sums},
+        answered="bool_or(answered) IS TRUE",
+        declared="max(declared)",
+        listed="CASE WHEN bool_and(all_good) THEN sum(listed) END",
     )
-
-    def over_reached(name: str) -> Column:
-        return or_zero(F.sum(F.when(F.col("reached"), F.col(name))))
-
     # Partitioning by day here also serves the grouping by attempt and by day that follows.
     return (
         blocks.repartition(*SYSTEM_DAY)
-        .withColumn("reached", _is_reached(REQUEST, F.col("block_no"), F.col("leads_on")))
-        .groupBy(*REQUEST)
-        .agg(
-            is_true(F.bool_or(F.col("reached") & F.col("is_complete"))).alias("is_complete"),
-            over_reached("pages_walked").alias("pages_walked"),
-            (F.sum("pages") - over_reached("pages_walked")).alias("other_pages"),
-            *[over_reached(name).alias(name) for name in sums],
-            is_true(F.bool_or("answered")).alias("answered"),
-            F.max("declared").alias("declared"),
-            F.when(F.bool_and("all_good"), F.sum("listed")).alias("listed"),
-        )
+        .withColumn("reached", _is_reached(REQUEST, "block_no"))
+        .groupBy(REQUEST)
+        .agg(*per_request)
     )
 
 
@@ -148,84 +147,18 @@ def paging_check(calls: DataFrame) -> DataFrame:
     return requests.select(*REQUEST, "is_complete", "pages_walked", "other_pages", "entries")
 
 
-def _is_reached(group: Sequence[str], position: Column, leads_on: Column) -> Column:
+def _is_reached(group: Sequence[str], position: str) -> Column:
     """Whether all of the positions 0 to position - 1 are present in the group and lead on."""
-    before = Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-    return F.count_if(leads_on).over(before) == position
-
-
-def _reaches_total(total: Column) -> Column:
-    return F.col("page_no").cast("bigint") * api_bodies.PAGE_SIZE >= or_zero(total)
-
-
-def _sum_over(entries: Column, weight: Callable[[Column], Column]) -> Column:
-    zero = F.lit(0).cast("bigint")
-    return or_zero(F.aggregate(entries, zero, lambda total, entry: total + weight(entry)))
-
-
-def _idlist_facts(body: Column) -> dict[str, Column]:
-    return {"entries": length_of(body["order_id"])}
-
-
-def _totals_facts(body: Column) -> dict[str, Column]:
-    total = as_count(body["message"]["totalResults"])
-    refused = is_refusal(body)
-    # On a day without transactions the message is a string, which the declared schema skips.
-    says_empty = F.get_json_object("body", "$.message") == "EMPTY"
-    return {
-        "is_last": refused | _reaches_total(total),
-        "answered": ~refused,
-        "entries": length_of(body["message"]["data"]),
-        "declared": F.coalesce(total, F.when(refused | says_empty, 0)),
-    }
-
-
-def _nested_facts(body: Column) -> dict[str, Column]:
-    refused = is_refusal(body)
-    transactions = F.when(~refused, body["transactions"])
-
-    def real_lines(transaction: Column) -> Column:
-        is_test = api_bodies.is_test_transaction(transaction)
-        return F.when(is_test, 0).otherwise(api_bodies.line_count(transaction))
-
-    return {
-        "is_last": refused | _reaches_total(as_count(body["total"])),
-        "answered": ~refused,
-        "entries": length_of(body["transactions"]),
-        "all_units": _sum_over(transactions, api_bodies.line_count),
-        "order_units": _sum_over(transactions, real_lines),
-    }
-
-
-def _flagged_facts(body: Column) -> dict[str, Column]:
-    transactions = F.when(body["success"], body["transactions"])
-    has_more = is_true(body["success"] & body["moreResults"])
-
-    def orders_in(transaction: Column) -> Column:
-        return (api_bodies.transaction_class(transaction) == "order").cast("int")
-
-    return {
-        "is_last": ~has_more,
-        # This API answers an empty day and a failed search alike, so neither is trusted.
-        "answered": has_more | (length_of(transactions) > 0),
-        "entries": length_of(body["transactions"]),
-        "all_units": length_of(transactions),
-        "order_units": _sum_over(transactions, orders_in),
-    }
+    return F.expr(
+        f"""{position} = count_if(leads_on) OVER (
+            PARTITION BY {", ".join(group)} ORDER BY {position}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    )
 
 
-_FACT_READERS = {
-    IDLIST: _idlist_facts,
-    NESTED: _nested_facts,
-    TOTALS: _totals_facts,
-    FLAGGED: _flagged_facts,
-}
-
-_FACT_TYPES = {
-    "is_last": "boolean",
-    "answered": "boolean",
-    "entries": "bigint",
-    "all_units": "bigint",
-    "order_units": "bigint",
-    "declared": "bigint",
-}
+def _units(api: Api, counted: str) -> str:
+    """The summed weight of a page's counted entries; null if the API is not counted by entry."""
+    if api.weight is None:
+        return "NULL"
+    add = f"(units, entry) -> units + if({counted}, {api.weight}, 0)"
+    return f"if(refused, 0, coalesce(aggregate({api.entries}, 0L, {add}), 0))"

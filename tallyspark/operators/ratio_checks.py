@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import strict_clock_time
-from tallyspark.functions.logic import all_present, is_true, or_zero
+from tallyspark.functions.logic import all_present, is_true
+from tallyspark.functions.sql_text import columns, one_of
 from tallyspark.functions.tolerance import MIN_RATIO_PCT, ratio_pct
 from tallyspark.operators.alignment import STAGING, WAREHOUSE, Source, aligned_counts
 from tallyspark.operators.api_counts import day_was_answered
@@ -23,7 +24,7 @@ from tallyspark.operators.paging import REQUEST, page_facts, walk_requests
 from tallyspark.operators.roster import enrolled_tenants, local_day_bounds
 from tallyspark.scope import FLAGGED, NESTED, TOTALS, Scope
 from tallyspark.sinks.folder import materialize
-from tallyspark.sources.api_bodies import ORDER_REQUESTS
+from tallyspark.sources.api_bodies import APIS
 from tallyspark.sources.schemas import TENANT_DAY
 from tallyspark.sources.tables import Tables
 
@@ -89,39 +90,30 @@ def _judged(
 
 
 def _first_attempt(tables: Tables, system: str) -> DataFrame:
-    asks_for_orders = F.col("request").isin(*ORDER_REQUESTS[system])
-    return tables["api_pages"].where((F.col("attempt") == 0) & asks_for_orders)
+    asks_for_orders = one_of("request", APIS[system].order_requests)
+    return tables["api_pages"].where(f"attempt = 0 AND {asks_for_orders}")
 
 
 def _walked_counts(tables: Tables, scope: Scope) -> DataFrame:
     (system,) = scope.systems
     calls = _first_attempt(tables, system).where(scope.days.covers("sale_date"))
-    return (
-        walk_requests(page_facts(calls, [system]))
-        .groupBy(*TENANT_DAY)
-        .agg(
-            day_was_answered(system).alias("answered"),
-            F.sum("all_units").alias("all_units"),
-            F.sum("order_units").alias("order_units"),
-        )
+    totals = columns(
+        answered=day_was_answered(system), all_units="sum(all_units)", order_units="sum(order_units)"
     )
+    return walk_requests(page_facts(calls, [system])).groupBy(*TENANT_DAY).agg(*totals)
 
 
 def _local_day_counts(tables: Tables, scope: Scope) -> DataFrame:
     """Count the walked transactions by when they were created, whichever day was asked for."""
-
-    def creation_times(body: Column) -> Column:
-        return F.transform(body["message"]["data"]["dateCreated"], strict_clock_time)
-
     # The pages serve both the walk and the count; storing them saves parsing the bodies again.
     calls = _first_attempt(tables, TOTALS)
-    pages = materialize(page_facts(calls, [TOTALS], {"created": creation_times}))
+    pages = materialize(page_facts(calls, [TOTALS], created=f"{APIS[TOTALS].entries}.dateCreated"))
     walks = walk_requests(pages).select(*REQUEST, "pages_walked")
     per_second = (
         pages.join(walks, REQUEST)
         .where(F.col("page_no").between(1, F.col("pages_walked")))
-        .select("client_id", F.explode("created").alias("created_at"))
-        .groupBy("client_id", "created_at")
+        .select("client_id", F.explode("created").alias("created"))
+        .groupBy("client_id", strict_clock_time(F.col("created")).alias("created_at"))
         .agg(F.count("*").alias("transactions"))
         .withColumn("api_date", F.col("created_at").cast("date"))
     )
@@ -137,11 +129,7 @@ def _local_day_counts(tables: Tables, scope: Scope) -> DataFrame:
         .select(*TENANT_DAY, "transactions")
     )
     first_pages = pages.where(F.col("good") & (F.col("page_no") == 1))
-    return (
-        stack(within_days, first_pages.select(*TENANT_DAY, "request", "answered"))
-        .groupBy(*TENANT_DAY)
-        .agg(
-            day_was_answered(TOTALS).alias("answered"),
-            or_zero(F.sum("transactions")).alias("order_units"),
-        )
+    facts = stack(within_days, first_pages.select(*TENANT_DAY, "request", "answered"))
+    return facts.groupBy(*TENANT_DAY).agg(
+        *columns(answered=day_was_answered(TOTALS), order_units="coalesce(sum(transactions), 0)")
     )

@@ -59,7 +59,7 @@ class DateRange:
 
     def covers(self, column: str) -> Column:
         """A filter on a date column that Spark can push down to the scan."""
-        return F.col(column).between(self.start, self.end)
+        return F.expr(f"{column} >= DATE '{self.start}' AND {column} <= DATE '{self.end}'")
 
 
 @dataclass(frozen=True)

@@ -1,59 +1,134 @@
-"""What the four commerce APIs answer, and how to read their transactions.
+"""What the four commerce APIs answer, and what their answers mean.
 
-Fields whose JSON type varies from answer to answer are declared as `variant`.
+The rules here are Spark SQL. A rule about a page reads the parsed body from a column named after its
+system. A rule about one transaction reads it from `entry`, which may be a column or the argument of
+a lambda. Fields whose JSON type varies from answer to answer are declared as `variant`.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyspark.functions.json_values import as_text, is_json_object, is_number, parse_object
-from tallyspark.functions.logic import is_true, or_zero
-from tallyspark.functions.text import empty_as_null, mentions_test
+from tallyspark.functions.json_values import is_json_object, parse_object
 from tallyspark.scope import FLAGGED, IDLIST, NESTED, TOTALS
 
-BODY_SCHEMAS = {
-    IDLIST: "order_id array<string>",
-    TOTALS: """
-        result string,
-        message struct<
-            totalResults: variant,
-            data: array<struct<
-                transactionId: string, orderId: string, dateCreated: string,
-                totalAmount: string, responseType: string>>>""",
-    NESTED: """
-        result string,
-        total variant,
-        transactions array<struct<
-            order_id: string,
-            customer: struct<email: string>,
-            line_items: array<struct<price: string, is_test: variant>>>>""",
-    FLAGGED: """
-        success boolean,
-        moreResults boolean,
-        transactions array<struct<
-            transactionId: string, originalTransactionId: variant, application: string,
-            alertSource: string, refundSource: string, success: boolean, refunded: boolean,
-            chargedBack: boolean>>""",
-}
-
-# The requests that together return a day's orders. The first opens the day.
-ORDER_REQUESTS = {
-    IDLIST: ("FULL", "AM", "PM"),
-    TOTALS: ("SALE", "AUTHORIZE"),
-    NESTED: ("1", "6", "7", "8"),
-    FLAGGED: ("ALL",),
-}
-
 # Limits of the APIs: ids in one idlist answer, and entries on one nested or totals page.
 ID_LIST_CAP = 50_000
 PAGE_SIZE = 200
 
-# How the nested system spells a raised test flag.
-TEST_FLAG_SPELLINGS = ("true", "True", "1")
-
-# The flagged system's word for "no source", and the application that files fraud notices.
-NO_SOURCE = "Unassigned"
-FRAUD_APPLICATION = "Visa Fraud (TC40)"
+# The warehouse rows that a nested transaction makes: one per line item, and at least one.
+LINE_COUNT = "greatest(array_size(entry.line_items), 1)"
+
+# A nested transaction has a line flagged in one of these JSON spellings, or a test address.
+IS_TEST_TRANSACTION = """(
+    exists(
+        entry.line_items,
+        line -> to_json(line.is_test) IN ('true', '1', '1.0', '"true"', '"True"', '"1"'))
+    OR contains(lower(entry.customer.email), 'test')) IS TRUE"""
+
+# The transaction that a flagged one follows; the API writes '' or the number 0 for none.
+ANCESTOR_ID = """
+    CASE WHEN to_json(entry.originalTransactionId) NOT IN ('""', '0', '0.0')
+    THEN try_cast(entry.originalTransactionId AS string) END"""
+
+# What a flagged transaction is. The API writes 'Unassigned' for a source that is not set.
+TRANSACTION_CLASS = f"""
+    CASE
+        WHEN entry.alertSource != 'Unassigned' THEN 'alert'
+        WHEN entry.application = 'Visa Fraud (TC40)' THEN 'fraud_notice'
+        WHEN (entry.refundSource != 'Unassigned' OR entry.refunded) IS TRUE
+            AND {ANCESTOR_ID} IS NOT NULL THEN 'refund'
+        WHEN entry.chargedBack AND entry.success IS NOT TRUE THEN 'chargeback'
+        ELSE 'order'
+    END"""
+
+
+@dataclass(frozen=True)
+class Api:
+    """How the pages of one commerce system are read.
+
+    Attributes:
+        body_schema: The fields of a body that are used.
+        order_requests: The requests that together return a day's orders. The first opens the day.
+        entries: The list on a page.
+        refused: The page reports an error, so nothing on it counts.
+        total: The variant in which the page states the entries of its whole request.
+        has_more: Unless it is refused, another page follows. May read `total` as a number.
+        is_trusted: Unless it is refused, the page is an answer to the day that it opens.
+        declared: The count that the page gives for its request. May read `total` and `refused`.
+        weight: What an entry adds to the day's count.
+        is_order: The entry also adds to the day's count of real orders.
+    """
+
+    body_schema: str
+    order_requests: tuple[str, ...]
+    entries: str
+    refused: str = "false"
+    total: str = "cast(NULL AS variant)"
+    has_more: str = f"page_no * {PAGE_SIZE}L < total"
+    is_trusted: str = "true"
+    declared: str = "NULL"
+    weight: str | None = None
+    is_order: str = "true"
+
+
+APIS = {
+    IDLIST: Api(
+        body_schema="order_id array<string>",
+        order_requests=("FULL", "AM", "PM"),
+        entries="idlist.order_id",
+    ),
+    TOTALS: Api(
+        body_schema="""
+            result string,
+            message struct<
+                totalResults: variant,
+                data: array<struct<
+                    transactionId: string, orderId: string, dateCreated: string,
+                    totalAmount: string, responseType: string>>>""",
+        order_requests=("SALE", "AUTHORIZE"),
+        entries="totals.message.data",
+        refused="totals.result <=> 'ERROR'",
+        total="totals.message.totalResults",
+        # On a day without transactions the message is a string, which the declared schema skips.
+        declared="""
+            CASE WHEN total IS NOT NULL THEN total
+            WHEN refused OR get_json_object(body, '$.message') = 'EMPTY' THEN 0 END""",
+    ),
+    NESTED: Api(
+        body_schema="""
+            result string,
+            total variant,
+            transactions array<struct<
+                order_id: string,
+                customer: struct<email: string>,
+                line_items: array<struct<price: string, is_test: variant>>>>""",
+        order_requests=("1", "6", "7", "8"),
+        entries="nested.transactions",
+        refused="nested.result <=> 'ERROR'",
+        total="nested.total",
+        weight=LINE_COUNT,
+        is_order=f"NOT {IS_TEST_TRANSACTION}",
+    ),
+    FLAGGED: Api(
+        body_schema="""
+            success boolean,
+            moreResults boolean,
+            transactions array<struct<
+                transactionId: string, originalTransactionId: variant, application: string,
+                alertSource: string, refundSource: string, success: boolean, refunded: boolean,
+                chargedBack: boolean>>""",
+        order_requests=("ALL",),
+        entries="flagged.transactions",
+        refused="flagged.success IS NOT TRUE",
+        has_more="flagged.moreResults",
+        # This API answers an empty day and a failed search alike, so neither is trusted.
+        is_trusted="flagged.moreResults OR array_size(flagged.transactions) > 0",
+        weight="1",
+        is_order=f"{TRANSACTION_CLASS} = 'order'",
+    ),
+}
 
 
 def call_outcome() -> Column:
@@ -62,56 +137,12 @@ def call_outcome() -> Column:
     return (
         F.when(status.isNull(), "no_answer")
         .when(status != 200, "http_error")
-        .when(is_json_object(F.col("body")), "good")
+        .when(is_json_object("body"), "good")
         .otherwise("bad_body")
     )
 
 
 def good_body(system: str) -> Column:
     """api_pages: the parsed body of a good call to this system; null for any other call."""
-    is_answer = (F.col("crm_name") == system) & (F.col("http_status") == 200)
-    return F.when(is_answer, parse_object(F.col("body"), BODY_SCHEMAS[system]))
-
-
-def is_refusal(body: Column) -> Column:
-    """A nested or totals answer that reports an error."""
-    return body["result"].eqNullSafe("ERROR")
-
-
-def length_of(entries: Column) -> Column:
-    """The length of a JSON array; a null or absent one is empty."""
-    return or_zero(F.array_size(entries)).cast("bigint")
-
-
-def line_count(transaction: Column) -> Column:
-    """The warehouse rows that a nested transaction makes: one per line item, and at least one."""
-    return F.greatest(length_of(transaction["line_items"]), F.lit(1))
-
-
-def is_test_transaction(transaction: Column) -> Column:
-    """A nested transaction with a line marked as a test, or an address that mentions one."""
-
-    def is_marked(line: Column) -> Column:
-        flag = line["is_test"]
-        return as_text(flag).isin(*TEST_FLAG_SPELLINGS) | is_number(flag, 1)
-
-    has_marked_line = is_true(F.exists(transaction["line_items"], is_marked))
-    return has_marked_line | mentions_test(transaction["customer"]["email"])
-
-
-def ancestor_id(transaction: Column) -> Column:
-    """The transaction that a flagged one follows; the API writes '' or the number 0 for none."""
-    original = transaction["originalTransactionId"]
-    return F.when(~is_number(original, 0), empty_as_null(as_text(original)))
-
-
-def transaction_class(transaction: Column) -> Column:
-    """What a flagged transaction is: alert, fraud_notice, refund, chargeback or order."""
-    is_refunded = (transaction["refundSource"] != NO_SOURCE) | transaction["refunded"]
-    return (
-        F.when(transaction["alertSource"] != NO_SOURCE, "alert")
-        .when(transaction["application"] == FRAUD_APPLICATION, "fraud_notice")
-        .when(is_true(is_refunded) & ancestor_id(transaction).isNotNull(), "refund")
-        .when(transaction["chargedBack"] & ~is_true(transaction["success"]), "chargeback")
-        .otherwise("order")
-    )
+    answer = F.expr(f"CASE WHEN crm_name = '{system}' AND http_status = 200 THEN body END")
+    return parse_object(answer, APIS[system].body_schema)

@@ -48,9 +48,9 @@ def subscription_facts(billing_objects: DataFrame) -> DataFrame:
 def unreadable_objects(billing_objects: DataFrame) -> DataFrame:
     """The objects that have to be fetched again, with the reason."""
     reason = F.when(F.col("body").isNull(), "not_fetched").otherwise("bad_body")
-    return billing_objects.where(~is_json_object(F.col("body"))).withColumn("reason", reason)
+    return billing_objects.where(~is_json_object("body")).withColumn("reason", reason)
 
 
 def _objects_of_type(billing_objects: DataFrame, object_type: str) -> DataFrame:
-    body = parse_object(F.col("body"), BODY_SCHEMAS[object_type])
+    body = parse_object("body", BODY_SCHEMAS[object_type])
     return billing_objects.where(F.col("object_type") == object_type).withColumn("body", body)
