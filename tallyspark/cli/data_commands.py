@@ -11,13 +11,13 @@ from tallyspark.sinks.folder import Folder
 from tallyspark.sinks.table import StoredTable
 from tallyspark.sources.drop_files import read_drop_files
 from tallyspark.sources.tables import Tables
-from tallyspark.streaming import orders, totals
+from tallyspark.streaming import orders, sync, totals
 from tallyspark.streaming.runner import Pace
 
 FEED_STATES = "feed-states"
 STREAMS = {
     "drop-orders": orders.keep_drop_orders,
-    "sync-verdicts": orders.keep_sync_verdicts,
+    "sync-verdicts": sync.keep_sync_verdicts,
     "replication-pairs": orders.keep_replication_pairs,
     "dispute-counts": totals.keep_dispute_counts,
     "daily-revenue": totals.keep_daily_revenue,

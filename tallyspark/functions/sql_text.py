@@ -6,7 +6,7 @@ same rule in column operators takes dozens.
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,10 +15,15 @@ def columns(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
-def per_system(expressions: Mapping[str, str]) -> str:
-    """The expression for the row's `crm_name`; null for any other system."""
+def with_sql(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add or replace one column per SQL expression."""
+    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def per_system(expressions: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The expression for the row's `crm_name`."""
     branches = " ".join(f"WHEN '{system}' THEN {sql}" for system, sql in expressions.items())
-    return f"CASE crm_name {branches} END" if branches else "NULL"
+    return f"CASE crm_name {branches} ELSE {otherwise} END" if branches else otherwise
 
 
 def one_of(column: str, constants: Iterable[str]) -> str:

@@ -67,7 +67,7 @@ def smaller(first: Column, second: Column) -> Column:
 
 def ratio_pct(part: Column, whole: Column) -> Column:
     """100 x part / whole. Nothing out of nothing is 100, something out of nothing is 0."""
-    of_nothing = F.when(part == 0, 100.0).when(part != 0, 0.0)
+    of_nothing = F.when(part == 0, 100.0).when(F.isnotnull(part), 0.0)
     return F.when(whole == 0, of_nothing).otherwise(100.0 * part / whole)
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tallyspark.functions.logic import or_zero
 from tallyspark.functions.rules import is_offline
 from tallyspark.operators import api_counts, drops, stores
-from tallyspark.operators.roster import tenant_days
-from tallyspark.scope import Scope
+from tallyspark.operators.roster import narrowed_to_systems, tenant_days
+from tallyspark.scope import IDLIST, Scope
 from tallyspark.sources.schemas import SYSTEM_DAY, TENANT_DAY
 from tallyspark.sources.tables import Tables
 
@@ -51,7 +51,8 @@ def aligned_counts(tables: Tables, scope: Scope, sources: Iterable[Source]) -> D
     # Sources of the same grain are joined in a row, so that they share one partitioning.
     for source in sorted(dict.fromkeys(sources), key=lambda source: len(source.keys)):
         aligned = aligned.join(source.daily_counts(tables, scope), source.keys, "left")
-        masked |= {name: unless_offline(name, table) for name, table in source.table_of_count.items()}
+        for count, table in source.table_of_count.items():
+            masked[count] = unless_offline(count, table)
     return aligned.withColumns(masked).drop("offline_tables")
 
 
@@ -63,7 +64,9 @@ def _api_counts(tables: Tables, scope: Scope) -> DataFrame:
 
 def _drop_counts(tables: Tables, scope: Scope) -> DataFrame:
     rows = drops.candidates(drops.sold_within(tables["order_drops"], scope.days), scope.report_day)
-    counts = drops.warehouse_matches(drops.winners(rows, ["is_test"]), tables["wh_orders"])
+    # Ids are looked up under every date, which makes this the largest shuffle of a short run.
+    stored = narrowed_to_systems(tables, [IDLIST], ["wh_orders"])["wh_orders"]
+    counts = drops.warehouse_matches(drops.winners(rows, ["is_test"]), stored)
     return counts.select(*TENANT_DAY, "drop_total", "drop_non_test", "matched_rows")
 
 

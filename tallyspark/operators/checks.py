@@ -7,13 +7,13 @@ ERROR means that a count needed by the core check is unavailable, FAIL that coun
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.logic import case_of
+from tallyspark.functions.sql_text import per_system, with_sql
 from tallyspark.functions.tolerance import (
     DEFAULT_TOLERANCE,
     MIN_RATIO_PCT,
@@ -34,8 +34,8 @@ from tallyspark.operators.alignment import (
     unless_offline,
 )
 from tallyspark.operators.frames import with_days
-from tallyspark.operators.roster import active_tenants
-from tallyspark.scope import FLAGGED, IDLIST, NESTED, TOTALS, DateRange, Scope
+from tallyspark.operators.roster import active_tenants, narrowed_to_systems
+from tallyspark.scope import FLAGGED, IDLIST, NESTED, SYSTEMS, TOTALS, DateRange, Scope
 from tallyspark.sources.schemas import SYSTEM_DAY, TENANT_DAY
 from tallyspark.sources.tables import Tables
 
@@ -68,82 +68,135 @@ VERDICT_COLUMNS = [
 ]
 _REPORT_COLUMNS = ["client_name", "step_failed", "api_total", "staged_count"]
 
-# What a core check may report besides its status, and the type of each figure.
-_CORE_FIGURES = {
-    "step_failed": "string",
-    "api_total": "bigint",
-    "api_count": "bigint",
-    "drop_total": "bigint",
-    "drop_non_test": "bigint",
-    "staged_count": "bigint",
-    "db_count": "bigint",
+_ORDER_STORES = {
+    "wh_orders": ("wh_count", stores.real_warehouse_orders),
+    "an_orders": ("an_count", stores.real_analytics_orders),
+    "an_enriched": ("enriched_count", stores.real_enriched_orders),
 }
 
+# The counts that a core check may report besides those of the API.
+_FIGURES = ("drop_total", "drop_non_test", "staged_count", "db_count")
+
 
 @dataclass(frozen=True)
-class _CoreCheck:
-    """One system's check, as expressions over the aligned counts of its sources."""
+class CoreCheck:
+    """How one system's orders are followed into the warehouse.
+
+    Its conditions are SQL over the figures and over the comparisons that `_comparisons` makes.
+
+    Attributes:
+        sources: Where its counts come from, besides the API.
+        figures: The aligned count that it reports under each of its figures' names.
+        errors: The conditions that make a day an ERROR, in order, each with its wording.
+        passes: The condition for a PASS.
+    """
 
     sources: Sequence[Source]
-    error: Column
-    passed: Column
-    figures: dict[str, Column]
+    figures: Mapping[str, str]
+    errors: Mapping[str, str]
+    passes: str
+
+    @property
+    def error(self) -> str:
+        branches = (f"WHEN {condition} THEN '{text}'" for condition, text in self.errors.items())
+        return f"CASE {' '.join(branches)} END"
+
+
+_TWO_WAY_ERRORS = {"api_count IS NULL": NO_API_ORDERS, "db_count IS NULL": NO_WAREHOUSE_COUNT}
+
+CORE_CHECKS = {
+    # API against drops, and only if those keep up, non-test drops against the warehouse.
+    IDLIST: CoreCheck(
+        sources=[DROPS],
+        figures={
+            "drop_total": "drop_total",
+            "drop_non_test": "drop_non_test",
+            "db_count": "matched_rows",
+        },
+        errors={
+            "api_count IS NULL": NO_API_ORDERS,
+            "drop_total IS NULL": NO_DROPS,
+            "db_count IS NULL AND NOT drops_fall_short": NO_WAREHOUSE_COUNT,
+        },
+        passes="NOT drops_fall_short AND counts_agree",
+    ),
+    # API against the one warehouse count that is in the API's unit.
+    NESTED: CoreCheck(
+        sources=[WAREHOUSE],
+        figures={"db_count": "wh_non_test_rows"},
+        errors=_TWO_WAY_ERRORS,
+        passes="counts_agree",
+    ),
+    TOTALS: CoreCheck(
+        sources=[STAGING],
+        figures={"db_count": "staged_orders"},
+        errors=_TWO_WAY_ERRORS,
+        passes="counts_agree",
+    ),
+    # All transactions against staging, and the orders among them against the orders table.
+    FLAGGED: CoreCheck(
+        sources=[STAGING, WAREHOUSE],
+        figures={"staged_count": "staged_rows", "db_count": "wh_rows"},
+        errors={
+            "api_count IS NULL": NO_API_TRANSACTIONS,
+            "staged_count IS NULL OR db_count IS NULL": NO_WAREHOUSE_COUNTS,
+        },
+        passes=f"least(staged_pct, orders_pct) >= {MIN_RATIO_PCT}",
+    ),
+}
 
 
-def status_of(is_error: Column, passed: Column) -> Column:
-    return F.when(is_error, ERROR).when(passed, PASS).otherwise(FAIL)
+def status_of(is_error: str, passed: str) -> str:
+    return f"CASE WHEN {is_error} THEN '{ERROR}' WHEN {passed} THEN '{PASS}' ELSE '{FAIL}' END"
 
 
 def core_verdicts(
-    tables: Tables,
-    scope: Scope,
-    tolerance: Tolerance = DEFAULT_TOLERANCE,
-    further_sources: Sequence[Source] = (),
+    tables: Tables, scope: Scope, further_sources: Sequence[Source] = ()
 ) -> DataFrame:
     """Each system's core check for every tenant day in scope. ERROR rows carry no figures."""
-    checks = {system: _CORE_CHECKS[system](tolerance) for system in scope.supported_systems}
+    checks = {system: CORE_CHECKS[system] for system in scope.supported_systems}
     sources = [API, *(source for check in checks.values() for source in check.sources)]
     counts = aligned_counts(tables, scope, [*sources, *further_sources])
 
-    # Nobody can ask an unsupported system, so its days end like any other unanswered one.
-    error = case_of("crm_name", {name: c.error for name, c in checks.items()}, NO_API_ORDERS)
-    passed = case_of("crm_name", {name: c.passed for name, c in checks.items()}, False)
-    is_error = F.col("error").isNotNull()
-
-    def figure(name: str) -> Column:
-        reported = {system: c.figures[name] for system, c in checks.items() if name in c.figures}
-        return F.when(~is_error, case_of("crm_name", reported)).cast(_CORE_FIGURES[name])
+    figures = {
+        name: per_system({system: c.figures.get(name, "NULL") for system, c in checks.items()})
+        for name in _FIGURES
+    }
+    reported = with_sql(counts, **{name: f"bigint({count})" for name, count in figures.items()})
+    comparisons = _comparisons(scope.tolerance)
 
-    judged = counts.withColumns({"error": error, "core_passed": passed})
-    figures = {name: figure(name) for name in _CORE_FIGURES}
-    return judged.withColumns({"status": status_of(is_error, F.col("core_passed")), **figures})
+    # Nobody can ask an unsupported system, so its days end like any other unanswered one.
+    error = per_system({name: c.error for name, c in checks.items()}, f"'{NO_API_ORDERS}'")
+    passed = per_system({name: c.passes for name, c in checks.items()})
+    judged = with_sql(
+        with_sql(reported.withColumns(comparisons), error=error),
+        status=status_of("error IS NOT NULL", passed),
+        step_failed=f"if(error IS NULL AND drops_fall_short, '{DROPS_SHORT_OF_API}', NULL)",
+        **_only_if("error IS NULL", "api_total", "api_count", "drop_total", "staged_count"),
+        **_only_if("error IS NULL AND NOT drops_fall_short", "drop_non_test", "db_count"),
+    )
+    return judged.drop(*comparisons)
 
 
-def full_verdicts(
-    tables: Tables, scope: Scope, tolerance: Tolerance = DEFAULT_TOLERANCE
-) -> DataFrame:
+def full_verdicts(tables: Tables, scope: Scope) -> DataFrame:
     """The verdict on every tenant day in scope, for all of its systems in one plan.
 
     A day passes if its core check and both later hops do. An unavailable analytics table is a FAIL
     and not an ERROR. Besides `VERDICT_COLUMNS`, the rows hold what the reports need.
     """
-    core = core_verdicts(tables, scope, tolerance, [WAREHOUSE, ANALYTICS])
-    is_error = F.col("error").isNotNull()
+    if scope.supported_systems != SYSTEMS:
+        tables = narrowed_to_systems(tables, scope.supported_systems, _ORDER_STORES)
     warehouse, analytics, enriched = F.col("wh_count"), F.col("an_count"), F.col("enriched_count")
-    later_hops = {
-        "wh_count": warehouse,
-        "an_count": analytics,
-        "enriched_count": enriched,
-        "sync_pass": tolerance.agree(warehouse, analytics),
-        "enrichment_pass": tolerance.agree(analytics, enriched),
+    hops = {
+        "sync_pass": scope.tolerance.agree(warehouse, analytics),
+        "enrichment_pass": scope.tolerance.agree(analytics, enriched),
     }
-    passed = F.col("core_passed") & later_hops["sync_pass"] & later_hops["enrichment_pass"]
-    judged = core.withColumns(
-        {
-            **{name: F.when(~is_error, hop) for name, hop in later_hops.items()},
-            "core_status": F.col("status"),
-            "status": status_of(is_error, passed),
-        }
+    core = core_verdicts(tables, scope, [WAREHOUSE, ANALYTICS])
+    all_passed = f"core_status = '{PASS}' AND sync_pass AND enrichment_pass"
+    judged = with_sql(
+        core.withColumnRenamed("status", "core_status").withColumns(hops),
+        status=status_of("error IS NOT NULL", all_passed),
+        **_only_if("error IS NULL", "wh_count", "an_count", "enriched_count", *hops),
     )
     return judged.select(*VERDICT_COLUMNS, *_REPORT_COLUMNS)
 
@@ -188,66 +241,16 @@ def _hop_check(
     )
 
 
-def _three_way(tolerance: Tolerance) -> _CoreCheck:
-    """API against drops, and only if those keep up, non-test drops against the warehouse."""
-    api, dropped = F.col("api_count"), F.col("drop_total")
-    non_test, stored = F.col("drop_non_test"), F.col("matched_rows")
-    drops_keep_up = tolerance.keeps_up(api, dropped)
-    return _CoreCheck(
-        sources=[DROPS],
-        error=F.when(api.isNull(), NO_API_ORDERS)
-        .when(dropped.isNull(), NO_DROPS)
-        .when(drops_keep_up & stored.isNull(), NO_WAREHOUSE_COUNT),
-        passed=drops_keep_up & tolerance.agree(non_test, stored),
-        figures={
-            "step_failed": F.when(~drops_keep_up, DROPS_SHORT_OF_API),
-            "api_count": api,
-            "drop_total": dropped,
-            "drop_non_test": F.when(drops_keep_up, non_test),
-            "db_count": F.when(drops_keep_up, stored),
-        },
-    )
-
-
-def _two_way(tolerance: Tolerance, source: Source, count: str) -> _CoreCheck:
-    """API against the one warehouse count that is in the API's unit."""
-    api, stored = F.col("api_count"), F.col(count)
-    return _CoreCheck(
-        sources=[source],
-        error=F.when(api.isNull(), NO_API_ORDERS).when(stored.isNull(), NO_WAREHOUSE_COUNT),
-        passed=tolerance.agree(api, stored),
-        figures={"api_count": api, "db_count": stored},
-    )
-
-
-def _dual_ratio() -> _CoreCheck:
-    """All transactions against staging, and the orders among them against the orders table."""
-    transactions, orders = F.col("api_total"), F.col("api_count")
-    staged, stored = F.col("staged_rows"), F.col("wh_rows")
-    lower_ratio = F.least(ratio_pct(staged, transactions), ratio_pct(stored, orders))
-    is_unreadable = staged.isNull() | stored.isNull()
-    return _CoreCheck(
-        sources=[STAGING, WAREHOUSE],
-        error=F.when(orders.isNull(), NO_API_TRANSACTIONS).when(is_unreadable, NO_WAREHOUSE_COUNTS),
-        passed=lower_ratio >= MIN_RATIO_PCT,
-        figures={
-            "api_total": transactions,
-            "api_count": orders,
-            "staged_count": staged,
-            "db_count": stored,
-        },
-    )
-
+def _comparisons(tolerance: Tolerance) -> dict[str, Column]:
+    api, dropped, stored = F.col("api_count"), F.col("drop_total"), F.col("db_count")
+    return {
+        "drops_fall_short": dropped.isNotNull() & ~tolerance.keeps_up(api, dropped),
+        # Where there are drops, the warehouse is loaded from them rather than from the API.
+        "counts_agree": tolerance.agree(F.coalesce("drop_non_test", api), stored),
+        "staged_pct": ratio_pct(F.col("staged_count"), F.col("api_total")),
+        "orders_pct": ratio_pct(stored, api),
+    }
 
-_CORE_CHECKS: dict[str, Callable[[Tolerance], _CoreCheck]] = {
-    IDLIST: _three_way,
-    NESTED: lambda tolerance: _two_way(tolerance, WAREHOUSE, "wh_non_test_rows"),
-    TOTALS: lambda tolerance: _two_way(tolerance, STAGING, "staged_orders"),
-    FLAGGED: lambda _: _dual_ratio(),
-}
 
-_ORDER_STORES = {
-    "wh_orders": ("wh_count", stores.real_warehouse_orders),
-    "an_orders": ("an_count", stores.real_analytics_orders),
-    "an_enriched": ("enriched_count", stores.real_enriched_orders),
-}
+def _only_if(condition: str, *names: str) -> dict[str, str]:
+    return {name: f"if({condition}, {name}, NULL)" for name in names}

@@ -61,6 +61,12 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(values.coalesce(_MANY_PARTITIONS), list(keys), how)
 
 
+def fits_a_broadcast(rows: DataFrame, limit: int) -> bool:
+    """Whether the session allows broadcasts and the rows, when counted, are at most `limit`."""
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return not threshold.startswith("-") and rows.count() <= limit
+
+
 def constant_rows(like: DataFrame, **values: Iterable[object]) -> DataFrame:
     """One row per combination of the values, to stack under rows whose groups must always show."""
     return with_each(like.sparkSession.range(1, numPartitions=1).drop("id"), **values)

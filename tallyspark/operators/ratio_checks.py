@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import strict_clock_time
 from tallyspark.functions.logic import all_present, is_true
-from tallyspark.functions.sql_text import columns, one_of
+from tallyspark.functions.sql_text import columns, one_of, with_sql
 from tallyspark.functions.tolerance import MIN_RATIO_PCT, ratio_pct
 from tallyspark.operators.alignment import STAGING, WAREHOUSE, Source, aligned_counts
 from tallyspark.operators.api_counts import day_was_answered
@@ -85,8 +85,8 @@ def _judged(
     ).withColumns(
         {name: ratio_pct(F.col(part), F.col(whole)) for name, (part, whole) in ratios.items()}
     )
-    lowest = F.array_min(F.array(*ratios))
-    return reported.withColumn("status", status_of(lowest.isNull(), lowest >= MIN_RATIO_PCT))
+    passed = " AND ".join(f"{name} >= {MIN_RATIO_PCT}" for name in ratios)
+    return with_sql(reported, status=status_of("api_count IS NULL", passed))
 
 
 def _first_attempt(tables: Tables, system: str) -> DataFrame:

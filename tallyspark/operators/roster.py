@@ -1,5 +1,7 @@
 """Which tenants are checked, against which commerce system, and on which clock."""
 
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -8,8 +10,12 @@ from pyspark.sql import functions as F
 from tallyspark.functions.logic import is_true
 from tallyspark.functions.rules import is_active
 from tallyspark.functions.zones import on_api_clock, region_names, zone_name
-from tallyspark.operators.frames import with_days
+from tallyspark.operators.frames import fits_a_broadcast, with_days
 from tallyspark.scope import DEMO_TENANTS, SYSTEMS, DateRange, Scope
+from tallyspark.sources.tables import Tables
+
+# The most tenant ids that are sent to every executor. Their hash table stays below 100 MB.
+BROADCAST_TENANTS = 1_000_000
 
 
 def active_tenants(tenants: DataFrame) -> DataFrame:
@@ -61,6 +67,22 @@ def tenant_days(tenants: DataFrame, credentials: DataFrame, scope: Scope) -> Dat
     return with_days(checked, scope.days)
 
 
+def narrowed_to_systems(
+    tables: Tables, systems: Sequence[str], names: Iterable[str], limit: int = BROADCAST_TENANTS
+) -> Tables:
+    """Spare the named tables' shuffles the rows of tenants that use none of these systems.
+
+    The rows are dropped as they are scanned, and a table that is divided by tenant is not even read
+    for them. If there are too many logins to broadcast, the tables stay whole: the other tenants'
+    counts then fall away when they are joined to the grid of the run.
+    """
+    ids = tables["crm_credentials"].where(F.col("crm_name").isin(*systems)).select("client_id")
+    if not fits_a_broadcast(ids, limit):
+        return tables
+    narrowed = {name: tables[name].join(F.broadcast(ids), "client_id", "semi") for name in names}
+    return replace(tables, overrides={**tables.overrides, **narrowed})
+
+
 def with_zone(rows: DataFrame, tenant_status: DataFrame) -> DataFrame:
     """Add the `zone_name` of each row's tenant."""
     zone = zone_name(F.col("timezone"), region_names(rows.sparkSession))

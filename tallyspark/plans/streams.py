@@ -9,7 +9,7 @@ from tallyspark.plans.defaults import YESTERDAY
 from tallyspark.sinks.folder import new_run_folder
 from tallyspark.sources.schemas import ORDER_DAY
 from tallyspark.sources.tables import Tables
-from tallyspark.streaming import orders, totals
+from tallyspark.streaming import orders, sync, totals
 
 
 def stream_drop_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def stream_drop_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sync_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each tenant day's sync verdict current as rows reach the warehouse and its copy."""
-    return orders.keep_sync_verdicts(Tables(spark, data_dir), new_run_folder(spark))
+    return sync.keep_sync_verdicts(Tables(spark, data_dir), new_run_folder(spark))
 
 
 def stream_replication_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyspark.functions.tolerance import DEFAULT_TOLERANCE, Tolerance
+
 # The supported commerce systems, named after the way their APIs answer.
 IDLIST = "idlist"
 NESTED = "nested"
@@ -64,7 +66,7 @@ class DateRange:
 
 @dataclass(frozen=True)
 class Scope:
-    """The tenant days that a verification run judges.
+    """The tenant days that a verification run judges, and how strictly.
 
     Attributes:
         days: The sale dates to check.
@@ -73,6 +75,7 @@ class Scope:
         tenant: Check this tenant alone, even if it is inactive or deleted.
         excluded: Tenants to skip.
         retries: How many further attempts at a day's API count may replace a failed one.
+        tolerance: How far two counts may differ and still agree.
     """
 
     days: DateRange
@@ -81,6 +84,7 @@ class Scope:
     tenant: int | None = None
     excluded: tuple[int, ...] = ()
     retries: int = DEFAULT_RETRIES
+    tolerance: Tolerance = DEFAULT_TOLERANCE
 
     def __post_init__(self) -> None:
         if self.retries < 0:

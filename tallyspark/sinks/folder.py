@@ -25,6 +25,12 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.isDirectory(self._hadoop_path)
 
+    def file_size(self) -> int | None:
+        """The length in bytes if the path is a single file rather than a folder."""
+        if not self._file_system.isFile(self._hadoop_path):
+            return None
+        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+
     def names(self) -> list[str]:
         """The visible entries, sorted; none if the folder does not exist."""
         if not self.exists():

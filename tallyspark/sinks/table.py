@@ -173,7 +173,7 @@ class StoredTable:
         number = latest.number + 1
         version = f"version=v{number:08d}-{uuid.uuid4().hex[:8]}"
         if self.partition_by and not self.keep_order:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = _balanced(rows, self.partition_by)
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.partitionBy(*self.partition_by).save((self.folder / version).path)
 
@@ -189,6 +189,14 @@ class StoredTable:
         return self
 
 
+def _balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather a small partition in one task, and spread a large one over many."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", *partition_by)
+    # The hint would be ignored, as in a stateful stream, and every task would write to every folder.
+    return rows.repartitionByRange(*partition_by, F.hash(*rows.columns))
+
+
 def _partition_in(folder: str) -> tuple[str, ...]:
     """The partition values in a folder's path, as text; null reads as the empty string."""
     values = (step.split("=", 1)[1] for step in folder.split("/")[1:])

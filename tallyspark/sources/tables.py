@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tallyspark.sinks.folder import Folder
 from tallyspark.sources.schemas import SCHEMAS
 
+# A lone file of this many bytes tends to be one row group, which a single task would have to parse.
+_WORTH_SPREADING = range(1024 * 1024, 128 * 1024 * 1024)
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -30,7 +33,10 @@ class Tables:
         if name in self.overrides:
             return self._narrowed(self.overrides[name])
         path = f"{self.folder}/{name}.parquet"
-        return self._narrowed(self.spark.read.schema(SCHEMAS[name]).parquet(path))
+        rows = self._narrowed(self.spark.read.schema(SCHEMAS[name]).parquet(path))
+        if name == "api_pages" and (Folder(self.spark, path).file_size() or 0) in _WORTH_SPREADING:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, "fetch_id")
+        return rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it."""

@@ -1,25 +1,24 @@
-"""Streams that have to remember every order.
+"""Streams whose result has a row for every order.
 
-No row is ever too late, so no watermark could evict such state from Spark's state store. It is kept
-in tables divided by date instead: a batch rewrites the days that it touches, and old days lie
-untouched on disk. Every merge is idempotent, so a replayed batch changes nothing.
+Such a result is its own state, so it is not held in Spark's state store as well. It is a table
+divided by date: a batch rewrites the days that it touches, and other days lie untouched on disk.
+Every merge is idempotent, so a replayed batch changes nothing. Since a rewrite costs the same for a
+small batch as for a large one, these streams suit intervals of an hour better than of a minute.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.tolerance import DEFAULT_TOLERANCE
-from tallyspark.operators import drops, replication, stores
-from tallyspark.operators.frames import stack
+from tallyspark.operators import drops, replication
+from tallyspark.operators.frames import lookup
 from tallyspark.sinks.folder import Folder
 from tallyspark.sinks.reports import write_together
 from tallyspark.sinks.table import StoredTable, no_rows
-from tallyspark.sources.schemas import TENANT_DAY
+from tallyspark.sources.schemas import LINE_VERSION
 from tallyspark.sources.tables import Tables
 from tallyspark.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -45,50 +44,24 @@ def keep_drop_orders(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> Data
     return orders.read_or(no_rows(tables.spark, winners(landing).schema))
 
 
-def keep_sync_verdicts(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> DataFrame:
-    """Maintain `sync_verdicts`: distinct real orders on both sides per tenant and day."""
-    loaded = stores.real_warehouse_orders(tables.stream("wh_orders", pace.files_per_batch))
-    copied = stores.real_analytics_orders(tables.stream("an_orders", pace.files_per_batch))
-    sightings = stack(
-        loaded.withColumn("is_copy", F.lit(False)), copied.withColumn("is_copy", F.lit(True))
-    )
-
-    def verdicts(seen: DataFrame) -> DataFrame:
-        counts = seen.groupBy(*TENANT_DAY).agg(
-            F.count_if(~F.col("is_copy")).alias("wh_count"), F.count_if("is_copy").alias("an_count")
-        )
-        agree = DEFAULT_TOLERANCE.agree(F.col("wh_count"), F.col("an_count"))
-        return counts.withColumn("sync_pass", agree)
-
-    return _keep_derived(sightings, "sale_date", verdicts, "sync_verdicts", out, pace)
-
-
 def keep_replication_pairs(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> DataFrame:
     """Maintain `replication_pairs`: every warehouse load with its copy, if that came in time.
 
-    A load shows as not copied from the moment it lands, and is corrected when its copy does.
+    A load shows as not copied from the moment it lands, and is corrected when its copy does. All
+    loads and copies are kept in `replication_events`, since either may be the first to land.
     """
-    events = replication.load_and_copy_events(
+    landing = replication.load_and_copy_events(
         tables.stream("wh_orders", pace.files_per_batch),
         tables.stream("an_orders", pace.files_per_batch),
     )
-    return _keep_derived(events, "start_date", replication.match_loads, "replication_pairs", out, pace)
-
-
-def _keep_derived(
-    rows: DataFrame,
-    day: str,
-    derive: Callable[[DataFrame], DataFrame],
-    name: str,
-    out: Folder,
-    pace: Pace,
-) -> DataFrame:
-    """Remember the stream's distinct rows, and derive the named table anew for each touched day."""
-    seen, derived = StoredTable(out / f"{name}_input", [day]), StoredTable(out / name, [day])
+    events = StoredTable(out / "replication_events", ["start_date"])
+    pairs = StoredTable(out / "replication_pairs", ["start_date"])
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        seen.merge(batch.distinct(), lambda stored, new: stored.unionByName(new).distinct())
-        derived.replace_partitions(derive(seen.read_last_write()))
+        known = events.upsert(batch.distinct(), batch.columns).read_last_write()
+        if pairs.exists():
+            known = lookup(known, batch.select(LINE_VERSION).distinct(), LINE_VERSION, "semi")
+        pairs.upsert(replication.match_loads(known), [*LINE_VERSION, "loaded_at"])
 
-    run_stream(rows, "append", store, derived, pace)
-    return derived.read() if derived.exists() else derive(no_rows(out.spark, rows.schema))
+    run_stream(landing, "append", store, pairs, pace)
+    return pairs.read_or(replication.match_loads(no_rows(tables.spark, landing.schema)))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyspark.session import session_settings
 from tallyspark.sinks.table import StoredTable
 
 
@@ -33,20 +34,34 @@ def run_stream(
     store_batch: Callable[[DataFrame, int], object],
     table: StoredTable,
     pace: Pace,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand every batch to `store_batch`, resuming from a checkpoint in the table's folder.
 
     After a stop, Spark replays the batch that was under way. Storing a batch twice must therefore
     leave the same tables as storing it once.
+
+    Args:
+        settings: Spark settings for this stream alone, which copies the session as it starts.
     """
+
+    def store_once_computed(batch: DataFrame, batch_id: int) -> None:
+        # Every use of a stateful batch would update the state again, and no use would not at all.
+        batch.persist().count()
+        try:
+            store_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
+    writer = (
         rows.writeStream.outputMode(output_mode)
-        .foreachBatch(store_batch)
+        .foreachBatch(store_batch if output_mode == "append" else store_once_computed)
         .option("checkpointLocation", (table.folder / "_checkpoint").path)
         .trigger(**trigger)
-        .start()
     )
+    with session_settings(rows.sparkSession, settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -51,22 +50,6 @@ def assert_matches_sql(frame: DataFrame, name: str, folder: Path | str) -> None:
     assert_same_rows(frame.collect(), expected.fetchall())
 
 
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    """Change settings of the shared session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12)

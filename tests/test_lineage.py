@@ -7,7 +7,8 @@ import pytest
 
 from tallyspark.operators import graph, lineage
 from tallyspark.plans import sql
-from tests.compare import database, in_order, rows_of, session_settings
+from tallyspark.session import session_settings
+from tests.compare import database, in_order, rows_of
 from tests.made_up import stored
 
 # Chunks of a few edges, so that a small graph needs several passes.

@@ -11,7 +11,7 @@ from tallyspark.operators import disputes, replication, sampling, verdict_report
 from tallyspark.operators.checks import full_verdicts, sync_check
 from tallyspark.operators.frames import lookup
 from tallyspark.plans.defaults import ALL_DAYS
-from tests.compare import session_settings
+from tallyspark.session import session_settings
 from tests.made_up import DAY, TODAY
 
 TRAILING = Scope.trailing(TODAY)

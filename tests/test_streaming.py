@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyspark import Tables
-from tallyspark.streaming import orders, totals
+from tallyspark.streaming import orders, sync, totals
 from tallyspark.streaming.runner import Pace
 from tests.compare import assert_matches_sql, column_of, rows_of
 from tests.hostile import hostile_tables
@@ -29,7 +29,7 @@ def keep_feed_states(tables, out, pace):
 
 STREAMS = {
     "stream_drop_dedup": (keep_drop_winners, ["order_drops"]),
-    "stream_sync_monitor": (orders.keep_sync_verdicts, ["wh_orders", "an_orders"]),
+    "stream_sync_monitor": (sync.keep_sync_verdicts, ["wh_orders", "an_orders"]),
     "stream_replication_match": (orders.keep_replication_pairs, ["wh_orders", "an_orders"]),
     "stream_dispute_daily_counts": (totals.keep_dispute_counts, ["dispute_events"]),
     "stream_feed_silence": (keep_feed_states, ["dispute_events"]),
