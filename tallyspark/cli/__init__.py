@@ -11,10 +11,10 @@ from pyspark.sql import SparkSession
 
 from tallyspark.cli import data_commands, report_commands, verify_commands
 from tallyspark.cli.arguments import Rejected
+from tallyspark.cli.inputs import input_tables
 from tallyspark.exit_codes import CRASHED, REJECTED
 from tallyspark.session import build_session
 from tallyspark.sinks.folder import Folder
-from tallyspark.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +34,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job and return its exit code."""
     args = build_parser().parse_args(argv)
-    spark = spark or build_session()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyspark").setLevel(logging.INFO)
     try:
-        return args.run(args, Tables(spark, args.data), Folder(spark, args.out))
+        spark = spark or build_session()
+        return args.run(args, input_tables(spark, args), Folder(spark, args.out))
     except Rejected as reason:
         print(f"tallyspark {args.command}: {reason}", file=sys.stderr)
         return REJECTED

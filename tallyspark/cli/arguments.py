@@ -6,6 +6,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from datetime import date, datetime, timezone
 
+from tallyspark.cli.inputs import add_other_inputs
 from tallyspark.functions.dates import REPORT_DATE_STRFTIME
 from tallyspark.scope import DateRange
 from tallyspark.sinks.folder import Folder
@@ -39,7 +40,13 @@ def at_least(lowest: int) -> Callable[[str], int]:
     return whole_number
 
 
-def add_command(commands, name: str, run: Command) -> ArgumentParser:
+def share(text: str) -> float:
+    if not 0 <= float(text) <= 1:
+        raise ArgumentTypeError("must lie from 0 to 1")
+    return float(text)
+
+
+def add_command(commands, name: str, run: Command, other_inputs: bool = True) -> ArgumentParser:
     """A subcommand that is described by the docstring of the function it runs."""
     parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
     parser.set_defaults(run=run)
@@ -51,6 +58,8 @@ def add_command(commands, name: str, run: Command) -> ArgumentParser:
         default=datetime.now(timezone.utc).date(),
         help="the day to treat as today, yyyy-MM-dd (default: today in UTC)",
     )
+    if other_inputs:
+        add_other_inputs(parser)
     return parser
 
 

@@ -6,16 +6,15 @@ from datetime import timedelta
 from tallyspark.cli.arguments import add_command, add_range, at_least, given_range, iso_date
 from tallyspark.exit_codes import OK
 from tallyspark.jobs import ingest, maintenance
-from tallyspark.operators.drops import INITIAL, UPDATED
 from tallyspark.sinks.folder import Folder
 from tallyspark.sinks.table import StoredTable
-from tallyspark.sources.drop_files import read_drop_files
 from tallyspark.sources.tables import Tables
-from tallyspark.streaming import orders, sync, totals
+from tallyspark.streaming import orders, pages, sync, totals
 from tallyspark.streaming.runner import Pace
 
 FEED_STATES = "feed-states"
 STREAMS = {
+    "page-facts": pages.keep_page_facts,
     "drop-orders": orders.keep_drop_orders,
     "sync-verdicts": sync.keep_sync_verdicts,
     "replication-pairs": orders.keep_replication_pairs,
@@ -27,19 +26,12 @@ STREAMS = {
 
 def register(commands) -> None:
     add_range(add_command(commands, "load-pages", load_pages), iso_date)
-
-    parser = add_command(commands, "load-drops", load_drops)
-    add_range(parser, iso_date)
-    for feed in (INITIAL, UPDATED):
-        parser.add_argument(
-            f"--{feed}", metavar="ROOT", help=f"read the {feed} feed's own files instead of the table"
-        )
-
+    add_range(add_command(commands, "load-drops", load_drops), iso_date)
     add_command(commands, "merge-drops", merge_drops)
     add_command(commands, "snapshot", snapshot)
     add_command(commands, "repair", repair)
 
-    parser = add_command(commands, "stream", stream)
+    parser = add_command(commands, "stream", stream, other_inputs=False)
     parser.add_argument("name", choices=[*STREAMS, FEED_STATES])
     parser.add_argument("--interval", help="keep running, such as '5 minutes' (default: catch up)")
     parser.add_argument("--files-per-batch", type=at_least(1))
@@ -59,8 +51,7 @@ def load_pages(args: Namespace, tables: Tables, out: Folder) -> int:
 
 def load_drops(args: Namespace, tables: Tables, out: Folder) -> int:
     """Store the drops of some or all snapshot days by feed and day, and report unusable rows."""
-    roots = {feed: root for feed in (INITIAL, UPDATED) if (root := getattr(args, feed))}
-    rows = read_drop_files(tables.spark, roots) if roots else tables["order_drops"]
+    rows = tables["order_drops"]
     if days := given_range(args):
         rows = rows.where(days.covers("snapshot_date"))
     print(*StoredTable(out / "drop_report").replace(ingest.load_drops(rows, out)).current_folders())

@@ -1,18 +1,29 @@
 """The commands for feed freshness, billing, models and ad hoc queries."""
 
-from argparse import Namespace
+import inspect
+from argparse import ArgumentTypeError, Namespace
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tallyspark import plans
-from tallyspark.cli.arguments import add_command, add_range, at_least, given_range, iso_date, us_date
+from tallyspark.cli.arguments import (
+    add_command,
+    add_range,
+    at_least,
+    given_range,
+    iso_date,
+    us_date,
+)
 from tallyspark.exit_codes import FINDINGS, OK
+from tallyspark.functions.tiers import DEFAULT_PRICES, PriceList
 from tallyspark.jobs import estimates
 from tallyspark.jobs.billing import run_billing
 from tallyspark.jobs.freshness import run_feed_check
 from tallyspark.operators.billing import DEFAULT_DAYS_AHEAD, report_totals
 from tallyspark.operators.freshness import FEEDS, NO_DATA, SHORT_WINDOW, summary_column
+from tallyspark.plans.period import DEFAULT_PERIOD, SHORTEST_PERIOD, Period
 from tallyspark.scope import DateRange
 from tallyspark.sinks.folder import Folder
 from tallyspark.sinks.table import StoredTable
@@ -32,13 +43,26 @@ def register(commands) -> None:
         help="reprice subscriptions that renew within this many days (default: %(default)s)",
     )
     parser.add_argument("--dry-run", action="store_true", help="mark tier changes as not to apply")
+    parser.add_argument(
+        "--prices",
+        type=_price_list,
+        default=DEFAULT_PRICES,
+        metavar="FILE",
+        help="JSON with tiers, bounds, special_bounds and price_ids (default: the built-in list)",
+    )
 
     parser = add_command(commands, "fit", fit)
     parser.add_argument("model", choices=["volume", "risk", "tolerance"])
     add_range(parser, iso_date, required=True)
 
-    parser = add_command(commands, "query", query)
+    parser = add_command(commands, "query", query, other_inputs=False)
     parser.add_argument("name", choices=sorted(plans.catalog()), metavar="NAME", help="%(choices)s")
+    parser.add_argument(
+        "--days",
+        type=at_least(SHORTEST_PERIOD),
+        default=DEFAULT_PERIOD.length,
+        help="days of history up to the report day (default: %(default)s)",
+    )
 
 
 def freshness(args: Namespace, tables: Tables, out: Folder) -> int:
@@ -53,7 +77,7 @@ def freshness(args: Namespace, tables: Tables, out: Folder) -> int:
 
 def billing(args: Namespace, tables: Tables, out: Folder) -> int:
     """Write the revenue report, the board's updates and the changes of tier."""
-    report = run_billing(tables, args.report_day, out, args.days_ahead, args.dry_run)
+    report = run_billing(tables, args.report_day, out, args.days_ahead, args.dry_run, args.prices)
     totals = report_totals(report).first()
     print(f"{totals.subscriptions} subscription(s), total revenue ${totals.total_revenue:,.2f}")
     return OK
@@ -74,7 +98,17 @@ def fit(args: Namespace, tables: Tables, out: Folder) -> int:
 
 
 def query(args: Namespace, tables: Tables, out: Folder) -> int:
-    """Store the result of a ready-made query, which covers its own default period."""
-    rows = plans.catalog()[args.name](tables.spark, tables.folder)
+    """Store the result of a ready-made query as of the report day."""
+    run = plans.catalog()[args.name]
+    is_dated = "period" in inspect.signature(run).parameters
+    options = {"period": Period(args.report_day, args.days)} if is_dated else {}
+    rows = run(tables.spark, tables.folder, **options)
     print(*StoredTable(out / args.name).replace(rows).current_folders())
     return OK
+
+
+def _price_list(path: str) -> PriceList:
+    try:
+        return PriceList.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as reason:
+        raise ArgumentTypeError(f"{path} is no price list: {reason}") from None

@@ -16,15 +16,18 @@ from tallyspark.cli.arguments import (
     at_least,
     given_range,
     iso_date,
+    share,
     tenant_ids,
     us_date,
 )
 from tallyspark.exit_codes import FINDINGS, OK
+from tallyspark.functions.tolerance import DEFAULT_TOLERANCE, Tolerance
 from tallyspark.jobs import verification
 from tallyspark.operators.checks import PASS
 from tallyspark.operators.ratio_checks import RATIO_CHECKS
 from tallyspark.operators.roster import enrolled_tenants
-from tallyspark.operators.verdict_reports import console_rows, stage_report
+from tallyspark.operators.sheets import console_rows
+from tallyspark.operators.verdict_reports import stage_report
 from tallyspark.operators.verdict_summaries import status_counts
 from tallyspark.scope import (
     DEFAULT_RETRIES,
@@ -38,6 +41,7 @@ from tallyspark.scope import (
 from tallyspark.sinks.folder import Folder
 from tallyspark.sources.schemas import TENANT_DAY
 from tallyspark.sources.tables import Tables
+from tallyspark.streaming.pages import with_stored_page_facts
 
 ALL_SYSTEMS = "all"
 
@@ -61,6 +65,7 @@ def register(commands) -> None:
 
     parser = _flag_setting_command(commands, "daily", daily)
     parser.add_argument("--system", default=ALL_SYSTEMS, help="a commerce system (default: all)")
+    _add_tolerance(parser)
 
     parser = _flag_setting_command(commands, "ratio", ratio)
     parser.add_argument("--system", required=True, choices=list(RATIO_CHECKS))
@@ -69,13 +74,14 @@ def register(commands) -> None:
 def trailing(args: Namespace, tables: Tables, out: Folder) -> int:
     """Verify recent days and write results and digests, leaving the tenants' flags alone."""
     scope = _with_tenants(tables, _reporting_scope(args))
-    verdicts = verification.run_trailing(tables, scope, out, args.export)
+    verdicts = verification.run_trailing(_caught_up(args, tables, out), scope, out, args.export)
     return _summarise(stage_report(verdicts), args.show)
 
 
 def scheduled(args: Namespace, tables: Tables, out: Folder) -> int:
     """Do the trailing run with exports, and go on with the other systems if one breaks."""
-    outcomes = verification.run_scheduled(tables, _reporting_scope(args), out)
+    scope = _reporting_scope(args)
+    outcomes = verification.run_scheduled(_caught_up(args, tables, out), scope, out)
     outcomes.orderBy("crm_name").show()
     return outcomes.agg(F.max("exit_code")).first()[0]
 
@@ -83,7 +89,7 @@ def scheduled(args: Namespace, tables: Tables, out: Folder) -> int:
 def backfill(args: Namespace, tables: Tables, out: Folder) -> int:
     """Verify a range of past days into the table that keeps one verdict per tenant and day."""
     scope = _with_tenants(tables, _reporting_scope(args))
-    history = verification.run_backfill(tables, scope, out, args.run_no)
+    history = verification.run_backfill(_caught_up(args, tables, out), scope, out, args.run_no)
     is_of_this_run = scope.covers_verdicts() & (F.col("run_no") == args.run_no)
     return _summarise(history.where(is_of_this_run), args.show)
 
@@ -92,6 +98,7 @@ def daily(args: Namespace, tables: Tables, out: Folder) -> int:
     """Verify yesterday without retries and set each tenant's flag."""
     systems = None if args.system == ALL_SYSTEMS else (args.system,)
     scope = _with_tenants(tables, _flag_setting_scope(args, systems))
+    scope = replace(scope, tolerance=_tolerance(args))
     verdicts = verification.run_daily(tables, scope, out, args.dry_run, args.export)
     return _summarise(stage_report(verdicts), args.show)
 
@@ -112,6 +119,7 @@ def ratio(args: Namespace, tables: Tables, out: Folder) -> int:
 def _verdict_command(commands, name: str, run) -> ArgumentParser:
     parser = add_command(commands, name, run)
     parser.add_argument("--tenant", type=int, help="check only this tenant, even if it is inactive")
+    parser.add_argument("--crm-id", type=int, help="only go by logins with this system id")
     parser.add_argument(
         "--show",
         type=at_least(0),
@@ -136,9 +144,30 @@ def _reporting_command(commands, name: str, run) -> ArgumentParser:
         default=DEFAULT_RETRIES,
         help="further API attempts to accept for a day (default: %(default)s)",
     )
+    parser.add_argument(
+        "--incremental",
+        action="store_true",
+        help="parse only the API calls that have landed since the last such run",
+    )
+    _add_tolerance(parser)
     return parser
 
 
+def _add_tolerance(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--mismatch-rate",
+        type=share,
+        default=DEFAULT_TOLERANCE.rate,
+        help="the share of mismatched orders that is normal (default: %(default)s)",
+    )
+    parser.add_argument(
+        "--mismatch-floor",
+        type=at_least(0),
+        default=DEFAULT_TOLERANCE.floor,
+        help="the number of mismatched orders that always passes (default: %(default)d)",
+    )
+
+
 def _flag_setting_command(commands, name: str, run) -> ArgumentParser:
     parser = _verdict_command(commands, name, run)
     parser.add_argument("--date", type=us_date, help="one day, MM/dd/yyyy (default: yesterday)")
@@ -155,10 +184,16 @@ def _reporting_scope(args: Namespace) -> Scope:
         systems=SYSTEMS if args.system == ALL_SYSTEMS else (args.system,),
         tenant=args.tenant,
         excluded=args.exclude,
+        crm_id=args.crm_id,
         retries=args.retries,
+        tolerance=_tolerance(args),
     )
 
 
+def _tolerance(args: Namespace) -> Tolerance:
+    return Tolerance(rate=args.mismatch_rate, floor=args.mismatch_floor)
+
+
 def _flag_setting_scope(args: Namespace, systems: tuple[str, ...] | None) -> Scope:
     scope = replace(Scope.daily(args.report_day), systems=systems, tenant=args.tenant)
     days = given_range(args)
@@ -166,7 +201,11 @@ def _flag_setting_scope(args: Namespace, systems: tuple[str, ...] | None) -> Sco
         raise Rejected("give either --date or a range")
     if args.date:
         days = DateRange(args.date, args.date)
-    return replace(scope, days=days or scope.days)
+    return replace(scope, days=days or scope.days, crm_id=args.crm_id)
+
+
+def _caught_up(args: Namespace, tables: Tables, out: Folder) -> Tables:
+    return with_stored_page_facts(tables, out) if args.incremental else tables
 
 
 def _with_tenants(tables: Tables, scope: Scope) -> Scope:

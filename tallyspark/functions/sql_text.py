@@ -1,7 +1,7 @@
 """Putting together rules that are written as Spark SQL.
 
-A rule over columns of fixed names is clearest as SQL, and reaches the JVM in a single call where the
-same rule in column operators takes dozens.
+A rule over columns of fixed names is clearest as SQL, and reaches the JVM in a single call where
+the same rule in column operators takes dozens.
 """
 
 from collections.abc import Iterable, Mapping

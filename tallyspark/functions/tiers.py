@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -32,6 +33,17 @@ class PriceList:
             if len(bounds) != len(self.tiers) - 1 or list(bounds) != sorted(bounds):
                 raise ValueError(f"{bounds} are not ascending bounds for the tiers {self.tiers}")
 
+    @classmethod
+    def from_json(cls, text: str) -> PriceList:
+        """Read an object with this class's attributes; tenants and tiers are its objects' keys."""
+        given = json.loads(text)
+        special, ids = given.pop("special_bounds", {}), given.pop("price_ids", {})
+        return cls(
+            **{name: tuple(values) for name, values in given.items()},
+            special_bounds={int(tenant): tuple(bounds) for tenant, bounds in special.items()},
+            price_ids={int(tier): price_id for tier, price_id in ids.items()},
+        )
+
     def tier(self, client_id: Column, revenue: Column) -> Column:
         """The tenant's tier at this revenue. A revenue on a bound stays in the lower tier."""
         special = {

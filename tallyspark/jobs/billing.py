@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.tiers import DEFAULT_PRICES, PriceList
 from tallyspark.operators import billing
 from tallyspark.operators.billing import DEFAULT_DAYS_AHEAD
 from tallyspark.operators.revenue import DAYS_BACK, trailing_window
@@ -24,22 +25,26 @@ def run_billing(
     out: Folder,
     days_ahead: int = DEFAULT_DAYS_AHEAD,
     dry_run: bool = False,
+    prices: PriceList = DEFAULT_PRICES,
 ) -> DataFrame:
     """Do every step of billing from one pass over the revenue, and return the report."""
-    accounts = store_accounts(tables, report_day, out)
+    accounts = store_accounts(tables, report_day, out, prices)
     write_together(
         tables.spark,
         partial(list_unreadable_objects, tables, out),
         partial(write_report, accounts, report_day, out),
         partial(sync_board, tables, accounts, out),
-        partial(review_tiers, tables, accounts, report_day, out, days_ahead, dry_run),
+        partial(review_tiers, tables, accounts, report_day, out, days_ahead, dry_run, prices),
     )
     return billing.report(accounts)
 
 
-def store_accounts(tables: Tables, report_day: date, out: Folder) -> DataFrame:
+def store_accounts(
+    tables: Tables, report_day: date, out: Folder, prices: PriceList = DEFAULT_PRICES
+) -> DataFrame:
     """Write `accounts`, from which the other steps start."""
-    return StoredTable(out / "accounts").replace(billing.accounts(tables, report_day)).read()
+    accounts = billing.accounts(tables, report_day, prices)
+    return StoredTable(out / "accounts").replace(accounts).read()
 
 
 def list_unreadable_objects(tables: Tables, out: Folder) -> None:
@@ -96,13 +101,15 @@ def review_tiers(
     out: Folder,
     days_ahead: int = DEFAULT_DAYS_AHEAD,
     dry_run: bool = False,
+    prices: PriceList = DEFAULT_PRICES,
 ) -> DataFrame:
     """Write the day's part of `tier_changes`, the `held_back` accounts and the `tier_notice`.
 
     Returns the reviews. A rerun replaces its day's changes, except that a dry run never withdraws
     changes that were meant to be applied.
     """
-    reviews = billing.tier_reviews(accounts, tables["board_records"], report_day, days_ahead)
+    board = tables["board_records"]
+    reviews = billing.tier_reviews(accounts, board, report_day, days_ahead, prices)
     notice = billing.tier_notice(reviews, days_ahead, dry_run)
 
     def write_changes() -> None:

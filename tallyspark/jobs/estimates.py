@@ -18,7 +18,6 @@ from tallyspark.scope import DateRange
 from tallyspark.sinks.folder import Folder, materialize
 from tallyspark.sinks.reports import csv_report, write_together
 from tallyspark.sinks.table import StoredTable
-from tallyspark.sources.schemas import ORDER
 from tallyspark.sources.tables import Tables
 
 FORECAST_DAYS = 7
@@ -44,7 +43,7 @@ def screen_missing_orders(tables: Tables, out: Folder) -> DataFrame:
 
 
 def forecast_volumes(tables: Tables, learning: DateRange, out: Folder) -> DataFrame:
-    """Fit and store `volume_model`, predict the week after `learning`, and write `forecast_errors`."""
+    """Fit and store `volume_model`, predict the following week, and write `forecast_errors`."""
     ahead = DateRange.after(learning.end, FORECAST_DAYS)
     volumes = materialize(
         forecast.daily_volumes(tables["wh_orders"], DateRange(learning.start, ahead.end))
@@ -63,7 +62,8 @@ def score_chargeback_risk(tables: Tables, learn_through: date, out: Folder) -> D
     coefficients, tenant_effects = chargeback_risk.fit(orders, learn_through)
     shared = StoredTable(out / "risk_model" / "coefficients")
     per_tenant = StoredTable(out / "risk_model" / "tenants")
-    as_row = constant_rows(orders, **{name: [value] for name, value in asdict(coefficients).items()})
+    values = {name: [value] for name, value in asdict(coefficients).items()}
+    as_row = constant_rows(orders, **values)
     write_together(
         tables.spark, partial(shared.replace, as_row), partial(per_tenant.replace, tenant_effects)
     )

@@ -31,7 +31,8 @@ def run_feed_check(tables: Tables, feed: str, end: date, out: Folder) -> DataFra
         csv_report(out / feed / f"report_{window_days}d").replace(sheet)
 
     def write_reports() -> None:
-        stored.replace(freshness.feed_report(tables["tenants"], tables["dispute_events"], feed, end))
+        report = freshness.feed_report(tables["tenants"], tables["dispute_events"], feed, end)
+        stored.replace(report)
         write_together(tables.spark, *[partial(write_sheet, days) for days in WINDOWS])
 
     write_together(tables.spark, write_reports, partial(write_notices, tables, end, out, [feed]))
@@ -45,7 +46,8 @@ def write_notices(
     rows = freshness.feed_reach(tables["tenants"], tables["dispute_events"], end, feeds)
     stored = StoredTable(out / "feed_reach", ["feed"]).replace_partitions(rows, also=feeds)
     reach = stored.read_last_write()
-    lists, notices = csv_report(out / "silent_tenants", ["feed"]), text_report(out / "notice", ["feed"])
+    lists = csv_report(out / "silent_tenants", ["feed"])
+    notices = text_report(out / "notice", ["feed"])
     write_together(
         tables.spark,
         partial(lists.replace_partitions, freshness.silent_tenants(reach), also=feeds),

@@ -44,7 +44,7 @@ def load_pages(calls: DataFrame, out: Folder) -> DataFrame:
 
 
 def load_entries(calls: DataFrame, system: str, out: Folder) -> DataFrame:
-    """Unpack one system's pages into its table, replacing the calls' sale dates; return the rows."""
+    """Unpack one system's pages into its table, replacing their sale dates; return the rows."""
     name, unpack = ENTRY_TABLES[system]
     table = StoredTable(out / name, ["sale_date"])
     table.replace_partitions(unpack(calls), also=calls.where(F.col("crm_name") == system))

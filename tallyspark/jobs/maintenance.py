@@ -39,6 +39,7 @@ def repair_analytics(tables: Tables, out: Folder) -> DataFrame:
         target.replace(copied.select(*LINE, *stores.LINE_VALUES))
     before = target.read()
     source = stores.current_lines(tables["wh_orders"], "loaded_at")
-    actions = StoredTable(out / "repair_log").replace(replication.repair_actions(source, before)).read()
+    log = StoredTable(out / "repair_log")
+    actions = log.replace(replication.repair_actions(source, before)).read()
     target.replace(replication.apply_actions(before, actions))
     return actions

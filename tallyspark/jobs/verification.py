@@ -12,8 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.dates import report_date
-from tallyspark.operators import flags, verdict_reports
+from tallyspark.operators import flags, sheets, verdict_reports
 from tallyspark.operators.checks import ERROR, PASS, full_verdicts
 from tallyspark.operators.frames import stack
 from tallyspark.operators.ratio_checks import RATIO_CHECKS
@@ -23,7 +22,7 @@ from tallyspark.scope import Scope
 from tallyspark.sinks.folder import Folder
 from tallyspark.sinks.reports import csv_report, text_report, write_together
 from tallyspark.sinks.table import StoredTable
-from tallyspark.sources.schemas import SYSTEM_DAY, TENANT_DAY
+from tallyspark.sources.schemas import SYSTEM_DAY
 from tallyspark.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -124,10 +123,7 @@ def run_ratio_check(
     folder = out / f"{system}_ratio"
     verdicts = StoredTable(folder / "results").replace(judged).read()
     if export:
-        in_order = verdicts.orderBy(*TENANT_DAY)
-        csv_report(folder / "export").replace(
-            in_order.withColumn("sale_date", report_date(F.col("sale_date")))
-        )
+        csv_report(folder / "export").replace(sheets.ratio_sheet(verdicts))
     if not dry_run:
         update_flags(tables, verdicts.where(F.col("status") != ERROR), out)
     return verdicts
@@ -153,6 +149,5 @@ def update_flags(tables: Tables, verdicts: DataFrame, out: Folder) -> DataFrame:
 
 
 def _write_stage_export(verdicts: DataFrame, scope: Scope, out: Folder) -> None:
-    rows = verdict_reports.stage_report(verdicts.orderBy("crm_name", *TENANT_DAY))
     export = csv_report(out / "export", ["crm_name"])
-    export.replace_partitions(rows.drop("sale_date"), also=scope.supported_systems)
+    export.replace_partitions(sheets.stage_sheet(verdicts), also=scope.supported_systems)

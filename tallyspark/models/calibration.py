@@ -17,7 +17,7 @@ PRIOR_ORDERS = 1000
 
 
 def fit(sync_checks: DataFrame, learn_through: date) -> DataFrame:
-    """Each tenant's `fitted_rate`, learnt from its passing days and pulled towards the pooled rate."""
+    """Each tenant's `fitted_rate`, that of its passing days pulled towards the pooled rate."""
     is_learning = F.col("sync_pass") & (F.col("sale_date") <= learn_through)
     mismatches = F.sum(F.when(is_learning, F.col("difference")))
     orders = F.sum(F.when(is_learning, F.greatest("wh_count", "an_count")))

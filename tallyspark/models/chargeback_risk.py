@@ -33,6 +33,9 @@ PRIOR_CHARGEBACKS = 3.0
 
 RISK_DECIMALS = 5
 
+# A feed is thin if it brings this many standard deviations fewer chargebacks than expected.
+THIN_DEVIATIONS = 3
+
 
 @dataclass(frozen=True)
 class Coefficients:
@@ -106,6 +109,18 @@ def score(orders: DataFrame, coefficients: Coefficients, tenants: DataFrame) ->
     )
 
 
+def feed_expectations(scored: DataFrame) -> DataFrame:
+    """Per tenant, the chargebacks that its scored orders should bring and those that came."""
+    expected = F.col("expected")
+    tenants = scored.groupBy("client_id").agg(
+        F.count("*").alias("orders"),
+        F.count_if("charged_back").alias("chargebacks"),
+        F.sum(F.col("risk").cast(f"decimal(8,{RISK_DECIMALS})")).cast("double").alias("expected"),
+    )
+    fewest = expected - THIN_DEVIATIONS * F.sqrt(expected)
+    return tenants.withColumn("is_thin", F.col("chargebacks") < fewest)
+
+
 def quality(scored: DataFrame) -> DataFrame:
     """One row: orders, actual and expected chargebacks, and the area under the ROC curve."""
     hits, misses = F.col("hits"), F.col("misses")

@@ -1,20 +1,16 @@
 """Failed days grouped by where, and in which way, orders were lost or gained.
 
-Each hop between two stages is given a symptom. Days with the same symptoms on the same hops form a
+Each failed comparison is given a symptom. Days with the same symptoms at the same stages form a
 cluster, so a cluster's name says what its days have in common and stays the same from run to run.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.logic import case_of
-from tallyspark.functions.text import words
-from tallyspark.functions.tolerance import DEFAULT_TOLERANCE, MIN_RATIO_PCT, Tolerance, ratio_pct
-from tallyspark.operators.checks import FAIL
-from tallyspark.operators.frames import lookup
-from tallyspark.scope import FLAGGED, IDLIST
+from tallyspark.functions.sql_text import columns, with_sql
+from tallyspark.functions.tolerance import DEFAULT_TOLERANCE, Tolerance
+from tallyspark.operators.steps import step_trace
 from tallyspark.sources.schemas import SYSTEM_DAY
 
 # A stage with at most this share of the one before is empty; with at least this share, doubled.
@@ -29,24 +25,27 @@ LIKELY_CAUSES = {
     "surplus": "repeated or stale rows were kept",
 }
 
+_SYMPTOM = f"""
+    CASE
+        WHEN sent IS NULL OR arrived IS NULL THEN 'offline'
+        WHEN arrived <= {EMPTY_SHARE} * sent THEN 'empty'
+        WHEN arrived < sent THEN 'short'
+        WHEN arrived >= {DOUBLED_SHARE} * sent THEN 'doubled'
+        ELSE 'surplus'
+    END"""
+
 
 def diagnose(verdicts: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """One row per failed day: its `pattern` of symptoms, and the likely cause of the first one."""
-    hops = _hops(tolerance)
-    symptoms = {stage: _symptom(*hop) for stage, hop in hops.items()}
-    failed = verdicts.where(F.col("status") == FAIL).withColumns(symptoms)
-
-    def at_first_symptom(values: dict[str, Column]) -> Column:
-        found = [F.when(F.col(s).isNotNull(), F.struct(values[s].alias("value"))) for s in hops]
-        return F.coalesce(*found)["value"]
-
-    gaps = {stage: after - before for stage, (before, after, _) in hops.items()}
-    return failed.select(
-        *SYSTEM_DAY,
-        F.concat_ws(" + ", *[words(f"{stage} ", F.col(stage)) for stage in hops]).alias("pattern"),
-        at_first_symptom({stage: F.lit(stage) for stage in hops}).alias("first_stage"),
-        at_first_symptom(gaps).alias("first_gap"),
-        case_of(F.coalesce(*hops), LIKELY_CAUSES).alias("likely_cause"),
+    failed = with_sql(step_trace(verdicts, tolerance).where("NOT passed"), symptom=_SYMPTOM)
+    in_order = "sort_array(collect_list(struct(step_no, stage || ' ' || symptom AS finding)))"
+    return failed.groupBy(SYSTEM_DAY).agg(
+        *columns(
+            pattern=f"array_join({in_order}.finding, ' + ')",
+            first_stage="min_by(stage, step_no)",
+            first_gap="min_by(arrived - sent, step_no)",
+        ),
+        case_of(F.min_by("symptom", "step_no"), LIKELY_CAUSES).alias("likely_cause"),
     )
 
 
@@ -55,34 +54,7 @@ def with_cluster_sizes(diagnoses: DataFrame) -> DataFrame:
     sizes = diagnoses.groupBy("pattern").agg(
         F.count("*").alias("cluster_days"), F.count_distinct("client_id").alias("cluster_tenants")
     )
-    return lookup(diagnoses, sizes, ["pattern"], "inner").select(
+    # Five stages with five symptoms or none make at most 6^5 patterns, and a few hold most days.
+    return diagnoses.join(F.broadcast(sizes), "pattern").select(
         *diagnoses.columns, "cluster_days", "cluster_tenants"
     )
-
-
-def _hops(tolerance: Tolerance) -> dict[str, tuple[Column, Column, Column]]:
-    """Per stage, in order of flow: the count that went in, the one that arrived, and if it failed."""
-    api, dropped, stored = F.col("api_count"), F.col("drop_total"), F.col("db_count")
-    transactions, staged = F.col("api_total"), F.col("staged_count")
-    sent = F.when(F.col("crm_name") == IDLIST, F.col("drop_non_test")).otherwise(api)
-    warehouse_failed = F.when(
-        F.col("crm_name") == FLAGGED, ratio_pct(stored, sent) < MIN_RATIO_PCT
-    ).otherwise(stored.isNotNull() & ~tolerance.agree(sent, stored))
-    return {
-        "drops": (api, dropped, F.col("step_failed").isNotNull()),
-        "staging": (transactions, staged, ratio_pct(staged, transactions) < MIN_RATIO_PCT),
-        "warehouse": (sent, stored, warehouse_failed),
-        "analytics": (F.col("wh_count"), F.col("an_count"), ~F.col("sync_pass")),
-        "enriched": (F.col("an_count"), F.col("enriched_count"), ~F.col("enrichment_pass")),
-    }
-
-
-def _symptom(before: Column, after: Column, failed: Column) -> Column:
-    kind = (
-        F.when(before.isNull() | after.isNull(), "offline")
-        .when(after <= EMPTY_SHARE * before, "empty")
-        .when(after < before, "short")
-        .when(after >= DOUBLED_SHARE * before, "doubled")
-        .otherwise("surplus")
-    )
-    return F.when(failed, kind)

@@ -21,6 +21,9 @@ from tallyspark.scope import IDLIST, Scope
 from tallyspark.sources.schemas import SYSTEM_DAY, TENANT_DAY
 from tallyspark.sources.tables import Tables
 
+# An override of this name holds `counted_pages` that were stored earlier, and spares their parsing.
+PAGE_FACTS = "page_facts"
+
 
 @dataclass(frozen=True, eq=False)
 class Source:
@@ -57,8 +60,12 @@ def aligned_counts(tables: Tables, scope: Scope, sources: Iterable[Source]) -> D
 
 
 def _api_counts(tables: Tables, scope: Scope) -> DataFrame:
-    calls = tables["api_pages"].where(scope.days.covers("sale_date"))
-    counts = api_counts.daily_counts(calls, scope.supported_systems, scope.retries)
+    systems, in_scope = scope.supported_systems, scope.days.covers("sale_date")
+    if PAGE_FACTS in tables.overrides:
+        pages = tables[PAGE_FACTS].where(in_scope)
+    else:
+        pages = api_counts.counted_pages(tables["api_pages"].where(in_scope), systems)
+    counts = api_counts.first_answers(pages, systems, scope.retries)
     return counts.select(*SYSTEM_DAY, "api_count", "api_total")
 
 

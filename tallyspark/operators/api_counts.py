@@ -11,26 +11,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.sql_text import columns, one_of, per_system
-from tallyspark.operators.api_entries import idlist_order_ids
 from tallyspark.operators.paging import ATTEMPT, page_facts, walk_requests
 from tallyspark.scope import DEFAULT_RETRIES, FLAGGED, IDLIST, NESTED, SYSTEMS, TOTALS
 from tallyspark.sources.api_bodies import APIS, ID_LIST_CAP
 from tallyspark.sources.schemas import SYSTEM_DAY
 
 _DAY_ATTEMPT = ["client_id", "sale_date", "attempt"]
+_IS_HALF_DAY = f"crm_name = '{IDLIST}' AND request IN ('AM', 'PM')"
 
 
-def attempt_counts(
-    calls: DataFrame, systems: Sequence[str] = SYSTEMS, id_cap: int = ID_LIST_CAP
-) -> DataFrame:
-    """One row per attempt at a tenant's day, with `api_count` and the figures it is made of.
+def counted_pages(calls: DataFrame, systems: Sequence[str] = SYSTEMS) -> DataFrame:
+    """The `page_facts` that counts are made of, for all systems in one pass over the calls.
 
-    All systems are read in one pass over the calls.
+    The halves of a day overlap, so their pages also keep their `half_day_ids`.
     """
     # Pages that play no role in a count still show that the attempt was made, but their bodies
     # need not be parsed.
-    needed_body = F.when(is_needed_for_count(), F.col("body"))
-    requests = walk_requests(page_facts(calls.withColumn("body", needed_body), systems))
+    needed = calls.withColumn("body", F.when(is_needed_for_count(), F.col("body")))
+    ids = {"half_day_ids": f"if({_IS_HALF_DAY}, {APIS[IDLIST].entries}, NULL)"}
+    return page_facts(needed, systems, **(ids if IDLIST in systems else {})).drop("fetches")
+
+
+def attempt_counts(
+    pages: DataFrame, systems: Sequence[str] = SYSTEMS, id_cap: int = ID_LIST_CAP
+) -> DataFrame:
+    """One row per attempt at a tenant's day, with `api_count` and the figures it is made of."""
+    requests = walk_requests(pages.where(one_of("crm_name", systems)))
 
     def is_fully_walked(system: str) -> str:
         complete = f"count_if(is_complete) = {len(APIS[system].order_requests)}"
@@ -48,12 +54,12 @@ def attempt_counts(
     )
     attempts = requests.groupBy(ATTEMPT).agg(*figures)
     if IDLIST in systems:
-        attempts = attempts.join(_distinct_half_day_ids(calls), ATTEMPT, "left")
+        attempts = attempts.join(_distinct_half_day_ids(pages), ATTEMPT, "left")
 
     counts = {
         IDLIST: f"""
             CASE WHEN full_length < {id_cap} THEN full_length
-            WHEN full_length + am_length + pm_length IS NOT NULL THEN coalesce(half_day_ids, 0) END
+            WHEN full_length + am_length + pm_length IS NOT NULL THEN coalesce(distinct_ids, 0) END
             """,
         TOTALS: "sale_count + authorize_count",
         NESTED: "order_units",
@@ -70,7 +76,7 @@ def idlist_counts(calls: DataFrame, id_cap: int = ID_LIST_CAP) -> DataFrame:
     """
     was_split = f"(full_length >= {id_cap}) IS TRUE"
     a_half_is_full = f"api_count IS NOT NULL AND greatest(am_length, pm_length) >= {id_cap}"
-    return attempt_counts(calls, [IDLIST], id_cap).select(
+    return _attempts_of(calls, IDLIST, id_cap).select(
         *_DAY_ATTEMPT,
         "full_length",
         *columns(was_split=was_split, half_capped=f"{was_split} AND {a_half_is_full}"),
@@ -80,27 +86,34 @@ def idlist_counts(calls: DataFrame, id_cap: int = ID_LIST_CAP) -> DataFrame:
 
 def totals_counts(calls: DataFrame) -> DataFrame:
     """The declared numbers of sales and authorisations; their sum is null if either is."""
-    counts = attempt_counts(calls, [TOTALS])
+    counts = _attempts_of(calls, TOTALS)
     return counts.select(*_DAY_ATTEMPT, "sale_count", "authorize_count", "api_count")
 
 
 def nested_counts(calls: DataFrame) -> DataFrame:
     """The day's line items with (`api_total`) and without (`api_count`) those of test orders."""
-    return attempt_counts(calls, [NESTED]).select(*_DAY_ATTEMPT, "api_total", "api_count")
+    return _attempts_of(calls, NESTED).select(*_DAY_ATTEMPT, "api_total", "api_count")
 
 
 def flagged_counts(calls: DataFrame) -> DataFrame:
     """The day's transactions (`api_total`), divided into orders (`api_count`) and the rest."""
-    return attempt_counts(calls, [FLAGGED]).selectExpr(
+    return _attempts_of(calls, FLAGGED).selectExpr(
         *_DAY_ATTEMPT, "api_total", "api_total - api_count AS excluded_count", "api_count"
     )
 
 
 def daily_counts(
     calls: DataFrame, systems: Sequence[str] = SYSTEMS, retries: int = DEFAULT_RETRIES
+) -> DataFrame:
+    """`first_answers`, straight from the landed calls."""
+    return first_answers(counted_pages(calls, systems), systems, retries)
+
+
+def first_answers(
+    pages: DataFrame, systems: Sequence[str] = SYSTEMS, retries: int = DEFAULT_RETRIES
 ) -> DataFrame:
     """Per tenant, system and day, the first attempt that got an answer, or else the last one."""
-    attempts = attempt_counts(calls.where(f"attempt BETWEEN 0 AND {retries}"), systems)
+    attempts = attempt_counts(pages.where(f"attempt BETWEEN 0 AND {retries}"), systems)
     answered = "FILTER (WHERE api_count IS NOT NULL)"
     chosen = columns(
         attempt=f"coalesce(min(attempt) {answered}, max(attempt))",
@@ -127,6 +140,10 @@ def _of_request(request: str, column: str) -> str:
     return f"max({column}) FILTER (WHERE request = '{request}')"
 
 
-def _distinct_half_day_ids(calls: DataFrame) -> DataFrame:
-    ids = idlist_order_ids(calls, ["AM", "PM"])
-    return ids.groupBy(ATTEMPT).agg(*columns(half_day_ids="count(DISTINCT order_id)"))
+def _attempts_of(calls: DataFrame, system: str, id_cap: int = ID_LIST_CAP) -> DataFrame:
+    return attempt_counts(counted_pages(calls, [system]), [system], id_cap)
+
+
+def _distinct_half_day_ids(pages: DataFrame) -> DataFrame:
+    ids = pages.where(_IS_HALF_DAY).selectExpr(*ATTEMPT, "explode(half_day_ids) AS order_id")
+    return ids.groupBy(ATTEMPT).agg(*columns(distinct_ids="count(DISTINCT order_id)"))

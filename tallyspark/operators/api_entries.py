@@ -24,10 +24,9 @@ from tallyspark.sources.schemas import MONEY
 _ORIGIN = ["client_id", "sale_date", "attempt"]
 
 
-def idlist_order_ids(calls: DataFrame, requests: Sequence[str] = ()) -> DataFrame:
+def idlist_order_ids(calls: DataFrame) -> DataFrame:
     """One row per id on the good idlist pages, as text and with repeats."""
-    entries = _entries(calls, IDLIST, APIS[IDLIST].entries, requests)
-    return entries.withColumnRenamed("entry", "order_id")
+    return _entries(calls, IDLIST, APIS[IDLIST].entries).withColumnRenamed("entry", "order_id")
 
 
 def totals_transactions(calls: DataFrame) -> DataFrame:

@@ -167,7 +167,7 @@ def core_verdicts(
 
     # Nobody can ask an unsupported system, so its days end like any other unanswered one.
     error = per_system({name: c.error for name, c in checks.items()}, f"'{NO_API_ORDERS}'")
-    passed = per_system({name: c.passes for name, c in checks.items()})
+    passed = per_system({name: c.passes for name, c in checks.items()}, "false")
     judged = with_sql(
         with_sql(reported.withColumns(comparisons), error=error),
         status=status_of("error IS NOT NULL", passed),

@@ -61,3 +61,31 @@ def preceding_alerts(events: DataFrame) -> DataFrame:
         F.col("alert.source").alias("alert_source"),
         F.datediff("event_date", "alert.event_date").alias("lead_days"),
     )
+
+
+def duplicate_cases(events: DataFrame) -> DataFrame:
+    """The cases that a feed delivered under several ids, each of which counts in the reports."""
+    names_a_case = all_present("client_id", "event_date") & (F.col("order_id") != "")
+    return (
+        events.where(names_a_case)
+        .groupBy("feed", *ORDER, "event_date", "source", "amount")
+        .agg(
+            F.count("*").alias("notices"),
+            F.min("dispute_id").alias("first_dispute_id"),
+            F.max("dispute_id").alias("last_dispute_id"),
+        )
+        .where("notices > 1")
+    )
+
+
+def arrival_profile(events: DataFrame) -> DataFrame:
+    """Per feed, how many days after its event a notice arrives, and the share that has by then."""
+    lag = F.datediff(F.col("received_at").cast("date"), "event_date")
+    histogram = (
+        events.where(F.col("feed").isin(*FEEDS) & all_present("event_date", "received_at"))
+        .groupBy("feed", lag.alias("lag_days"))
+        .agg(F.count("*").alias("notices"))
+    )
+    feed = Window.partitionBy("feed")
+    arrived = F.sum("notices").over(feed.orderBy("lag_days"))
+    return histogram.withColumn("arrived_share", arrived / F.sum("notices").over(feed))

@@ -18,10 +18,7 @@ from tallyspark.functions.dates import strict_date
 from tallyspark.functions.logic import case_of, or_zero
 from tallyspark.operators.frames import keep_best, stack
 from tallyspark.scope import DateRange
-from tallyspark.sources.schemas import ORDER, ORDER_DAY, TENANT_DAY
-
-INITIAL = "initial"
-UPDATED = "updated"
+from tallyspark.sources.schemas import INITIAL, ORDER, ORDER_DAY, TENANT_DAY, UPDATED
 
 SNAPSHOT = ["client_id", "feed", "snapshot_date"]
 ROW_CLASSES = ("bad_date", "misfiled", "bad_id", "good")
@@ -104,7 +101,9 @@ def warehouse_matches(orders: DataFrame, wh_orders: DataFrame) -> DataFrame:
 def changed_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two states of the winners per tenant and day; a changed day needs a new check."""
     is_new, is_real = F.col("is_new"), ~F.col("is_test")
-    states = stack(before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True)))
+    states = stack(
+        before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True))
+    )
     totals = states.groupBy(*TENANT_DAY).agg(
         F.count_if(~is_new).alias("total_before"),
         F.count_if(~is_new & is_real).alias("non_test_before"),

@@ -107,6 +107,7 @@ def coverage(reach: DataFrame, end: date, feeds: Sequence[str] = FEEDS) -> DataF
     built only if it is selected; with very many tenants, `silent_tenants` is the form to use.
     """
     missing = F.when(_is_missing(), F.struct("client_id", _tenant_label().alias("label")))
+    labels = F.sort_array(F.collect_list(missing))["label"]
     always_shown = constant_rows(reach, feed=feeds, window_days=WINDOWS)
     windows = (
         stack(reach, always_shown)
@@ -117,7 +118,7 @@ def coverage(reach: DataFrame, end: date, feeds: Sequence[str] = FEEDS) -> DataF
             F.count_if(F.col("is_active") & ~_is_missing()).alias("with_data"),
             F.count_if(_is_missing()).alias("missing"),
             or_zero(F.sum("events")).alias("event_count"),
-            F.array_join(F.sort_array(F.collect_list(missing))["label"], "\n").alias("missing_list"),
+            F.array_join(labels, "\n").alias("missing_list"),
         )
     )
     is_overdue = (F.col("window_days") == SHORT_WINDOW) & (F.col("missing") > 0)

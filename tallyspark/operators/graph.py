@@ -35,8 +35,8 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
     pointers = materialize(pointers)
     pending = pointers.where(~is_final)
     # A path only ever lands on today's targets, so the other final rows can stay out of the loop.
-    landings = pointers.where(is_final).join(pending.select(F.col("target").alias("node")), "node", "semi")
-    landings, finished = materialize(landings), []
+    targets = pending.select(F.col("target").alias("node")).distinct()
+    landings, finished = materialize(pointers.where(is_final).join(targets, "node")), []
 
     before, remaining = None, pending.count()
     # The pending node nearest to a root always finishes, so a pass without progress leaves cycles.
@@ -80,7 +80,7 @@ def connected_components(edges: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
             break
         # The window holds one row for each chunk in which the node occurs.
         lowest = F.min(F.struct("rank", "leader")).over(Window.partitionBy("node"))["leader"]
-        ties = pieces.join(shared, "node").select(lowest.alias("node"), F.col("leader").alias("other"))
+        ties = pieces.join(shared, "node").select(lowest, "leader").toDF("node", "other")
         edges = ties.where(F.col("node") != F.col("other"))
 
     resolved = levels.pop()
@@ -98,16 +98,15 @@ def _hop(pointers: DataFrame, known: DataFrame) -> DataFrame:
     onward = known.select(F.col("node").alias("target"), F.struct(*moving).alias("onward"))
     advanced = {name: F.col("onward")[name] for name in moving}
     advanced["depth"] = F.try_add("depth", "onward.depth")
-    return pointers.join(onward, "target", "left").select(
-        "node",
-        *[F.when(F.col("is_final"), F.col(name)).otherwise(advanced[name]).alias(name) for name in moving],
-    )
+    is_final = F.col("is_final")
+    moved = [F.when(is_final, F.col(name)).otherwise(advanced[name]).alias(name) for name in moving]
+    return pointers.join(onward, "target", "left").select("node", *moved)
 
 
 def _chunk_contraction(
     chunk_bytes: int,
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task-side step. As a closure it travels whole, so executors need not have this package."""
+    """The task-side step. As a closure it travels whole, so executors need not import it."""
 
     def leaders_of(edges: pa.Table) -> pa.RecordBatch:
         ends = pa.concat_arrays(edges["node"].chunks + edges["other"].chunks).dictionary_encode()

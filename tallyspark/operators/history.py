@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import rules
 from tallyspark.functions.arrays import median
 from tallyspark.functions.logic import all_present, case_of, is_true, or_zero
+from tallyspark.functions.sql_text import columns, with_sql
 from tallyspark.operators.frames import with_days, with_each
 from tallyspark.operators.roster import active_tenants
 from tallyspark.operators.stores import warehouse_daily_counts
@@ -24,6 +25,9 @@ BASELINE_DAYS = 14
 UNUSUAL_SPREADS = 5
 UNUSUAL_ROWS = 5
 
+# A day was loaded twice if most of its lines are repeated, and more than this many.
+STRAY_REPEATS = 5
+
 
 def broken_versions(wh_orders: DataFrame) -> DataFrame:
     """The order lines without exactly one current row, or whose periods do not follow each other.
@@ -56,10 +60,26 @@ def broken_versions(wh_orders: DataFrame) -> DataFrame:
     return lines.where((F.col("current_rows") != 1) | has_flaw)
 
 
+def repeated_loads(wh_orders: DataFrame) -> DataFrame:
+    """The tenant days on which order lines are current more than once, and by how many rows."""
+    totals = columns(
+        lines="count(*)", repeated_lines="count_if(copies > 1)", surplus_rows="sum(copies - 1)"
+    )
+    days = (
+        wh_orders.where(rules.is_current() & all_present(*LINE, "date_of_sale"))
+        .groupBy(*LINE, F.col("date_of_sale").alias("sale_date"))
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*TENANT_DAY)
+        .agg(*totals)
+        .where("repeated_lines > 0")
+    )
+    return with_sql(days, loaded_twice=f"repeated_lines > greatest({STRAY_REPEATS}, lines / 2)")
+
+
 def restatements(wh_orders: DataFrame, ages: Sequence[int] = RESTATEMENT_AGES) -> DataFrame:
-    """The orders that the warehouse held for a sale date some days later, and those it holds now."""
+    """The orders that the warehouse held for a sale date some days later, and holds now."""
 
-    def held_after(age: int):
+    def held_after(age: int) -> Column:
         day = F.date_add("sale_date", age)
         return is_true((F.col("start_date") <= day) & (F.col("end_date") > day))
 

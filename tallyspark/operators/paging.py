@@ -106,7 +106,7 @@ def walk_requests(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> D
         f"floor((page_no - 1L) / {pages_per_block}) AS block_no",
         f"pmod(page_no - 1L, {pages_per_block}) AS place",
         "good AND NOT is_last AS leads_on",
-    )
+    ).withColumn("reached", _is_reached(block, "place"))
     per_block = columns(
         leads_on=f"count_if(leads_on AND page_no > 0) = {pages_per_block}",
         is_complete="bool_or(reached AND good AND is_last)",
@@ -118,7 +118,7 @@ def walk_requests(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> D
         all_good="bool_and(good)",
         listed="sum(entries)",
     )
-    blocks = placed.withColumn("reached", _is_reached(block, "place")).groupBy(block).agg(*per_block)
+    blocks = placed.groupBy(block).agg(*per_block)
 
     def over_reached(name: str) -> str:
         return f"coalesce(sum({name}) FILTER (WHERE reached), 0)"

@@ -98,7 +98,9 @@ def _walked_counts(tables: Tables, scope: Scope) -> DataFrame:
     (system,) = scope.systems
     calls = _first_attempt(tables, system).where(scope.days.covers("sale_date"))
     totals = columns(
-        answered=day_was_answered(system), all_units="sum(all_units)", order_units="sum(order_units)"
+        answered=day_was_answered(system),
+        all_units="sum(all_units)",
+        order_units="sum(order_units)",
     )
     return walk_requests(page_facts(calls, [system])).groupBy(*TENANT_DAY).agg(*totals)
 
@@ -123,8 +125,9 @@ def _local_day_counts(tables: Tables, scope: Scope) -> DataFrame:
     tenants = enrolled_tenants(tables["tenants"], tables["crm_credentials"], scope)
     api_dates = F.sequence(F.col("start_at").cast("date"), F.col("end_at").cast("date"))
     days = local_day_bounds(tenants, tables["tenant_status"], scope.days)
+    overlaps = days.withColumn("api_date", F.explode(api_dates))
     within_days = (
-        per_second.join(days.withColumn("api_date", F.explode(api_dates)), ["client_id", "api_date"])
+        per_second.join(overlaps, ["client_id", "api_date"])
         .where(F.col("created_at").between(F.col("start_at"), F.col("end_at")))
         .select(*TENANT_DAY, "transactions")
     )

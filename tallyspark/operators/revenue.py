@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.logic import or_zero
-from tallyspark.functions.rules import is_billable, is_offline
+from tallyspark.functions.rules import is_billable, is_offline, is_real_in_analytics, is_sale_line
 from tallyspark.functions.tiers import DEFAULT_PRICES, PriceList
 from tallyspark.operators.frames import with_days
 from tallyspark.operators.roster import active_tenants
@@ -81,5 +81,36 @@ def rolling_tiers(
     )
 
 
+def composition(
+    tenants: DataFrame, an_enriched: DataFrame, report_day: date, prices: PriceList = DEFAULT_PRICES
+) -> DataFrame:
+    """What each tenant's trailing revenue is made of, and its tier by real orders alone.
+
+    Billing also counts rows that alerts created (`alert_revenue`) and test or excluded rows
+    (`test_revenue`). Tenants whose revenue cannot be read are left out.
+    """
+    is_real, amount = is_real_in_analytics(), F.col("order_total")
+    parts = {
+        "revenue": amount,
+        "order_revenue": F.when(is_real & is_sale_line(), amount),
+        "alert_revenue": F.when(is_real & ~is_sale_line(), amount),
+        "test_revenue": F.when(~is_real, amount),
+    }
+    sums = (
+        an_enriched.where(is_billable() & trailing_window(report_day).covers("report_date"))
+        .groupBy("client_id")
+        .agg(*[F.sum(part).alias(name) for name, part in parts.items()])
+    )
+    tenant = F.col("client_id")
+    return (
+        active_tenants(tenants)
+        .where(~is_offline("an_enriched"))
+        .join(sums, "client_id", "left")
+        .select("client_id", *[or_zero(name).cast(MONEY_SUM).alias(name) for name in parts])
+        .withColumn("price_tier", prices.tier(tenant, F.col("revenue")))
+        .withColumn("tier_by_orders", prices.tier(tenant, F.col("order_revenue")))
+    )
+
+
 def _readable(revenue: Column) -> Column:
     return or_zero(F.when(~is_offline("an_enriched"), revenue)).cast(MONEY_SUM)

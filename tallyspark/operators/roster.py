@@ -1,7 +1,6 @@
 """Which tenants are checked, against which commerce system, and on which clock."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -51,6 +50,8 @@ def enrolled_tenants(tenants: DataFrame, credentials: DataFrame, scope: Scope) -
     chosen = is_active() if scope.tenant is None else F.col("client_id") == scope.tenant
     if scope.systems is not None:
         credentials = credentials.where(F.col("crm_name").isin(*scope.systems))
+    if scope.crm_id is not None:
+        credentials = credentials.where(F.col("crm_id") == scope.crm_id)
     return (
         credentials.select("client_id", "crm_name")
         .distinct()
@@ -80,7 +81,7 @@ def narrowed_to_systems(
     if not fits_a_broadcast(ids, limit):
         return tables
     narrowed = {name: tables[name].join(F.broadcast(ids), "client_id", "semi") for name in names}
-    return replace(tables, overrides={**tables.overrides, **narrowed})
+    return tables.with_overrides(**narrowed)
 
 
 def with_zone(rows: DataFrame, tenant_status: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def on_local_yesterday(rows: DataFrame, tenant_status: DataFrame, now: datetime)
 
 
 def local_day_bounds(tenants: DataFrame, tenant_status: DataFrame, days: DateRange) -> DataFrame:
-    """For each given tenant and day, the first and last second of its local day on the API clock."""
+    """Per given tenant and day, the first and last second of its local day on the API clock."""
     midnight = F.col("sale_date").cast("timestamp_ntz")
     last_second = midnight + F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
     return with_days(with_zone(tenants, tenant_status), days).select(

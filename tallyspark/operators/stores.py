@@ -1,4 +1,4 @@
-"""Counting orders in the warehouse, its staging table, the analytics copy and the enriched table."""
+"""Counting orders in staging, the warehouse, the analytics copy and the enriched table."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ def distinct_orders_by_day(**sides: DataFrame) -> DataFrame:
 
 
 def warehouse_daily_counts(wh_orders: DataFrame) -> DataFrame:
-    """Current rows per tenant and day: all, those confirmed as no test, and distinct real orders."""
+    """Current rows per tenant and day: all, the confirmed non-tests, and distinct real orders."""
     dated = wh_orders.where(rules.is_current() & F.col("date_of_sale").isNotNull())
     real_id = F.when(rules.is_real_in_warehouse(), F.col("order_id"))
     return dated.groupBy("client_id", F.col("date_of_sale").alias("sale_date")).agg(
@@ -85,7 +85,8 @@ def current_lines(orders: DataFrame, written_at: str) -> DataFrame:
     """One row per order line of a versioned table: the current row that was written last."""
     keyed = orders.where(rules.is_current() & all_present(*LINE))
     rank = [written_at, *LINE_VALUES]
-    return keep_best(keyed, LINE, rank, [*LINE_VALUES, written_at], F.count("*").alias("current_rows"))
+    rows = F.count("*").alias("current_rows")
+    return keep_best(keyed, LINE, rank, [*LINE_VALUES, written_at], rows)
 
 
 def unkeyed_current_rows(orders: DataFrame) -> DataFrame:

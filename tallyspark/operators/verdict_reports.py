@@ -16,8 +16,6 @@ from tallyspark.sources.schemas import SYSTEM_DAY
 # The most characters that a chat notice may hold.
 MAX_MESSAGE_LENGTH = 4000
 
-CONSOLE_NAME_LENGTH = 20
-
 _BULLET = "\n  • "
 _SHORTEST_ENTRY = len(f"{_BULLET}01/01/2000 — ")
 
@@ -48,19 +46,6 @@ def stage_report(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def console_rows(report: DataFrame) -> DataFrame:
-    """Any report as text for a terminal: short names, percentages to one decimal, '-' for null."""
-
-    def shown(name: str) -> Column:
-        if name == "client_name":
-            return F.substring(name, 1, CONSOLE_NAME_LENGTH)
-        if name.endswith("_pct"):
-            return words(F.round(name, 1), "%")
-        return F.col(name).cast("string")
-
-    return report.select([F.coalesce(shown(name), F.lit("-")).alias(name) for name in report.columns])
-
-
 def failure_lines(verdicts: DataFrame) -> DataFrame:
     """One line of text per day that did not pass, numbered within its tenant and system."""
     in_order = Window.partitionBy("client_id", "crm_name").orderBy("sale_date")

@@ -17,6 +17,11 @@ from tallyspark.operators.frames import constant_rows, stack
 
 FLAT_MATCH_PCT = 99
 
+# A day's trouble is shared if it hits this many tenants, and that is this many standard deviations
+# more than chance would.
+SHARED_TENANTS = 3
+SHARED_DEVIATIONS = 3
+
 
 def status_counts() -> list[Column]:
     """Aggregates that count verdicts as `passed`, `failed` and `errors`."""
@@ -96,6 +101,21 @@ def incidents(verdicts: DataFrame, last_day: date) -> DataFrame:
     )
 
 
+def daily_health(verdicts: DataFrame) -> DataFrame:
+    """Verdicts counted per system and day, and whether more went wrong than by chance.
+
+    Such a day points to an outage of the system or of a load, rather than to single tenants.
+    """
+    bad, usual = F.col("failed") + F.col("errors"), F.col("usual_bad")
+    is_shared = (bad > usual + SHARED_DEVIATIONS * F.sqrt(usual)) & (bad >= SHARED_TENANTS)
+    return (
+        verdicts.groupBy("crm_name", "sale_date")
+        .agg(*status_counts())
+        .withColumn("usual_bad", F.avg(bad).over(Window.partitionBy("crm_name")))
+        .withColumn("is_shared", is_shared)
+    )
+
+
 def worst_sync_tenants(sync_checks: DataFrame, places: int = 10) -> DataFrame:
     """Per week, the tenants with the most orders out of step on days that failed the sync check."""
     weekly = (
@@ -113,7 +133,7 @@ def worst_sync_tenants(sync_checks: DataFrame, places: int = 10) -> DataFrame:
 
 
 def rule_comparison(sync_checks: DataFrame) -> DataFrame:
-    """How many days the adaptive, the flat and the ratio rule would fail, per order of magnitude."""
+    """How many days the adaptive, the flat and the ratio rule fail, per order of magnitude."""
     warehouse, analytics = F.col("wh_count"), F.col("an_count")
     volume = F.greatest(warehouse, analytics)
     magnitude = F.pow(10, F.length(volume.cast("string")) - 1).cast("bigint")

@@ -6,46 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.jobs import billing as jobs
 from tallyspark.operators import billing, revenue
-from tallyspark.plans.defaults import ALL_DAYS, REPORT_DAY
-from tallyspark.scope import DateRange
+from tallyspark.plans.period import DEFAULT_PERIOD, Period
 from tallyspark.sinks.folder import materialize, new_run_folder
 from tallyspark.sources import billing_objects
 from tallyspark.sources.tables import Tables
 
 
-def revenue_report(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
+def revenue_report(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Write the sheet of payment dates and trailing revenue per subscription."""
     out = new_run_folder(spark)
-    accounts = jobs.store_accounts(Tables(spark, data_dir), report_day, out)
-    return jobs.write_report(accounts, report_day, out)
+    accounts = jobs.store_accounts(Tables(spark, data_dir), period.report_day, out)
+    return jobs.write_report(accounts, period.report_day, out)
 
 
 def board_revenue_sync(
-    spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Bring revenue, tier and last payment up to date on a copy of the account board."""
     tables, out = Tables(spark, data_dir), new_run_folder(spark)
-    board = jobs.sync_board(tables, jobs.store_accounts(tables, report_day, out), out)
+    board = jobs.sync_board(tables, jobs.store_accounts(tables, period.report_day, out), out)
     return board.select(
         "record_id", "client_id", "revenue", "price_tier", "last_payment_date", "updated"
     )
 
 
 def board_update_plan(
-    spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Preview the board sync: each reported tenant's new values, and its record if it has one."""
     tables = Tables(spark, data_dir)
-    return billing.board_updates(billing.accounts(tables, report_day), tables["board_records"])
+    accounts = billing.accounts(tables, period.report_day)
+    return billing.board_updates(accounts, tables["board_records"])
 
 
 def tier_change_feed(
-    spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Write the price changes for subscriptions that are about to renew on the wrong tier."""
     tables, out = Tables(spark, data_dir), new_run_folder(spark)
-    accounts = jobs.store_accounts(tables, report_day, out)
-    return billing.tier_changes(jobs.review_tiers(tables, accounts, report_day, out))
+    accounts = jobs.store_accounts(tables, period.report_day, out)
+    return billing.tier_changes(jobs.review_tiers(tables, accounts, period.report_day, out))
 
 
 def subscription_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,43 +58,51 @@ def subscription_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_price_tiers(
-    spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Give every active tenant the tier that its trailing revenue calls for."""
     tables = Tables(spark, data_dir)
-    tiers = revenue.trailing_tiers(tables["tenants"], tables["an_enriched"], report_day)
+    tiers = revenue.trailing_tiers(tables["tenants"], tables["an_enriched"], period.report_day)
     return tiers.select("client_id", "revenue", "price_tier")
 
 
+def revenue_composition(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Split billed revenue into orders, alerts and tests, to see whose tier rests on the latter."""
+    tables = Tables(spark, data_dir)
+    return revenue.composition(tables["tenants"], tables["an_enriched"], period.report_day)
+
+
 def rolling_revenue_tiers(
-    spark: SparkSession, data_dir: str, days: DateRange = ALL_DAYS
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Follow each tenant's tier from day to day, to see who crosses or hovers at a bound."""
     tables = Tables(spark, data_dir)
-    return revenue.rolling_tiers(tables["tenants"], tables["an_enriched"], days)
+    return revenue.rolling_tiers(tables["tenants"], tables["an_enriched"], period.days)
 
 
 def tier_review_outcomes(
-    spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Say for every reported subscription why its price changes or stays."""
-    return _reviews(Tables(spark, data_dir), report_day).select(
+    return _reviews(Tables(spark, data_dir), period.report_day).select(
         "subscription_id", "client_id", "status", "next_payment_date", "outcome"
     )
 
 
 def tier_migration_matrix(
-    spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Estimate what moving every paying subscription to its tier would do to monthly fees."""
-    return billing.migration_matrix(billing.accounts(Tables(spark, data_dir), report_day))
+    return billing.migration_matrix(billing.accounts(Tables(spark, data_dir), period.report_day))
 
 
 def tier_change_digest(
-    spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Compose the notice about changed and held-back subscriptions, one row per paragraph."""
-    reviews = materialize(_reviews(Tables(spark, data_dir), report_day))
+    reviews = materialize(_reviews(Tables(spark, data_dir), period.report_day))
     return billing.tier_notice(reviews, billing.DEFAULT_DAYS_AHEAD, dry_run=False)
 
 

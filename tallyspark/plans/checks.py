@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.tolerance import match_pct, ratio_pct
 from tallyspark.operators import alignment, checks, roster, verdict_summaries
-from tallyspark.plans.defaults import ALL_DAYS, REPORT_DAY
-from tallyspark.scope import FLAGGED, IDLIST, NESTED, TOTALS, DateRange, Scope
+from tallyspark.plans.period import DEFAULT_PERIOD, Period
+from tallyspark.scope import FLAGGED, IDLIST, NESTED, TOTALS, Scope
 from tallyspark.sources.schemas import SYSTEM_DAY, TENANT_DAY
 from tallyspark.sources.tables import Tables
 
-EVERY_DAY = Scope(ALL_DAYS, REPORT_DAY, systems=None)
-
 
 def tenant_crm_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each tenant's commerce systems, and why a default run would skip one."""
@@ -24,18 +20,19 @@ def tenant_crm_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tenant_local_day_bounds(
-    spark: SparkSession, data_dir: str, days: DateRange = ALL_DAYS
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Give each active tenant's calendar days in New York time, in which the APIs are asked."""
     tables = Tables(spark, data_dir)
     active = roster.active_tenants(tables["tenants"])
-    return roster.local_day_bounds(active, tables["tenant_status"], days)
+    return roster.local_day_bounds(active, tables["tenant_status"], period.days)
 
 
 def aligned_source_counts(
-    spark: SparkSession, data_dir: str, scope: Scope = EVERY_DAY
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Show every source's count per tenant and day; null is unavailable and 0 is empty."""
+    scope = Scope(period.days, period.report_day, systems=None)
     counts = alignment.aligned_counts(Tables(spark, data_dir), scope, alignment.ALL_SOURCES)
     return counts.select(
         *SYSTEM_DAY,
@@ -49,10 +46,11 @@ def aligned_source_counts(
     )
 
 
-def three_way_check(spark: SparkSession, data_dir: str, scope: Scope = EVERY_DAY) -> DataFrame:
+def three_way_check(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The idlist system's core check: API against drops, then drops against the warehouse."""
-    verdicts = checks.core_verdicts(Tables(spark, data_dir), replace(scope, systems=(IDLIST,)))
-    return verdicts.select(
+    return _core_verdicts(Tables(spark, data_dir), period, IDLIST).select(
         *TENANT_DAY,
         "status",
         "error",
@@ -65,10 +63,9 @@ def three_way_check(spark: SparkSession, data_dir: str, scope: Scope = EVERY_DAY
     )
 
 
-def two_way_check(spark: SparkSession, data_dir: str, scope: Scope = EVERY_DAY) -> DataFrame:
+def two_way_check(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The core check of the nested and totals systems: API against the warehouse."""
-    both = replace(scope, systems=(NESTED, TOTALS))
-    return checks.core_verdicts(Tables(spark, data_dir), both).select(
+    return _core_verdicts(Tables(spark, data_dir), period, NESTED, TOTALS).select(
         *SYSTEM_DAY,
         "status",
         "error",
@@ -78,10 +75,11 @@ def two_way_check(spark: SparkSession, data_dir: str, scope: Scope = EVERY_DAY)
     )
 
 
-def dual_ratio_check(spark: SparkSession, data_dir: str, scope: Scope = EVERY_DAY) -> DataFrame:
+def dual_ratio_check(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The flagged system's core check: two 90% ratios, on days that were landed completely."""
-    verdicts = checks.core_verdicts(Tables(spark, data_dir), replace(scope, systems=(FLAGGED,)))
-    return verdicts.select(
+    return _core_verdicts(Tables(spark, data_dir), period, FLAGGED).select(
         *TENANT_DAY,
         "status",
         "error",
@@ -95,24 +93,32 @@ def dual_ratio_check(spark: SparkSession, data_dir: str, scope: Scope = EVERY_DA
 
 
 def analytics_sync_check(
-    spark: SparkSession, data_dir: str, days: DateRange = ALL_DAYS
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Compare the distinct real orders of the warehouse and its copy, per tenant and day."""
-    return checks.sync_check(Tables(spark, data_dir), days)
+    return checks.sync_check(Tables(spark, data_dir), period.days)
 
 
-def enrichment_check(spark: SparkSession, data_dir: str, days: DateRange = ALL_DAYS) -> DataFrame:
+def enrichment_check(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Compare the distinct real orders of the copy and the enriched table, per tenant and day."""
-    return checks.enrichment_check(Tables(spark, data_dir), days)
+    return checks.enrichment_check(Tables(spark, data_dir), period.days)
 
 
-def worst_sync_tenants(spark: SparkSession, data_dir: str, days: DateRange = ALL_DAYS) -> DataFrame:
+def worst_sync_tenants(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Rank the ten tenants whose copy was furthest out of step in each week."""
-    return verdict_summaries.worst_sync_tenants(analytics_sync_check(spark, data_dir, days))
+    return verdict_summaries.worst_sync_tenants(analytics_sync_check(spark, data_dir, period))
 
 
 def tolerance_rule_comparison(
-    spark: SparkSession, data_dir: str, days: DateRange = ALL_DAYS
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Show how strict three ways of comparing counts are for small and for large tenants."""
-    return verdict_summaries.rule_comparison(analytics_sync_check(spark, data_dir, days))
+    return verdict_summaries.rule_comparison(analytics_sync_check(spark, data_dir, period))
+
+
+def _core_verdicts(tables: Tables, period: Period, *systems: str) -> DataFrame:
+    return checks.core_verdicts(tables, Scope(period.days, period.report_day, systems))

@@ -6,47 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.jobs import freshness as jobs
 from tallyspark.operators import disputes, freshness
-from tallyspark.operators.frames import stack
-from tallyspark.operators.freshness import ALERT, CHARGEBACK, FEEDS
-from tallyspark.plans.defaults import CLOSED_DAYS, YESTERDAY
-from tallyspark.scope import DateRange
+from tallyspark.operators.freshness import ALERT, CHARGEBACK
+from tallyspark.plans.period import DEFAULT_PERIOD, Period
 from tallyspark.sinks.folder import new_run_folder
 from tallyspark.sources.tables import Tables
 
 
-def alert_freshness_report(spark: SparkSession, data_dir: str, end: date = YESTERDAY) -> DataFrame:
+def alert_freshness_report(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Show each active tenant's alerts over the last week, and which providers sent them."""
-    return jobs.run_feed_check(Tables(spark, data_dir), ALERT, end, new_run_folder(spark))
+    tables, out = Tables(spark, data_dir), new_run_folder(spark)
+    return jobs.run_feed_check(tables, ALERT, period.yesterday, out)
 
 
 def chargeback_freshness_report(
-    spark: SparkSession, data_dir: str, end: date = YESTERDAY
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Show each active tenant's chargebacks over the last week, and whether any came at all."""
-    return jobs.run_feed_check(Tables(spark, data_dir), CHARGEBACK, end, new_run_folder(spark))
+    tables, out = Tables(spark, data_dir), new_run_folder(spark)
+    return jobs.run_feed_check(tables, CHARGEBACK, period.yesterday, out)
 
 
-def freshness_digest(spark: SparkSession, data_dir: str, end: date = YESTERDAY) -> DataFrame:
+def freshness_digest(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Write a notice per feed, and return the coverage and volume that it reports."""
-    return jobs.write_notices(Tables(spark, data_dir), end, new_run_folder(spark))
+    return jobs.write_notices(Tables(spark, data_dir), period.yesterday, new_run_folder(spark))
 
 
-def freshness_notices(spark: SparkSession, data_dir: str, end: date = YESTERDAY) -> DataFrame:
+def freshness_notices(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Give the text of each feed's notice: its summary, and a line per tenant silent all week."""
+    end = period.yesterday
     return freshness.notices(_feed_reach(Tables(spark, data_dir), end), end)
 
 
-def silent_feed_tenants(spark: SparkSession, data_dir: str, end: date = YESTERDAY) -> DataFrame:
+def silent_feed_tenants(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """List, as rows to act on, the active tenants that a feed has not reached in 3 or 7 days."""
-    return freshness.silent_tenants(_feed_reach(Tables(spark, data_dir), end))
+    return freshness.silent_tenants(_feed_reach(Tables(spark, data_dir), period.yesterday))
 
 
 def dispute_feed_gaps(
-    spark: SparkSession, data_dir: str, days: DateRange = CLOSED_DAYS
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Find every time that a tenant's feed was silent for three days or more."""
     tables = Tables(spark, data_dir)
-    return freshness.feed_gaps(tables["tenants"], tables["dispute_events"], days)
+    return freshness.feed_gaps(tables["tenants"], tables["dispute_events"], period.closed_days)
 
 
 def dispute_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +69,15 @@ def alert_chargeback_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return disputes.preceding_alerts(Tables(spark, data_dir)["dispute_events"])
 
 
+def duplicate_dispute_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the alerts and chargebacks that were delivered more than once under different ids."""
+    return disputes.duplicate_cases(Tables(spark, data_dir)["dispute_events"])
+
+
+def dispute_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each feed's notices arrive, and so how far its freshness can be trusted."""
+    return disputes.arrival_profile(Tables(spark, data_dir)["dispute_events"])
+
+
 def _feed_reach(tables: Tables, end: date) -> DataFrame:
     return freshness.feed_reach(tables["tenants"], tables["dispute_events"], end)

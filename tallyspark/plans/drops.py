@@ -1,22 +1,17 @@
 """Queries on the order files that the idlist system drops."""
 
-from __future__ import annotations
-
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.jobs import ingest
 from tallyspark.operators import drops
-from tallyspark.plans.defaults import REPORT_DAY
+from tallyspark.plans.period import DEFAULT_PERIOD, Period
 from tallyspark.sinks.folder import new_run_folder
 from tallyspark.sources.schemas import TENANT_DAY
 from tallyspark.sources.tables import Tables
 
-# The last snapshot day of a first build and of each batch that follows it.
-MERGE_DAYS = (date(2025, 3, 24), date(2025, 3, 28), REPORT_DAY)
+# How many days ago the snapshots end of a first build, and of each batch that follows it.
+MERGE_DAYS_AGO = (8, 4, 0)
 
 
 def drop_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,35 +19,39 @@ def drop_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_drops(Tables(spark, data_dir)["order_drops"], new_run_folder(spark))
 
 
-def drop_order_dedup(spark: SparkSession, data_dir: str, through: date = REPORT_DAY) -> DataFrame:
+def drop_order_dedup(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Reduce the initial drops and their updates to one row per order and sale date."""
-    rows = drops.candidates(Tables(spark, data_dir)["order_drops"], through)
+    rows = drops.candidates(Tables(spark, data_dir)["order_drops"], period.report_day)
     return drops.winners(rows, ["feed", "snapshot_date", "transaction_id", "bill_email", "is_test"])
 
 
-def drop_daily_totals(spark: SparkSession, data_dir: str, through: date = REPORT_DAY) -> DataFrame:
+def drop_daily_totals(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Count the dropped orders, and the tests among them, per tenant and sale date."""
-    rows = drops.candidates(Tables(spark, data_dir)["order_drops"], through)
+    rows = drops.candidates(Tables(spark, data_dir)["order_drops"], period.report_day)
     return drops.daily_totals(drops.winners(rows, ["feed", "is_test"]))
 
 
 def drop_ids_in_warehouse(
-    spark: SparkSession, data_dir: str, through: date = REPORT_DAY
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Count the warehouse rows of each day's non-test drop orders, under whatever date they lie."""
     tables = Tables(spark, data_dir)
-    orders = drops.winners(drops.candidates(tables["order_drops"], through), ["is_test"])
+    orders = drops.winners(drops.candidates(tables["order_drops"], period.report_day), ["is_test"])
     return drops.warehouse_matches(orders, tables["wh_orders"]).select(
         *TENANT_DAY, "usable_ids", "matched_ids", F.col("matched_rows").alias("db_count")
     )
 
 
 def incremental_drop_totals(
-    spark: SparkSession, data_dir: str, merge_days: Sequence[date] = MERGE_DAYS
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Build the table of drop orders, merge later snapshots in, and show which days moved."""
     rows, out = Tables(spark, data_dir)["order_drops"], new_run_folder(spark)
-    states = [ingest.merge_drop_snapshots(rows, through, out) for through in merge_days]
+    states = [ingest.merge_drop_snapshots(rows, period.days_ago(n), out) for n in MERGE_DAYS_AGO]
     return drops.changed_totals(states[0], states[-1])
 
 

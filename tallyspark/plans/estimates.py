@@ -1,25 +1,26 @@
 """Queries that answer from a sketch or from a fitted model."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.jobs import estimates as jobs
+from tallyspark.models import chargeback_risk
 from tallyspark.operators import replication, sketches
-from tallyspark.plans.defaults import ALL_DAYS, FIRST_SALE_DAY, REPORT_DAY
-from tallyspark.scope import DateRange
+from tallyspark.plans.period import DEFAULT_PERIOD, Period
 from tallyspark.sinks.folder import new_run_folder
 from tallyspark.sources.tables import Tables
 
-# What each model learns from. The days after that are held out.
-VOLUME_LEARNING_DAYS = DateRange(FIRST_SALE_DAY, date(2025, 3, 24))
-RISK_LEARNING_END = date(2025, 3, 12)
-TOLERANCE_LEARNING_END = date(2025, 3, 16)
+# How many of the period's last days each model is kept from learning.
+VOLUME_HELD_OUT = 8
+RISK_HELD_OUT = 20
+TOLERANCE_HELD_OUT = 16
 
 
-def approx_distinct_orders(spark: SparkSession, data_dir: str, end: date = REPORT_DAY) -> DataFrame:
+def approx_distinct_orders(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Estimate each tenant's distinct orders of the last 7, 30 and 60 days from daily sketches."""
-    return jobs.estimate_distinct_orders(Tables(spark, data_dir), end, new_run_folder(spark))
+    tables, out = Tables(spark, data_dir), new_run_folder(spark)
+    return jobs.estimate_distinct_orders(tables, period.report_day, out)
 
 
 def approx_sync_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,26 +40,32 @@ def approx_frequent_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_forecast(
-    spark: SparkSession, data_dir: str, learning: DateRange = VOLUME_LEARNING_DAYS
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Predict each tenant's orders for the week after the learning days, beside what came."""
+    learning = period.without_last(VOLUME_HELD_OUT)
     predictions = jobs.forecast_volumes(Tables(spark, data_dir), learning, new_run_folder(spark))
     return predictions.drop("yardstick")
 
 
 def chargeback_risk_model(
-    spark: SparkSession, data_dir: str, learn_through: date = RISK_LEARNING_END
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Give every later approved order its chance of a chargeback, beside what happened."""
+    learn_through = period.days_ago(RISK_HELD_OUT)
     return jobs.score_chargeback_risk(Tables(spark, data_dir), learn_through, new_run_folder(spark))
 
 
+def expected_chargebacks(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Set each tenant's chargebacks against what its orders' risk predicts, to find thin feeds."""
+    return chargeback_risk.feed_expectations(chargeback_risk_model(spark, data_dir, period))
+
+
 def tolerance_calibration(
-    spark: SparkSession,
-    data_dir: str,
-    days: DateRange = ALL_DAYS,
-    learn_through: date = TOLERANCE_LEARNING_END,
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Judge the sync check's later days by a tolerance fitted to each tenant's earlier ones."""
-    tables = Tables(spark, data_dir)
-    return jobs.calibrate_tolerances(tables, days, learn_through, new_run_folder(spark))
+    tables, learn_through = Tables(spark, data_dir), period.days_ago(TOLERANCE_HELD_OUT)
+    return jobs.calibrate_tolerances(tables, period.days, learn_through, new_run_folder(spark))

@@ -15,7 +15,7 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained statement, with everything that it builds on as common table expressions."""
+    """One self-contained statement, with all that it builds on as common table expressions."""
     parts: dict[str, str] = {}
     _gather(name, parts)
     definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())

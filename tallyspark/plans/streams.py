@@ -1,15 +1,14 @@
 """The streaming jobs, run from an empty checkpoint until they have caught up with the tables."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.operators.api_counts import first_answers
 from tallyspark.operators.drops import RANKED_COLUMNS
-from tallyspark.plans.defaults import YESTERDAY
+from tallyspark.plans.period import DEFAULT_PERIOD, Period
 from tallyspark.sinks.folder import new_run_folder
 from tallyspark.sources.schemas import ORDER_DAY
 from tallyspark.sources.tables import Tables
-from tallyspark.streaming import orders, sync, totals
+from tallyspark.streaming import orders, pages, sync, totals
 
 
 def stream_drop_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +32,11 @@ def stream_dispute_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return totals.keep_dispute_counts(Tables(spark, data_dir), new_run_folder(spark))
 
 
-def stream_feed_silence(spark: SparkSession, data_dir: str, end: date = YESTERDAY) -> DataFrame:
+def stream_feed_silence(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Keep track of how long each active tenant's feeds have been silent."""
-    return totals.keep_feed_states(Tables(spark, data_dir), end, new_run_folder(spark))
+    return totals.keep_feed_states(Tables(spark, data_dir), period.yesterday, new_run_folder(spark))
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,11 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.keep_daily_revenue(Tables(spark, data_dir), new_run_folder(spark))
 
 
+def stream_api_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse each API call once as it lands, and give every tenant day's count after retries."""
+    return first_answers(pages.keep_page_facts(Tables(spark, data_dir), new_run_folder(spark)))
+
+
 def stream_api_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly figures of failed and throttled calls to each commerce API."""
     return totals.keep_api_health(Tables(spark, data_dir), new_run_folder(spark))

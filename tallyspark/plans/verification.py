@@ -2,134 +2,165 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.jobs import verification as jobs
 from tallyspark.models import failure_causes
-from tallyspark.operators import flags, verdict_reports, verdict_summaries
+from tallyspark.operators import flags, sheets, steps, verdict_reports, verdict_summaries
 from tallyspark.operators.checks import ERROR, VERDICT_COLUMNS, full_verdicts
-from tallyspark.plans.defaults import CLOSED_DAYS, FIRST_SALE_DAY, REPORT_DAY, YESTERDAY
+from tallyspark.plans.period import DEFAULT_PERIOD, Period
 from tallyspark.scope import FLAGGED, NESTED, TOTALS, DateRange, Scope
 from tallyspark.sinks.folder import materialize, new_run_folder
 from tallyspark.sources.tables import Tables
 
-TRAILING = Scope.trailing(REPORT_DAY)
-DAILY = Scope.daily(REPORT_DAY)
-CLOSED = Scope(CLOSED_DAYS, REPORT_DAY)
-
-# A quick pass over the early days without retries, then a full one that overlaps it.
-BACKFILLS = (
-    replace(TRAILING, days=DateRange(FIRST_SALE_DAY, date(2025, 3, 15)), retries=0),
-    replace(TRAILING, days=DateRange(date(2025, 3, 9), YESTERDAY)),
-)
+# A backfill first passes quickly, without retries, over all but the period's last days. A full pass
+# over the recent days then overlaps it by a week.
+QUICK_PASS_SKIPS = 17
+FULL_PASS_DAYS = 23
 
 
 def trailing_verification_run(
-    spark: SparkSession, data_dir: str, scope: Scope = TRAILING
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Reconcile every active tenant's last 30 days from the API down to the enriched table."""
-    verdicts = jobs.run_trailing(Tables(spark, data_dir), scope, new_run_folder(spark))
+    verdicts = jobs.run_trailing(Tables(spark, data_dir), period.trailing, new_run_folder(spark))
     return verdicts.select(*VERDICT_COLUMNS)
 
 
-def daily_verification_run(spark: SparkSession, data_dir: str, scope: Scope = DAILY) -> DataFrame:
+def daily_verification_run(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Judge yesterday for every active tenant, without retries, and record it in their flags."""
-    verdicts = jobs.run_daily(Tables(spark, data_dir), scope, new_run_folder(spark))
+    verdicts = jobs.run_daily(Tables(spark, data_dir), period.daily, new_run_folder(spark))
     return verdicts.select(*VERDICT_COLUMNS, "is_verified")
 
 
-def scheduled_all_crm_run(spark: SparkSession, data_dir: str, scope: Scope = TRAILING) -> DataFrame:
+def scheduled_all_crm_run(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Do the trailing run for all systems, and give each one's totals and exit code."""
-    return jobs.run_scheduled(Tables(spark, data_dir), scope, new_run_folder(spark))
+    return jobs.run_scheduled(Tables(spark, data_dir), period.trailing, new_run_folder(spark))
 
 
 def range_backfill_run(
-    spark: SparkSession, data_dir: str, runs: Sequence[Scope] = BACKFILLS
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Verify ranges of past days in turn into one table; where they overlap, the later run wins."""
     tables, out = Tables(spark, data_dir), new_run_folder(spark)
-    states = [jobs.run_backfill(tables, scope, out, number) for number, scope in enumerate(runs, 1)]
-    return states[-1]
+    quick = replace(period.trailing, days=period.without_last(QUICK_PASS_SKIPS), retries=0)
+    full = replace(period.trailing, days=DateRange.before(period.report_day, FULL_PASS_DAYS))
+    jobs.run_backfill(tables, quick, out, run_no=1)
+    return jobs.run_backfill(tables, full, out, run_no=2)
 
 
-def verified_flag_update(spark: SparkSession, data_dir: str, scope: Scope = DAILY) -> DataFrame:
+def verified_flag_update(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Apply yesterday's verdicts to the status table, and show each flag before and after."""
     tables, out = Tables(spark, data_dir), new_run_folder(spark)
-    return jobs.update_flags(tables, jobs.run_daily(tables, scope, out, dry_run=True), out)
+    return jobs.update_flags(tables, jobs.run_daily(tables, period.daily, out, dry_run=True), out)
 
 
-def local_day_ratio_run(spark: SparkSession, data_dir: str, scope: Scope = CLOSED) -> DataFrame:
+def local_day_ratio_run(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Check that the warehouse has 90% of the totals system's transactions of each local day."""
-    return _ratio_run(spark, data_dir, TOTALS, scope)
+    return _ratio_run(spark, data_dir, TOTALS, period)
 
 
-def line_item_ratio_run(spark: SparkSession, data_dir: str, scope: Scope = CLOSED) -> DataFrame:
+def line_item_ratio_run(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Check that the warehouse has 90% of the nested system's non-test line items of each day."""
-    return _ratio_run(spark, data_dir, NESTED, scope)
+    return _ratio_run(spark, data_dir, NESTED, period)
 
 
-def dual_ratio_run(spark: SparkSession, data_dir: str, scope: Scope = CLOSED) -> DataFrame:
+def dual_ratio_run(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Check that 90% of the flagged system's transactions are staged, and of its orders stored."""
-    return _ratio_run(spark, data_dir, FLAGGED, scope)
+    return _ratio_run(spark, data_dir, FLAGGED, period)
 
 
-def verdict_tally(spark: SparkSession, data_dir: str, scope: Scope = TRAILING) -> DataFrame:
+def verdict_tally(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Count passed, failed and errored days per tenant, per system and overall."""
-    return verdict_summaries.tally(full_verdicts(Tables(spark, data_dir), scope))
+    return verdict_summaries.tally(full_verdicts(Tables(spark, data_dir), period.trailing))
 
 
-def verification_export(spark: SparkSession, data_dir: str, scope: Scope = TRAILING) -> DataFrame:
+def verification_export(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Write the trailing run as one CSV sheet per system, and return the sheets' rows."""
-    verdicts = jobs.run_trailing(Tables(spark, data_dir), scope, new_run_folder(spark), export=True)
+    tables, out = Tables(spark, data_dir), new_run_folder(spark)
+    verdicts = jobs.run_trailing(tables, period.trailing, out, export=True)
     return verdict_reports.stage_report(verdicts).drop("sale_date")
 
 
 def verification_console_rows(
-    spark: SparkSession, data_dir: str, scope: Scope = TRAILING
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Render the trailing run for a terminal, one line of short texts per tenant and day."""
-    verdicts = full_verdicts(Tables(spark, data_dir), scope)
-    return verdict_reports.console_rows(verdict_reports.stage_report(verdicts).drop("sale_date"))
+    verdicts = full_verdicts(Tables(spark, data_dir), period.trailing)
+    return sheets.console_rows(verdict_reports.stage_report(verdicts).drop("sale_date"))
+
+
+def verification_step_trace(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Show every comparison behind the trailing verdicts, with its difference and its limit."""
+    return steps.step_trace(full_verdicts(Tables(spark, data_dir), period.trailing))
+
+
+def system_day_health(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Count each system's verdicts per day, and mark the days that went wrong for many tenants."""
+    return verdict_summaries.daily_health(full_verdicts(Tables(spark, data_dir), period.trailing))
 
 
 def latest_tenant_verdicts(
-    spark: SparkSession, data_dir: str, scope: Scope = TRAILING
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Give each tenant's last day that could be judged, and whether all its systems passed then."""
-    verdicts = full_verdicts(Tables(spark, data_dir), scope)
+    verdicts = full_verdicts(Tables(spark, data_dir), period.trailing)
     return flags.latest_flags(verdicts.where(verdicts["status"] != ERROR))
 
 
-def failure_digest_lines(spark: SparkSession, data_dir: str, scope: Scope = TRAILING) -> DataFrame:
+def failure_digest_lines(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Word every day that did not pass as one line for the digest."""
-    verdicts = full_verdicts(Tables(spark, data_dir), scope)
+    verdicts = full_verdicts(Tables(spark, data_dir), period.trailing)
     return verdict_reports.failure_lines(verdicts).drop("client_name")
 
 
-def verification_digest(spark: SparkSession, data_dir: str, scope: Scope = TRAILING) -> DataFrame:
+def verification_digest(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Write one notice per system about the trailing run, and say which ones had to be cut."""
-    verdicts = jobs.run_trailing(Tables(spark, data_dir), scope, new_run_folder(spark))
-    return verdict_reports.digests(verdicts, scope.days)
+    verdicts = jobs.run_trailing(Tables(spark, data_dir), period.trailing, new_run_folder(spark))
+    return verdict_reports.digests(verdicts, period.trailing.days)
 
 
-def failure_streaks(spark: SparkSession, data_dir: str, scope: Scope = TRAILING) -> DataFrame:
+def failure_streaks(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Join consecutive bad days into incidents, and mark those that are still going on."""
-    verdicts = full_verdicts(Tables(spark, data_dir), scope)
-    return verdict_summaries.incidents(verdicts, scope.days.end)
+    verdicts = full_verdicts(Tables(spark, data_dir), period.trailing)
+    return verdict_summaries.incidents(verdicts, period.trailing.days.end)
 
 
 def failure_cause_clusters(
-    spark: SparkSession, data_dir: str, scope: Scope = TRAILING
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Put each failed day in a cluster of days that failed alike, and suggest the cause."""
-    diagnoses = failure_causes.diagnose(full_verdicts(Tables(spark, data_dir), scope))
+    diagnoses = failure_causes.diagnose(full_verdicts(Tables(spark, data_dir), period.trailing))
     return failure_causes.with_cluster_sizes(materialize(diagnoses))
 
 
-def _ratio_run(spark: SparkSession, data_dir: str, system: str, scope: Scope) -> DataFrame:
+def _ratio_run(spark: SparkSession, data_dir: str, system: str, period: Period) -> DataFrame:
+    scope = Scope(period.closed_days, period.report_day)
     verdicts = jobs.run_ratio_check(Tables(spark, data_dir), system, scope, new_run_folder(spark))
     return verdicts.drop("client_name")

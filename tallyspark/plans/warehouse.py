@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.jobs import maintenance
 from tallyspark.operators import history, lineage, sampling, stores
-from tallyspark.plans.defaults import REPORT_DAY
+from tallyspark.plans.period import DEFAULT_PERIOD, Period
 from tallyspark.scope import DEFAULT_TRAILING_DAYS, DateRange
 from tallyspark.sinks.folder import new_run_folder
 from tallyspark.sources.tables import Tables
 
-RECENT_DAYS = DateRange.ending(REPORT_DAY, DEFAULT_TRAILING_DAYS)
-
 
 def current_orders_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a clean table with the current version of every order line."""
@@ -32,16 +30,22 @@ def version_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.broken_versions(Tables(spark, data_dir)["wh_orders"])
 
 
+def repeated_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days with repeated order lines, and tell a double load from a few stray rows."""
+    return history.repeated_loads(Tables(spark, data_dir)["wh_orders"])
+
+
 def count_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how a day's count has moved since one, three and seven days after the sale."""
     return history.restatements(Tables(spark, data_dir)["wh_orders"])
 
 
 def volume_anomaly_days(
-    spark: SparkSession, data_dir: str, days: DateRange = RECENT_DAYS
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Spot lost and doubled loads from the warehouse's volume alone."""
     tables = Tables(spark, data_dir)
+    days = DateRange.ending(period.report_day, DEFAULT_TRAILING_DAYS)
     return history.unusual_days(tables["tenants"], tables["wh_orders"], days)
 
 

@@ -74,6 +74,7 @@ class Scope:
         systems: The commerce systems to check; None also takes in unsupported ones.
         tenant: Check this tenant alone, even if it is inactive or deleted.
         excluded: Tenants to skip.
+        crm_id: Only go by logins with this system id.
         retries: How many further attempts at a day's API count may replace a failed one.
         tolerance: How far two counts may differ and still agree.
     """
@@ -83,6 +84,7 @@ class Scope:
     systems: tuple[str, ...] | None = SYSTEMS
     tenant: int | None = None
     excluded: tuple[int, ...] = ()
+    crm_id: int | None = None
     retries: int = DEFAULT_RETRIES
     tolerance: Tolerance = DEFAULT_TOLERANCE
 

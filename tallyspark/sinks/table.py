@@ -9,6 +9,7 @@ deleted; `unused_folders` lists what a retention policy may remove. A table has
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 
 from tallyspark.sinks.folder import Folder
 
+log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -186,6 +189,7 @@ class StoredTable:
             number, version, rows.schema.jsonValue(), folders, progress or latest.progress
         )
         self._commits.add_text(f"{number:012d}.json", json.dumps(asdict(commit)))
+        log.info("wrote %s", (self.folder / version).path)
         return self
 
 
@@ -193,7 +197,7 @@ def _balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather a small partition in one task, and spread a large one over many."""
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
         return rows.hint("rebalance", *partition_by)
-    # The hint would be ignored, as in a stateful stream, and every task would write to every folder.
+    # A stateful stream would ignore the hint, and every task would write to every folder.
     return rows.repartitionByRange(*partition_by, F.hash(*rows.columns))
 
 

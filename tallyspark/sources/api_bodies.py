@@ -1,8 +1,8 @@
 """What the four commerce APIs answer, and what their answers mean.
 
-The rules here are Spark SQL. A rule about a page reads the parsed body from a column named after its
-system. A rule about one transaction reads it from `entry`, which may be a column or the argument of
-a lambda. Fields whose JSON type varies from answer to answer are declared as `variant`.
+The rules here are Spark SQL. A rule about a page reads the parsed body from a column named after
+its system. A rule about one transaction reads it from `entry`, a column or a lambda's argument.
+Fields whose JSON type varies from answer to answer are declared as `variant`.
 """
 
 from dataclasses import dataclass

@@ -1,6 +1,7 @@
 """Order drops as the commerce system leaves them in object storage.
 
-Each feed has a root of its own, under which files lie in `<tenant>/<yyyy>/<MM>/<dd>/`.
+Each feed has a root of its own, under which files lie in `<tenant>/<yyyy>/<MM>/<dd>/`. Filters on
+the tenant and the snapshot day are decided from a file's path, before it is opened.
 """
 
 from __future__ import annotations
@@ -10,19 +11,30 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyspark.functions.dates import strict_date
 from tallyspark.functions.logic import all_present
+from tallyspark.sources.schemas import INITIAL
 
-# The exporter writes these columns in capitals. One that a file lacks reads as null.
-FILE_SCHEMA = """
-    ORDER_ID string, TRANSACTION_ID string, DATE_OF_SALE string, IS_TEST string, BILL_EMAIL string"""
+_NO_DATE_COLUMN = "(no such column)"
+
+# The exporter writes these columns in capitals. One that a file lacks reads as its default or null.
+FILE_SCHEMA = (
+    StructType()
+    .add("ORDER_ID", "string")
+    .add("TRANSACTION_ID", "string")
+    .add("DATE_OF_SALE", "string", metadata={"EXISTS_DEFAULT": f"'{_NO_DATE_COLUMN}'"})
+    .add("IS_TEST", "string")
+    .add("BILL_EMAIL", "string")
+)
 
 
 def read_drop_files(spark: SparkSession, root_of_feed: Mapping[str, str]) -> DataFrame:
     """All files of all feeds in the shape of `order_drops`; files outside the layout are skipped.
 
-    A row's file and position are kept, because they decide between otherwise equal rows.
+    A row's file and position are kept, because they decide between otherwise equal rows. An initial
+    file without a date column holds the sales of its folder's day.
     """
     feeds = [_read_feed(spark, feed, root) for feed, root in root_of_feed.items()]
     return reduce(DataFrame.unionByName, feeds)
@@ -33,12 +45,17 @@ def _read_feed(spark: SparkSession, feed: str, root: str) -> DataFrame:
         root, recursiveFileLookup=True, pathGlobFilter="*.parquet"
     )
     steps = F.split("_metadata.file_path", "/")
+    folder_day = F.array_join(F.slice(steps, -4, 3), "-")
+    values = {name.lower(): F.col(name) for name in files.columns}
+    values["date_of_sale"] = F.when(
+        values["date_of_sale"] == _NO_DATE_COLUMN, folder_day if feed == INITIAL else None
+    ).otherwise(values["date_of_sale"])
     rows = files.select(
         F.try_element_at(steps, F.lit(-5)).try_cast("bigint").alias("client_id"),
         F.lit(feed).alias("feed"),
-        strict_date(F.array_join(F.slice(steps, -4, 3), "-")).alias("snapshot_date"),
+        strict_date(folder_day).alias("snapshot_date"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.row_index").cast("int").alias("row_no"),
-        *[F.col(name).alias(name.lower()) for name in files.columns],
+        *[value.alias(name) for name, value in values.items()],
     )
     return rows.where(all_present("client_id", "snapshot_date"))

@@ -38,6 +38,10 @@ SCHEMAS = {
         revenue decimal(18,2), price_tier int, last_payment_date date, notes string""",
 }
 
+# The feeds of order_drops: a day's first export, and later changes to any day.
+INITIAL = "initial"
+UPDATED = "updated"
+
 # The grains at which the tables are compared. An order id is unique only within its tenant.
 TENANT_DAY = ["client_id", "sale_date"]
 SYSTEM_DAY = ["client_id", "crm_name", "sale_date"]

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyspark.sinks.folder import Folder
 from tallyspark.sources.schemas import SCHEMAS
@@ -39,7 +40,11 @@ class Tables:
         return rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that land in it."""
+        """The table as a stream of the files that land in it. An override must be a stream."""
+        if name in self.overrides:
+            if not self.overrides[name].isStreaming:
+                raise ValueError(f"the DataFrame given for {name} is not a stream")
+            return self[name]
         # Spark would otherwise skip a file whose time stamp is a week behind the newest one.
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
@@ -50,8 +55,19 @@ class Tables:
             path = f"{self.folder}/{{{name}}}.parquet"
         return self._narrowed(reader.parquet(path))
 
+    def with_overrides(self, **frames: DataFrame) -> Tables:
+        return replace(self, overrides={**self.overrides, **frames})
+
     def of_tenant(self, tenant: int | None) -> Tables:
         return self if tenant is None else replace(self, tenant=tenant)
 
     def _narrowed(self, rows: DataFrame) -> DataFrame:
         return rows if self.tenant is None else rows.where(F.col("client_id") == self.tenant)
+
+
+def read_catalog_table(spark: SparkSession, name: str, table: str) -> DataFrame:
+    """A catalog's table as the named input: its declared columns, cast to their declared types."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    return spark.table(table).select(
+        [F.col(column.name).cast(column.dataType).alias(column.name) for column in declared]
+    )

@@ -11,7 +11,8 @@ from tallyspark.sources.schemas import SCHEMAS
 
 def read_tenant_tables(spark: SparkSession, table: str, prefix: str) -> DataFrame:
     """Read every folder `<prefix><client_id>` as one of the input tables, in a single scan."""
-    columns = [column for column in StructType.fromDDL(SCHEMAS[table]) if column.name != "client_id"]
+    declared = StructType.fromDDL(SCHEMAS[table])
+    columns = [column for column in declared if column.name != "client_id"]
     rows = spark.read.schema(StructType(columns)).parquet(f"{prefix}[0-9]*")
     owned = rows.select(_owner(F.col("_metadata.file_path"), prefix).alias("client_id"), "*")
     return owned.where(F.col("client_id").isNotNull())
@@ -26,7 +27,8 @@ def mark_missing_tables(tenants: DataFrame, table: str, prefix: str) -> DataFram
     exported = files.groupBy(_owner(F.col("path"), prefix).alias("client_id")).count()
     offline = F.array_union(F.coalesce("offline_tables", F.array()), F.array(F.lit(table)))
     marked = F.when(F.col("count").isNull(), offline).otherwise(F.col("offline_tables"))
-    return tenants.join(exported, "client_id", "left").withColumn("offline_tables", marked).drop("count")
+    counted = tenants.join(exported, "client_id", "left")
+    return counted.withColumn("offline_tables", marked).drop("count")
 
 
 def _owner(file_path: Column, prefix: str) -> Column:

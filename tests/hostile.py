@@ -221,7 +221,8 @@ class _Draw(random.Random):
             message = {"totalResults": total, "data": entries}
             return {"message": self.one("EMPTY", "Busy", *[message] * 8), "result": result}
         if system == "nested":
-            return {"result": result} if result == "ERROR" else {"total": total, "transactions": entries}
+            page = {"total": total, "transactions": entries}
+            return {"result": result} if result == "ERROR" else page
         if system == "flagged":
             return {
                 "success": self.one(self.one(None, False, "true"), *[True] * 5),

@@ -120,7 +120,8 @@ def test_everything_that_is_skipped_is_listed(done):
 def test_payloads_leave_out_an_unknown_payment_date(done):
     lines = "".join(texts_in(done / "board_payloads")).splitlines()
     fields = {payload["id"]: payload["fields"] for payload in map(json.loads, lines)}
-    assert fields["of 1"] == {"revenue": 10000.01, "price_tier": 499, "last_payment_date": str(PAID)}
+    paid = {"last_payment_date": str(PAID)}
+    assert fields["of 1"] == {"revenue": 10000.01, "price_tier": 499, **paid}
     assert fields["of 2"] == {"revenue": 0, "price_tier": 99}
     assert "earlier" not in fields
 

@@ -1,5 +1,6 @@
 """The jobs as a scheduler runs them: arguments in, files and an exit code out."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +10,20 @@ from tallyspark.cli import main
 from tallyspark.exit_codes import CRASHED, FINDINGS, OK, REJECTED
 from tallyspark.sinks.table import StoredTable
 from tests.compare import column_of, rows_of
-from tests.made_up import DAY, answers, days_ago, land, login, notice, tenant
+from tests.made_up import (
+    DAY,
+    answers,
+    board_record,
+    days_ago,
+    enriched,
+    land,
+    login,
+    many,
+    notice,
+    stored,
+    subscription,
+    tenant,
+)
 from tests.outputs import sheet_in, stop_at_commit, table_in, texts_in
 
 AWKWARD_NAME = 'Zoë, "the" 商店 '
@@ -19,7 +33,7 @@ AWKWARD_NAME = 'Zoë, "the" 商店 '
 def tables(make_tables):
     """Yesterday tenant 1 passes, 2 gets no answer at first, 3 fails, and 4 has no status row."""
     return make_tables(
-        tenants=[tenant(1, client_name=AWKWARD_NAME), tenant(2), tenant(3), tenant(4), tenant(10000)],
+        tenants=[tenant(1, client_name=AWKWARD_NAME), *map(tenant, (2, 3, 4, 10000))],
         crm_credentials=[
             login("nested", 1),
             login("nested", 2),
@@ -44,9 +58,10 @@ def tables(make_tables):
 @pytest.fixture
 def run(spark, tables, out):
     def exit_code(command: str, data: str = tables.folder) -> int:
+        name, *options = command.split()
         place = ["--data", data, "--out", out.path, "--report-day", "2025-04-01"]
         try:
-            return main([*command.split(), *place], spark)
+            return main([name, *place, *options], spark)
         except SystemExit as refusal:
             return refusal.code
 
@@ -72,6 +87,10 @@ def flags_in(out) -> dict[int, bool]:
         "daily --date 03/31/2025 --start-date 03/30/2025 --end-date 03/31/2025",
         "ratio --system idlist",
         "freshness alert --date 31/03/2025",
+        "trailing --mismatch-rate 5",
+        "snapshot --table orders=sales.orders",
+        "billing --prices nowhere.json",
+        "query dispute_feed_gaps --days 3",
     ],
 )
 def test_wrong_arguments_are_rejected_before_anything_is_written(run, out, command):
@@ -98,10 +117,80 @@ def test_the_trailing_run_reports_but_sets_no_flags(run, out, capsys):
 def test_the_export_is_in_date_order_across_a_year_end(run, out):
     run("trailing --system nested --start-date 2024-12-31 --end-date 2025-01-01 --export")
     sheet = sheet_in(out / "trailing" / "export")
-    assert [(row["client_id"], row["report_date"]) for row in sheet] == [
+    assert [(row["Client ID"], row["Date"]) for row in sheet] == [
         (client_id, day) for client_id in "123" for day in ("12/31/2024", "01/01/2025")
     ]
-    assert sheet[0]["client_name"] == AWKWARD_NAME
+    assert sheet[0]["Client Name"] == AWKWARD_NAME
+
+
+def test_the_tolerance_can_be_widened(run):
+    assert run("daily --dry-run --tenant 3 --mismatch-floor 8") == FINDINGS
+    assert run("trailing --days 1 --tenant 3 --mismatch-floor 9") == OK
+
+
+def test_a_system_id_selects_the_logins_that_have_it(run, tables, out):
+    land(tables.folder, crm_credentials=[login("nested", 1) | {"crm_id": 2}])
+    assert run("ratio --system nested --crm-id 2 --dry-run") == OK
+    assert column_of(table_in(out / "nested_ratio" / "results"), "client_id") == [1]
+
+
+def test_an_incremental_run_takes_in_new_calls_and_reads_no_old_ones(run, tables):
+    assert run("trailing --days 1 --incremental") == FINDINGS
+    for parsed in (Path(tables.folder) / "api_pages.parquet").iterdir():
+        # Made up to fail the job if the file is read again.
+        parsed.write_text("not parquet")
+    land(tables.folder, api_pages=answers("nested", 0, client_id=3))
+    assert run("trailing --days 1 --incremental") == OK
+
+
+def test_the_warehouse_may_be_a_catalog_table_of_other_types(run, make_tables, out):
+    orders = make_tables(wh_orders=many(stored, 10, client_id=3))["wh_orders"]
+    as_text = orders.select([orders[name].cast("string") for name in reversed(orders.columns)])
+    as_text.createOrReplaceTempView("orders_as_text")
+    assert run("ratio --system nested --tenant 3 --export --table wh_orders=orders_as_text") == OK
+    assert sheet_in(out / "nested_ratio" / "export")[0]["DB Count"] == "10"
+
+
+def test_a_tenant_without_a_table_of_its_own_ends_in_an_error(run, make_tables, out, tmp_path):
+    orders = make_tables(wh_orders=many(stored, 10))["wh_orders"].drop("client_id")
+    orders.write.parquet(str(tmp_path / "orders_3"))
+    run(f"ratio --system nested --export --tenant-tables wh_orders={tmp_path}/orders_")
+    first, _, third = sheet_in(out / "nested_ratio" / "export")
+    assert first["Status"] == "ERROR"
+    assert third == {
+        "Client ID": "3",
+        "Client Name": "Shop 3",
+        "Date": "03/31/2025",
+        "API Count": "9",
+        "DB Count": "10",
+        "Match %": "111.11",
+        "Status": "PASS",
+    }
+
+
+def test_billing_takes_its_prices_from_a_file(run, make_tables, out, tmp_path):
+    prices = {
+        "tiers": [20, 70],
+        "bounds": [5],
+        "special_bounds": {"2": [10]},
+        "price_ids": {"20": "small", "70": "large"},
+    }
+    (tmp_path / "prices.json").write_text(json.dumps(prices))
+    accounts = make_tables(
+        tenants=[tenant(1), tenant(2)],
+        billing_objects=[subscription(1), subscription(2)],
+        an_enriched=[enriched("a"), enriched("a", client_id=2)],
+        board_records=[board_record(1), board_record(2)],
+    )
+    assert run(f"billing --prices {tmp_path}/prices.json", accounts.folder) == OK
+    changes = table_in(out / "tier_changes")
+    assert rows_of(changes, "client_id", "new_price_id") == [(1, "large"), (2, "small")]
+
+
+def test_a_query_covers_the_period_that_it_is_given(run, out):
+    assert run("query dispute_feed_gaps --report-day 2026-01-31 --days 31") == OK
+    gaps = set(rows_of(table_in(out / "dispute_feed_gaps"), "first_date", "last_date"))
+    assert gaps == {(date(2026, 1, 1), date(2026, 1, 30))}
 
 
 def test_the_daily_run_sets_flags_from_each_tenants_latest_day(run, out):
@@ -120,7 +209,7 @@ def test_the_daily_run_sets_flags_from_each_tenants_latest_day(run, out):
 def test_a_ratio_check_leaves_the_flag_alone_after_an_error(run, out):
     assert run("ratio --system nested --export") == FINDINGS
     assert flags_in(out) == {1: True, 2: True, 3: False, 9: None}
-    assert [row["status"] for row in sheet_in(out / "nested_ratio" / "export")] == [
+    assert [row["Status"] for row in sheet_in(out / "nested_ratio" / "export")] == [
         "PASS",
         "ERROR",
         "FAIL",
@@ -129,7 +218,8 @@ def test_a_ratio_check_leaves_the_flag_alone_after_an_error(run, out):
 
 def test_the_totals_ratio_check_defaults_to_one_local_day(run, out):
     assert run("ratio --system totals --dry-run") == OK
-    assert rows_of(table_in(out / "totals_ratio" / "results"), "client_id", "sale_date") == [(4, DAY)]
+    results = table_in(out / "totals_ratio" / "results")
+    assert rows_of(results, "client_id", "sale_date") == [(4, DAY)]
 
 
 def test_overlapping_stopped_and_repeated_backfills_leave_one_verdict_a_day(run, out, monkeypatch):
@@ -193,7 +283,8 @@ def test_a_feed_must_have_reached_every_active_tenant_within_three_days(run, mak
         ["2", "Shop 2", "—", "—", "—", "NO DATA"],
     ]
     assert [row["sources_7d"] for row in sheet_in(out / "alert" / "report_7d")] == ["None", "Watch"]
-    assert [list(row.values()) for row in sheet_in(out / "silent_tenants")] == [["3", "2", "Shop 2"]]
+    (silent,) = sheet_in(out / "silent_tenants")
+    assert list(silent.values()) == ["3", "2", "Shop 2"]
 
     assert run("freshness chargeback", feeds.folder) == FINDINGS
     alerts, chargebacks = texts_in(out / "notice")

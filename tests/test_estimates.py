@@ -2,20 +2,24 @@
 
 import math
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark import DateRange
 from tallyspark.jobs import estimates as jobs
 from tallyspark.operators import sketches
 from tallyspark.plans import estimates, sql
-from tallyspark.plans.estimates import RISK_LEARNING_END, VOLUME_LEARNING_DAYS
 from tests.compare import database, in_order, rows_of
 from tests.made_up import DAY, TODAY, many, stored
 from tests.outputs import sheet_in
 
+# What the models learn from in the default period.
+VOLUME_LEARNING_DAYS = DateRange(date(2025, 2, 17), date(2025, 3, 24))
+RISK_LEARNING_END = date(2025, 3, 12)
+
 
 @pytest.fixture(params=["sample", "hostile"])
 def tables(request):
@@ -52,7 +56,8 @@ def test_a_sketch_of_many_orders_stays_small_and_accurate(make_tables):
     orders = tables["wh_orders"].withColumn("order_id", numbers)
     daily = sketches.daily_order_sketches(orders, tables["an_orders"])
     assert all(len(row.sketch) < 17_000 for row in daily.collect())
-    assert sketches.span_estimates(daily, TODAY).first().order_estimate == pytest.approx(300_000, 0.03)
+    estimate = sketches.span_estimates(daily, TODAY).first().order_estimate
+    assert estimate == pytest.approx(300_000, 0.03)
 
 
 def test_lag_quantiles_are_within_half_a_percent_in_rank(spark, tables):
@@ -60,7 +65,8 @@ def test_lag_quantiles_are_within_half_a_percent_in_rank(spark, tables):
         exact(
             tables,
             """SELECT client_id, list(lag ORDER BY lag)
-               FROM (SELECT client_id, (epoch_us(min(synced_at)) - epoch_us(min(loaded_at))) / 1e6 AS lag
+               FROM (SELECT client_id,
+                            (epoch_us(min(synced_at)) - epoch_us(min(loaded_at))) / 1e6 AS lag
                      FROM wh_orders JOIN an_orders USING (client_id, order_id, line_no, start_date)
                      GROUP BY client_id, order_id, line_no, start_date)
                WHERE lag IS NOT NULL GROUP BY client_id""",
@@ -137,7 +143,8 @@ def test_the_forecast_beats_each_tenants_mean_on_the_held_out_week(sample, out):
     volumes = exact(
         sample,
         """SELECT client_id, day, count(DISTINCT order_id) FILTER (sale_date = day),
-                  count(DISTINCT (order_id, sale_date)) FILTER (sale_date <= '2025-03-24') / 36 AS mean
+                  count(DISTINCT (order_id, sale_date)) FILTER (sale_date <= '2025-03-24') / 36
+                      AS mean
            FROM (SELECT *, DATE '2025-03-25' + unnest(range(7))::int AS day
                  FROM {current_warehouse_rows})
            WHERE order_id IS NOT NULL AND sale_date >= '2025-02-17'

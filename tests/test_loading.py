@@ -7,8 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallyspark import Tables
+from tallyspark import DateRange, Tables
 from tallyspark.jobs import ingest, maintenance
+from tallyspark.operators import drops
 from tallyspark.sources.drop_files import read_drop_files
 from tallyspark.sources.tenant_tables import mark_missing_tables, read_tenant_tables
 from tests.compare import column_of, rows_of
@@ -35,6 +36,32 @@ def test_drop_files_take_tenant_day_and_position_from_where_they_lie(make_tables
     ]
 
 
+def test_only_an_initial_file_without_a_date_column_is_dated_by_its_folder(spark, tmp_path):
+    first, later = tmp_path / "first/7/2025/03/31", tmp_path / "later/7/2025/03/31"
+    write_file(first / "a.parquet", ORDER_ID=["no column"])
+    write_file(first / "b.parquet", ORDER_ID=["null", "own"], DATE_OF_SALE=[None, "2025-03-30"])
+    write_file(later / "c.parquet", ORDER_ID=["update"])
+    roots = {"initial": str(tmp_path / "first"), "updated": str(tmp_path / "later")}
+    rows = read_drop_files(spark, roots)
+    assert dict(rows_of(rows, "order_id", "date_of_sale")) == {
+        "no column": "2025-03-31",
+        "null": None,
+        "own": "2025-03-30",
+        "update": None,
+    }
+    assert column_of(drops.sold_within(rows, DateRange(DAY, DAY)), "order_id") == ["no column"]
+
+
+def test_drop_files_of_other_tenants_and_days_are_not_opened(spark, tmp_path):
+    write_file(tmp_path / "7/2025/03/31/a.parquet", ORDER_ID=["x"])
+    for folder in (tmp_path / "7/2025/03/01", tmp_path / "8/2025/03/31"):
+        folder.mkdir(parents=True)
+        # Made up to fail the job if it is read.
+        (folder / "broken.parquet").write_text("not parquet")
+    rows = read_drop_files(spark, {"initial": str(tmp_path)}).where("client_id = 7")
+    assert column_of(drops.sold_within(rows, DateRange(DAY, DAY)), "order_id") == ["x"]
+
+
 def test_tables_per_tenant_become_one_and_missing_ones_are_offline(make_tables, spark, tmp_path):
     write_file(tmp_path / "orders_1/part-0.parquet", order_id=["a", "b"])
     write_file(tmp_path / "orders_2/part-0.parquet", order_id=[])
@@ -72,7 +99,8 @@ def test_a_refetched_page_leaves_quarantine_and_reloading_changes_nothing(make_t
 
 def test_the_entries_of_a_superseded_fetch_are_withdrawn(make_tables, out):
     first = answers("flagged", 3)
-    assert ingest.load_entries(make_tables(api_pages=first)["api_pages"], "flagged", out).count() == 3
+    loaded = ingest.load_entries(make_tables(api_pages=first)["api_pages"], "flagged", out)
+    assert loaded.count() == 3
     both = make_tables(api_pages=first + answers("flagged", 3, http_status=500))
     ingest.load_entries(both["api_pages"], "flagged", out)
     assert table_in(out / "flagged_transactions").isEmpty()

@@ -6,11 +6,12 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark import Scope
+from tallyspark import Scope, Tables
 from tallyspark.operators import disputes, replication, sampling, verdict_reports, verdict_summaries
 from tallyspark.operators.checks import full_verdicts, sync_check
 from tallyspark.operators.frames import lookup
-from tallyspark.plans.defaults import ALL_DAYS
+from tallyspark.operators.roster import narrowed_to_systems
+from tallyspark.plans.period import DEFAULT_PERIOD
 from tallyspark.session import session_settings
 from tests.made_up import DAY, TODAY
 
@@ -69,9 +70,24 @@ def test_no_body_is_shuffled_to_count_it(sample, capsys):
     assert shuffled and not any("body#" in columns for columns in shuffled)
 
 
+def test_calls_that_land_as_one_sizeable_file_are_parsed_on_all_cores(spark, data_root):
+    calls = Tables(spark, str(data_root / "sf0.1"))["api_pages"]
+    tasks = calls.select(F.spark_partition_id()).distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("limit, is_narrowed", [(1_000, True), (3, False)])
+def test_tenant_ids_are_broadcast_only_up_to_a_counted_limit(sample, plan_of, limit, is_narrowed):
+    with session_settings(sample.spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        orders = narrowed_to_systems(sample, ["nested"], ["wh_orders"], limit)["wh_orders"]
+        assert ("BroadcastHashJoin" in plan_of(orders)) == is_narrowed
+        assert (orders.count() < sample["wh_orders"].count()) == is_narrowed
+        assert "hashpartitioning" not in plan_of(orders)
+
+
 def test_rankings_are_cut_in_every_task_before_they_are_shuffled(sample, plan_of):
     rankings = [
-        verdict_summaries.worst_sync_tenants(sync_check(sample, ALL_DAYS)),
+        verdict_summaries.worst_sync_tenants(sync_check(sample, DEFAULT_PERIOD.days)),
         sampling.weekly_sample(sample["wh_orders"]),
         verdict_reports.digests(full_verdicts(sample, TRAILING), TRAILING.days),
     ]

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyspark import Tables
-from tallyspark.streaming import orders, sync, totals
+from tallyspark.operators.api_counts import first_answers
+from tallyspark.streaming import orders, pages, sync, totals
 from tallyspark.streaming.runner import Pace
 from tests.compare import assert_matches_sql, column_of, rows_of
 from tests.hostile import hostile_tables
@@ -27,7 +28,12 @@ def keep_feed_states(tables, out, pace):
     return totals.keep_feed_states(tables, DAY, out, pace)
 
 
+def keep_api_counts(tables, out, pace):
+    return first_answers(pages.keep_page_facts(tables, out, pace))
+
+
 STREAMS = {
+    "stream_api_counts": (keep_api_counts, ["api_pages"]),
     "stream_drop_dedup": (keep_drop_winners, ["order_drops"]),
     "stream_sync_monitor": (sync.keep_sync_verdicts, ["wh_orders", "an_orders"]),
     "stream_replication_match": (orders.keep_replication_pairs, ["wh_orders", "an_orders"]),
@@ -40,7 +46,9 @@ STREAMS = {
 
 @pytest.mark.parametrize("after_commit", [False, True])
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_survives_disorder_and_a_stop(spark, tmp_path, out, monkeypatch, name, after_commit):
+def test_a_stream_survives_disorder_and_a_stop(
+    spark, tmp_path, out, monkeypatch, name, after_commit
+):
     keep, sources = STREAMS[name]
     rows = hostile_tables(seed=2)
     for source in sources:
@@ -88,6 +96,30 @@ def test_undated_drop_rows_are_set_aside_once(make_tables, out, monkeypatch):
     assert column_of(table_in(out / "undated_drops"), "order_id") == ["undated"]
 
 
+def test_an_order_counts_once_on_each_side_however_often_it_lands(make_tables, out):
+    tables = make_tables(wh_orders=[stored("a"), stored("a")])
+
+    def counts():
+        return rows_of(sync.keep_sync_verdicts(tables, out), "wh_count", "an_count")
+
+    assert counts() == [(1, 0)]
+    land(tables.folder, an_orders=[copied("a")])
+    assert counts() == [(1, 1)]
+    land(tables.folder, wh_orders=[stored("a"), stored("b")], an_orders=[copied("a")])
+    assert counts() == [(2, 1)]
+
+
+def test_a_stateful_stream_does_not_write_a_file_for_every_task_and_day(sample, out):
+    counts = totals.keep_dispute_counts(sample, out)
+    tasks = int(sample.spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(counts.inputFiles()) < counts.select("event_date").distinct().count() + tasks
+
+
+def test_a_batch_override_is_not_passed_off_as_a_stream(sample):
+    with pytest.raises(ValueError, match="not a stream"):
+        sample.with_overrides(an_orders=sample["an_orders"]).stream("an_orders")
+
+
 def test_a_load_is_corrected_when_its_copy_lands(make_tables, out):
     tick, deadline = timedelta(microseconds=1), NOON + timedelta(hours=24)
     outside = [copied("a", synced_at=at) for at in (NOON - tick, deadline + tick)]

@@ -8,7 +8,8 @@ import pytest
 
 from tallyspark import DateRange, Scope
 from tallyspark.models import failure_causes
-from tallyspark.operators import checks, ratio_checks, roster, verdict_reports
+from tallyspark.operators import checks, ratio_checks, roster, steps, verdict_reports
+from tallyspark.operators.verdict_summaries import daily_health
 from tallyspark.sinks.folder import materialize
 from tests import made_up
 from tests.compare import rows_of
@@ -46,7 +47,9 @@ def verdicts(make_tables):
         if case.get("api", 20) is not None:
             rows["api_pages"] += made_up.answers(system, case.get("api", 20), **own)
         rows["order_drops"] += many(made_up.drop, case.get("dropped", 20), **own)
-        rows["wh_transactions"] += many(made_up.staged, case.get("staged", 20), crm_name=system, **own)
+        rows["wh_transactions"] += many(
+            made_up.staged, case.get("staged", 20), crm_name=system, **own
+        )
         rows["wh_orders"] += many(stored, case.get("stored", 20), **own)
         rows["an_orders"] += many(made_up.copied, case.get("copied", 20), **own)
         rows["an_enriched"] += many(made_up.enriched, case.get("enriched", 20), **own)
@@ -98,6 +101,52 @@ def test_each_check_words_its_failure_in_its_own_terms(verdicts):
     )
 
 
+def test_the_trace_shows_each_comparison_that_was_made(verdicts):
+    def trace(case):
+        rows = steps.step_trace(verdicts.where(verdicts["client_name"] == case))
+        return rows_of(rows, "step_no", "stage", "difference", "allowed", "allowed_pct", "passed")
+
+    copies = [(4, "analytics", 0, 5.0, 25.0, True), (5, "enriched", 0, 5.0, 25.0, True)]
+    assert trace("drops short") == [(1, "drops", 6, 5.0, 25.0, False), *copies]
+    assert trace("less staged") == [
+        (2, "staging", 3, 2.0, 10.0, False),
+        (3, "warehouse", 0, 2.0, 10.0, True),
+        *copies,
+    ]
+    assert trace("no answer") == []
+
+
+def test_a_day_passes_exactly_if_all_of_its_comparisons_do(sample):
+    verdicts = materialize(checks.full_verdicts(sample, Scope.trailing(TODAY)))
+    day = ["client_id", "crm_name", "sale_date"]
+    failed_steps = steps.step_trace(verdicts).where("NOT passed").select(day).distinct()
+    assert rows_of(failed_steps) == rows_of(verdicts.where("status = 'FAIL'"), *day) != []
+
+
+def test_a_day_that_goes_wrong_for_many_tenants_at_once_stands_out(spark):
+    bad_tenants = {days_ago(back): 12 if back == 4 else back % 4 for back in range(1, 15)}
+    rows = [
+        ("nested", day, "ERROR" if client_id < bad else "PASS")
+        for day, bad in bad_tenants.items()
+        for client_id in range(20)
+    ]
+    verdicts = spark.createDataFrame(rows, "crm_name string, sale_date date, status string")
+    shared = daily_health(verdicts).where("is_shared")
+    assert rows_of(shared, "sale_date", "errors") == [(days_ago(4), 12)]
+
+
+@pytest.mark.parametrize("system", ["idlist", "totals"])
+def test_a_system_gets_the_same_verdicts_alone_as_among_the_others(hostile, system):
+    together = checks.full_verdicts(hostile, YESTERDAY).where(f"crm_name = '{system}'")
+    alone = checks.full_verdicts(hostile, replace(YESTERDAY, systems=(system,)))
+    assert rows_of(alone) == rows_of(together) != []
+
+
+def test_a_run_for_an_unsupported_system_gives_only_errors(hostile):
+    verdicts = checks.full_verdicts(hostile, replace(YESTERDAY, systems=("legacy",)))
+    assert set(rows_of(verdicts, "status", "error")) == {("ERROR", checks.NO_API_ORDERS)}
+
+
 def test_a_digest_is_the_beginning_of_its_whole_text(verdicts):
     def digest(max_length):
         digests = verdict_reports.digests(verdicts, YESTERDAY.days, max_length)
@@ -130,7 +179,8 @@ def test_days_that_failed_alike_share_a_cluster(verdicts):
 
 def test_every_failed_day_gets_a_cause_however_odd_its_counts(hostile):
     verdicts = materialize(checks.full_verdicts(hostile, Scope.trailing(TODAY)))
-    diagnosed = failure_causes.diagnose(verdicts).where("pattern != '' AND likely_cause IS NOT NULL")
+    has_cause = "pattern != '' AND likely_cause IS NOT NULL"
+    diagnosed = failure_causes.diagnose(verdicts).where(has_cause)
     assert diagnosed.count() == verdicts.where("status = 'FAIL'").count() > 0
 
 
