@@ -37,8 +37,9 @@ def parse_object(text: Column | str, schema: str) -> Column:
 
 def as_count(value: Column | str) -> Column:
     """A variant holding an integer or a string of digits, as bigint; null for anything else."""
-    is_count = F.to_json(value).rlike(r'\A(-?[0-9]+|"[0-9]+")\z')
-    return F.when(is_count, F.try_variant_get(value, "$", "bigint"))
+    is_integer = F.schema_of_variant(value) == "BIGINT"
+    is_digits = F.to_json(value).rlike(r'\A"[0-9]+"\z')
+    return F.when(is_integer | is_digits, F.try_variant_get(value, "$", "bigint"))
 
 
 def _wrapped(text: Column | str) -> Column:

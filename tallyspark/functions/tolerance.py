@@ -41,11 +41,11 @@ class Tolerance:
 
     def agree(self, first: Column, second: Column) -> Column:
         """Whether two counts match in both directions; false if either is unknown."""
-        return is_true(F.abs(first - second) <= self._limit(F.greatest(first, second)))
+        return is_true(distance(first, second) <= self._limit(F.greatest(first, second)))
 
     def keeps_up(self, source: Column, copy: Column) -> Column:
         """Whether a copy is not too far short of its source. A surplus always passes."""
-        return is_true(source - copy <= self._limit(source))
+        return is_true(F.try_subtract(source, copy) <= self._limit(source))
 
     def _limit(self, count: Column) -> Column:
         expected = count * self.rate
@@ -55,6 +55,11 @@ class Tolerance:
 DEFAULT_TOLERANCE = Tolerance()
 
 
+def distance(first: Column, second: Column) -> Column:
+    """The absolute difference; null, not an error, if an API declares a count too absurd for it."""
+    return F.try_subtract(larger(first, second), F.least(first, second))
+
+
 def larger(first: Column, second: Column) -> Column:
     """Like `greatest`, but null if either value is."""
     return F.when(first >= second, first).when(first < second, second)
@@ -79,12 +84,11 @@ def match_pct(first: Column, second: Column) -> Column:
 def rounded_pct(part: Column, whole: Column) -> Column:
     """`ratio_pct` to two decimals, halves up.
 
-    The arithmetic is in integers, because a double may land on either side of an exact half.
+    The arithmetic is in decimals, because a double may land on either side of an exact half.
     """
-    of_nothing = F.when(part == 0, 10_000).when(part != 0, 0)
-    exact = F.call_function("div", part * 20_000 + whole, whole * 2)
-    hundredths = F.when(whole == 0, of_nothing).otherwise(exact)
-    return (hundredths.cast("decimal(20,0)") / 100).try_cast("decimal(12,2)")
+    of_nothing = F.when(part == 0, 100).when(F.isnotnull(part), 0)
+    exact = part.cast("decimal(19,0)") * 100 / whole
+    return F.when(whole == 0, of_nothing).otherwise(exact).try_cast("decimal(12,2)")
 
 
 def rounded_match_pct(first: Column, second: Column) -> Column:

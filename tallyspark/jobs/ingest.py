@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import api_entries, drops
 from tallyspark.operators.paging import validated_pages
-from tallyspark.scope import FLAGGED, NESTED, TOTALS
+from tallyspark.scope import FLAGGED, NESTED, SYSTEMS, TOTALS
 from tallyspark.sinks.folder import Folder, materialize
 from tallyspark.sinks.reports import write_together
 from tallyspark.sinks.table import StoredTable
+from tallyspark.sources.schemas import INITIAL, UPDATED
 
 # Per system, the table that its entries go to and how they are unpacked.
 ENTRY_TABLES = {
@@ -22,6 +24,9 @@ ENTRY_TABLES = {
     FLAGGED: ("flagged_transactions", api_entries.flagged_transactions),
 }
 
+# The one folder for all systems, or all feeds, that this library does not know.
+OTHER = "other"
+
 
 def load_pages(calls: DataFrame, out: Folder) -> DataFrame:
     """Write the good pages to `pages` and all others to `quarantined_pages`; return both.
@@ -30,7 +35,7 @@ def load_pages(calls: DataFrame, out: Folder) -> DataFrame:
     replaced. A page that has turned good or bad since the last load changes tables.
     """
     by_day = ["crm_name", "sale_date"]
-    pages = materialize(validated_pages(calls))
+    pages = materialize(_filed(validated_pages(calls), "crm_name", SYSTEMS))
     is_good = F.col("outcome") == "good"
     parts = {"pages": pages.where(is_good), "quarantined_pages": pages.where(~is_good)}
     write_together(
@@ -40,7 +45,7 @@ def load_pages(calls: DataFrame, out: Folder) -> DataFrame:
             for name, rows in parts.items()
         ],
     )
-    return pages
+    return _as_landed(pages, "crm_name")
 
 
 def load_entries(calls: DataFrame, system: str, out: Folder) -> DataFrame:
@@ -57,12 +62,11 @@ def load_drops(rows: DataFrame, out: Folder) -> DataFrame:
     Rows that cannot be used are also put in `quarantined_drops`, with their class.
     """
     by_snapshot = ["feed", "snapshot_date"]
-    table = StoredTable(out / "drops", by_snapshot).replace_partitions(rows)
-    # Spark reads the folder of an empty name back as null.
-    stored = table.read_last_write().fillna({"feed": ""})
+    table = StoredTable(out / "drops", by_snapshot)
+    stored = table.replace_partitions(_filed(rows, "feed", (INITIAL, UPDATED))).read_last_write()
     unusable = drops.classified(stored).where(F.col("row_class") != "good").distinct()
     StoredTable(out / "quarantined_drops", by_snapshot).replace_partitions(unusable, also=stored)
-    return drops.snapshot_report(stored)
+    return drops.snapshot_report(_as_landed(stored, "feed"))
 
 
 def drop_orders_table(out: Folder) -> StoredTable:
@@ -83,3 +87,22 @@ def merge_drop_snapshots(rows: DataFrame, through: date, out: Folder) -> DataFra
         rows = rows.where(F.col("snapshot_date") > merged_through)
     new_winners = drops.winners(drops.candidates(rows, through))
     return table.merge(new_winners, drops.merge_winners, progress=through.isoformat()).read()
+
+
+def _filed(rows: DataFrame, column: str, known: Sequence[str]) -> DataFrame:
+    """Make a column fit to name folders: an unknown value moves to `other_<column>`.
+
+    Landed text may be empty or too long for a path, and every garbled value would add folders.
+    """
+    is_known = F.col(column).isin(*known)
+    return rows.withColumns(
+        {
+            column: F.when(is_known, F.col(column)).otherwise(OTHER),
+            f"{OTHER}_{column}": F.when(~is_known, F.col(column)),
+        }
+    )
+
+
+def _as_landed(rows: DataFrame, column: str) -> DataFrame:
+    unknown = f"{OTHER}_{column}"
+    return rows.withColumn(column, F.coalesce(unknown, column)).drop(unknown)

@@ -43,7 +43,7 @@ def diagnose(verdicts: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> D
         *columns(
             pattern=f"array_join({in_order}.finding, ' + ')",
             first_stage="min_by(stage, step_no)",
-            first_gap="min_by(arrived - sent, step_no)",
+            first_gap="min_by(try_subtract(arrived, sent), step_no)",
         ),
         case_of(F.min_by("symptom", "step_no"), LIKELY_CAUSES).alias("likely_cause"),
     )

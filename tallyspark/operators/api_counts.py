@@ -61,7 +61,7 @@ def attempt_counts(
             CASE WHEN full_length < {id_cap} THEN full_length
             WHEN full_length + am_length + pm_length IS NOT NULL THEN coalesce(distinct_ids, 0) END
             """,
-        TOTALS: "sale_count + authorize_count",
+        TOTALS: "try_add(sale_count, authorize_count)",
         NESTED: "order_units",
         FLAGGED: "order_units",
     }

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators import api_counts
-from tallyspark.operators.frames import keep_best
 from tallyspark.operators.paging import ATTEMPT, validated_pages
 
 
@@ -16,16 +15,15 @@ def reasons(calls: DataFrame) -> DataFrame:
     """
     pages = validated_pages(calls.where(api_counts.is_needed_for_count()))
     bad_pages = pages.where(F.col("outcome") != "good")
-    first_bad = keep_best(
-        bad_pages, ATTEMPT, [-F.col("fetch_id")], ["outcome", "request", "page_no", "http_status"]
-    )
+    page = F.struct("outcome", "request", "page_no", "http_status")
+    first_bad = bad_pages.groupBy(ATTEMPT).agg(F.min_by(page, "fetch_id").alias("page"))
     unanswered = api_counts.daily_counts(calls).where(F.col("api_count").isNull())
     return unanswered.join(first_bad, ATTEMPT, "left").select(
         *ATTEMPT,
-        F.coalesce("outcome", F.lit("unusable_answer")).alias("reason"),
-        "request",
-        "page_no",
-        "http_status",
+        F.coalesce("page.outcome", F.lit("unusable_answer")).alias("reason"),
+        "page.request",
+        "page.page_no",
+        "page.http_status",
     )
 
 

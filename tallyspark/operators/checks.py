@@ -18,6 +18,7 @@ from tallyspark.functions.tolerance import (
     DEFAULT_TOLERANCE,
     MIN_RATIO_PCT,
     Tolerance,
+    distance,
     larger,
     match_pct,
     ratio_pct,
@@ -233,7 +234,7 @@ def _hop_check(
     first, second = (F.col(count) for count, _ in sides.values())
     return aligned.withColumns(
         {
-            "difference": F.abs(first - second),
+            "difference": distance(first, second),
             "allowed": tolerance.allowed(larger(first, second)),
             "match_pct": match_pct(first, second),
             verdict: tolerance.agree(first, second),

@@ -8,6 +8,7 @@ from tallyspark.functions.tolerance import (
     DEFAULT_TOLERANCE,
     MIN_RATIO_PCT,
     Tolerance,
+    distance,
     larger,
     ratio_pct,
 )
@@ -57,7 +58,7 @@ def step_trace(verdicts: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) ->
     }
     return compared.where("rule IS NOT NULL").withColumns(
         {
-            "difference": case_of("rule", {TWO_SIDED: F.abs(sent - arrived)}, shortfall),
+            "difference": case_of("rule", {TWO_SIDED: distance(sent, arrived)}, shortfall),
             "allowed": case_of("rule", {RATIO: sent * spare_pct / 100}, tolerance.allowed(volume)),
             "allowed_pct": case_of("rule", {RATIO: spare_pct}, tolerance.allowed_pct(volume)),
             "passed": case_of("rule", passed),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import REPORT_DATE_STRFTIME, report_date
 from tallyspark.functions.text import empty_as_null, words
-from tallyspark.functions.tolerance import rounded_match_pct, rounded_pct
+from tallyspark.functions.tolerance import distance, rounded_match_pct, rounded_pct
 from tallyspark.operators.checks import ERROR, PASS
 from tallyspark.operators.verdict_summaries import status_counts
 from tallyspark.scope import FLAGGED, IDLIST, DateRange
@@ -133,13 +133,13 @@ def _finding() -> Column:
         "drop_total",
         "drop_non_test",
         stored,
-        F.abs(F.col("drop_non_test") - stored),
+        distance(F.col("drop_non_test"), stored),
     )
     two_way = F.format_string(
         "API %d vs DB %d (Δ%d, %s%%)",
         "api_count",
         stored,
-        F.abs(F.col("api_count") - stored),
+        distance(F.col("api_count"), stored),
         kept_pct,
     )
     return (

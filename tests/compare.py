@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -50,6 +52,17 @@ def assert_matches_sql(frame: DataFrame, name: str, folder: Path | str) -> None:
     assert_same_rows(frame.collect(), expected.fetchall())
 
 
+def run_selected(request, run: Callable[[str], None]) -> dict[str, Future]:
+    """Do `run(name)` for every selected test that uses the requesting fixture, and wait for all.
+
+    No query fills the cores on small tables, so several run at a time.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12)

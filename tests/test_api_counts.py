@@ -101,6 +101,7 @@ def test_declared_totals_tell_an_empty_day_from_a_strange_answer(calls):
         ({"message": "No match", "result": "ERROR"}, 1),
         ({"message": "Back soon"}, None),
         ({"message": {"totalResults": "many"}}, None),
+        ({"message": {"totalResults": 2**63 - 1}}, None),
     ]
     rows = []
     for tenant, (body, _) in enumerate(cases):

@@ -4,6 +4,7 @@ import pytest
 
 from tallyspark.jobs import ingest
 from tallyspark.operators import drops
+from tallyspark.sinks.table import StoredTable
 from tests.compare import rows_of
 from tests.made_up import DAY, TODAY, days_ago, drop, stored
 from tests.outputs import Stopped, stop_at_commit, table_in
@@ -72,6 +73,13 @@ def test_loading_a_snapshot_again_replaces_only_that_snapshot(dropped, out):
     assert rows_of(table_in(out / "quarantined_drops"), "row_class") == [("bad_id",)]
 
 
+def test_unknown_feeds_share_a_folder_but_keep_their_names(dropped, out):
+    feeds = ["", "__HIVE_DEFAULT_PARTITION__", "initial", "other", "x" * 300]
+    report = ingest.load_drops(dropped(*[drop("a", feed=feed) for feed in feeds]), out)
+    assert rows_of(report, "feed", "row_count") == [(feed, 1) for feed in feeds]
+    assert len(StoredTable(out / "drops").current_folders()) == 2
+
+
 def test_merged_snapshots_are_not_read_again(dropped, out):
     ingest.merge_drop_snapshots(dropped(drop("a")), DAY, out)
     later = dropped(drop("slipped in"), update("a", transaction_id="0"), update("b"))

@@ -119,7 +119,7 @@ def test_json_is_valid_only_as_one_whole_object(check):
 
 
 def test_counts_in_json_are_integers_or_digit_strings(check):
-    wrong = ["1.5", '" 12"', '"-3"', '""', "true", "null", "[1]"]
+    wrong = ["1.5", "12.0", '" 12"', '"-3"', '""', "true", "null", "[1]"]
     expected = {"12": 12, '"012"': 12, "-3": -3, **dict.fromkeys(wrong)}
     check(lambda t: json_values.as_count(F.parse_json(t)), "t string", expected)
 
