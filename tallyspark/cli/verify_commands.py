@@ -75,7 +75,7 @@ def trailing(args: Namespace, tables: Tables, out: Folder) -> int:
     """Verify recent days and write results and digests, leaving the tenants' flags alone."""
     scope = _with_tenants(tables, _reporting_scope(args))
     verdicts = verification.run_trailing(_caught_up(args, tables, out), scope, out, args.export)
-    return _summarise(stage_report(verdicts), args.show)
+    return _summarise(stage_report(verdicts, with_staging=True), args.show)
 
 
 def scheduled(args: Namespace, tables: Tables, out: Folder) -> int:
@@ -100,7 +100,7 @@ def daily(args: Namespace, tables: Tables, out: Folder) -> int:
     scope = _with_tenants(tables, _flag_setting_scope(args, systems))
     scope = replace(scope, tolerance=_tolerance(args))
     verdicts = verification.run_daily(tables, scope, out, args.dry_run, args.export)
-    return _summarise(stage_report(verdicts), args.show)
+    return _summarise(stage_report(verdicts, with_staging=True), args.show)
 
 
 def ratio(args: Namespace, tables: Tables, out: Folder) -> int:

@@ -75,13 +75,13 @@ def write_report(accounts: DataFrame, report_day: date, out: Folder) -> DataFram
 
 
 def sync_board(tables: Tables, accounts: DataFrame, out: Folder) -> DataFrame:
-    """Update `board_records`, which starts as a copy of the input table of that name.
+    """Write `board_records`, an updated copy of the input table of that name.
 
+    People keep the board by hand, so every run starts from the input and not from the last copy.
     Also writes the `board_payloads` to send, and the reported `tenants_without_record`. Returns
     the whole board with `updated`.
     """
-    stored = StoredTable(out / "board_records")
-    before = stored.read_or(tables["board_records"])
+    stored, before = StoredTable(out / "board_records"), tables["board_records"]
     updates = billing.board_updates(accounts, before)
     after = billing.updated_board(before, updates)
     without_record = updates.where(F.col("record_id").isNull()).drop("record_id")

@@ -130,13 +130,14 @@ def run_ratio_check(
 
 
 def update_flags(tables: Tables, verdicts: DataFrame, out: Folder) -> DataFrame:
-    """Apply verdicts to `tenant_status`, which starts as a copy of the input table of that name.
+    """Apply verdicts to `tenant_status`, a copy of the input table of that name.
 
-    Tenants without a status row are listed in `unmatched_verdicts`. Returns every status row with
-    its flag before and after.
+    The copy follows the input's rows, and keeps its own flags from run to run. Tenants without a
+    status row are listed in `unmatched_verdicts`. Returns every row with its flag before and after.
     """
-    status_table = StoredTable(out / "tenant_status")
-    before = status_table.read_or(tables["tenant_status"])
+    status_table, before = StoredTable(out / "tenant_status"), tables["tenant_status"]
+    if status_table.exists():
+        before = flags.with_earlier_flags(before, status_table.read())
     new_flags = flags.latest_flags(verdicts)
     applied = flags.apply_flags(before, new_flags)
     unmatched = new_flags.join(before, "client_id", "left_anti")

@@ -110,15 +110,20 @@ def score(orders: DataFrame, coefficients: Coefficients, tenants: DataFrame) ->
 
 
 def feed_expectations(scored: DataFrame) -> DataFrame:
-    """Per tenant, the chargebacks that its scored orders should bring and those that came."""
-    expected = F.col("expected")
+    """Per tenant, the chargebacks that its scored orders should bring and those that came.
+
+    Recent orders have not had all of theirs yet. So a tenant is held to `expected_by_now`: the
+    share of its `expected` chargebacks that has come for all tenants together.
+    """
     tenants = scored.groupBy("client_id").agg(
         F.count("*").alias("orders"),
         F.count_if("charged_back").alias("chargebacks"),
         F.sum(F.col("risk").cast(f"decimal(8,{RISK_DECIMALS})")).cast("double").alias("expected"),
     )
-    fewest = expected - THIN_DEVIATIONS * F.sqrt(expected)
-    return tenants.withColumn("is_thin", F.col("chargebacks") < fewest)
+    share_come = tenants.select(F.try_divide(F.sum("chargebacks"), F.sum("expected"))).scalar()
+    due = tenants.withColumn("expected_by_now", or_zero(share_come * F.col("expected")))
+    fewest = F.col("expected_by_now") - THIN_DEVIATIONS * F.sqrt("expected_by_now")
+    return due.withColumn("is_thin", F.col("chargebacks") < fewest)
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -17,6 +17,12 @@ def latest_flags(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def with_earlier_flags(tenant_status: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Today's status rows, each with the flag that an earlier copy has for it, if any."""
+    kept = earlier.select("client_id", F.col("data_verified").alias("is_verified"))
+    return apply_flags(tenant_status, kept).select(tenant_status.columns)
+
+
 def apply_flags(tenant_status: DataFrame, flags: DataFrame) -> DataFrame:
     """Every status row before and after the update. A flag without a status row adds none."""
     return tenant_status.join(flags, "client_id", "left").select(

@@ -1,16 +1,19 @@
 """How orders hang together: chains of rebills and retries, and shared billing addresses."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.logic import all_present, is_true
 from tallyspark.functions.rules import is_current
 from tallyspark.functions.text import empty_as_null, normal_email, words
-from tallyspark.operators.frames import lookup, stack
+from tallyspark.operators.frames import stack
 from tallyspark.operators.graph import connected_components, follow_to_roots
 from tallyspark.sinks.folder import materialize
 from tallyspark.sources.schemas import ORDER
 
+# A house address ties a large share of all orders into one group, so groups are cut into parts.
+GROUP_PARTS = 1024
+
 
 def ancestor_roots(wh_orders: DataFrame) -> DataFrame:
     """For every current order, the first order of its chain and whether that one was a test.
@@ -72,25 +75,31 @@ def linked_groups(wh_orders: DataFrame, drops: DataFrame) -> DataFrame:
     )
     links = materialize(
         stack(ancestry, addresses)
-        .where(all_present("node", "other"))
         .distinct()
         .join(orders.select(F.col("node").alias("other")), "other")
     )
     members = materialize(
-        orders.join(connected_components(links), "node", "left")
+        orders.join(connected_components(links.where(all_present("node"))), "node", "left")
         .distinct()
         .select(*ORDER, "is_test", F.coalesce("component", "node").alias("component"))
     )
-    groups = members.groupBy("component").agg(
-        F.min("order_id").alias("group_id"),
-        F.count("*").alias("group_orders"),
-        F.count_if("is_test").alias("group_test_orders"),
-    )
-    return lookup(members, groups, ["component"], "inner").select(
+    return _with_group_totals(members).select(
         *ORDER, "group_id", "group_orders", "is_test", "group_test_orders"
     )
 
 
+def _with_group_totals(members: DataFrame) -> DataFrame:
+    """Total each part of a group, add up the parts, and hand the result back part by part."""
+    salted = members.withColumn("part", F.pmod(F.xxhash64("order_id"), GROUP_PARTS))
+    group = Window.partitionBy("component")
+    totals = salted.groupBy("component", "part").agg(
+        F.min(F.min("order_id")).over(group).alias("group_id"),
+        F.sum(F.count("*")).over(group).alias("group_orders"),
+        F.sum(F.count_if("is_test")).over(group).alias("group_test_orders"),
+    )
+    return salted.join(totals, ["component", "part"])
+
+
 def _order_node(order_id: Column) -> Column:
     """A name that is unique across tenants, and by which a tenant's nodes sort together."""
     return words(F.col("client_id"), "#", order_id)

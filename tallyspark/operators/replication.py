@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyspark.functions import rules
 from tallyspark.functions.dates import seconds_between
 from tallyspark.functions.logic import all_present, is_true
+from tallyspark.functions.sql_text import columns
 from tallyspark.functions.tolerance import DEFAULT_TOLERANCE, Tolerance
 from tallyspark.operators import stores
-from tallyspark.operators.frames import stack
+from tallyspark.operators.frames import lookup, stack
 from tallyspark.operators.stores import LINE_VALUES
 from tallyspark.sources.schemas import LINE, LINE_VERSION, TENANT_DAY
 
@@ -27,7 +30,7 @@ def line_differences(wh_orders: DataFrame, an_orders: DataFrame) -> DataFrame:
     difference. The sets are never built: they differ if some value occurs on one side only.
     """
 
-    def values(orders: DataFrame, is_set, is_copy: bool) -> DataFrame:
+    def values(orders: DataFrame, is_set: Callable[[str], Column], is_copy: bool) -> DataFrame:
         return orders.where(rules.is_current() & all_present(*LINE)).select(
             *LINE,
             *LINE_VALUES,
@@ -114,9 +117,38 @@ def load_and_copy_events(wh_orders: DataFrame, an_orders: DataFrame) -> DataFram
 def match_loads(events: DataFrame, deadline_seconds: int = COPY_DEADLINE_SECONDS) -> DataFrame:
     """Pair each load among distinct events with the first copy at or after it, if that is in time.
 
-    This forward as-of join never forms pairs of loads and copies. Each version's timeline is cut
-    into minutes. A load looks for the next copy within its minute, and otherwise takes the first
-    copy of any later minute, so even a version with countless events spreads over many tasks.
+    Nearly every version is loaded once and copied only afterwards, which an aggregate settles.
+    Only the others need their timelines sorted.
+    """
+    # Spark would add this filter to some uses of the events only, and not share their shuffle.
+    events = events.where(all_present(*LINE_VERSION, "happened_at"))
+    versions = events.groupBy(LINE_VERSION).agg(
+        *columns(
+            loaded_at="min(happened_at) FILTER (WHERE NOT is_copy)",
+            last_loaded_at="max(happened_at) FILTER (WHERE NOT is_copy)",
+            next_copy="min(happened_at) FILTER (WHERE is_copy)",
+        )
+    )
+    is_tangled = F.expr("loaded_at != last_loaded_at OR (next_copy < loaded_at) IS TRUE")
+    tangled = lookup(events, versions.where(is_tangled), LINE_VERSION, "semi")
+    loads = stack(versions.where(~is_tangled), _next_copies(tangled))
+
+    next_copy = F.col("next_copy")
+    in_time = is_true(seconds_between(F.col("loaded_at"), next_copy) <= deadline_seconds)
+    return loads.select(
+        *LINE_VERSION,
+        "loaded_at",
+        F.when(in_time, next_copy).alias("synced_at"),
+        in_time.alias("copied_in_time"),
+    )
+
+
+def _next_copies(events: DataFrame) -> DataFrame:
+    """Every load with its `next_copy`: a forward as-of join that never forms pairs.
+
+    Each version's timeline is cut into minutes. A load looks for the next copy within its minute,
+    and otherwise takes the first copy of any later minute, so even a version with countless events
+    spreads over many tasks.
     """
     at = F.col("happened_at")
     minute_key = [*LINE_VERSION, "minute"]
@@ -134,14 +166,10 @@ def match_loads(events: DataFrame, deadline_seconds: int = COPY_DEADLINE_SECONDS
     loads = timeline.withColumn("in_same_minute", _earliest_copy_so_far(rest_of_minute)).where(
         ~F.col("is_copy")
     )
-
-    next_copy = F.coalesce("in_same_minute", "in_later_minute")
-    in_time = is_true(seconds_between(at, next_copy) <= deadline_seconds)
     return loads.join(carried.where(all_present("in_later_minute")), minute_key, "left").select(
         *LINE_VERSION,
         at.alias("loaded_at"),
-        F.when(in_time, next_copy).alias("synced_at"),
-        in_time.alias("copied_in_time"),
+        F.coalesce("in_same_minute", "in_later_minute").alias("next_copy"),
     )
 
 
@@ -154,5 +182,5 @@ def _minute_number(at: Column) -> Column:
     return (days * 24 + F.hour(at)) * 60 + F.minute(at)
 
 
-def _earliest_copy_so_far(backwards) -> Column:
+def _earliest_copy_so_far(backwards: WindowSpec) -> Column:
     return F.min("copied_at").over(backwards.rowsBetween(Window.unboundedPreceding, -1))

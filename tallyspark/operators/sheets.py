@@ -42,7 +42,8 @@ CONSOLE_NAME_LENGTH = 20
 
 def stage_sheet(verdicts: DataFrame) -> DataFrame:
     """Full verdicts with the count at every stage, by system, tenant and date."""
-    return _headed(stage_report(verdicts.orderBy("crm_name", *TENANT_DAY)), "crm_name")
+    in_order = verdicts.orderBy("crm_name", *TENANT_DAY)
+    return _headed(stage_report(in_order, with_staging=True), "crm_name")
 
 
 def ratio_sheet(verdicts: DataFrame) -> DataFrame:

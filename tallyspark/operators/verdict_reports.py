@@ -20,14 +20,20 @@ _BULLET = "\n  • "
 _SHORTEST_ENTRY = len(f"{_BULLET}01/01/2000 — ")
 
 
-def stage_report(verdicts: DataFrame) -> DataFrame:
-    """Full verdicts with the count at every stage and the percentage kept from stage to stage."""
+def stage_report(verdicts: DataFrame, with_staging: bool = False) -> DataFrame:
+    """Full verdicts with the count at every stage and the percentage kept from stage to stage.
+
+    Args:
+        with_staging: Also show the staging ratio, on which only the flagged system is judged.
+    """
     api, dropped, non_test = F.col("api_count"), F.col("drop_total"), F.col("drop_non_test")
     stored, analytics = F.col("db_count"), F.col("an_count")
+    staging = ["api_total", "staged_count", _staged_pct().alias("staged_pct")]
     return verdicts.select(
         *SYSTEM_DAY,
         report_date(F.col("sale_date")).alias("report_date"),
         "client_name",
+        *(staging if with_staging else []),
         "api_count",
         "drop_total",
         (dropped - non_test).alias("drop_test"),
@@ -108,6 +114,10 @@ def _failure_lists(verdicts: DataFrame, max_length: int) -> DataFrame:
     )
 
 
+def _staged_pct() -> Column:
+    return rounded_pct(F.col("staged_count"), F.col("api_total"))
+
+
 def _api_to_warehouse_pct() -> Column:
     api, stored = F.col("api_count"), F.col("db_count")
     is_ratio = F.col("crm_name") == FLAGGED
@@ -122,7 +132,7 @@ def _finding() -> Column:
         "API total %d → staged %d (%s%%), API orders %d → orders %d (%s%%)",
         "api_total",
         "staged_count",
-        _short_pct(rounded_pct(F.col("staged_count"), F.col("api_total"))),
+        _short_pct(_staged_pct()),
         "api_count",
         stored,
         kept_pct,

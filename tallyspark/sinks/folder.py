@@ -25,6 +25,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.isDirectory(self._hadoop_path)
 
+    def has_file(self, name: str) -> bool:
+        return self._file_system.isFile((self / name)._hadoop_path)
+
     def file_size(self) -> int | None:
         """The length in bytes if the path is a single file rather than a folder."""
         if not self._file_system.isFile(self._hadoop_path):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -59,7 +60,7 @@ class StoredTable:
     keep_order: bool = False
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        return self._commits.has_file(_commit_name(1))
 
     def progress(self) -> str | None:
         """The mark that was last committed together with the rows, to resume from."""
@@ -147,9 +148,19 @@ class StoredTable:
         return self.folder / "_commits"
 
     def _latest(self) -> _Commit:
+        """Commits are numbered without gaps, so the newest is found without listing them all."""
         commits = self._commits
-        names = commits.names()
-        return _Commit(**json.loads(commits.read_text(names[-1]))) if names else _Commit()
+
+        def is_last(number: int) -> bool:
+            return not commits.has_file(_commit_name(number + 1))
+
+        high = 0
+        while not is_last(high):
+            high = 2 * high + 1
+        if high == 0:
+            return _Commit()
+        newest = bisect_left(range(high), True, lo=high // 2 + 1, key=is_last)
+        return _Commit(**json.loads(commits.read_text(_commit_name(newest))))
 
     def _partitions_of(self, rows: DataFrame) -> set[tuple[str, ...]]:
         """Collects one row per partition folder, however many rows there are."""
@@ -188,11 +199,15 @@ class StoredTable:
         commit = _Commit(
             number, version, rows.schema.jsonValue(), folders, progress or latest.progress
         )
-        self._commits.add_text(f"{number:012d}.json", json.dumps(asdict(commit)))
+        self._commits.add_text(_commit_name(number), json.dumps(asdict(commit)))
         log.info("wrote %s", (self.folder / version).path)
         return self
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def _balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather a small partition in one task, and spread a large one over many."""
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":

@@ -158,6 +158,7 @@ class _Draw(random.Random):
             client_id=self.one(None, 1, 1, 1, 1, 2, 2, self.one(*TENANTS)),
             order_id=self.one(*ORDER_IDS),
             event_date=self.day(),
+            received_at=self.moment(),
             source=self.one(None, None, self.one("", " B", "b", "B", "É", "𝒳", "Ａ")),
         )
 

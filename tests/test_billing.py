@@ -138,6 +138,13 @@ def test_the_board_keeps_its_other_values_and_a_second_sync_changes_nothing(tabl
     assert rows_of(table_in(done / "board_records")) == rows_of(board)
 
 
+def test_a_record_added_by_hand_is_updated_by_the_next_sync(tables, done, out, make_tables):
+    accounts = table_in(done / "accounts")
+    jobs.sync_board(tables, accounts, out)
+    jobs.sync_board(make_tables(board_records=[board_record(7, record_id="new")]), accounts, out)
+    assert rows_of(table_in(out / "board_records"), "record_id", "price_tier") == [("new", 99)]
+
+
 def test_a_day_has_one_set_of_changes_which_a_dry_run_cannot_withdraw(tables, done, out):
     def feed_after(dry_run):
         jobs.review_tiers(tables, table_in(done / "accounts"), TODAY, out, dry_run=dry_run)

@@ -206,6 +206,13 @@ def test_the_daily_run_sets_flags_from_each_tenants_latest_day(run, out):
     assert flags_in(out) == {1: True, 2: False, 3: True, 9: None}
 
 
+def test_the_status_copy_takes_in_new_tenants_and_keeps_its_flags(run, tables, out):
+    assert run("ratio --system nested") == FINDINGS
+    land(tables.folder, tenant_status=[{"client_id": 4}])
+    assert run("ratio --system totals --date 03/31/2025") == OK
+    assert flags_in(out) == {1: True, 2: True, 3: False, 4: True, 9: None}
+
+
 def test_a_ratio_check_leaves_the_flag_alone_after_an_error(run, out):
     assert run("ratio --system nested --export") == FINDINGS
     assert flags_in(out) == {1: True, 2: True, 3: False, 9: None}

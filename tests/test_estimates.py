@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import DateRange
 from tallyspark.jobs import estimates as jobs
+from tallyspark.models import chargeback_risk
 from tallyspark.operators import sketches
 from tallyspark.plans import estimates, sql
 from tests.compare import database, in_order, rows_of
@@ -209,6 +210,24 @@ def test_risk_depends_neither_on_later_disputes_nor_on_row_order(sample, out):
     assert rows_of(again.drop("charged_back")) == rows_of(scored.drop("charged_back"))
 
 
+def test_a_feed_is_thin_only_if_it_lags_behind_those_of_other_tenants(spark):
+    came = {1: 60, 2: 58, 3: 2}
+    rows = [(tenant, number < came[tenant], 0.1) for tenant in came for number in range(1000)]
+    scored = spark.createDataFrame(rows, "client_id bigint, charged_back boolean, risk double")
+    assert rows_of(chargeback_risk.feed_expectations(scored)) == [
+        (tenant, 1000, count, 100.0, 40.0, tenant == 3) for tenant, count in came.items()
+    ]
+
+
+def test_expected_chargebacks_are_the_sums_of_each_tenants_risks(spark, hostile):
+    scored = estimates.chargeback_risk_model(spark, hostile.folder).collect()
+    expected = dict.fromkeys((row.client_id for row in scored), 0.0)
+    for row in scored:
+        expected[row.client_id] += row.risk
+    tenants = estimates.expected_chargebacks(spark, hostile.folder)
+    assert dict(rows_of(tenants, "client_id", "expected")) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("learning_orders", [0, 30])
 def test_risk_can_be_fitted_before_any_chargeback_has_come(spark, make_tables, learning_orders):
     early = many(stored, learning_orders, date_of_sale=RISK_LEARNING_END - timedelta(days=1))
@@ -226,6 +245,7 @@ def test_risk_can_be_fitted_before_any_chargeback_has_come(spark, make_tables, l
         estimates.approx_frequent_emails,
         estimates.daily_volume_forecast,
         estimates.chargeback_risk_model,
+        estimates.expected_chargebacks,
         estimates.tolerance_calibration,
     ],
 )

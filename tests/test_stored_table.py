@@ -78,6 +78,12 @@ def test_a_failing_task_leaves_the_table_as_it_was(table):
     assert table.read().count() == 2
 
 
+def test_the_newest_of_any_number_of_commits_is_found(spark, out):
+    table = StoredTable(out)
+    for number in range(1, 18):
+        assert table.replace(spark.range(0), progress=str(number)).progress() == str(number)
+
+
 def test_a_commit_never_replaces_another(out):
     out.add_text("commit", "mine")
     with pytest.raises(FileExistsError):

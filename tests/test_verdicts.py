@@ -8,7 +8,7 @@ import pytest
 
 from tallyspark import DateRange, Scope
 from tallyspark.models import failure_causes
-from tallyspark.operators import checks, ratio_checks, roster, steps, verdict_reports
+from tallyspark.operators import checks, ratio_checks, roster, sheets, steps, verdict_reports
 from tallyspark.operators.verdict_summaries import daily_health
 from tallyspark.sinks.folder import materialize
 from tests import made_up
@@ -101,6 +101,11 @@ def test_each_check_words_its_failure_in_its_own_terms(verdicts):
     )
 
 
+def test_the_sheet_shows_a_failure_that_lies_in_staging_alone(verdicts):
+    (row,) = sheets.stage_sheet(verdicts.where("client_name = 'less staged'")).collect()
+    assert (row["Status"], row["API→DB %"], row["Staged Match %"]) == ("FAIL", 100, 85)
+
+
 def test_the_trace_shows_each_comparison_that_was_made(verdicts):
     def trace(case):
         rows = steps.step_trace(verdicts.where(verdicts["client_name"] == case))
