@@ -3,7 +3,14 @@
 from argparse import Namespace
 from datetime import timedelta
 
-from tallyspark.cli.arguments import add_command, add_range, at_least, given_range, iso_date
+from tallyspark.cli.arguments import (
+    Rejected,
+    add_command,
+    add_range,
+    at_least,
+    given_range,
+    iso_date,
+)
 from tallyspark.exit_codes import OK
 from tallyspark.jobs import ingest, maintenance
 from tallyspark.sinks.folder import Folder
@@ -34,7 +41,11 @@ def register(commands) -> None:
     parser = add_command(commands, "stream", stream, other_inputs=False)
     parser.add_argument("name", choices=[*STREAMS, FEED_STATES])
     parser.add_argument("--interval", help="keep running, such as '5 minutes' (default: catch up)")
-    parser.add_argument("--files-per-batch", type=at_least(1))
+    parser.add_argument("--files-per-batch", type=at_least(1), help="per table (default: no limit)")
+
+    parser = add_command(commands, "folders", folders, other_inputs=False)
+    parser.add_argument("output", help="an output under --out, such as trailing/digest")
+    parser.add_argument("--unused", action="store_true", help="list what may be cleaned up instead")
 
 
 def load_pages(args: Namespace, tables: Tables, out: Folder) -> int:
@@ -85,3 +96,13 @@ def stream(args: Namespace, tables: Tables, out: Folder) -> int:
     else:
         STREAMS[args.name](tables, out, pace)
     return OK
+
+
+def folders(args: Namespace, _tables: Tables, out: Folder) -> int:
+    """Print the folders in which an output's current files lie, one per line."""
+    table = StoredTable(out / args.output)
+    if not table.exists():
+        raise Rejected(f"nothing has been written to {table.folder.path}")
+    for path in table.unused_folders() if args.unused else table.current_folders():
+        print(path)
+    return OK

@@ -7,7 +7,7 @@ it is there but empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,8 @@ from tallyspark.sources.tables import Tables
 # An override of this name holds `counted_pages` that were stored earlier, and spares their parsing.
 PAGE_FACTS = "page_facts"
 
+_ROW_COUNTS = ["wh_rows", "wh_non_test_rows"]
+
 
 @dataclass(frozen=True, eq=False)
 class Source:
@@ -34,11 +36,13 @@ class Source:
         keys: The grain of those counts.
         table_of_count: For counts taken from a database table, that table. Such a count is 0 on a
             day without rows, unless the table is offline. Any other count is then null.
+        includes: A cheaper source whose counts this one gives as well.
     """
 
     daily_counts: Callable[[Tables, Scope], DataFrame]
     keys: list[str]
     table_of_count: dict[str, str] = field(default_factory=dict)
+    includes: Source | None = None
 
 
 def unless_offline(count: str, table: str) -> Column:
@@ -46,13 +50,15 @@ def unless_offline(count: str, table: str) -> Column:
     return F.when(~is_offline(table), or_zero(count))
 
 
-def aligned_counts(tables: Tables, scope: Scope, sources: Iterable[Source]) -> DataFrame:
+def aligned_counts(tables: Tables, scope: Scope, sources: Sequence[Source]) -> DataFrame:
     """The grid of the scope, with the counts of the given sources. No other table is read."""
     tables = tables.of_tenant(scope.tenant)
     aligned = tenant_days(tables["tenants"], tables["crm_credentials"], scope)
+    included = {source.includes for source in sources}
+    needed = [source for source in dict.fromkeys(sources) if source not in included]
     masked = {}
     # Sources of the same grain are joined in a row, so that they share one partitioning.
-    for source in sorted(dict.fromkeys(sources), key=lambda source: len(source.keys)):
+    for source in sorted(needed, key=lambda source: len(source.keys)):
         aligned = aligned.join(source.daily_counts(tables, scope), source.keys, "left")
         for count, table in source.table_of_count.items():
             masked[count] = unless_offline(count, table)
@@ -86,11 +92,14 @@ def _staging_counts(tables: Tables, scope: Scope) -> DataFrame:
     )
 
 
-def _warehouse_counts(tables: Tables, scope: Scope) -> DataFrame:
+def _warehouse_rows(tables: Tables, scope: Scope) -> DataFrame:
     sold = tables["wh_orders"].where(scope.days.covers("date_of_sale"))
-    return stores.warehouse_daily_counts(sold).withColumnsRenamed(
-        {"row_count": "wh_rows", "non_test_rows": "wh_non_test_rows", "distinct_orders": "wh_count"}
-    )
+    return stores.warehouse_row_counts(sold).toDF(*TENANT_DAY, *_ROW_COUNTS)
+
+
+def _warehouse_orders(tables: Tables, scope: Scope) -> DataFrame:
+    sold = tables["wh_orders"].where(scope.days.covers("date_of_sale"))
+    return stores.warehouse_daily_counts(sold).toDF(*TENANT_DAY, *_ROW_COUNTS, "wh_count")
 
 
 def _analytics_counts(tables: Tables, scope: Scope) -> DataFrame:
@@ -106,12 +115,14 @@ DROPS = Source(_drop_counts, TENANT_DAY, {"matched_rows": "wh_orders"})
 STAGING = Source(
     _staging_counts, SYSTEM_DAY, dict.fromkeys(["staged_rows", "staged_orders"], "wh_transactions")
 )
-WAREHOUSE = Source(
-    _warehouse_counts,
+WAREHOUSE = Source(_warehouse_rows, TENANT_DAY, dict.fromkeys(_ROW_COUNTS, "wh_orders"))
+WAREHOUSE_ORDERS = Source(
+    _warehouse_orders,
     TENANT_DAY,
-    dict.fromkeys(["wh_rows", "wh_non_test_rows", "wh_count"], "wh_orders"),
+    dict.fromkeys([*_ROW_COUNTS, "wh_count"], "wh_orders"),
+    includes=WAREHOUSE,
 )
 ANALYTICS = Source(
     _analytics_counts, TENANT_DAY, {"an_count": "an_orders", "enriched_count": "an_enriched"}
 )
-ALL_SOURCES = (API, DROPS, STAGING, WAREHOUSE, ANALYTICS)
+ALL_SOURCES = (API, DROPS, STAGING, WAREHOUSE_ORDERS, ANALYTICS)

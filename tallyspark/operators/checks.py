@@ -30,6 +30,7 @@ from tallyspark.operators.alignment import (
     DROPS,
     STAGING,
     WAREHOUSE,
+    WAREHOUSE_ORDERS,
     Source,
     aligned_counts,
     unless_offline,
@@ -192,7 +193,7 @@ def full_verdicts(tables: Tables, scope: Scope) -> DataFrame:
         "sync_pass": scope.tolerance.agree(warehouse, analytics),
         "enrichment_pass": scope.tolerance.agree(analytics, enriched),
     }
-    core = core_verdicts(tables, scope, [WAREHOUSE, ANALYTICS])
+    core = core_verdicts(tables, scope, [WAREHOUSE_ORDERS, ANALYTICS])
     all_passed = f"core_status = '{PASS}' AND sync_pass AND enrichment_pass"
     judged = with_sql(
         core.withColumnRenamed("status", "core_status").withColumns(hops),

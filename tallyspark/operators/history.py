@@ -13,7 +13,7 @@ from tallyspark.functions.logic import all_present, case_of, is_true, or_zero
 from tallyspark.functions.sql_text import columns, with_sql
 from tallyspark.operators.frames import with_days, with_each
 from tallyspark.operators.roster import active_tenants
-from tallyspark.operators.stores import warehouse_daily_counts
+from tallyspark.operators.stores import warehouse_row_counts
 from tallyspark.scope import DateRange
 from tallyspark.sources.schemas import LINE, ORDER_DAY, TENANT_DAY
 
@@ -109,7 +109,7 @@ def unusual_days(tenants: DataFrame, wh_orders: DataFrame, days: DateRange) -> D
     Level and spread are medians, so one flash sale or lost day does not hide the next.
     """
     needed = days.extended_back(BASELINE_DAYS)
-    counts = warehouse_daily_counts(wh_orders.where(needed.covers("date_of_sale")))
+    counts = warehouse_row_counts(wh_orders.where(needed.covers("date_of_sale")))
     volumes = (
         with_days(active_tenants(tenants), needed)
         .join(counts, TENANT_DAY, "left")

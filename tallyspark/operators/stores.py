@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions import rules
 from tallyspark.functions.logic import all_present
+from tallyspark.functions.sql_text import columns
 from tallyspark.operators.frames import keep_best, stack
 from tallyspark.scope import DateRange
 from tallyspark.sources.schemas import LINE, ORDER_DAY, SYSTEM_DAY, TENANT_DAY
@@ -49,15 +50,20 @@ def distinct_orders_by_day(**sides: DataFrame) -> DataFrame:
     return present.groupBy(*TENANT_DAY).agg(*[F.count_if(name).alias(name) for name in sides])
 
 
+def warehouse_row_counts(wh_orders: DataFrame) -> DataFrame:
+    """Current rows per tenant and day: all of them, and those confirmed as no test."""
+    return _count_current_rows(wh_orders, TENANT_DAY)
+
+
 def warehouse_daily_counts(wh_orders: DataFrame) -> DataFrame:
-    """Current rows per tenant and day: all, the confirmed non-tests, and distinct real orders."""
-    dated = wh_orders.where(rules.is_current() & F.col("date_of_sale").isNotNull())
-    real_id = F.when(rules.is_real_in_warehouse(), F.col("order_id"))
-    return dated.groupBy("client_id", F.col("date_of_sale").alias("sale_date")).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(rules.is_confirmed_non_test()).alias("non_test_rows"),
-        F.count_distinct(real_id).alias("distinct_orders"),
+    """`warehouse_row_counts` together with the distinct real orders, from the same scan."""
+    is_real = F.bool_or(rules.is_real_in_warehouse()).alias("is_real")
+    totals = columns(
+        row_count="sum(row_count)",
+        non_test_rows="sum(non_test_rows)",
+        distinct_orders="count(order_id) FILTER (WHERE is_real)",
     )
+    return _count_current_rows(wh_orders, ORDER_DAY, is_real).groupBy(*TENANT_DAY).agg(*totals)
 
 
 def staged_within(wh_transactions: DataFrame, days: DateRange) -> DataFrame:
@@ -94,6 +100,19 @@ def unkeyed_current_rows(orders: DataFrame) -> DataFrame:
     return orders.where(rules.is_current() & ~all_present(*LINE))
 
 
+def _count_current_rows(wh_orders: DataFrame, grain: list[str], *more: Column) -> DataFrame:
+    dated = wh_orders.where(rules.is_current() & all_present("date_of_sale"))
+    return (
+        dated.withColumnRenamed("date_of_sale", "sale_date")
+        .groupBy(grain)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(rules.is_confirmed_non_test()).alias("non_test_rows"),
+            *more,
+        )
+    )
+
+
 def _order_days(rows: DataFrame) -> DataFrame:
     named = rows.where(all_present("date_of_sale", "order_id"))
     return named.select("client_id", F.col("date_of_sale").alias("sale_date"), "order_id")

@@ -84,10 +84,12 @@ class StoredTable:
         return [(self.folder / name).path for name in self._latest().folders]
 
     def unused_folders(self) -> list[str]:
-        """Versions that were superseded or never committed."""
-        used = {name.split("/")[0] for name in self._latest().folders}
-        versions = (name for name in self.folder.names() if name.startswith("version="))
-        return [(self.folder / name).path for name in versions if name not in used]
+        """Versions that were superseded or abandoned, but none that may still be being written."""
+        latest = self._latest()
+        used = {name.split("/")[0] for name in latest.folders}
+        first, next_one = _version_prefix(1), _version_prefix(latest.number + 1)
+        settled = (name for name in self.folder.names() if first < name < next_one)
+        return [(self.folder / name).path for name in settled if name not in used]
 
     def replace(self, rows: DataFrame, progress: str | None = None) -> StoredTable:
         """Make these rows the whole table."""
@@ -185,7 +187,7 @@ class StoredTable:
     ) -> StoredTable:
         """Write a new version, which supersedes those of the kept partitions that it also holds."""
         number = latest.number + 1
-        version = f"version=v{number:08d}-{uuid.uuid4().hex[:8]}"
+        version = _version_prefix(number) + uuid.uuid4().hex[:8]
         if self.partition_by and not self.keep_order:
             rows = _balanced(rows, self.partition_by)
         writer = rows.write.format(self.file_format).options(**self.options)
@@ -208,6 +210,10 @@ def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
+def _version_prefix(number: int) -> str:
+    return f"version=v{number:08d}-"
+
+
 def _balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather a small partition in one task, and spread a large one over many."""
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":

@@ -91,6 +91,7 @@ def flags_in(out) -> dict[int, bool]:
         "snapshot --table orders=sales.orders",
         "billing --prices nowhere.json",
         "query dispute_feed_gaps --days 3",
+        "folders trailing/digest",
     ],
 )
 def test_wrong_arguments_are_rejected_before_anything_is_written(run, out, command):
@@ -187,6 +188,16 @@ def test_billing_takes_its_prices_from_a_file(run, make_tables, out, tmp_path):
     assert rows_of(changes, "client_id", "new_price_id") == [(1, "large"), (2, "small")]
 
 
+def test_the_folders_of_an_output_are_listed_as_current_or_unused(run, capsys):
+    def printed(command):
+        assert run(command) == OK
+        return capsys.readouterr().out
+
+    first, second = printed("query tenant_crm_roster"), printed("query tenant_crm_roster")
+    assert printed("folders tenant_crm_roster") == second
+    assert printed("folders tenant_crm_roster --unused") == first != second
+
+
 def test_a_query_covers_the_period_that_it_is_given(run, out):
     assert run("query dispute_feed_gaps --report-day 2026-01-31 --days 31") == OK
     gaps = set(rows_of(table_in(out / "dispute_feed_gaps"), "first_date", "last_date"))

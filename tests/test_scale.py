@@ -13,6 +13,9 @@ from tallyspark.operators.frames import lookup
 from tallyspark.operators.roster import narrowed_to_systems
 from tallyspark.plans.period import DEFAULT_PERIOD
 from tallyspark.session import session_settings
+from tallyspark.sources.schemas import ORDER
+from tallyspark.sources.tables import read_catalog_table
+from tests.compare import rows_of
 from tests.made_up import DAY, TODAY
 
 TRAILING = Scope.trailing(TODAY)
@@ -64,6 +67,26 @@ def test_the_days_and_a_single_tenant_reach_the_scans(sample, plan_of):
         assert all(",2025-03-02" in scan for scan in scans_of(plan, table))
 
 
+def test_a_table_divided_by_date_is_pruned_by_its_folders(hostile, plan_of, tmp_path):
+    hostile["an_orders"].write.parquet(f"{tmp_path}/an_orders.parquet", partitionBy="date_of_sale")
+    divided = hostile.with_overrides(an_orders=Tables(hostile.spark, str(tmp_path))["an_orders"])
+    checked = sync_check(divided, TRAILING.days)
+    assert re.search(r"PartitionFilters: \[[^]]*date_of_sale#\d+ >= 2025-03-02", plan_of(checked))
+    assert rows_of(checked) == rows_of(sync_check(hostile, TRAILING.days))
+
+
+def test_tables_bucketed_by_order_are_verified_without_shuffling_them(hostile, plan_of):
+    bucketed = hostile
+    for name in ("order_drops", "wh_orders", "an_orders", "an_enriched"):
+        hostile[name].write.bucketBy(4, *ORDER).saveAsTable(name)
+        bucketed = bucketed.with_overrides(**{name: read_catalog_table(hostile.spark, name, name)})
+    verdicts = full_verdicts(bucketed, TRAILING)
+    by_order = re.findall(r"hashpartitioning\(.*order_id", plan_of(verdicts))
+    # What remains are the ids that the API lists for half days.
+    assert len(by_order) == 1 and "attempt" in by_order[0]
+    assert rows_of(verdicts) == rows_of(full_verdicts(hostile, TRAILING))
+
+
 def test_no_body_is_shuffled_to_count_it(sample, capsys):
     full_verdicts(sample, TRAILING).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)

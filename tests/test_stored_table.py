@@ -66,9 +66,11 @@ def test_a_stop_before_the_commit_leaves_rows_and_progress_as_they_were(table, f
     with pytest.raises(Stopped):
         table.replace(frame(("a", 1, "lost")), "second")
     assert (rows_of(table.read(), "value"), table.progress()) == ([("old",), ("old",)], "first")
+    assert table.unused_folders() == []
 
     table.replace(frame(("a", 1, "new")), "second")
     assert (rows_of(table.read(), "value"), table.progress()) == ([("new",)], "second")
+    assert len(table.unused_folders()) == 2
 
 
 def test_a_failing_task_leaves_the_table_as_it_was(table):
