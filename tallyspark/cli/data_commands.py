@@ -73,6 +73,7 @@ def merge_drops(args: Namespace, tables: Tables, out: Folder) -> int:
     """Merge new snapshots up to the report day, which must have landed whole, into the orders."""
     ingest.merge_drop_snapshots(tables["order_drops"], args.report_day, out)
     print(f"snapshots merged through {ingest.drop_orders_table(out).progress()}")
+    print(f"{ingest.list_days_to_recheck(out).count()} tenant day(s) changed and need a new check")
     return OK
 
 

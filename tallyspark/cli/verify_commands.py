@@ -205,6 +205,8 @@ def _flag_setting_scope(args: Namespace, systems: tuple[str, ...] | None) -> Sco
 
 
 def _caught_up(args: Namespace, tables: Tables, out: Folder) -> Tables:
+    if args.incremental and "api_pages" in tables.overrides:
+        raise Rejected("--incremental needs the API calls as files under --data")
     return with_stored_page_facts(tables, out) if args.incremental else tables
 
 

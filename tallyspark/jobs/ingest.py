@@ -89,6 +89,17 @@ def merge_drop_snapshots(rows: DataFrame, through: date, out: Folder) -> DataFra
     return table.merge(new_winners, drops.merge_winners, progress=through.isoformat()).read()
 
 
+def list_days_to_recheck(out: Folder) -> DataFrame:
+    """Write `drop_totals`, and return the days whose totals differ from the last ones written.
+
+    It is a step of its own, so days that a stopped run has merged are listed by the next run.
+    """
+    table = StoredTable(out / "drop_totals")
+    now = drops.daily_totals(drop_orders_table(out).read())
+    before = table.read_or(now.limit(0))
+    return table.replace(drops.changed_totals(before, now)).read().where("needs_recheck")
+
+
 def _filed(rows: DataFrame, column: str, known: Sequence[str]) -> DataFrame:
     """Make a column fit to name folders: an unknown value moves to `other_<column>`.
 

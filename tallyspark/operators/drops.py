@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tallyspark.functions import rules
 from tallyspark.functions.dates import strict_date
 from tallyspark.functions.logic import case_of, or_zero
-from tallyspark.operators.frames import keep_best, stack
+from tallyspark.functions.sql_text import columns, with_sql
+from tallyspark.operators.frames import keep_best
 from tallyspark.scope import DateRange
 from tallyspark.sources.schemas import INITIAL, ORDER, ORDER_DAY, TENANT_DAY, UPDATED
 
@@ -50,7 +51,7 @@ def candidates(drops: DataFrame, through: date | None = None) -> DataFrame:
     return filed.withColumn("is_test", rules.is_test_drop()).select(*ORDER_DAY, *WINNER_COLUMNS)
 
 
-def winners(rows: DataFrame, columns: Sequence[str] = WINNER_COLUMNS) -> DataFrame:
+def winners(rows: DataFrame, kept: Sequence[str] = WINNER_COLUMNS) -> DataFrame:
     """One candidate per order and sale date: a real transaction id wins, then the latest row.
 
     The choice is associative, so winners can be ranked again together with newer candidates.
@@ -62,7 +63,7 @@ def winners(rows: DataFrame, columns: Sequence[str] = WINNER_COLUMNS) -> DataFra
         "file_name",
         "row_no",
     ]
-    return keep_best(rows, ORDER_DAY, rank, columns)
+    return keep_best(rows, ORDER_DAY, rank, kept)
 
 
 def merge_winners(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -99,20 +100,15 @@ def warehouse_matches(orders: DataFrame, wh_orders: DataFrame) -> DataFrame:
 
 
 def changed_totals(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Compare two states of the winners per tenant and day; a changed day needs a new check."""
-    is_new, is_real = F.col("is_new"), ~F.col("is_test")
-    states = stack(
-        before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True))
+    """Compare the `daily_totals` before and after a merge; a changed day needs a new check."""
+    earlier = before.select(
+        *TENANT_DAY, *columns(total_before="drop_total", non_test_before="drop_non_test")
     )
-    totals = states.groupBy(*TENANT_DAY).agg(
-        F.count_if(~is_new).alias("total_before"),
-        F.count_if(~is_new & is_real).alias("non_test_before"),
-        F.count_if(is_new).alias("drop_total"),
-        F.count_if(is_new & is_real).alias("drop_non_test"),
+    later = after.select(*TENANT_DAY, "drop_total", "drop_non_test")
+    return with_sql(
+        earlier.join(later, TENANT_DAY, "right").fillna(0, ["total_before", "non_test_before"]),
+        needs_recheck="total_before != drop_total OR non_test_before != drop_non_test",
     )
-    total_moved = F.col("total_before") != F.col("drop_total")
-    non_test_moved = F.col("non_test_before") != F.col("drop_non_test")
-    return totals.withColumn("needs_recheck", total_moved | non_test_moved)
 
 
 def classified(drops: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def incremental_drop_totals(
     """Build the table of drop orders, merge later snapshots in, and show which days moved."""
     rows, out = Tables(spark, data_dir)["order_drops"], new_run_folder(spark)
     states = [ingest.merge_drop_snapshots(rows, period.days_ago(n), out) for n in MERGE_DAYS_AGO]
-    return drops.changed_totals(states[0], states[-1])
+    return drops.changed_totals(drops.daily_totals(states[0]), drops.daily_totals(states[-1]))
 
 
 def drop_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

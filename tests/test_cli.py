@@ -15,6 +15,7 @@ from tests.made_up import (
     answers,
     board_record,
     days_ago,
+    drop,
     enriched,
     land,
     login,
@@ -188,6 +189,21 @@ def test_billing_takes_its_prices_from_a_file(run, make_tables, out, tmp_path):
     assert rows_of(changes, "client_id", "new_price_id") == [(1, "large"), (2, "small")]
 
 
+def test_a_merge_that_stopped_half_way_still_gets_its_changed_days_listed(
+    run, tables, out, monkeypatch
+):
+    land(tables.folder, order_drops=[drop("a"), drop("a", client_id=2)])
+    assert run("merge-drops --report-day 2025-03-31") == OK
+    land(tables.folder, order_drops=[drop("late", feed="updated", snapshot_date=days_ago(0))])
+    stop_at_commit(monkeypatch, 1, after=True)
+    assert [run("merge-drops"), run("merge-drops")] == [CRASHED, OK]
+    totals = table_in(out / "drop_totals")
+    assert rows_of(totals, "client_id", "total_before", "drop_total", "needs_recheck") == [
+        (1, 1, 2, True),
+        (2, 1, 1, False),
+    ]
+
+
 def test_the_folders_of_an_output_are_listed_as_current_or_unused(run, capsys):
     def printed(command):
         assert run(command) == OK

@@ -16,7 +16,7 @@ from tallyspark.session import session_settings
 from tallyspark.sources.schemas import ORDER
 from tallyspark.sources.tables import read_catalog_table
 from tests.compare import rows_of
-from tests.made_up import DAY, TODAY
+from tests.made_up import DAY, TODAY, login, stored
 
 TRAILING = Scope.trailing(TODAY)
 
@@ -108,6 +108,17 @@ def test_tenant_ids_are_broadcast_only_up_to_a_counted_limit(sample, plan_of, li
         assert "hashpartitioning" not in plan_of(orders)
 
 
+def test_the_folders_of_other_systems_tenants_are_not_read(make_tables, spark, tmp_path):
+    tables = make_tables(crm_credentials=[login("nested")], wh_orders=[stored("a")])
+    tables["wh_orders"].write.parquet(f"{tmp_path}/wh_orders.parquet", partitionBy="client_id")
+    # A made-up file that would fail the job if it were read.
+    (tmp_path / "wh_orders.parquet/client_id=2").mkdir()
+    (tmp_path / "wh_orders.parquet/client_id=2/broken.parquet").write_text("not parquet")
+    divided = tables.with_overrides(wh_orders=Tables(spark, str(tmp_path))["wh_orders"])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert narrowed_to_systems(divided, ["nested"], ["wh_orders"])["wh_orders"].count() == 1
+
+
 def test_rankings_are_cut_in_every_task_before_they_are_shuffled(sample, plan_of):
     rankings = [
         verdict_summaries.worst_sync_tenants(sync_check(sample, DEFAULT_PERIOD.days)),
