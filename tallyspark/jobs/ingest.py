@@ -15,7 +15,7 @@ from tallyspark.scope import FLAGGED, NESTED, SYSTEMS, TOTALS
 from tallyspark.sinks.folder import Folder, materialize
 from tallyspark.sinks.reports import write_together
 from tallyspark.sinks.table import StoredTable
-from tallyspark.sources.schemas import INITIAL, UPDATED
+from tallyspark.sources.schemas import INITIAL, ORDER_DAY, UPDATED
 
 # Per system, the table that its entries go to and how they are unpacked.
 ENTRY_TABLES = {
@@ -86,7 +86,7 @@ def merge_drop_snapshots(rows: DataFrame, through: date, out: Folder) -> DataFra
             return table.read()
         rows = rows.where(F.col("snapshot_date") > merged_through)
     new_winners = drops.winners(drops.candidates(rows, through))
-    return table.merge(new_winners, drops.merge_winners, progress=through.isoformat()).read()
+    return table.upsert(new_winners, ORDER_DAY, drops.winners, progress=through.isoformat()).read()
 
 
 def list_days_to_recheck(out: Folder) -> DataFrame:

@@ -66,10 +66,6 @@ def winners(rows: DataFrame, kept: Sequence[str] = WINNER_COLUMNS) -> DataFrame:
     return keep_best(rows, ORDER_DAY, rank, kept)
 
 
-def merge_winners(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return winners(stored.unionByName(new))
-
-
 def daily_totals(orders: DataFrame) -> DataFrame:
     """Count winners per tenant and day. A day without any has no row: its drop is unavailable."""
     return orders.groupBy(*TENANT_DAY).agg(

@@ -92,12 +92,12 @@ def _with_group_totals(members: DataFrame) -> DataFrame:
     """Total each part of a group, add up the parts, and hand the result back part by part."""
     salted = members.withColumn("part", F.pmod(F.xxhash64("order_id"), GROUP_PARTS))
     group = Window.partitionBy("component")
-    totals = salted.groupBy("component", "part").agg(
+    totals = salted.groupBy("part", "component").agg(
         F.min(F.min("order_id")).over(group).alias("group_id"),
         F.sum(F.count("*")).over(group).alias("group_orders"),
         F.sum(F.count_if("is_test")).over(group).alias("group_test_orders"),
     )
-    return salted.join(totals, ["component", "part"])
+    return salted.join(totals, ["part", "component"])
 
 
 def _order_node(order_id: Column) -> Column:

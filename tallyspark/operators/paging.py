@@ -47,7 +47,6 @@ def page_facts(calls: DataFrame, systems: Sequence[str], **extra: str) -> DataFr
 
     Columns:
         good: The page can be read. If not, the other facts mean nothing.
-        refused: It reports an error.
         is_last: No page follows it.
         answered: As the first page of a day, it shows that the API took the question.
         entries: The length of its list.
@@ -64,7 +63,6 @@ def page_facts(calls: DataFrame, systems: Sequence[str], **extra: str) -> DataFr
 
     facts = {
         "good": f"{per_system({name: f'{name} IS NOT NULL' for name in systems})} IS TRUE",
-        "refused": "refused",
         "is_last": each(lambda api: f"refused OR ({api.has_more}) IS NOT TRUE", "boolean"),
         "answered": each(lambda api: f"NOT refused AND ({api.is_trusted}) IS TRUE", "boolean"),
         "entries": each(lambda api: f"coalesce(array_size({api.entries}), 0)", "bigint"),

@@ -112,39 +112,39 @@ class StoredTable:
         kept = [name for name in latest.folders if _partition_in(name) not in emptied]
         return self._write(rows, latest, kept, progress)
 
-    def merge(
+    def upsert(
         self,
         rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        keys: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
         progress: str | None = None,
     ) -> StoredTable:
-        """Rewrite the partitions that the rows touch as `combine(stored, rows)`.
+        """Add rows that have one row per key, rewriting only the partitions in which they lie.
 
-        An empty table takes the rows as they are.
+        Args:
+            keys: What identifies a row. They must include the partition columns.
+            resolve: Reduces the new rows, together with the stored rows of the same keys, to one
+                row per key. Without it, the new row replaces the stored one.
         """
+        if not set(self.partition_by) <= set(keys):
+            raise ValueError(f"the keys {keys} do not fix the partition {self.partition_by}")
         latest = self._latest()
         if not latest.folders:
             return self._write(rows, latest, [], progress)
-        rows.persist()
+
+        new = rows.persist().alias("new")
         try:
-            touched = self._partitions_of(rows)
-            stored = self._read(latest, [f for f in latest.folders if _partition_in(f) in touched])
-            return self._write(combine(stored, rows), latest, latest.folders, progress)
+            touched = self._partitions_of(new)
+            folders = [name for name in latest.folders if _partition_in(name) in touched]
+            stored = self._read(latest, folders).alias("stored")
+            same_key = F.expr(" AND ".join(f"stored.`{key}` <=> new.`{key}`" for key in keys))
+            untouched = stored.join(new, same_key, "anti")
+            if resolve:
+                new = resolve(stored.join(new, same_key, "semi").unionByName(new))
+            return self._write(untouched.unionByName(new), latest, latest.folders, progress)
         finally:
             rows.unpersist()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> StoredTable:
-        """Replace stored rows that have the same keys, which must include the partition columns."""
-        if not set(self.partition_by) <= set(keys):
-            raise ValueError(f"the keys {keys} do not fix the partition {self.partition_by}")
-
-        def newer_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
-            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-            untouched = stored.alias("stored").join(new.alias("new"), same_key, "left_anti")
-            return untouched.unionByName(new)
-
-        return self.merge(rows, newer_wins)
-
     @property
     def _commits(self) -> Folder:
         return self.folder / "_commits"

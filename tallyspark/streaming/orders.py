@@ -18,7 +18,7 @@ from tallyspark.operators.frames import lookup
 from tallyspark.sinks.folder import Folder
 from tallyspark.sinks.reports import write_together
 from tallyspark.sinks.table import StoredTable, no_rows
-from tallyspark.sources.schemas import LINE_VERSION
+from tallyspark.sources.schemas import LINE_VERSION, ORDER_DAY
 from tallyspark.sources.tables import Tables
 from tallyspark.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -36,7 +36,7 @@ def keep_drop_orders(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> Data
         undated = drops.with_sale_date(batch).where(F.col("sale_date").isNull()).drop("sale_date")
         write_together(
             batch.sparkSession,
-            partial(orders.merge, winners(batch), drops.merge_winners),
+            partial(orders.upsert, winners(batch), ORDER_DAY, drops.winners),
             partial(quarantine.replace_partitions, undated.withColumn("batch_id", F.lit(batch_id))),
         )
 

@@ -21,7 +21,7 @@ def keep_page_facts(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> DataF
     table = StoredTable(out / PAGE_FACTS, ["sale_date"])
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(counted_pages(batch), _later_fetch_wins)
+        table.upsert(counted_pages(batch), PAGE, _later_fetch_wins)
 
     run_stream(calls, "append", store, table, pace)
     return table.read() if table.exists() else counted_pages(no_rows(tables.spark, calls.schema))
@@ -32,6 +32,5 @@ def with_stored_page_facts(tables: Tables, out: Folder) -> Tables:
     return tables.with_overrides(**{PAGE_FACTS: keep_page_facts(tables, out)})
 
 
-def _later_fetch_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
-    facts = stored.drop(*PAGE, "fetch_id").columns
-    return last_fetches(stored.unionByName(new), facts).select(stored.columns)
+def _later_fetch_wins(pages: DataFrame) -> DataFrame:
+    return last_fetches(pages, pages.drop(*PAGE, "fetch_id").columns).select(pages.columns)

@@ -46,7 +46,7 @@ def run_stream(
     """
 
     def store_once_computed(batch: DataFrame, batch_id: int) -> None:
-        # Every use of a stateful batch would update the state again, and no use would not at all.
+        # Computing a stateful batch is what updates the state, so that must happen exactly once.
         batch.persist().count()
         try:
             store_batch(batch, batch_id)

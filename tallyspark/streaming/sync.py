@@ -1,9 +1,9 @@
 """The sync check between the warehouse and its analytics copy, as a stream.
 
 A stream cannot count distinct values, so Spark's state store remembers which orders each side has
-shown, and only first sightings are added to the stored counts. The work of a batch thus follows
-its own size and not that of the history. The state has a key per order, so it is always kept on
-disk, whichever store the session would choose.
+shown, and only first sightings are added to the stored counts. So a batch never reads earlier
+orders again. The state has a key per order, and is therefore always kept on disk, whichever store
+the session would choose.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def keep_sync_verdicts(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> Da
         # The mark is committed together with the counts, so a replayed batch is not added again.
         mark = f"batch {batch_id}"
         if table.progress() != mark:
-            table.merge(_verdicts(batch), _verdicts, progress=mark)
+            table.upsert(_verdicts(batch), TENANT_DAY, _verdicts, progress=mark)
 
     run_stream(increments, "update", store, table, pace, STATE_ON_DISK)
     return table.read_or(_verdicts(no_rows(tables.spark, increments.schema)))
@@ -52,7 +52,7 @@ def _first_sightings(**sides: DataFrame) -> DataFrame:
     return seen.groupBy(ORDER_DAY).agg(*marks).drop("order_id")
 
 
-def _verdicts(*counts: DataFrame) -> DataFrame:
+def _verdicts(counts: DataFrame) -> DataFrame:
     sums = columns(wh_count="sum(wh_count)", an_count="sum(an_count)")
     agree = DEFAULT_TOLERANCE.agree(F.col("wh_count"), F.col("an_count"))
-    return stack(*counts).groupBy(TENANT_DAY).agg(*sums).withColumn("sync_pass", agree)
+    return counts.groupBy(TENANT_DAY).agg(*sums).withColumn("sync_pass", agree)

@@ -43,7 +43,7 @@ def test_a_real_transaction_id_wins_and_then_the_latest_row(dropped):
 def test_winners_depend_neither_on_partitioning_nor_on_being_chosen_twice(hostile):
     rows = drops.candidates(hostile["order_drops"])
     once = drops.winners(rows)
-    assert rows_of(drops.merge_winners(once, rows.repartition(5))) == rows_of(once)
+    assert rows_of(drops.winners(once.unionByName(rows.repartition(5)))) == rows_of(once)
 
 
 def test_ids_match_under_any_date_and_count_every_current_row(make_tables):

@@ -3,6 +3,8 @@
 import re
 from dataclasses import replace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,9 +95,9 @@ def test_no_body_is_shuffled_to_count_it(sample, capsys):
     assert shuffled and not any("body#" in columns for columns in shuffled)
 
 
-def test_calls_that_land_as_one_sizeable_file_are_parsed_on_all_cores(spark, data_root):
-    calls = Tables(spark, str(data_root / "sf0.1"))["api_pages"]
-    tasks = calls.select(F.spark_partition_id()).distinct()
+def test_calls_that_land_as_one_sizeable_file_are_parsed_on_all_cores(spark, tmp_path):
+    pq.write_table(pa.table({"fetch_id": range(500_000)}), tmp_path / "api_pages.parquet")
+    tasks = Tables(spark, str(tmp_path))["api_pages"].select(F.spark_partition_id()).distinct()
     assert tasks.count() == spark.sparkContext.defaultParallelism
 
 
