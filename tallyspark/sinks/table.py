@@ -60,7 +60,7 @@ class StoredTable:
     keep_order: bool = False
 
     def exists(self) -> bool:
-        return self._commits.has_file(_commit_name(1))
+        return _newest_number(self._commits) > 0
 
     def progress(self) -> str | None:
         """The mark that was last committed together with the rows, to resume from."""
@@ -150,19 +150,10 @@ class StoredTable:
         return self.folder / "_commits"
 
     def _latest(self) -> _Commit:
-        """Commits are numbered without gaps, so the newest is found without listing them all."""
         commits = self._commits
-
-        def is_last(number: int) -> bool:
-            return not commits.has_file(_commit_name(number + 1))
-
-        high = 0
-        while not is_last(high):
-            high = 2 * high + 1
-        if high == 0:
-            return _Commit()
-        newest = bisect_left(range(high), True, lo=high // 2 + 1, key=is_last)
-        return _Commit(**json.loads(commits.read_text(_commit_name(newest))))
+        if number := _newest_number(commits):
+            return _Commit(**json.loads(commits.read_text(_commit_name(number))))
+        return _Commit()
 
     def _partitions_of(self, rows: DataFrame) -> set[tuple[str, ...]]:
         """Collects one row per partition folder, however many rows there are."""
@@ -210,6 +201,21 @@ def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
+def _newest_number(commits: Folder) -> int:
+    """0 without commits. They are numbered in a row, so a long history is searched, not listed."""
+
+    def is_last(number: int) -> bool:
+        return not commits.has_file(_commit_name(number + 1))
+
+    if is_last(0):
+        # The table is new, or its oldest commits have been cleaned up.
+        return max((int(name.removesuffix(".json")) for name in commits.names()), default=0)
+    high = 1
+    while not is_last(high):
+        high *= 2
+    return bisect_left(range(high), True, lo=high // 2 + 1, key=is_last)
+
+
 def _version_prefix(number: int) -> str:
     return f"version=v{number:08d}-"
 

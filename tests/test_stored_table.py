@@ -86,6 +86,14 @@ def test_the_newest_of_any_number_of_commits_is_found(spark, out):
         assert table.replace(spark.range(0), progress=str(number)).progress() == str(number)
 
 
+def test_a_table_outlives_the_clean_up_of_its_oldest_commit(table, frame):
+    table.upsert(frame(("a", 1, "new")), ["part", "key"])
+    min(Path(table.folder.path).glob("_commits/*.json")).unlink()
+    assert table.exists()
+    table.upsert(frame(("c", 3, "added")), ["part", "key"])
+    assert rows_of(table.read()) == [("a", 1, "new"), ("b", 2, "old"), ("c", 3, "added")]
+
+
 def test_a_commit_never_replaces_another(out):
     out.add_text("commit", "mine")
     with pytest.raises(FileExistsError):
