@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.scope import DateRange
@@ -61,10 +61,13 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(values.coalesce(_MANY_PARTITIONS), list(keys), how)
 
 
+def allows_broadcasts(spark: SparkSession) -> bool:
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def fits_a_broadcast(rows: DataFrame, limit: int) -> bool:
     """Whether the session allows broadcasts and the rows, when counted, are at most `limit`."""
-    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    return not threshold.startswith("-") and rows.count() <= limit
+    return allows_broadcasts(rows.sparkSession) and rows.count() <= limit
 
 
 def constant_rows(like: DataFrame, **values: Iterable[object]) -> DataFrame:
