@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.kernels.batches import text_chunks
+from tallyspark.operators.frames import allows_broadcasts
 from tallyspark.session import session_settings
 from tallyspark.sinks.folder import materialize
 
@@ -16,6 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
+MOST_BROADCAST_BYTES = 16 << 20
+
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -36,25 +39,32 @@ def document_key(docs: DataFrame) -> Column:
     )
 
 
-def salt(rows: DataFrame, spread_by: Column | str) -> Column:
-    """A repeatable number below the count of shuffle partitions."""
-    return F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))).cast("int")
-
-
 def salted_lookup(
-    rows: DataFrame, values: DataFrame, key: str, spread_by: Column | str, how: str = "left"
+    rows: DataFrame, values: DataFrame, key: str, spread_by: str, how: str = "left"
 ) -> DataFrame:
     """Join rows, any share of which may have one key, to values with one row per key.
 
-    A key's rows are dealt over all partitions by `spread_by`, and its value is copied once for each
-    salt that occurs with it. The copies are stored, so Spark broadcasts them only if their files
-    measure small; the rows are then not shuffled at all. A struct key matches on null fields too.
+    A key's rows are dealt over all partitions by a hash of `spread_by`, and its value is copied once
+    for each salt that occurs with it. A struct key matches on null fields too.
     """
-    salted = rows.withColumn("salt", salt(rows, spread_by))
-    copies = stored(salted.select(key, "salt").distinct().join(values, key))
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows)))
+    salted = rows.withColumn("salt", salt.cast("int"))
+    copies = salted.select(key, "salt").distinct().join(values, key)
     return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
+def with_settings(rows: DataFrame, settings: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The same left join for values that tend to be few, such as one for each source or host.
+
+    If they measure small, they are broadcast, and the rows with their texts are not shuffled at all.
+    """
+    settings = stored(settings)
+    (size,) = settings.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    if allows_broadcasts(rows.sparkSession) and size <= MOST_BROADCAST_BYTES:
+        return rows.join(F.broadcast(settings), key, "left")
+    return salted_lookup(rows, settings, key, spread_by)
+
+
 def with_total_before(rows: DataFrame, order: Column, amount: Column, name: str) -> DataFrame:
     """Add the sum of `amount` over all earlier rows. Only one total per range meets in one task."""
     ranges = stored(rows.repartitionByRange(order).withColumn("range", F.spark_partition_id()))

@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm import quantile_sketch
-from tallyspark.llm.frames import DOCUMENT_KEY_TYPE, document_key, map_texts, salted_lookup, stored
+from tallyspark.llm.frames import (
+    DOCUMENT_KEY_TYPE,
+    document_key,
+    map_texts,
+    salted_lookup,
+    stored,
+    with_settings,
+)
 from tallyspark.llm.kernels.text_counts import COUNTS, count_texts
 
 MIN_WORDS = 20
@@ -54,7 +61,6 @@ SIGNALS = (
     Signal("word_length", "word_chars", "n_words", least_spread=0.75, two_sided=True),
     Signal("symbols", "n_symbols", "n_words", least_spread=0.025),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", least_spread=0.1),
-    Signal("repeated_words", "n_repeat_words", "n_words", least_spread=0.07),
     Signal("capital_words", "n_capital_words", "n_words", least_spread=0.06),
     Signal("echoed_words", "n_echo_words", "n_words", least_spread=0.04),
 )
@@ -159,7 +165,7 @@ def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
     measured = stored(measure(docs))
     fences = thresholds(sketch_signals(measured, rules), rules)
     return (
-        salted_lookup(measured, fences, "group", "doc")
+        with_settings(measured, fences, "group", "doc")
         .withColumn("outliers", F.concat_ws(",", *map(name_if_outside, rules.signals)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("outliers") == ""))
     )
