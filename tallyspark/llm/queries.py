@@ -5,13 +5,24 @@ Each takes a session and the folder that holds `documents`, `pages` and `benchma
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.decontamination import flag_contaminated
+from tallyspark.llm.html_extraction import extract_main_text
+from tallyspark.llm.line_dedup import remove_similar_lines
 from tallyspark.llm.mixing import cyclic_weights, plan_mix
+from tallyspark.llm.near_duplicates import similarity_classes
 from tallyspark.llm.pii import find_personal_data
 from tallyspark.llm.quality import judge_quality
+from tallyspark.llm.substring_dedup import remove_repeated_passages
+from tallyspark.llm.token_files import TokenFormat, read_token_files, write_token_files
+from tallyspark.sinks.folder import new_run_folder
+
+# The tokenizer, within the folder that the environment variable TOKENIZER_DIR names.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # The weights that the sources get in turn.
 WEIGHT_CYCLE = (3, 1, 2)
@@ -60,3 +71,42 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_template_blocks")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links."""
+    return similarity_classes(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words it keeps."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that resemble an earlier line."""
+    cleaned = remove_similar_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in the token files of the corpus, and a checksum of its ids."""
+    return tokenized(read_table(spark, folder, "documents"))
+
+
+def tokenized(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write token files, by default into the shared directory, and index what they read back as."""
+    spark = docs.sparkSession
+    folder = folder or new_run_folder(spark).path
+    write_token_files(docs, folder, TokenFormat(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"))
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
