@@ -111,11 +111,20 @@ class _Mixture:
         symbols = np.arange(self._width, dtype=np.uint16)
         self._line = np.concatenate([symbols.repeat(counts) for counts in self._counts])
         self._line_base = bounds_of(ends[:, -1])[:-1]
-
-        length = np.repeat(ends[:, -1].astype(np.int64) << _COUNT_BITS, _SITUATIONS)
-        neither, only_first, only_second, both = self._tallies.T
+        self._reweigh(ends[:, -1].astype(np.int64))
+
+    def _reweigh(self, counted: np.ndarray) -> None:
+        """Weigh orders 1 and 2 by their hits, less those that a draw from order 0 would have had."""
+        squares = np.einsum("ij,ij->i", self._counts, self._counts, dtype=np.int64)
+        counted, squares = counted.repeat(_SITUATIONS), squares.repeat(_SITUATIONS)
+        misses, hits = self._tallies[:, 0], self._tallies[:, 1:].T
+        lucky = misses * squares // (counted * counted - squares + 1)
+        only_first, only_second, both = np.maximum(hits - lucky, 0)
         credit = np.stack([2 * only_first + both, 2 * only_second + both])
-        weights = np.minimum(length * credit // (2 * neither + 4), length * _GREATEST_ODDS)
+        rest = 2 * self._tallies.sum(axis=1) - credit.sum(axis=0) + 4
+
+        length = counted << _COUNT_BITS
+        weights = np.minimum(length * credit // rest, length * _GREATEST_ODDS)
         self._weights = np.vstack([weights, length + weights.sum(axis=0)])
 
 
