@@ -11,7 +11,6 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tallyspark.llm.kernels.arrays import bounds_of, ranges, sums
 from tallyspark.llm.kernels.batches import bytes_and_bounds, strings
 
-_MOST_REMEMBERED_IDS = 1 << 22
 _PIECES_PER_CALL = 256
 
 
@@ -22,7 +21,8 @@ class Encoder:
     texts are cut there and the ids of the pieces are remembered. Others are given the whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, most_remembered_ids: int = 1 << 22):
+        self._most_ids = most_remembered_ids
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -50,9 +50,9 @@ class Encoder:
 
     def _look_up(self, pieces: pa.Array) -> np.ndarray:
         """The numbers of the pieces among the known ones, after learning those that are new."""
-        if len(self._known_ids) > _MOST_REMEMBERED_IDS:
+        if len(self._known_ids) > self._most_ids:
             # What was met first is most likely to be frequent.
-            kept = int(np.searchsorted(self._known_bounds, _MOST_REMEMBERED_IDS // 2)) - 1
+            kept = int(np.searchsorted(self._known_bounds, self._most_ids // 2))
             self._known, self._known_bounds = self._known[:kept], self._known_bounds[: kept + 1]
             self._known_ids = self._known_ids[: self._known_bounds[-1]]
 

@@ -30,6 +30,31 @@ WEIGHT_CYCLE = (3, 1, 2)
 # The kinds of personal data that are reported whatever their context.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
+# What `repeated_passages` returns, stated again in DuckDB's SQL for the tests.
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_no, doc_id,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+placed AS (
+    SELECT row_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT *, count(*) OVER ahead = 50 AS is_whole, string_agg(word, ' ') OVER ahead AS passage
+    FROM placed
+    WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
+judged AS (
+    SELECT *, (is_whole AND min(doc_id) OVER (PARTITION BY passage) < doc_id) IS TRUE AS repeats
+    FROM windows),
+marked AS (
+    SELECT row_no, place, word,
+        bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 49 PRECEDING) AS is_removed
+    FROM judged)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+FROM split LEFT JOIN marked USING (row_no)
+GROUP BY row_no, doc_id
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
