@@ -1,7 +1,7 @@
 """The commands that load, repair and continuously maintain tables."""
 
 from argparse import Namespace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from tallyspark.cli.arguments import (
     Rejected,
@@ -11,10 +11,13 @@ from tallyspark.cli.arguments import (
     given_range,
     iso_date,
 )
-from tallyspark.exit_codes import OK
+from tallyspark.cli.inputs import drop_roots
+from tallyspark.exit_codes import FINDINGS, OK
 from tallyspark.jobs import ingest, maintenance
+from tallyspark.scope import DateRange
 from tallyspark.sinks.folder import Folder
 from tallyspark.sinks.table import StoredTable
+from tallyspark.sources.drop_files import misplaced_drop_files
 from tallyspark.sources.tables import Tables
 from tallyspark.streaming import orders, pages, sync, totals
 from tallyspark.streaming.runner import Pace
@@ -33,8 +36,10 @@ STREAMS = {
 
 def register(commands) -> None:
     add_range(add_command(commands, "load-pages", load_pages), iso_date)
-    add_range(add_command(commands, "load-drops", load_drops), iso_date)
-    add_command(commands, "merge-drops", merge_drops)
+    parser = add_command(commands, "load-drops", load_drops)
+    parser.set_defaults(snapshot_days=lambda args, _out: given_range(args))
+    add_range(parser, iso_date)
+    add_command(commands, "merge-drops", merge_drops).set_defaults(snapshot_days=_unmerged_days)
     add_command(commands, "snapshot", snapshot)
     add_command(commands, "repair", repair)
 
@@ -66,13 +71,18 @@ def load_drops(args: Namespace, tables: Tables, out: Folder) -> int:
     if days := given_range(args):
         rows = rows.where(days.covers("snapshot_date"))
     print(*StoredTable(out / "drop_report").replace(ingest.load_drops(rows, out)).current_folders())
+    if roots := drop_roots(args):
+        misplaced = StoredTable(out / "quarantined_files")
+        if count := misplaced.replace(misplaced_drop_files(tables.spark, roots)).read().count():
+            print(f"{count} file(s) lie outside tenant/yyyy/MM/dd; see {misplaced.folder.path}")
+            return FINDINGS
     return OK
 
 
 def merge_drops(args: Namespace, tables: Tables, out: Folder) -> int:
-    """Merge new snapshots up to the report day, which must have landed whole, into the orders."""
-    ingest.merge_drop_snapshots(tables["order_drops"], args.report_day, out)
-    print(f"snapshots merged through {ingest.drop_orders_table(out).progress()}")
+    """Merge new snapshots into the orders. Those of the report day are read again next time."""
+    ingest.merge_drop_snapshots(tables["order_drops"], args.report_day, out, is_open=True)
+    print(f"snapshots are complete through {ingest.drop_orders_table(out).progress()}")
     print(f"{ingest.list_days_to_recheck(out).count()} tenant day(s) changed and need a new check")
     return OK
 
@@ -107,3 +117,10 @@ def folders(args: Namespace, _tables: Tables, out: Folder) -> int:
     for path in table.unused_folders() if args.unused else table.current_folders():
         print(path)
     return OK
+
+
+def _unmerged_days(args: Namespace, out: Folder) -> DateRange | None:
+    if mark := ingest.drop_orders_table(out).progress():
+        first = date.fromisoformat(mark) + timedelta(days=1)
+        return DateRange(min(first, args.report_day), args.report_day)
+    return None

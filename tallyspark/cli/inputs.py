@@ -6,6 +6,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 
 from pyspark.sql import SparkSession
 
+from tallyspark.sinks.folder import Folder
 from tallyspark.sources.drop_files import read_drop_files
 from tallyspark.sources.schemas import INITIAL, SCHEMAS, UPDATED
 from tallyspark.sources.tables import Tables, read_catalog_table
@@ -13,7 +14,11 @@ from tallyspark.sources.tenant_tables import mark_missing_tables, read_tenant_ta
 
 
 def add_other_inputs(parser: ArgumentParser) -> None:
-    """Let a command take tables from elsewhere than `--data`."""
+    """Let a command take tables from elsewhere than `--data`.
+
+    A command that needs only some days' drop files says which by its default `snapshot_days`.
+    """
+    parser.set_defaults(snapshot_days=lambda _args, _out: None)
     group = parser.add_argument_group("inputs from elsewhere than --data")
     group.add_argument(
         "--table",
@@ -35,13 +40,18 @@ def add_other_inputs(parser: ArgumentParser) -> None:
         )
 
 
+def drop_roots(args: Namespace) -> dict[str, str]:
+    return {feed: root for feed in (INITIAL, UPDATED) if (root := vars(args).get(feed))}
+
+
 def input_tables(spark: SparkSession, args: Namespace) -> Tables:
     given = vars(args)
     overrides = {
         name: read_catalog_table(spark, name, table) for name, table in given.get("table") or ()
     }
-    if roots := {feed: given[feed] for feed in (INITIAL, UPDATED) if given.get(feed)}:
-        overrides["order_drops"] = read_drop_files(spark, roots)
+    if roots := drop_roots(args):
+        days = args.snapshot_days(args, Folder(spark, args.out))
+        overrides["order_drops"] = read_drop_files(spark, roots, days, given.get("tenant"))
 
     tables = Tables(spark, args.data, overrides)
     for name, prefix in given.get("tenant_tables") or ():

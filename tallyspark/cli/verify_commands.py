@@ -131,6 +131,7 @@ def _verdict_command(commands, name: str, run) -> ArgumentParser:
 
 def _reporting_command(commands, name: str, run) -> ArgumentParser:
     parser = _verdict_command(commands, name, run)
+    parser.set_defaults(snapshot_days=lambda args, _out: _reporting_scope(args).snapshot_days)
     parser.add_argument("--system", choices=[*SYSTEMS, ALL_SYSTEMS], default=ALL_SYSTEMS)
     parser.add_argument(
         "--exclude",
@@ -170,6 +171,7 @@ def _add_tolerance(parser: ArgumentParser) -> None:
 
 def _flag_setting_command(commands, name: str, run) -> ArgumentParser:
     parser = _verdict_command(commands, name, run)
+    parser.set_defaults(snapshot_days=lambda args, _out: _flag_setting_scope(args).snapshot_days)
     parser.add_argument("--date", type=us_date, help="one day, MM/dd/yyyy (default: yesterday)")
     add_range(parser, us_date)
     parser.add_argument("--dry-run", action="store_true", help="leave the flags as they are")
@@ -194,7 +196,7 @@ def _tolerance(args: Namespace) -> Tolerance:
     return Tolerance(rate=args.mismatch_rate, floor=args.mismatch_floor)
 
 
-def _flag_setting_scope(args: Namespace, systems: tuple[str, ...] | None) -> Scope:
+def _flag_setting_scope(args: Namespace, systems: tuple[str, ...] | None = None) -> Scope:
     scope = replace(Scope.daily(args.report_day), systems=systems, tenant=args.tenant)
     days = given_range(args)
     if days and args.date:

@@ -38,3 +38,8 @@ def normal_email(email: Column) -> Column:
 def words(*parts: Column | str) -> Column:
     """Join literal text and columns of any type into one string; null if a column is null."""
     return F.concat(*[F.lit(p) if isinstance(p, str) else p.cast("string") for p in parts])
+
+
+def unescaped(path_step: Column) -> Column:
+    """Undo the percent escapes of a path. Unlike in a query string, a plus sign stays one."""
+    return F.url_decode(F.replace(path_step, F.lit("+"), F.lit("%2B")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -74,10 +74,14 @@ def drop_orders_table(out: Folder) -> StoredTable:
     return StoredTable(out / "drop_orders", ["sale_date"])
 
 
-def merge_drop_snapshots(rows: DataFrame, through: date, out: Folder) -> DataFrame:
+def merge_drop_snapshots(
+    rows: DataFrame, through: date, out: Folder, is_open: bool = False
+) -> DataFrame:
     """Merge the snapshots up to `through` that `drop_orders` does not hold yet; return the table.
 
     Earlier snapshots are not read again, and only the sale dates named by new rows are rewritten.
+    A day on which files may still land is merged but not marked, so the next run reads it again.
+    That holds for every day that has not ended in UTC, and for `through` if it `is_open`.
     """
     table = drop_orders_table(out)
     if mark := table.progress():
@@ -86,7 +90,9 @@ def merge_drop_snapshots(rows: DataFrame, through: date, out: Folder) -> DataFra
             return table.read()
         rows = rows.where(F.col("snapshot_date") > merged_through)
     new_winners = drops.winners(drops.candidates(rows, through))
-    return table.upsert(new_winners, ORDER_DAY, drops.winners, progress=through.isoformat()).read()
+    yesterday = datetime.now(timezone.utc).date() - timedelta(days=1)
+    closed = min(through - timedelta(days=1) if is_open else through, yesterday)
+    return table.upsert(new_winners, ORDER_DAY, drops.winners, progress=closed.isoformat()).read()
 
 
 def list_days_to_recheck(out: Folder) -> DataFrame:

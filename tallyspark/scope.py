@@ -107,6 +107,11 @@ class Scope:
         """The systems in scope that have a check."""
         return tuple(name for name in SYSTEMS if self.systems is None or name in self.systems)
 
+    @property
+    def snapshot_days(self) -> DateRange:
+        """The days whose drops can hold the sales in scope."""
+        return DateRange(min(self.days.start, self.report_day), self.report_day)
+
     def covers_verdicts(self) -> Column:
         """A filter for those stored verdicts that lie within this scope."""
         tenant = F.col("client_id")

@@ -28,11 +28,13 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._file_system.isFile((self / name)._hadoop_path)
 
-    def file_size(self) -> int | None:
-        """The length in bytes if the path is a single file rather than a folder."""
-        if not self._file_system.isFile(self._hadoop_path):
-            return None
-        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+    def has_match(self, pattern: str) -> bool:
+        """Whether any path below the folder fits a glob pattern."""
+        return bool(self._file_system.globStatus((self / pattern)._hadoop_path))
+
+    def depth(self) -> int:
+        """How many steps lead from the root of the file system to the folder."""
+        return self._file_system.makeQualified(self._hadoop_path).depth()
 
     def names(self) -> list[str]:
         """The visible entries, sorted; none if the folder does not exist."""

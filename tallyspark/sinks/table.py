@@ -25,7 +25,7 @@ from tallyspark.sinks.folder import Folder
 
 log = logging.getLogger(__name__)
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -231,4 +231,4 @@ def _balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def _partition_in(folder: str) -> tuple[str, ...]:
     """The partition values in a folder's path, as text; null reads as the empty string."""
     values = (step.split("=", 1)[1] for step in folder.split("/")[1:])
-    return tuple("" if value == _NULL_PARTITION else unquote(value) for value in values)
+    return tuple("" if value == NULL_PARTITION else unquote(value) for value in values)

@@ -1,7 +1,10 @@
 """Order drops as the commerce system leaves them in object storage.
 
-Each feed has a root of its own, under which files lie in `<tenant>/<yyyy>/<MM>/<dd>/`. Filters on
-the tenant and the snapshot day are decided from a file's path, before it is opened.
+Each feed has a root of its own, and a day's files lie at any depth below `<tenant>/<yyyy>/<MM>/<dd>/`
+in it. Filters on the tenant and the snapshot day are decided from a file's path, before it is opened.
+
+The exporter types each file's columns by what they happen to hold, whereas a Parquet scan needs one
+type per column. So tasks decode the files one by one with Arrow, and each must be smaller than 2 GB.
 """
 
 from __future__ import annotations
@@ -9,53 +12,103 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyspark.functions.dates import strict_date
 from tallyspark.functions.logic import all_present
-from tallyspark.sources.schemas import INITIAL
-
-_NO_DATE_COLUMN = "(no such column)"
+from tallyspark.functions.text import unescaped
+from tallyspark.scope import DateRange
+from tallyspark.sinks.folder import Folder
+from tallyspark.sinks.table import no_rows
+from tallyspark.sources.schemas import INITIAL, SCHEMAS
 
-# The exporter writes these columns in capitals. One that a file lacks reads as its default or null.
-FILE_SCHEMA = (
-    StructType()
-    .add("ORDER_ID", "string")
-    .add("TRANSACTION_ID", "string")
-    .add("DATE_OF_SALE", "string", metadata={"EXISTS_DEFAULT": f"'{_NO_DATE_COLUMN}'"})
-    .add("IS_TEST", "string")
-    .add("BILL_EMAIL", "string")
-)
+# The exporter writes these columns in capitals. One that a file lacks reads as null.
+FILE_COLUMNS = ("order_id", "transaction_id", "date_of_sale", "is_test", "bill_email")
 
 
-def read_drop_files(spark: SparkSession, root_of_feed: Mapping[str, str]) -> DataFrame:
-    """All files of all feeds in the shape of `order_drops`; files outside the layout are skipped.
+def read_drop_files(
+    spark: SparkSession,
+    root_of_feed: Mapping[str, str],
+    snapshot_days: DateRange | None = None,
+    tenant: int | None = None,
+) -> DataFrame:
+    """The files of all feeds in the shape of `order_drops`, with values of any type as text.
 
-    A row's file and position are kept, because they decide between otherwise equal rows. An initial
-    file without a date column holds the sales of its folder's day.
+    A row's file, named from the day's folder on, and its position are kept, because they decide
+    between otherwise equal rows. An initial file without a date column holds the sales of its
+    folder's day. If `snapshot_days` or a `tenant` are given, no other folder's files are listed.
     """
-    feeds = [_read_feed(spark, feed, root) for feed, root in root_of_feed.items()]
+    days = "*/*/*"
+    if snapshot_days:
+        days = "{" + ",".join(f"{day:%Y/%m/%d}" for day in snapshot_days.dates()) + "}"
+    folders = f"{'*' if tenant is None else tenant}/{days}"
+    feeds = [_read_feed(Folder(spark, root), feed, folders) for feed, root in root_of_feed.items()]
     return reduce(DataFrame.unionByName, feeds)
 
 
-def _read_feed(spark: SparkSession, feed: str, root: str) -> DataFrame:
-    files = spark.read.schema(FILE_SCHEMA).parquet(
-        root, recursiveFileLookup=True, pathGlobFilter="*.parquet"
+def misplaced_drop_files(spark: SparkSession, root_of_feed: Mapping[str, str]) -> DataFrame:
+    """The `feed` and `path` of the files whose place names no tenant and day, so that none counts."""
+    feeds = [
+        _placed_files(Folder(spark, root), "")
+        .where(~all_present("client_id", "snapshot_date"))
+        .select(F.lit(feed).alias("feed"), "path")
+        for feed, root in root_of_feed.items()
+    ]
+    return reduce(DataFrame.unionByName, feeds)
+
+
+def _read_feed(root: Folder, feed: str, folders: str) -> DataFrame:
+    if not root.exists():
+        raise FileNotFoundError(f"there is no folder {root.path}")
+    if not root.has_match(folders):
+        return no_rows(root.spark, StructType.fromDDL(SCHEMAS["order_drops"]))
+    files = _placed_files(root, folders).where(all_present("client_id", "snapshot_date"))
+    folder_day = F.col("snapshot_date") if feed == INITIAL else F.lit(None)
+    rows = F.posexplode(_rows_as_text(F.col("content"), folder_day.cast("string")))
+    return files.select("*", rows.alias("row_no", "row")).select(
+        "client_id", F.lit(feed).alias("feed"), "snapshot_date", "file_name", "row_no", "row.*"
     )
-    steps = F.split("_metadata.file_path", "/")
-    folder_day = F.array_join(F.slice(steps, -4, 3), "-")
-    values = {name.lower(): F.col(name) for name in files.columns}
-    values["date_of_sale"] = F.when(
-        values["date_of_sale"] == _NO_DATE_COLUMN, folder_day if feed == INITIAL else None
-    ).otherwise(values["date_of_sale"])
-    rows = files.select(
-        F.try_element_at(steps, F.lit(-5)).try_cast("bigint").alias("client_id"),
-        F.lit(feed).alias("feed"),
-        strict_date(folder_day).alias("snapshot_date"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.row_index").cast("int").alias("row_no"),
-        *[value.alias(name) for name, value in values.items()],
+
+
+def _placed_files(root: Folder, folders: str) -> DataFrame:
+    """The Parquet files below the matching folders, with what their paths say from the root on."""
+    reader = root.spark.read.format("binaryFile")
+    files = reader.load((root / folders).path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", "")
+    steps = F.slice(F.split(path, "/", root.depth() + 5), root.depth() + 1, 5)
+    tenant, year, month, day, name = (F.get(steps, step) for step in range(5))
+    return files.withColumns(
+        {
+            "client_id": F.when(name.isNotNull(), tenant.try_cast("bigint")),
+            "snapshot_date": strict_date(F.concat_ws("-", year, month, day)),
+            "file_name": unescaped(name),
+        }
     )
-    return rows.where(all_present("client_id", "snapshot_date"))
+
+
+def _rows_as_text(content: Column, default_date: Column) -> Column:
+    """A Parquet file's rows. As closures the steps travel whole, so executors need not import them."""
+
+    def as_text(name: str, values: pa.ChunkedArray) -> pa.Array:
+        if name == "date_of_sale" and pa.types.is_timestamp(values.type):
+            values = values.cast(pa.date32())
+        return values.cast(pa.string()).combine_chunks()
+
+    def rows_of(file: pa.Scalar, day: pa.Scalar) -> pa.ListArray:
+        parquet = pq.ParquetFile(pa.BufferReader(file.as_buffer()))
+        wanted = [name for name in parquet.schema_arrow.names if name.lower() in FILE_COLUMNS]
+        table, count = parquet.read(wanted, use_threads=False), parquet.metadata.num_rows
+        columns = dict.fromkeys(FILE_COLUMNS, pa.nulls(count, pa.string()))
+        columns["date_of_sale"] = pa.repeat(day.cast(pa.string()), count)
+        columns |= {name.lower(): as_text(name.lower(), table[name]) for name in wanted}
+        return pa.ListArray.from_arrays([0, count], pa.record_batch(columns).to_struct_array())
+
+    def decode(files: pa.Array, days: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(rows_of, files, days)))
+
+    row_type = ", ".join(f"{name}: string" for name in FILE_COLUMNS)
+    return F.arrow_udf(decode, f"array<struct<{row_type}>>")(content, default_date)

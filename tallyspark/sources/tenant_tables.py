@@ -4,17 +4,36 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from tallyspark.functions.text import unescaped
+from tallyspark.sinks.table import NULL_PARTITION
 from tallyspark.sources.schemas import SCHEMAS
 
 
 def read_tenant_tables(spark: SparkSession, table: str, prefix: str) -> DataFrame:
-    """Read every folder `<prefix><client_id>` as one of the input tables, in a single scan."""
+    """Read every folder `<prefix><client_id>` as one of the input tables, in a single scan.
+
+    Files may lie at any depth, and each tenant's export may be divided in its own way into folders
+    such as `date_of_sale=2025-03-01/`. A filter on a column by which all are divided skips files.
+    """
     declared = StructType.fromDDL(SCHEMAS[table])
     columns = [column for column in declared if column.name != "client_id"]
-    rows = spark.read.schema(StructType(columns)).parquet(f"{prefix}[0-9]*")
-    owned = rows.select(_owner(F.col("_metadata.file_path"), prefix).alias("client_id"), "*")
+    reader = spark.read.schema(StructType(columns))
+    rows = reader.parquet(f"{prefix}[0-9]*", recursiveFileLookup=True)
+    files, path = rows.inputFiles(), F.col("_metadata.file_path")
+
+    def recovered(column: StructField) -> Column:
+        divider = f"{_folder_pattern(prefix)}(?:.*/)?{column.name}=([^/]*)/"
+        is_divided = {bool(re.search(divider, file)) for file in files}
+        if True not in is_divided:
+            return F.col(column.name)
+        named = _partition_value(F.regexp_extract(path, divider, 2)).cast(column.dataType)
+        if False in is_divided:
+            named = F.when(path.rlike(divider), named).otherwise(F.col(column.name))
+        return named.alias(column.name)
+
+    owned = rows.select(_owner(path, prefix).alias("client_id"), *map(recovered, columns))
     return owned.where(F.col("client_id").isNotNull())
 
 
@@ -23,7 +42,8 @@ def mark_missing_tables(tenants: DataFrame, table: str, prefix: str) -> DataFram
 
     Such a tenant's counts then read as unavailable. An export without rows reads as 0.
     """
-    files = tenants.sparkSession.read.format("binaryFile").load(f"{prefix}[0-9]*")
+    reader = tenants.sparkSession.read.format("binaryFile")
+    files = reader.load(f"{prefix}[0-9]*", recursiveFileLookup=True)
     exported = files.groupBy(_owner(F.col("path"), prefix).alias("client_id")).count()
     offline = F.array_union(F.coalesce("offline_tables", F.array()), F.array(F.lit(table)))
     marked = F.when(F.col("count").isNull(), offline).otherwise(F.col("offline_tables"))
@@ -33,5 +53,13 @@ def mark_missing_tables(tenants: DataFrame, table: str, prefix: str) -> DataFram
 
 def _owner(file_path: Column, prefix: str) -> Column:
     """The tenant whose folder holds the file; null for a folder that only begins like one."""
-    folder = re.escape(prefix.rsplit("/", 1)[-1])
-    return F.regexp_extract(file_path, f"/{folder}([0-9]+)/[^/]+$", 1).try_cast("bigint")
+    return F.regexp_extract(file_path, f".*{_folder_pattern(prefix)}", 1).try_cast("bigint")
+
+
+def _folder_pattern(prefix: str) -> str:
+    return f"/{re.escape(prefix.rsplit('/', 1)[-1])}([0-9]+)/"
+
+
+def _partition_value(step: Column) -> Column:
+    """A value is escaped once to name a folder, and once more in the address of a file."""
+    return F.nullif(unescaped(unescaped(step)), F.lit(NULL_PARTITION))

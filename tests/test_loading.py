@@ -1,5 +1,6 @@
 """Reading other layouts, loading API pages, and maintaining copies of the warehouse."""
 
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,10 +11,10 @@ import pytest
 from tallyspark import DateRange, Tables
 from tallyspark.jobs import ingest, maintenance
 from tallyspark.operators import drops
-from tallyspark.sources.drop_files import read_drop_files
+from tallyspark.sources.drop_files import misplaced_drop_files, read_drop_files
 from tallyspark.sources.tenant_tables import mark_missing_tables, read_tenant_tables
 from tests.compare import column_of, rows_of
-from tests.made_up import DAY, TODAY, answers, copied, stored, tenant
+from tests.made_up import DAY, TODAY, answers, copied, drop, land, stored, tenant
 from tests.outputs import Stopped, stop_at_commit, table_in
 
 
@@ -62,6 +63,68 @@ def test_drop_files_of_other_tenants_and_days_are_not_opened(spark, tmp_path):
     assert column_of(drops.sold_within(rows, DateRange(DAY, DAY)), "order_id") == ["x"]
 
 
+def test_drop_files_count_at_any_depth_and_misplaced_ones_are_listed(spark, tmp_path):
+    root = tmp_path / "2024/01/my drops"
+    placed = ["a.parquet", "9/2025/03/01/a.parquet", "late + more/a.parquet"]
+    misplaced = ["7/2025/02/30/a.parquet", "7/2025/03/31.parquet", "x/2025/03/31/a.parquet"]
+    for name in [*(f"7/2025/03/31/{name}" for name in placed), *misplaced]:
+        write_file(root / name, ORDER_ID=["x"])
+    roots = {"initial": f"file://{root}/"}
+    found = rows_of(read_drop_files(spark, roots), "client_id", "snapshot_date", "file_name")
+    assert found == [(7, DAY, name) for name in sorted(placed)]
+    listed = column_of(misplaced_drop_files(spark, roots), "path")
+    assert listed == [f"file:{root}/{name}" for name in misplaced]
+
+
+def test_typed_drop_files_load_beside_text_ones(spark, tmp_path):
+    folder = tmp_path / "7/2025/03/31"
+    write_file(folder / "a.parquet", ORDER_ID=["1"], IS_TEST=["no"], DATE_OF_SALE=["2025-03-31"])
+    typed = {"ORDER_ID": [2], "IS_TEST": [True], "DATE_OF_SALE": [DAY], "BILL_EMAIL": [None]}
+    pq.write_table(pa.table(typed), folder / "b.parquet")
+    typed = {"order_id": [3.0], "IS_TEST": [0], "DATE_OF_SALE": [datetime(2025, 3, 31, 23)]}
+    pq.write_table(pa.table(typed), folder / "c.parquet")
+    write_file(folder / "d.parquet", ORDER_ID=[])
+    rows = read_drop_files(spark, {"updated": str(tmp_path)})
+    assert rows_of(rows, "order_id", "is_test", "date_of_sale", "bill_email") == [
+        ("1", "no", "2025-03-31", None),
+        ("2", "true", "2025-03-31", None),
+        ("3", "0", "2025-03-31", None),
+    ]
+
+
+def test_only_the_drop_files_that_a_run_needs_are_listed(spark, tmp_path):
+    for folder in ("7/2025/03/30", "7/2025/03/31", "7/2025/04/01", "8/2025/03/31"):
+        write_file(tmp_path / folder / "a.parquet", ORDER_ID=["x"])
+    roots, days = {"initial": str(tmp_path)}, DateRange(DAY, TODAY)
+    assert len(read_drop_files(spark, roots, days).inputFiles()) == 3
+    assert len(read_drop_files(spark, roots, days, tenant=7).inputFiles()) == 2
+    assert read_drop_files(spark, roots, days, tenant=9).isEmpty()
+
+
+def test_a_file_that_lands_after_the_merge_of_its_open_day_is_not_lost(make_tables, out):
+    tables = make_tables(order_drops=[drop("morning")])
+    ingest.merge_drop_snapshots(tables["order_drops"], DAY, out, is_open=True)
+    land(tables.folder, order_drops=[drop("evening")])
+    merged = ingest.merge_drop_snapshots(tables["order_drops"], TODAY, out, is_open=True)
+    assert column_of(merged, "order_id") == ["evening", "morning"]
+    assert ingest.drop_orders_table(out).progress() == "2025-03-31"
+
+
+def test_tenant_exports_may_be_divided_by_date(make_tables, spark, tmp_path):
+    tables = make_tables(
+        tenants=[tenant(1), tenant(2)], wh_orders=[stored("a"), stored("b", date_of_sale=None)]
+    )
+    orders, prefix = tables["wh_orders"], str(tmp_path / "orders_")
+    orders.drop("client_id").write.parquet(f"{prefix}1", partitionBy=["date_of_sale", "loaded_at"])
+    assert rows_of(read_tenant_tables(spark, "wh_orders", prefix)) == rows_of(orders)
+    marked = mark_missing_tables(tables["tenants"], "wh_orders", prefix)
+    assert rows_of(marked, "client_id", "offline_tables") == [(1, None), (2, ["wh_orders"])]
+
+    orders.drop("client_id").write.parquet(f"{prefix}2")
+    dated = read_tenant_tables(spark, "wh_orders", prefix).where("date_of_sale IS NOT NULL")
+    assert rows_of(dated, "client_id", "order_id", "date_of_sale") == [(1, "a", DAY), (2, "a", DAY)]
+
+
 def test_tables_per_tenant_become_one_and_missing_ones_are_offline(make_tables, spark, tmp_path):
     write_file(tmp_path / "orders_1/part-0.parquet", order_id=["a", "b"])
     write_file(tmp_path / "orders_2/part-0.parquet", order_id=[])

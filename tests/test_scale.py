@@ -3,8 +3,6 @@
 import re
 from dataclasses import replace
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,18 +87,13 @@ def test_tables_bucketed_by_order_are_verified_without_shuffling_them(hostile, p
     assert rows_of(verdicts) == rows_of(full_verdicts(hostile, TRAILING))
 
 
-def test_no_body_is_shuffled_to_count_it(sample, capsys):
-    full_verdicts(sample, TRAILING).explain("formatted")
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_no_body_is_shuffled_to_count_it(spark, data_root, capsys, size):
+    full_verdicts(Tables(spark, str(data_root / size)), TRAILING).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
     assert shuffled and not any("body#" in columns for columns in shuffled)
 
 
-def test_calls_that_land_as_one_sizeable_file_are_parsed_on_all_cores(spark, tmp_path):
-    pq.write_table(pa.table({"fetch_id": range(500_000)}), tmp_path / "api_pages.parquet")
-    tasks = Tables(spark, str(tmp_path))["api_pages"].select(F.spark_partition_id()).distinct()
-    assert tasks.count() == spark.sparkContext.defaultParallelism
-
-
 @pytest.mark.parametrize("limit, is_narrowed", [(1_000, True), (3, False)])
 def test_tenant_ids_are_broadcast_only_up_to_a_counted_limit(sample, plan_of, limit, is_narrowed):
     with session_settings(sample.spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
