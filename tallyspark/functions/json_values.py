@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tallyspark.functions.logic import is_true, once
 
@@ -13,26 +16,31 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "complaint",
 }
 
+# The name of the wrapper's fields. No text can know it, so none can imitate the wrapper.
+_SECRET = f"k{uuid.uuid4().hex}"
+
 
 def is_json_object(text: Column | str) -> Column:
     """Whether the whole text is one valid JSON object; never null."""
-    return is_true(_is_object(text, _wrapped(text)))
+    values = _parse_wrapped(text, StructType())[_SECRET]
+    return is_true(F.rlike(text, F.lit(r"\A[ \t\r\n]*\{")) & _is_one_value(values))
 
 
 def parse_object(text: Column | str, schema: str) -> Column:
     """Read a JSON object by a declared schema; null unless the whole text is one valid object.
 
-    Absent and wrongly typed fields are null. The parser complains of a wrong type as it does of
-    broken syntax, so after a complaint, and only then, the text is gone over a second time.
+    Absent and wrongly typed fields are null, and so is an element of a list of objects that is no
+    object. The parser complains of a wrong type as it does of broken syntax, and gives up a list over
+    one such element. So after a complaint, and only then, the text is gone over again with more care.
     """
-    wrapped = _wrapped(text)
-    wrapper = f"value struct<{schema}>, reached_end boolean, complaint string"
+    declared = StructType.fromDDL(schema)
 
     def value_if_valid(parsed: Column) -> Column:
-        is_valid = F.nvl2(parsed["complaint"], _is_object(text, wrapped), parsed["reached_end"])
-        return F.when(is_valid, parsed["value"])
+        values = parsed[_SECRET]
+        with_care = F.when(is_json_object(text), _element_by_element(text, declared))
+        return F.nvl2(parsed["complaint"], with_care, _first_if_only(values, declared))
 
-    return once(F.from_json(wrapped, wrapper, _STANDARD_JSON), value_if_valid)
+    return once(_parse_wrapped(text, declared), value_if_valid)
 
 
 def as_count(value: Column | str) -> Column:
@@ -42,15 +50,46 @@ def as_count(value: Column | str) -> Column:
     return F.when(is_integer | is_digits, F.try_variant_get(value, "$", "bigint"))
 
 
-def _wrapped(text: Column | str) -> Column:
-    """The text inside an object whose last field is reached only past one well-formed value.
+def _parse_wrapped(text: Column | str, declared: StructType) -> Column:
+    """Parse the text as part of a list that ends with a mark, which is second if it is one value.
 
     By itself, Spark's parser keeps the good beginning of a cut-off text and ignores whatever
     follows the first value.
     """
-    return F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}'))
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"{_SECRET}":true}}]}}'))
+    element = StructType(list(declared)).add(_SECRET, "boolean")
+    wrapper = StructType().add(_SECRET, ArrayType(element)).add("complaint", "string")
+    return F.from_json(wrapped, wrapper, _STANDARD_JSON)
+
+
+def _is_one_value(values: Column) -> Column:
+    return F.get(values, 1)[_SECRET]
+
+
+def _first_if_only(values: Column, declared: StructType) -> Column:
+    fields = [values[0][name].alias(name) for name in declared.names]
+    return F.when(_is_one_value(values), F.struct(fields))
+
+
+def _element_by_element(text: Column | str, declared: StructType) -> Column:
+    """Parse an object whose lists of objects are first read as lists of texts."""
+    parsed = F.from_json(text, _with_lists_as_text(declared), _STANDARD_JSON)
+    return once(parsed, lambda value: _with_lists_parsed(value, declared))
+
+
+def _with_lists_as_text(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(each.name, _with_lists_as_text(each.dataType)) for each in kind])
+    is_list_of_objects = isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
+    return ArrayType(StringType()) if is_list_of_objects else kind
 
 
-def _is_object(text: Column | str, wrapped: Column) -> Column:
-    reached_end = F.from_json(wrapped, "reached_end boolean", _STANDARD_JSON)["reached_end"]
-    return F.rlike(text, F.lit(r"\A[ \t\r\n]*\{")) & reached_end
+def _with_lists_parsed(value: Column, kind: DataType) -> Column:
+    if _with_lists_as_text(kind) == kind:
+        return value
+    if isinstance(kind, StructType):
+        fields = [_with_lists_parsed(value[each.name], each.dataType).alias(each.name) for each in kind]
+        return F.when(value.isNotNull(), F.struct(fields))
+    return F.transform(
+        value, lambda text: F.when(text.startswith("{"), _element_by_element(text, kind.elementType))
+    )

@@ -108,6 +108,7 @@ def test_json_is_valid_only_as_one_whole_object(check):
     broken = [whole[:length] for length in range(len(whole))]
     broken += [None, "null", "[]", f"[{whole}]", f"{whole}x", f"{whole}}}", whole * 2]
     broken += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"z": "\t"}', "<html>"]
+    broken += ['{"a":1},"b":2', '{"a":1},{"b":2}', '{"a":1}],"b":[2', '{"a":1}]}', '{"a":"x"},{}']
     valid = [whole, f"\n {whole} ", "{}", '{"a": "wrong type"}', '{"list": [1, [2], {"b": 3}]}']
     expected = dict.fromkeys(broken, False) | dict.fromkeys(valid, True)
 
