@@ -25,7 +25,7 @@ from tallyspark.functions.tolerance import DEFAULT_TOLERANCE, Tolerance
 from tallyspark.jobs import verification
 from tallyspark.operators.checks import PASS
 from tallyspark.operators.ratio_checks import RATIO_CHECKS
-from tallyspark.operators.roster import enrolled_tenants
+from tallyspark.operators.roster import checked_tenants
 from tallyspark.operators.sheets import console_rows
 from tallyspark.operators.verdict_reports import stage_report
 from tallyspark.operators.verdict_summaries import status_counts
@@ -80,7 +80,7 @@ def trailing(args: Namespace, tables: Tables, out: Folder) -> int:
 
 def scheduled(args: Namespace, tables: Tables, out: Folder) -> int:
     """Do the trailing run with exports, and go on with the other systems if one breaks."""
-    scope = _reporting_scope(args)
+    scope = _with_tenants(tables, _reporting_scope(args))
     outcomes = verification.run_scheduled(_caught_up(args, tables, out), scope, out)
     outcomes.orderBy("crm_name").show()
     return outcomes.agg(F.max("exit_code")).first()[0]
@@ -214,10 +214,13 @@ def _caught_up(args: Namespace, tables: Tables, out: Folder) -> Tables:
 
 def _with_tenants(tables: Tables, scope: Scope) -> Scope:
     """Reject a scope that selects nobody, before any large table is read."""
-    if enrolled_tenants(tables["tenants"], tables["crm_credentials"], scope).isEmpty():
-        who = "no active tenant has a" if scope.tenant is None else f"tenant {scope.tenant} has no"
-        raise Rejected(f"{who} login for {', '.join(scope.systems or ['any system'])}")
-    return scope
+    if not checked_tenants(tables["tenants"], tables["crm_credentials"], scope).isEmpty():
+        return scope
+    if scope.tenant in scope.excluded:
+        raise Rejected(f"tenant {scope.tenant} is excluded; pass --exclude '' to check it")
+    nobody = "no active tenant that is not excluded has a"
+    who = nobody if scope.tenant is None else f"tenant {scope.tenant} has no"
+    raise Rejected(f"{who} login for {', '.join(scope.systems or ['any system'])}")
 
 
 def _summarise(verdicts: DataFrame, rows_to_show: int) -> int:

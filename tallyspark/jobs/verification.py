@@ -1,8 +1,12 @@
-"""The verification runs. Each returns its verdicts as they were stored."""
+"""The verification runs. Each returns its verdicts as they were stored.
+
+A run for part of the fleet writes its reports below `spot_checks`, and leaves the fleet's alone.
+"""
 
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -28,13 +32,21 @@ from tallyspark.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 
+def report_folder(out: Folder, scope: Scope, *further_limits: str) -> Folder:
+    """`out` itself, or for a narrowed run a folder such as `spot_checks/tenant-7` within it."""
+    limits = {"tenant": scope.tenant, "crm-id": scope.crm_id}
+    named = [f"{name}-{value}" for name, value in limits.items() if value is not None]
+    name = "_".join([*named, *(re.sub(r"[^\w-]", "-", limit) for limit in further_limits)])
+    return out / "spot_checks" / name if name else out
+
+
 def run_trailing(tables: Tables, scope: Scope, out: Folder, export: bool = False) -> DataFrame:
     """Verify a span of days for reporting. The tenants' flags are left alone.
 
     Writes `results`, `digest` and on request `export` under `trailing`. Each is divided by system,
     and only the systems in scope are replaced.
     """
-    systems, out = scope.supported_systems, out / "trailing"
+    systems, out = scope.supported_systems, report_folder(out, scope) / "trailing"
     results = StoredTable(out / "results", ["crm_name"])
     results.replace_partitions(full_verdicts(tables, scope), also=systems)
     verdicts = results.read_last_write()
@@ -71,7 +83,7 @@ def run_scheduled(tables: Tables, scope: Scope, out: Folder) -> DataFrame:
         raise RuntimeError(f"none of {', '.join(systems)} could be verified; see the log")
     enrolled = enrolled_tenants(tables["tenants"], tables["crm_credentials"], scope)
     outcomes = system_outcomes(stack(*finished), enrolled, systems, crashed)
-    return StoredTable(out / "trailing" / "outcomes").replace(outcomes).read()
+    return StoredTable(report_folder(out, scope) / "trailing/outcomes").replace(outcomes).read()
 
 
 def run_daily(
@@ -82,11 +94,12 @@ def run_daily(
     Writes `results` and on request `export` under `daily`, and what `update_flags` writes.
     """
     judged = full_verdicts(tables, scope).withColumn("is_verified", F.col("status") == PASS)
-    verdicts = StoredTable(out / "daily" / "results").replace(judged).read()
+    reports = report_folder(out, scope, *(f"system-{name}" for name in scope.systems or ()))
+    verdicts = StoredTable(reports / "daily" / "results").replace(judged).read()
     if export:
-        _write_stage_export(verdicts, scope, out / "daily")
+        _write_stage_export(verdicts, scope, reports / "daily")
     if not dry_run:
-        update_flags(tables, verdicts, out)
+        update_flags(tables, verdicts, out, reports)
     return verdicts
 
 
@@ -120,20 +133,24 @@ def run_ratio_check(
     judged = RATIO_CHECKS[system](tables, scope)
     if now is not None:
         judged = on_local_yesterday(judged, tables["tenant_status"], now)
-    folder = out / f"{system}_ratio"
+    reports = report_folder(out, scope)
+    folder = reports / f"{system}_ratio"
     verdicts = StoredTable(folder / "results").replace(judged).read()
     if export:
         csv_report(folder / "export").replace(sheets.ratio_sheet(verdicts))
     if not dry_run:
-        update_flags(tables, verdicts.where(F.col("status") != ERROR), out)
+        update_flags(tables, verdicts.where(F.col("status") != ERROR), out, reports)
     return verdicts
 
 
-def update_flags(tables: Tables, verdicts: DataFrame, out: Folder) -> DataFrame:
+def update_flags(
+    tables: Tables, verdicts: DataFrame, out: Folder, reports: Folder | None = None
+) -> DataFrame:
     """Apply verdicts to `tenant_status`, a copy of the input table of that name.
 
     The copy follows the input's rows, and keeps its own flags from run to run. Tenants without a
-    status row are listed in `unmatched_verdicts`. Returns every row with its flag before and after.
+    status row are listed in `unmatched_verdicts`, under `reports` if that is given. Returns every
+    row with its flag before and after.
     """
     status_table, before = StoredTable(out / "tenant_status"), tables["tenant_status"]
     if status_table.exists():
@@ -144,7 +161,7 @@ def update_flags(tables: Tables, verdicts: DataFrame, out: Folder) -> DataFrame:
     write_together(
         tables.spark,
         partial(status_table.replace, applied.select(before.columns)),
-        partial(csv_report(out / "unmatched_verdicts").replace, unmatched),
+        partial(csv_report((reports or out) / "unmatched_verdicts").replace, unmatched),
     )
     return applied
 

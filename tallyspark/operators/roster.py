@@ -60,12 +60,15 @@ def enrolled_tenants(tenants: DataFrame, credentials: DataFrame, scope: Scope) -
     )
 
 
+def checked_tenants(tenants: DataFrame, credentials: DataFrame, scope: Scope) -> DataFrame:
+    """One row per tenant and system that a run judges."""
+    enrolled = enrolled_tenants(tenants, credentials, scope)
+    return enrolled.where(~F.col("client_id").isin(*scope.excluded)) if scope.excluded else enrolled
+
+
 def tenant_days(tenants: DataFrame, credentials: DataFrame, scope: Scope) -> DataFrame:
     """The grid of a run: one row per tenant, system and sale date that needs a verdict."""
-    checked = enrolled_tenants(tenants, credentials, scope)
-    if scope.excluded:
-        checked = checked.where(~F.col("client_id").isin(*scope.excluded))
-    return with_days(checked, scope.days)
+    return with_days(checked_tenants(tenants, credentials, scope), scope.days)
 
 
 def narrowed_to_systems(

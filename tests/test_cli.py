@@ -82,6 +82,9 @@ def flags_in(out) -> dict[int, bool]:
         "trailing --retries -1",
         "trailing --system flagged",
         "trailing --tenant 77",
+        "trailing --tenant 10000",
+        "scheduled --tenant 10000",
+        "scheduled --exclude 1,2,3,4,10000",
         "backfill",
         "daily --date 2025-03-31",
         "daily --date 3/31/2025",
@@ -133,7 +136,29 @@ def test_the_tolerance_can_be_widened(run):
 def test_a_system_id_selects_the_logins_that_have_it(run, tables, out):
     land(tables.folder, crm_credentials=[login("nested", 1) | {"crm_id": 2}])
     assert run("ratio --system nested --crm-id 2 --dry-run") == OK
-    assert column_of(table_in(out / "nested_ratio" / "results"), "client_id") == [1]
+    results = table_in(out / "spot_checks/crm-id-2/nested_ratio/results")
+    assert column_of(results, "client_id") == [1]
+
+
+@pytest.mark.parametrize(
+    "command, narrowing, results",
+    [
+        ("trailing --days 1 --export", "--tenant 1", "tenant-1/trailing"),
+        ("scheduled --days 1", "--tenant 4", "tenant-4/trailing"),
+        ("daily --export", "--system totals", "system-totals/daily"),
+        ("ratio --system nested --export", "--tenant 1", "tenant-1/nested_ratio"),
+    ],
+)
+def test_a_narrowed_run_leaves_the_fleets_reports_alone(run, out, command, narrowing, results):
+    def fleets_files():
+        reports = set(out.names()) - {"spot_checks", "tenant_status"}
+        return {file for name in reports for file in Path(out.path, name).rglob("*")}
+
+    assert run(command) == FINDINGS
+    before = fleets_files()
+    assert run(f"{command} {narrowing}") in (OK, FINDINGS, REJECTED)
+    assert fleets_files() == before
+    assert table_in(out / "spot_checks" / results / "results").count() == 1
 
 
 def test_an_incremental_run_takes_in_new_calls_and_reads_no_old_ones(run, tables):
@@ -150,7 +175,7 @@ def test_the_warehouse_may_be_a_catalog_table_of_other_types(run, make_tables, o
     as_text = orders.select([orders[name].cast("string") for name in reversed(orders.columns)])
     as_text.createOrReplaceTempView("orders_as_text")
     assert run("ratio --system nested --tenant 3 --export --table wh_orders=orders_as_text") == OK
-    assert sheet_in(out / "nested_ratio" / "export")[0]["DB Count"] == "10"
+    assert sheet_in(out / "spot_checks/tenant-3/nested_ratio/export")[0]["DB Count"] == "10"
 
 
 def test_a_tenant_without_a_table_of_its_own_ends_in_an_error(run, make_tables, out, tmp_path):
