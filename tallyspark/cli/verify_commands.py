@@ -20,13 +20,13 @@ from tallyspark.cli.arguments import (
     tenant_ids,
     us_date,
 )
-from tallyspark.exit_codes import FINDINGS, OK
+from tallyspark.exit_codes import FINDINGS, OK, REJECTED
 from tallyspark.functions.tolerance import DEFAULT_TOLERANCE, Tolerance
 from tallyspark.jobs import verification
 from tallyspark.operators.checks import PASS
 from tallyspark.operators.ratio_checks import RATIO_CHECKS
 from tallyspark.operators.roster import checked_tenants
-from tallyspark.operators.sheets import console_rows
+from tallyspark.operators.sheets import CONSOLE_DECIMALS, console_rows
 from tallyspark.operators.verdict_reports import stage_report
 from tallyspark.operators.verdict_summaries import status_counts
 from tallyspark.scope import (
@@ -75,13 +75,16 @@ def trailing(args: Namespace, tables: Tables, out: Folder) -> int:
     """Verify recent days and write results and digests, leaving the tenants' flags alone."""
     scope = _with_tenants(tables, _reporting_scope(args))
     verdicts = verification.run_trailing(_caught_up(args, tables, out), scope, out, args.export)
-    return _summarise(stage_report(verdicts, with_staging=True), args.show)
+    return _summarise_stages(verdicts, args.show)
 
 
 def scheduled(args: Namespace, tables: Tables, out: Folder) -> int:
     """Do the trailing run with exports, and go on with the other systems if one breaks."""
     scope = _with_tenants(tables, _reporting_scope(args))
     outcomes = verification.run_scheduled(_caught_up(args, tables, out), scope, out)
+    if args.tenant is not None:
+        # One tenant is not expected to use every system.
+        outcomes = outcomes.where(F.col("exit_code") != REJECTED)
     outcomes.orderBy("crm_name").show()
     return outcomes.agg(F.max("exit_code")).first()[0]
 
@@ -100,7 +103,7 @@ def daily(args: Namespace, tables: Tables, out: Folder) -> int:
     scope = _with_tenants(tables, _flag_setting_scope(args, systems))
     scope = replace(scope, tolerance=_tolerance(args))
     verdicts = verification.run_daily(tables, scope, out, args.dry_run, args.export)
-    return _summarise(stage_report(verdicts, with_staging=True), args.show)
+    return _summarise_stages(verdicts, args.show)
 
 
 def ratio(args: Namespace, tables: Tables, out: Folder) -> int:
@@ -223,6 +226,11 @@ def _with_tenants(tables: Tables, scope: Scope) -> Scope:
     raise Rejected(f"{who} login for {', '.join(scope.systems or ['any system'])}")
 
 
+def _summarise_stages(verdicts: DataFrame, rows_to_show: int) -> int:
+    report = stage_report(verdicts, with_staging=True, decimals=CONSOLE_DECIMALS)
+    return _summarise(report, rows_to_show)
+
+
 def _summarise(verdicts: DataFrame, rows_to_show: int) -> int:
     totals = verdicts.agg(F.count_distinct("client_id").alias("tenants"), *status_counts()).first()
     has_findings = totals.failed + totals.errors > 0

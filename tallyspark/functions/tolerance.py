@@ -81,15 +81,15 @@ def match_pct(first: Column, second: Column) -> Column:
     return ratio_pct(smaller(first, second), larger(first, second))
 
 
-def rounded_pct(part: Column, whole: Column) -> Column:
-    """`ratio_pct` to two decimals, halves up.
+def rounded_pct(part: Column, whole: Column, decimals: int = 2) -> Column:
+    """`ratio_pct` to so many decimals, halves up.
 
     The arithmetic is in decimals, because a double may land on either side of an exact half.
     """
     of_nothing = F.when(part == 0, 100).when(F.isnotnull(part), 0)
     exact = part.cast("decimal(19,0)") * 100 / whole
-    return F.when(whole == 0, of_nothing).otherwise(exact).try_cast("decimal(12,2)")
+    return F.when(whole == 0, of_nothing).otherwise(exact).try_cast(f"decimal(12,{decimals})")
 
 
-def rounded_match_pct(first: Column, second: Column) -> Column:
-    return rounded_pct(smaller(first, second), larger(first, second))
+def rounded_match_pct(first: Column, second: Column, decimals: int = 2) -> Column:
+    return rounded_pct(smaller(first, second), larger(first, second), decimals)

@@ -20,7 +20,7 @@ _DAY_ATTEMPT = ["client_id", "sale_date", "attempt"]
 _IS_HALF_DAY = f"crm_name = '{IDLIST}' AND request IN ('AM', 'PM')"
 
 
-def counted_pages(calls: DataFrame, systems: Sequence[str] = SYSTEMS) -> DataFrame:
+def counted_pages(calls: DataFrame, systems: Sequence[str] = SYSTEMS, **extra: str) -> DataFrame:
     """The `page_facts` that counts are made of, for all systems in one pass over the calls.
 
     The halves of a day overlap, so their pages also keep their `half_day_ids`.
@@ -28,8 +28,9 @@ def counted_pages(calls: DataFrame, systems: Sequence[str] = SYSTEMS) -> DataFra
     # Pages that play no role in a count still show that the attempt was made, but their bodies
     # need not be parsed.
     needed = calls.withColumn("body", F.when(is_needed_for_count(), F.col("body")))
-    ids = {"half_day_ids": f"if({_IS_HALF_DAY}, {APIS[IDLIST].entries}, NULL)"}
-    return page_facts(needed, systems, **(ids if IDLIST in systems else {})).drop("fetches")
+    if IDLIST in systems:
+        extra["half_day_ids"] = f"if({_IS_HALF_DAY}, {APIS[IDLIST].entries}, NULL)"
+    return page_facts(needed, systems, **extra).drop("fetches")
 
 
 def attempt_counts(

@@ -3,27 +3,56 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.logic import case_of
+from tallyspark.functions.sql_text import columns, per_system, with_sql
 from tallyspark.operators import api_counts
-from tallyspark.operators.paging import ATTEMPT, validated_pages
+from tallyspark.operators.paging import ATTEMPT, PAGE, REQUEST, walk_requests
+from tallyspark.scope import IDLIST, TOTALS
+from tallyspark.sinks.folder import materialize
+from tallyspark.sources.api_bodies import APIS
+
+_REASON = """
+    CASE WHEN request IS NULL THEN 'unusable_answer'
+    WHEN good IS NULL THEN 'missing_page'
+    WHEN http_status IS NULL THEN 'no_answer'
+    WHEN http_status != 200 THEN 'http_error'
+    WHEN NOT good THEN 'bad_body'
+    WHEN is_refusal THEN 'refused'
+    ELSE 'unusable_answer' END"""
 
 
 def reasons(calls: DataFrame) -> DataFrame:
-    """Per tenant, system and day without a count, the first bad page of its last attempt.
+    """Per tenant, system and day without a count, where its last attempt broke and the `reason`.
 
-    `reason` is that page's outcome. If every page can be read, it is 'unusable_answer': the API
-    refused or gave an ambiguous answer, or a page was never landed.
+    That is in the first of the day's requests that failed, at the page where its walk stopped. Pages
+    beyond that are never blamed. An id list has no walk, so its lowest bad page is named, if any.
+    An 'unusable_answer' is readable and no refusal, but gives no count that can be trusted.
     """
-    pages = validated_pages(calls.where(api_counts.is_needed_for_count()))
-    bad_pages = pages.where(F.col("outcome") != "good")
-    page = F.struct("outcome", "request", "page_no", "http_status")
-    first_bad = bad_pages.groupBy(ATTEMPT).agg(F.min_by(page, "fetch_id").alias("page"))
-    unanswered = api_counts.daily_counts(calls).where(F.col("api_count").isNull())
-    return unanswered.join(first_bad, ATTEMPT, "left").select(
-        *ATTEMPT,
-        F.coalesce("page.outcome", F.lit("unusable_answer")).alias("reason"),
-        "page.request",
-        "page.page_no",
-        "page.http_status",
+    facts = api_counts.counted_pages(calls, http_status="http_status", is_refusal="refused")
+    pages = materialize(facts)
+    in_turn = case_of("crm_name", {name: F.lit([*api.order_requests]) for name, api in APIS.items()})
+    asked = (
+        api_counts.first_answers(pages)
+        .where(F.col("api_count").isNull())
+        .select(*ATTEMPT, F.posexplode(in_turn).alias("turn", "request"))
+    )
+    bad_pages = pages.where("NOT good").groupBy(REQUEST).agg(F.min("page_no").alias("lowest_bad"))
+    is_opened = "(turn > 0 OR answered)"
+    requests = with_sql(
+        asked.join(walk_requests(pages), REQUEST, "left").join(bad_pages, REQUEST, "left"),
+        is_sound=per_system(
+            {IDLIST: "listed IS NOT NULL", TOTALS: "declared IS NOT NULL"},
+            otherwise=f"(is_complete AND {is_opened}) IS TRUE",
+        ),
+        page_no=per_system(
+            {IDLIST: "lowest_bad", TOTALS: "1"},
+            otherwise=f"int(if({is_opened}, coalesce(pages_walked, 0), 0) + 1)",
+        ),
+    )
+    of_first = {name: f"min_by({name}, turn) FILTER (WHERE NOT is_sound)" for name in PAGE[-2:]}
+    breaks = requests.groupBy(ATTEMPT).agg(*columns(**of_first))
+    return breaks.join(pages, PAGE, "left").select(
+        *ATTEMPT, *columns(reason=_REASON), "request", "page_no", "http_status"
     )
 
 

@@ -38,6 +38,7 @@ HEADINGS = {
 }
 
 CONSOLE_NAME_LENGTH = 20
+CONSOLE_DECIMALS = 1
 
 
 def stage_sheet(verdicts: DataFrame) -> DataFrame:
@@ -58,13 +59,16 @@ def ratio_sheet(verdicts: DataFrame) -> DataFrame:
 
 
 def console_rows(report: DataFrame) -> DataFrame:
-    """Any report as text for a terminal: short names, percentages to one decimal, '-' for null."""
+    """Any report as text for a terminal: short names, percentages to one decimal, '-' for null.
+
+    Its percentages must be exact or have `CONSOLE_DECIMALS` already, lest they be rounded twice.
+    """
 
     def shown(name: str) -> Column:
         if name == "client_name":
             return F.substring(name, 1, CONSOLE_NAME_LENGTH)
         if name.endswith("_pct"):
-            return words(F.round(name, 1), "%")
+            return words(F.round(name, CONSOLE_DECIMALS), "%")
         return F.col(name).cast("string")
 
     return report.select([shown(name).alias(name) for name in report.columns]).fillna("-")

@@ -20,15 +20,17 @@ _BULLET = "\n  • "
 _SHORTEST_ENTRY = len(f"{_BULLET}01/01/2000 — ")
 
 
-def stage_report(verdicts: DataFrame, with_staging: bool = False) -> DataFrame:
+def stage_report(verdicts: DataFrame, with_staging: bool = False, decimals: int = 2) -> DataFrame:
     """Full verdicts with the count at every stage and the percentage kept from stage to stage.
 
     Args:
         with_staging: Also show the staging ratio, on which only the flagged system is judged.
+        decimals: To how many places the percentages are rounded, straight from the counts.
     """
     api, dropped, non_test = F.col("api_count"), F.col("drop_total"), F.col("drop_non_test")
     stored, analytics = F.col("db_count"), F.col("an_count")
-    staging = ["api_total", "staged_count", _staged_pct().alias("staged_pct")]
+    drops_stored = rounded_match_pct(non_test, stored, decimals)
+    staging = ["api_total", "staged_count", _staged_pct(decimals).alias("staged_pct")]
     return verdicts.select(
         *SYSTEM_DAY,
         report_date(F.col("sale_date")).alias("report_date"),
@@ -42,11 +44,11 @@ def stage_report(verdicts: DataFrame, with_staging: bool = False) -> DataFrame:
         "wh_count",
         "an_count",
         "enriched_count",
-        F.when(api != 0, rounded_pct(dropped, api)).alias("api_drop_pct"),
-        F.when(non_test + stored > 0, rounded_match_pct(non_test, stored)).alias("drop_db_pct"),
-        _api_to_warehouse_pct().alias("api_db_pct"),
-        rounded_match_pct(F.col("wh_count"), analytics).alias("sync_pct"),
-        rounded_match_pct(analytics, F.col("enriched_count")).alias("enriched_pct"),
+        F.when(api != 0, rounded_pct(dropped, api, decimals)).alias("api_drop_pct"),
+        F.when(non_test + stored > 0, drops_stored).alias("drop_db_pct"),
+        _api_to_warehouse_pct(decimals).alias("api_db_pct"),
+        rounded_match_pct(F.col("wh_count"), analytics, decimals).alias("sync_pct"),
+        rounded_match_pct(analytics, F.col("enriched_count"), decimals).alias("enriched_pct"),
         "status",
         "error",
     )
@@ -114,14 +116,14 @@ def _failure_lists(verdicts: DataFrame, max_length: int) -> DataFrame:
     )
 
 
-def _staged_pct() -> Column:
-    return rounded_pct(F.col("staged_count"), F.col("api_total"))
+def _staged_pct(decimals: int = 2) -> Column:
+    return rounded_pct(F.col("staged_count"), F.col("api_total"), decimals)
 
 
-def _api_to_warehouse_pct() -> Column:
+def _api_to_warehouse_pct(decimals: int = 2) -> Column:
     api, stored = F.col("api_count"), F.col("db_count")
-    is_ratio = F.col("crm_name") == FLAGGED
-    return F.when(is_ratio, rounded_pct(stored, api)).otherwise(rounded_match_pct(api, stored))
+    as_ratio = F.when(F.col("crm_name") == FLAGGED, rounded_pct(stored, api, decimals))
+    return as_ratio.otherwise(rounded_match_pct(api, stored, decimals))
 
 
 def _finding() -> Column:

@@ -51,7 +51,7 @@ def api_retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say why each tenant day that has no API count after its retries went without one."""
+    """Say for each day without an API count at which page its last attempt broke, and why."""
     return api_failures.reasons(_calls(spark, data_dir))
 
 

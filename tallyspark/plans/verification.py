@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.jobs import verification as jobs
 from tallyspark.models import failure_causes
 from tallyspark.operators import flags, sheets, steps, verdict_reports, verdict_summaries
-from tallyspark.operators.checks import ERROR, VERDICT_COLUMNS, full_verdicts
+from tallyspark.operators.checks import VERDICT_COLUMNS, full_verdicts
 from tallyspark.plans.period import DEFAULT_PERIOD, Period
 from tallyspark.scope import FLAGGED, NESTED, TOTALS, DateRange, Scope
 from tallyspark.sinks.folder import materialize, new_run_folder
@@ -103,7 +103,8 @@ def verification_console_rows(
 ) -> DataFrame:
     """Render the trailing run for a terminal, one line of short texts per tenant and day."""
     verdicts = full_verdicts(Tables(spark, data_dir), period.trailing)
-    return sheets.console_rows(verdict_reports.stage_report(verdicts).drop("sale_date"))
+    report = verdict_reports.stage_report(verdicts, decimals=sheets.CONSOLE_DECIMALS)
+    return sheets.console_rows(report.drop("sale_date"))
 
 
 def verification_step_trace(
@@ -123,9 +124,9 @@ def system_day_health(
 def latest_tenant_verdicts(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Give each tenant's last day that could be judged, and whether all its systems passed then."""
+    """Say whether all of a tenant's systems passed on the last day; an ERROR is no pass."""
     verdicts = full_verdicts(Tables(spark, data_dir), period.trailing)
-    return flags.latest_flags(verdicts.where(verdicts["status"] != ERROR))
+    return flags.latest_flags(verdicts)
 
 
 def failure_digest_lines(

@@ -156,7 +156,7 @@ def test_a_narrowed_run_leaves_the_fleets_reports_alone(run, out, command, narro
 
     assert run(command) == FINDINGS
     before = fleets_files()
-    assert run(f"{command} {narrowing}") in (OK, FINDINGS, REJECTED)
+    assert run(f"{command} {narrowing}") == OK
     assert fleets_files() == before
     assert table_in(out / "spot_checks" / results / "results").count() == 1
 
