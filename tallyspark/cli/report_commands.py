@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import plans
 from tallyspark.cli.arguments import (
+    Rejected,
     add_command,
     add_range,
     at_least,
@@ -23,6 +24,7 @@ from tallyspark.jobs.billing import run_billing
 from tallyspark.jobs.freshness import run_feed_check
 from tallyspark.operators.billing import DEFAULT_DAYS_AHEAD, report_totals
 from tallyspark.operators.freshness import FEEDS, NO_DATA, SHORT_WINDOW, summary_column
+from tallyspark.operators.sketches import LONGEST_SPAN
 from tallyspark.plans.period import DEFAULT_PERIOD, SHORTEST_PERIOD, Period
 from tallyspark.scope import DateRange
 from tallyspark.sinks.folder import Folder
@@ -55,6 +57,8 @@ def register(commands) -> None:
     parser.add_argument("model", choices=["volume", "risk", "tolerance"])
     add_range(parser, iso_date, required=True)
 
+    add_range(add_command(commands, "sketch", sketch), iso_date)
+
     parser = add_command(commands, "query", query, other_inputs=False)
     parser.add_argument("name", choices=sorted(plans.catalog()), metavar="NAME", help="%(choices)s")
     parser.add_argument(
@@ -63,6 +67,11 @@ def register(commands) -> None:
         default=DEFAULT_PERIOD.length,
         help="days of history up to the report day (default: %(default)s)",
     )
+    parser.add_argument(
+        "--stored",
+        action="store_true",
+        help="answer from what trailing or sketch has written under --out, and read no input",
+    )
 
 
 def freshness(args: Namespace, tables: Tables, out: Folder) -> int:
@@ -97,12 +106,26 @@ def fit(args: Namespace, tables: Tables, out: Folder) -> int:
     return OK
 
 
+def sketch(args: Namespace, tables: Tables, out: Folder) -> int:
+    """Refresh the sketches of distinct orders for a range of days, by default the last sixty."""
+    days = given_range(args) or DateRange.ending(args.report_day, LONGEST_SPAN)
+    estimates.sketch_orders(tables, days, out)
+    return OK
+
+
 def query(args: Namespace, tables: Tables, out: Folder) -> int:
     """Store the result of a ready-made query as of the report day."""
     run = plans.catalog()[args.name]
-    is_dated = "period" in inspect.signature(run).parameters
-    options = {"period": Period(args.report_day, args.days)} if is_dated else {}
-    rows = run(tables.spark, tables.folder, **options)
+    accepted = inspect.signature(run).parameters
+    options = {"period": Period(args.report_day, args.days)} if "period" in accepted else {}
+    if args.stored:
+        if "kept" not in accepted:
+            raise Rejected(f"{args.name} cannot be answered from stored results")
+        options["kept"] = out
+    try:
+        rows = run(tables.spark, tables.folder, **options)
+    except FileNotFoundError as reason:
+        raise Rejected(reason) from None
     print(*StoredTable(out / args.name).replace(rows).current_folders())
     return OK
 

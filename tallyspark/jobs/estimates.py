@@ -23,10 +23,18 @@ from tallyspark.sources.tables import Tables
 FORECAST_DAYS = 7
 
 
-def estimate_distinct_orders(tables: Tables, end: date, out: Folder) -> DataFrame:
-    """Store daily `order_sketches`, and estimate from them the orders of the spans up to `end`."""
-    daily = sketches.daily_order_sketches(tables["wh_orders"], tables["an_orders"])
-    return sketches.span_estimates(StoredTable(out / "order_sketches").replace(daily).read(), end)
+def sketch_orders(tables: Tables, days: DateRange, out: Folder) -> None:
+    """Replace these days in `order_sketches`. No other day's orders are read."""
+    sold = days.covers("date_of_sale")
+    daily = sketches.daily_order_sketches(
+        tables["wh_orders"].where(sold), tables["an_orders"].where(sold)
+    )
+    StoredTable(out / "order_sketches", ["sale_date"]).replace_partitions(daily, also=days.dates())
+
+
+def estimate_distinct_orders(out: Folder, end: date) -> DataFrame:
+    """The orders of the spans up to `end`, from the stored `order_sketches` alone."""
+    return sketches.span_estimates(StoredTable(out / "order_sketches").read(), end)
 
 
 def screen_missing_orders(tables: Tables, out: Folder) -> DataFrame:

@@ -50,13 +50,20 @@ def run_trailing(tables: Tables, scope: Scope, out: Folder, export: bool = False
     results = StoredTable(out / "results", ["crm_name"])
     results.replace_partitions(full_verdicts(tables, scope), also=systems)
     verdicts = results.read_last_write()
+    digests = partial(write_digests, verdict_reports.digests(verdicts, scope.days), scope, out)
+    exports = [partial(write_stage_export, verdicts, scope, out)] if export else []
+    write_together(tables.spark, digests, *exports)
+    return verdicts
 
-    def write_digests() -> None:
-        messages = verdict_reports.digests(verdicts, scope.days).select("crm_name", "message")
-        text_report(out / "digest", ["crm_name"]).replace_partitions(messages, also=systems)
 
-    exports = [partial(_write_stage_export, verdicts, scope, out)] if export else []
-    write_together(tables.spark, write_digests, *exports)
+def stored_verdicts(out: Folder, scope: Scope) -> DataFrame:
+    """What `run_trailing` last wrote for the scope. It must cover all the days of every system in it."""
+    results = StoredTable(report_folder(out, scope) / "trailing" / "results")
+    verdicts = results.read().where(scope.covers_verdicts())
+    days = verdicts.groupBy("crm_name").agg(F.count_distinct("sale_date").alias("days"))
+    if days.agg(F.min("days")).first()[0] != len(scope.days):
+        span = f"{scope.days.start} to {scope.days.end}"
+        raise FileNotFoundError(f"{results.folder.path} does not cover all of {span}")
     return verdicts
 
 
@@ -97,7 +104,7 @@ def run_daily(
     reports = report_folder(out, scope, *(f"system-{name}" for name in scope.systems or ()))
     verdicts = StoredTable(reports / "daily" / "results").replace(judged).read()
     if export:
-        _write_stage_export(verdicts, scope, reports / "daily")
+        write_stage_export(verdicts, scope, reports / "daily")
     if not dry_run:
         update_flags(tables, verdicts, out, reports)
     return verdicts
@@ -166,6 +173,11 @@ def update_flags(
     return applied
 
 
-def _write_stage_export(verdicts: DataFrame, scope: Scope, out: Folder) -> None:
+def write_digests(digests: DataFrame, scope: Scope, out: Folder) -> None:
+    report = text_report(out / "digest", ["crm_name"])
+    report.replace_partitions(digests.select("crm_name", "message"), also=scope.supported_systems)
+
+
+def write_stage_export(verdicts: DataFrame, scope: Scope, out: Folder) -> None:
     export = csv_report(out / "export", ["crm_name"])
     export.replace_partitions(sheets.stage_sheet(verdicts), also=scope.supported_systems)

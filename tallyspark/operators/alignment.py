@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.logic import or_zero
 from tallyspark.functions.rules import is_offline
-from tallyspark.operators import api_counts, drops, stores
+from tallyspark.operators import api_counts, drops, sketches, stores
 from tallyspark.operators.roster import narrowed_to_systems, tenant_days
 from tallyspark.scope import IDLIST, Scope
 from tallyspark.sources.schemas import SYSTEM_DAY, TENANT_DAY
@@ -76,9 +76,11 @@ def _api_counts(tables: Tables, scope: Scope) -> DataFrame:
 
 
 def _drop_counts(tables: Tables, scope: Scope) -> DataFrame:
-    rows = drops.candidates(drops.sold_within(tables["order_drops"], scope.days), scope.report_day)
-    # Ids are looked up under every date, which makes this the largest shuffle of a short run.
-    stored = narrowed_to_systems(tables, [IDLIST], ["wh_orders"])["wh_orders"]
+    dropped = drops.sold_within(tables["order_drops"], scope.days)
+    # Ids are looked up under every date, so all history is scanned. Only their rows are shuffled.
+    history = narrowed_to_systems(tables, [IDLIST], ["wh_orders"])["wh_orders"]
+    stored = sketches.possibly_among(history, dropped)
+    rows = drops.candidates(dropped, scope.report_day)
     counts = drops.warehouse_matches(drops.winners(rows, ["is_test"]), stored)
     return counts.select(*TENANT_DAY, "drop_total", "drop_non_test", "matched_rows")
 

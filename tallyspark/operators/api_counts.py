@@ -146,5 +146,5 @@ def _attempts_of(calls: DataFrame, system: str, id_cap: int = ID_LIST_CAP) -> Da
 
 
 def _distinct_half_day_ids(pages: DataFrame) -> DataFrame:
-    ids = pages.where(_IS_HALF_DAY).selectExpr(*ATTEMPT, "explode(half_day_ids) AS order_id")
+    ids = pages.selectExpr(*ATTEMPT, "explode(half_day_ids) AS order_id")
     return ids.groupBy(ATTEMPT).agg(*columns(distinct_ids="count(DISTINCT order_id)"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.json_values import as_count
+from tallyspark.functions.logic import all_present
 from tallyspark.functions.sql_text import columns, one_of, per_system
 from tallyspark.scope import FLAGGED, NESTED, TOTALS
 from tallyspark.sources.api_bodies import APIS, Api, call_outcome, good_body
@@ -77,11 +78,14 @@ def page_facts(calls: DataFrame, systems: Sequence[str], **extra: str) -> DataFr
     }
     measured = (
         calls.where(one_of("crm_name", systems))
+        .where(all_present(*ATTEMPT))
         .withColumns({name: good_body(name) for name in systems})
         .withColumns(read_first)
-        .select(*PAGE, "fetch_id", *columns(**facts))
+        .select(*PAGE, "fetch_id", F.struct(*columns(**facts)).alias("facts"))
     )
-    return last_fetches(measured, list(facts))
+    # With the facts in one struct and null keys out already, every use of the pages asks for the
+    # same shuffle. Spark then runs it once, so each body is parsed by a single scan.
+    return last_fetches(measured, ["facts"]).select(*PAGE, "fetch_id", "fetches", "facts.*")
 
 
 def walk_requests(pages: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:

@@ -8,6 +8,7 @@ table is offline. A surplus in the warehouse always passes.
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,9 +108,11 @@ def _walked_counts(tables: Tables, scope: Scope) -> DataFrame:
 
 def _local_day_counts(tables: Tables, scope: Scope) -> DataFrame:
     """Count the walked transactions by when they were created, whichever day was asked for."""
+    # No clock is two days from the API's, so other times are dropped as the pages are scanned.
+    first, stop = scope.days.start - timedelta(days=2), scope.days.end + timedelta(days=3)
+    created = f"filter({APIS[TOTALS].entries}.dateCreated, at -> at >= '{first}' AND at < '{stop}')"
     # The pages serve both the walk and the count; storing them saves parsing the bodies again.
-    calls = _first_attempt(tables, TOTALS)
-    pages = materialize(page_facts(calls, [TOTALS], created=f"{APIS[TOTALS].entries}.dateCreated"))
+    pages = materialize(page_facts(_first_attempt(tables, TOTALS), [TOTALS], created=created))
     walks = walk_requests(pages).select(*REQUEST, "pages_walked")
     per_second = (
         pages.join(walks, REQUEST)

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tallyspark.functions.logic import is_true
 from tallyspark.functions.text import normal_email
 from tallyspark.operators import stores
-from tallyspark.operators.frames import stack, with_each
+from tallyspark.operators.frames import allows_broadcasts, stack, with_each
 from tallyspark.scope import DateRange
 from tallyspark.sinks.folder import materialize
 from tallyspark.sources.schemas import ORDER, TENANT_DAY
 
-SPAN_DAYS = (7, 30, 60)
+LONGEST_SPAN = 60
+SPAN_DAYS = (7, 30, LONGEST_SPAN)
 
 # 2^14 registers: a standard error of 0.8% in at most 16 kB.
 HYPERLOGLOG_BITS = 14
@@ -94,15 +95,27 @@ def orders_ruled_out(
         return some_rows.groupBy(*ORDER).agg(F.min("date_of_sale").alias("sale_date"))
 
     def misses(probes: DataFrame, words: DataFrame) -> DataFrame:
-        is_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bloom_bits().items()]
         probed = _hashed(probes, blocks).join(words, "block_no", "left")
-        return probed.where(~is_true(reduce(operator.and_, is_set))).select(probes.columns)
+        return probed.where(~is_true(_has_all_bits())).select(probes.columns)
 
     if blocks <= broadcast_blocks:
         return folded(misses(rows, F.broadcast(bloom)))
     return misses(folded(rows), bloom)
 
 
+def possibly_among(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """All rows that belong to one of the orders, and very few others, without shuffling the rows.
+
+    The filter that is broadcast for this grows with the counted orders up to a fixed size, beyond
+    which it only lets more rows through. A session that forbids broadcasts gets all rows.
+    """
+    if not allows_broadcasts(rows.sparkSession):
+        return rows
+    blocks = min(bloom_blocks_for(orders.count()), BLOOM_BROADCAST_BLOCKS)
+    probed = _hashed(rows, blocks).join(F.broadcast(bloom_filter(orders, blocks)), "block_no")
+    return probed.where(_has_all_bits()).select(rows.columns)
+
+
 def frequent_emails(drops: DataFrame, min_share: float = FREQUENT_SHARE) -> DataFrame:
     """The billing addresses estimated to be on at least `min_share` of the drop rows.
 
@@ -140,6 +153,11 @@ def _hashed(orders: DataFrame, blocks: int) -> DataFrame:
     )
 
 
+def _has_all_bits() -> Column:
+    is_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bloom_bits().items()]
+    return reduce(operator.and_, is_set)
+
+
 def _bloom_bits() -> dict[str, Column]:
     """The one bit that an order sets in each word, picked by six bits of its fingerprint."""
     return {

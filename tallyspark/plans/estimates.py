@@ -6,7 +6,8 @@ from tallyspark.jobs import estimates as jobs
 from tallyspark.models import chargeback_risk
 from tallyspark.operators import replication, sketches
 from tallyspark.plans.period import DEFAULT_PERIOD, Period
-from tallyspark.sinks.folder import new_run_folder
+from tallyspark.scope import DateRange
+from tallyspark.sinks.folder import Folder, new_run_folder
 from tallyspark.sources.tables import Tables
 
 # How many of the period's last days each model is kept from learning.
@@ -16,11 +17,16 @@ TOLERANCE_HELD_OUT = 16
 
 
 def approx_distinct_orders(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, kept: Folder | None = None
 ) -> DataFrame:
-    """Estimate each tenant's distinct orders of the last 7, 30 and 60 days from daily sketches."""
-    tables, out = Tables(spark, data_dir), new_run_folder(spark)
-    return jobs.estimate_distinct_orders(tables, period.report_day, out)
+    """Estimate each tenant's distinct orders of the last 7, 30 and 60 days from daily sketches.
+
+    Given the folder in which such sketches are `kept`, it reads no input table.
+    """
+    if kept is None:
+        kept, days = new_run_folder(spark), DateRange.ending(period.report_day, sketches.LONGEST_SPAN)
+        jobs.sketch_orders(Tables(spark, data_dir), days, kept)
+    return jobs.estimate_distinct_orders(kept, period.report_day)
 
 
 def approx_sync_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

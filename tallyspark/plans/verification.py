@@ -1,4 +1,7 @@
-"""The verification runs, and the reports that are made from the trailing run."""
+"""The verification runs, and the reports that are made from the trailing run.
+
+Given the folder in which a trailing run has `kept` its results, a report reads no input table.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from tallyspark.operators import flags, sheets, steps, verdict_reports, verdict_
 from tallyspark.operators.checks import VERDICT_COLUMNS, full_verdicts
 from tallyspark.plans.period import DEFAULT_PERIOD, Period
 from tallyspark.scope import FLAGGED, NESTED, TOTALS, DateRange, Scope
-from tallyspark.sinks.folder import materialize, new_run_folder
+from tallyspark.sinks.folder import Folder, materialize, new_run_folder
 from tallyspark.sources.tables import Tables
 
 # A backfill first passes quickly, without retries, over all but the period's last days. A full pass
@@ -84,83 +87,95 @@ def dual_ratio_run(
     return _ratio_run(spark, data_dir, FLAGGED, period)
 
 
-def verdict_tally(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def verdict_tally(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, kept: Folder | None = None
+) -> DataFrame:
     """Count passed, failed and errored days per tenant, per system and overall."""
-    return verdict_summaries.tally(full_verdicts(Tables(spark, data_dir), period.trailing))
+    return verdict_summaries.tally(_trailing_verdicts(spark, data_dir, period, kept))
 
 
 def verification_export(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, kept: Folder | None = None
 ) -> DataFrame:
     """Write the trailing run as one CSV sheet per system, and return the sheets' rows."""
-    tables, out = Tables(spark, data_dir), new_run_folder(spark)
-    verdicts = jobs.run_trailing(tables, period.trailing, out, export=True)
+    verdicts = materialize(_trailing_verdicts(spark, data_dir, period, kept))
+    jobs.write_stage_export(verdicts, period.trailing, new_run_folder(spark))
     return verdict_reports.stage_report(verdicts).drop("sale_date")
 
 
 def verification_console_rows(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, kept: Folder | None = None
 ) -> DataFrame:
     """Render the trailing run for a terminal, one line of short texts per tenant and day."""
-    verdicts = full_verdicts(Tables(spark, data_dir), period.trailing)
+    verdicts = _trailing_verdicts(spark, data_dir, period, kept)
     report = verdict_reports.stage_report(verdicts, decimals=sheets.CONSOLE_DECIMALS)
     return sheets.console_rows(report.drop("sale_date"))
 
 
 def verification_step_trace(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, kept: Folder | None = None
 ) -> DataFrame:
     """Show every comparison behind the trailing verdicts, with its difference and its limit."""
-    return steps.step_trace(full_verdicts(Tables(spark, data_dir), period.trailing))
+    return steps.step_trace(_trailing_verdicts(spark, data_dir, period, kept))
 
 
 def system_day_health(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, kept: Folder | None = None
 ) -> DataFrame:
     """Count each system's verdicts per day, and mark the days that went wrong for many tenants."""
-    return verdict_summaries.daily_health(full_verdicts(Tables(spark, data_dir), period.trailing))
+    return verdict_summaries.daily_health(_trailing_verdicts(spark, data_dir, period, kept))
 
 
 def latest_tenant_verdicts(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, kept: Folder | None = None
 ) -> DataFrame:
     """Say whether all of a tenant's systems passed on the last day; an ERROR is no pass."""
-    verdicts = full_verdicts(Tables(spark, data_dir), period.trailing)
+    verdicts = _trailing_verdicts(spark, data_dir, period, kept)
     return flags.latest_flags(verdicts)
 
 
 def failure_digest_lines(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, kept: Folder | None = None
 ) -> DataFrame:
     """Word every day that did not pass as one line for the digest."""
-    verdicts = full_verdicts(Tables(spark, data_dir), period.trailing)
+    verdicts = _trailing_verdicts(spark, data_dir, period, kept)
     return verdict_reports.failure_lines(verdicts).drop("client_name")
 
 
 def verification_digest(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, kept: Folder | None = None
 ) -> DataFrame:
     """Write one notice per system about the trailing run, and say which ones had to be cut."""
-    verdicts = jobs.run_trailing(Tables(spark, data_dir), period.trailing, new_run_folder(spark))
-    return verdict_reports.digests(verdicts, period.trailing.days)
+    verdicts = materialize(_trailing_verdicts(spark, data_dir, period, kept))
+    digests = materialize(verdict_reports.digests(verdicts, period.trailing.days))
+    jobs.write_digests(digests, period.trailing, new_run_folder(spark))
+    return digests
 
 
 def failure_streaks(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, kept: Folder | None = None
 ) -> DataFrame:
     """Join consecutive bad days into incidents, and mark those that are still going on."""
-    verdicts = full_verdicts(Tables(spark, data_dir), period.trailing)
+    verdicts = _trailing_verdicts(spark, data_dir, period, kept)
     return verdict_summaries.incidents(verdicts, period.trailing.days.end)
 
 
 def failure_cause_clusters(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, kept: Folder | None = None
 ) -> DataFrame:
     """Put each failed day in a cluster of days that failed alike, and suggest the cause."""
-    diagnoses = failure_causes.diagnose(full_verdicts(Tables(spark, data_dir), period.trailing))
+    diagnoses = failure_causes.diagnose(_trailing_verdicts(spark, data_dir, period, kept))
     return failure_causes.with_cluster_sizes(materialize(diagnoses))
 
 
+def _trailing_verdicts(
+    spark: SparkSession, data_dir: str, period: Period, kept: Folder | None
+) -> DataFrame:
+    if kept:
+        return jobs.stored_verdicts(kept, period.trailing)
+    return full_verdicts(Tables(spark, data_dir), period.trailing)
+
+
 def _ratio_run(spark: SparkSession, data_dir: str, system: str, period: Period) -> DataFrame:
     scope = Scope(period.closed_days, period.report_day)
     verdicts = jobs.run_ratio_check(Tables(spark, data_dir), system, scope, new_run_folder(spark))

@@ -21,6 +21,7 @@ from tests.made_up import (
     login,
     many,
     notice,
+    staged,
     stored,
     subscription,
     tenant,
@@ -95,6 +96,7 @@ def flags_in(out) -> dict[int, bool]:
         "snapshot --table orders=sales.orders",
         "billing --prices nowhere.json",
         "query dispute_feed_gaps --days 3",
+        "query dispute_feed_gaps --stored",
         "folders trailing/digest",
     ],
 )
@@ -128,6 +130,50 @@ def test_the_export_is_in_date_order_across_a_year_end(run, out):
     assert sheet[0]["Client Name"] == AWKWARD_NAME
 
 
+def test_reports_and_estimates_come_from_stored_results_alone(run, tables, out, tmp_path):
+    no_tables = str(tmp_path / "nowhere")
+    assert run("query verdict_tally --stored", no_tables) == REJECTED
+    assert run("trailing --system totals --days 1") == OK
+    assert run("query verdict_tally --stored", no_tables) == REJECTED
+    assert run("trailing --system totals") == FINDINGS
+    assert run("query verdict_tally --stored", no_tables) == OK
+    assert set(rows_of(table_in(out / "verdict_tally"), "passed", "errors")) == {(1, 29)}
+
+    land(tables.folder, wh_orders=[stored("old", date_of_sale=days_ago(20))])
+    assert run("sketch") == OK
+    land(tables.folder, wh_orders=[stored("new"), stored("unread", date_of_sale=days_ago(20))])
+    assert run("sketch --start-date 2025-03-31 --end-date 2025-03-31") == OK
+    assert run("query approx_distinct_orders --stored", no_tables) == OK
+    estimates = rows_of(table_in(out / "approx_distinct_orders"), "window_days", "order_estimate")
+    assert estimates == [(7, 1), (30, 2), (60, 2)]
+
+
+def test_the_flagged_ratio_check_exports_both_ratios_and_sets_flags(run, make_tables, out):
+    def staging(client_id, count):
+        return many(staged, count, client_id=client_id, crm_name="flagged")
+
+    tables = make_tables(
+        tenants=[tenant(1), tenant(2), tenant(3)],
+        crm_credentials=[login("flagged", client_id) for client_id in (1, 2, 3)],
+        tenant_status=[{"client_id": client_id, "data_verified": None} for client_id in (1, 2, 3)],
+        api_pages=[*answers("flagged", 10), *answers("flagged", 3, client_id=2)],
+        wh_transactions=staging(1, 9) + staging(2, 2),
+        wh_orders=many(stored, 11) + many(stored, 3, client_id=2),
+    )
+    assert run("ratio --system flagged --export", tables.folder) == FINDINGS
+    assert flags_in(out) == {1: True, 2: False, 3: None}
+    sheet = sheet_in(out / "flagged_ratio" / "export")
+    assert list(sheet[0])[3:] == [
+        *("API Total", "API Count", "Staged Count", "DB Count"),
+        *("Staged Match %", "Orders Match %", "Status"),
+    ]
+    assert [list(row.values()) for row in sheet] == [
+        ["1", "Shop 1", "03/31/2025", "10", "10", "9", "11", "90.00", "110.00", "PASS"],
+        ["2", "Shop 2", "03/31/2025", "3", "3", "2", "3", "66.67", "100.00", "FAIL"],
+        ["3", "Shop 3", "03/31/2025", "", "", "", "", "", "", "ERROR"],
+    ]
+
+
 def test_the_tolerance_can_be_widened(run):
     assert run("daily --dry-run --tenant 3 --mismatch-floor 8") == FINDINGS
     assert run("trailing --days 1 --tenant 3 --mismatch-floor 9") == OK

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark import Scope, Tables
-from tallyspark.operators import disputes, replication, sampling, verdict_reports, verdict_summaries
+from tallyspark.operators import (
+    disputes,
+    ratio_checks,
+    replication,
+    sampling,
+    verdict_reports,
+    verdict_summaries,
+)
 from tallyspark.operators.checks import full_verdicts, sync_check
 from tallyspark.operators.frames import lookup
 from tallyspark.operators.roster import narrowed_to_systems
@@ -16,7 +23,19 @@ from tallyspark.session import session_settings
 from tallyspark.sources.schemas import ORDER
 from tallyspark.sources.tables import read_catalog_table
 from tests.compare import rows_of
-from tests.made_up import DAY, TODAY, login, stored
+from tests.made_up import (
+    DAY,
+    TODAY,
+    answers,
+    call,
+    days_ago,
+    drop,
+    land,
+    login,
+    many,
+    stored,
+    tenant,
+)
 
 TRAILING = Scope.trailing(TODAY)
 
@@ -55,11 +74,68 @@ def test_all_systems_share_one_pass_over_each_table(sample, plan_of):
     plan = plan_of(full_verdicts(sample, TRAILING))
     for table in ("order_drops", "wh_transactions", "an_orders", "an_enriched", "tenants"):
         assert len(scans_of(plan, table)) == 1
-    # The second scans are narrow: the ids of all dates, and the half-day lists.
-    assert len(scans_of(plan, "wh_orders")) == len(scans_of(plan, "api_pages")) == 2
+    # The second scan is narrow: it reads the ids of all dates.
+    assert len(scans_of(plan, "wh_orders")) == 2
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
 
 
+def executed_nodes(frame) -> list:
+    """Run a DataFrame and list the nodes of its final plan, a reused exchange only once."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        children = node.children()
+        return [node, *(each for at in range(children.size()) for each in below(children.apply(at)))]
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(frame) -> int:
+    exchanges = [node for node in executed_nodes(frame) if node.nodeName() == "Exchange"]
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
+
+
+def test_each_body_is_parsed_by_one_scan(sample):
+    nodes = executed_nodes(full_verdicts(sample, TRAILING))
+    scans = [node.simpleString(500) for node in nodes if node.nodeName().startswith("Scan")]
+    assert sum("api_pages.parquet" in scan for scan in scans) == 1
+
+
+def test_old_orders_add_almost_no_shuffled_rows_to_a_one_day_run(make_tables, spark):
+    tables = make_tables(
+        tenants=[tenant()],
+        crm_credentials=[login("idlist")],
+        api_pages=answers("idlist", 50),
+        order_drops=many(drop, 50),
+        wh_orders=many(stored, 50, date_of_sale=days_ago(9)),
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        before = shuffled_rows(full_verdicts(tables, Scope.daily(TODAY)))
+        old = [stored(f"old{number}", date_of_sale=days_ago(30)) for number in range(20_000)]
+        land(tables.folder, wh_orders=old)
+        verdicts = full_verdicts(tables, Scope.daily(TODAY))
+        assert shuffled_rows(verdicts) < before + 100
+    assert rows_of(verdicts, "db_count") == [(50,)]
+
+
+def test_a_one_day_ratio_check_keeps_no_old_transaction_times(make_tables, monkeypatch):
+    def sales(day, count):
+        data = [{"dateCreated": f"{day} 12:00:00"}] * count
+        return call("totals", "SALE", {"message": {"totalResults": 0, "data": data}}, sale_date=day)
+
+    kept = []
+    monkeypatch.setattr(ratio_checks, "materialize", lambda rows: kept.append(rows) or rows)
+    calls = [sales(DAY, 3), *(sales(days_ago(age), 200) for age in range(5, 40))]
+    tables = make_tables(tenants=[tenant()], crm_credentials=[login("totals")], api_pages=calls)
+    assert rows_of(ratio_checks.local_day_ratio(tables, Scope.daily(TODAY)), "api_count") == [(3,)]
+    assert kept[0].select(F.explode("created")).count() == 3
+
+
 def test_the_days_and_a_single_tenant_reach_the_scans(sample, plan_of):
     plan = plan_of(full_verdicts(sample, replace(TRAILING, tenant=7)))
     assert all("EqualTo(client_id,7)" in scan for scan in scans_of(plan, r"\w+"))
