@@ -22,8 +22,7 @@ _SECRET = f"k{uuid.uuid4().hex}"
 
 def is_json_object(text: Column | str) -> Column:
     """Whether the whole text is one valid JSON object; never null."""
-    values = _parse_wrapped(text, StructType())[_SECRET]
-    return is_true(F.rlike(text, F.lit(r"\A[ \t\r\n]*\{")) & _is_one_value(values))
+    return is_true(_is_one_object(_parse_wrapped(text, StructType())[_SECRET]))
 
 
 def parse_object(text: Column | str, schema: str) -> Column:
@@ -62,13 +61,13 @@ def _parse_wrapped(text: Column | str, declared: StructType) -> Column:
     return F.from_json(wrapped, wrapper, _STANDARD_JSON)
 
 
-def _is_one_value(values: Column) -> Column:
-    return F.get(values, 1)[_SECRET]
+def _is_one_object(values: Column) -> Column:
+    return F.get(values, 0).isNotNull() & F.get(values, 1)[_SECRET]
 
 
 def _first_if_only(values: Column, declared: StructType) -> Column:
     fields = [values[0][name].alias(name) for name in declared.names]
-    return F.when(_is_one_value(values), F.struct(fields))
+    return F.when(_is_one_object(values), F.struct(fields))
 
 
 def _element_by_element(text: Column | str, declared: StructType) -> Column:
