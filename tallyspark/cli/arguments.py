@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from tallyspark.cli.inputs import add_other_inputs
 from tallyspark.functions.dates import REPORT_DATE_STRFTIME
-from tallyspark.scope import DateRange
+from tallyspark.scope import DateRange, today
 from tallyspark.sinks.folder import Folder
 from tallyspark.sources.tables import Tables
 
@@ -55,7 +55,7 @@ def add_command(commands, name: str, run: Command, other_inputs: bool = True) ->
     parser.add_argument(
         "--report-day",
         type=iso_date,
-        default=datetime.now(timezone.utc).date(),
+        default=today(),
         help="the day to treat as today, yyyy-MM-dd (default: today in UTC)",
     )
     if other_inputs:

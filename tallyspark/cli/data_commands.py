@@ -14,13 +14,13 @@ from tallyspark.cli.arguments import (
 from tallyspark.cli.inputs import drop_roots
 from tallyspark.exit_codes import FINDINGS, OK
 from tallyspark.jobs import ingest, maintenance
-from tallyspark.scope import DateRange
+from tallyspark.scope import DateRange, today
 from tallyspark.sinks.folder import Folder
 from tallyspark.sinks.table import StoredTable
 from tallyspark.sources.drop_files import misplaced_drop_files
 from tallyspark.sources.tables import Tables
 from tallyspark.streaming import orders, pages, sync, totals
-from tallyspark.streaming.runner import Pace
+from tallyspark.streaming.runner import CATCH_UP, Pace
 
 FEED_STATES = "feed-states"
 STREAMS = {
@@ -47,6 +47,12 @@ def register(commands) -> None:
     parser.add_argument("name", choices=[*STREAMS, FEED_STATES])
     parser.add_argument("--interval", help="keep running, such as '5 minutes' (default: catch up)")
     parser.add_argument("--files-per-batch", type=at_least(1), help="per table (default: no limit)")
+    parser.add_argument(
+        "--fold-after",
+        type=at_least(1),
+        default=CATCH_UP.fold_after,
+        help="batches to append before their days are rewritten (default: %(default)s)",
+    )
 
     parser = add_command(commands, "folders", folders, other_inputs=False)
     parser.add_argument("output", help="an output under --out, such as trailing/digest")
@@ -101,9 +107,11 @@ def repair(_args: Namespace, tables: Tables, out: Folder) -> int:
 
 def stream(args: Namespace, tables: Tables, out: Folder) -> int:
     """Keep a table current as files land, resuming where the last run stopped."""
-    pace = Pace(args.interval, args.files_per_batch)
+    pace = Pace(args.interval, args.files_per_batch, args.fold_after)
     if args.name == FEED_STATES:
-        totals.keep_feed_states(tables, args.report_day - timedelta(days=1), out, pace)
+        # The report day is today at the launch, and moves on with the clock from there.
+        behind = today() - args.report_day + timedelta(days=1)
+        totals.keep_feed_states(tables, lambda: today() - behind, out, pace)
     else:
         STREAMS[args.name](tables, out, pace)
     return OK

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import api_entries, drops
 from tallyspark.operators.paging import validated_pages
-from tallyspark.scope import FLAGGED, NESTED, SYSTEMS, TOTALS
+from tallyspark.scope import FLAGGED, NESTED, SYSTEMS, TOTALS, today
 from tallyspark.sinks.folder import Folder, materialize
 from tallyspark.sinks.reports import write_together
 from tallyspark.sinks.table import StoredTable
@@ -90,7 +90,7 @@ def merge_drop_snapshots(
             return table.read()
         rows = rows.where(F.col("snapshot_date") > merged_through)
     new_winners = drops.winners(drops.candidates(rows, through))
-    yesterday = datetime.now(timezone.utc).date() - timedelta(days=1)
+    yesterday = today() - timedelta(days=1)
     closed = min(through - timedelta(days=1) if is_open else through, yesterday)
     return table.upsert(new_winners, ORDER_DAY, drops.winners, progress=closed.isoformat()).read()
 

@@ -104,7 +104,7 @@ def fit(orders: DataFrame, learn_through: date) -> tuple[Coefficients, DataFrame
 
 def score(orders: DataFrame, coefficients: Coefficients, tenants: DataFrame) -> DataFrame:
     risk = _probability(coefficients.log_odds() + or_zero("tenant_effect"))
-    return lookup(orders, tenants, ["client_id"]).select(
+    return lookup(orders, tenants, ["client_id"], "order_id").select(
         *ORDER, "sale_date", "charged_back", F.round(risk, RISK_DECIMALS).alias("risk")
     )
 

@@ -35,7 +35,8 @@ _BOARD_FIELDS = ("revenue", "price_tier", "last_payment_date")
 def accounts(tables: Tables, report_day: date, prices: PriceList = DEFAULT_PRICES) -> DataFrame:
     """One row per subscription of an active tenant. Each shows the tenant's whole revenue."""
     tiers = trailing_tiers(tables["tenants"], tables["an_enriched"], report_day, prices)
-    return lookup(subscription_facts(tables["billing_objects"]), tiers, ["client_id"], "inner")
+    subscriptions = subscription_facts(tables["billing_objects"])
+    return lookup(subscriptions, tiers, ["client_id"], "subscription_id", "inner")
 
 
 def is_reported() -> Column:
@@ -130,7 +131,8 @@ def tier_reviews(
         .when(prices.price_id(new_tier).isNull(), "no_price")
         .otherwise(CHANGED)
     )
-    return lookup(all_accounts.where(is_reported()), enrolled, ["client_id"]).withColumns(
+    reported = all_accounts.where(is_reported())
+    return lookup(reported, enrolled, ["client_id"], "subscription_id").withColumns(
         {
             "current_tier": current_tier,
             "new_tier": new_tier,

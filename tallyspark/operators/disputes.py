@@ -54,7 +54,8 @@ def preceding_alerts(events: DataFrame) -> DataFrame:
         .withColumn("alert", F.max("alert").over(so_far))
         .where(F.col("is_asked") & F.col("alert").isNotNull())
     )
-    return lookup(events.where(F.col("feed") == CHARGEBACK), latest_alerts, order_day).select(
+    chargebacks = events.where(F.col("feed") == CHARGEBACK)
+    return lookup(chargebacks, latest_alerts, order_day, "dispute_id").select(
         "dispute_id",
         *order_day,
         F.col("alert.dispute_id").alias("alert_id"),

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyspark.scope import DateRange
 
-_MANY_PARTITIONS = 1_000_000
-
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, with nulls in the columns that a frame lacks.
@@ -51,14 +49,23 @@ def keep_best(
     return grouped.select(*["best.*" if name == "best" else name for name in grouped.columns])
 
 
-def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, among which one key may be very frequent, to values with one row per key.
+def lookup(
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join rows, any share of which may have one key or a null one, to values with a row per key.
 
-    Spark splits a skewed join partition only if both sides come straight out of a shuffle, which a
-    side that was just grouped by the same keys does not. Coalescing to no fewer partitions than
-    there are moves no data, but makes Spark forget that grouping and so keeps the split possible.
+    A key's rows are dealt over all partitions by a hash of `spread_by`, and its value is copied once
+    for each salt that occurs with it. That takes a second, narrow look at the rows, but works in any
+    session, adaptive or not, and does not multiply the values of ordinary keys.
     """
-    return rows.join(values.coalesce(_MANY_PARTITIONS), list(keys), how)
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows)))
+    salted = rows.withColumn("salt", salt.cast("int"))
+    copies = salted.select(*keys, "salt").distinct().join(values, list(keys))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def allows_broadcasts(spark: SparkSession) -> bool:

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from tallyspark.operators.frames import lookup, stack
 from tallyspark.sinks.folder import materialize
 
-# How many pointers a node follows in one pass, so that its reach grows fourfold per pass.
-HOPS_PER_PASS = 3
-
 # The most edge data that a task contracts at a time.
 CHUNK_BYTES = 128 * 1024 * 1024
 
@@ -41,10 +38,7 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
     before, remaining = None, pending.count()
     # The pending node nearest to a root always finishes, so a pass without progress leaves cycles.
     while remaining and remaining != before:
-        known = stack(pending, landings, *finished)
-        for _ in range(HOPS_PER_PASS):
-            pending = _hop(pending, known)
-        advanced = materialize(pending)
+        advanced = materialize(_hop(pending, stack(pending, landings, *finished)))
         finished.append(advanced.where(is_final))
         pending = advanced.where(~is_final)
         before, remaining = remaining, pending.count()
@@ -86,21 +80,20 @@ def connected_components(edges: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
     resolved = levels.pop()
     for labels in reversed(levels):
         renames = resolved.distinct().toDF("component", "final")
-        resolved = lookup(labels, renames, ["component"]).select(
+        resolved = lookup(labels, renames, ["component"], "node").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return resolved
 
 
 def _hop(pointers: DataFrame, known: DataFrame) -> DataFrame:
-    """Point every unfinished row at whatever its target is known to point at."""
+    """Point unfinished rows at whatever their targets are known to point at."""
     moving = [name for name in known.columns if name != "node"]
     onward = known.select(F.col("node").alias("target"), F.struct(*moving).alias("onward"))
     advanced = {name: F.col("onward")[name] for name in moving}
     advanced["depth"] = F.try_add("depth", "onward.depth")
-    is_final = F.col("is_final")
-    moved = [F.when(is_final, F.col(name)).otherwise(advanced[name]).alias(name) for name in moving]
-    return pointers.join(onward, "target", "left").select("node", *moved)
+    moved = [advanced[name].alias(name) for name in moving]
+    return lookup(pointers, onward, ["target"], "node").select("node", *moved)
 
 
 def _chunk_contraction(

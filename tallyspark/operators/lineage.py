@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.logic import all_present, is_true
 from tallyspark.functions.rules import is_current
 from tallyspark.functions.text import empty_as_null, normal_email, words
-from tallyspark.operators.frames import stack
+from tallyspark.operators.frames import lookup, stack
 from tallyspark.operators.graph import connected_components, follow_to_roots
 from tallyspark.sinks.folder import materialize
 from tallyspark.sources.schemas import ORDER
@@ -31,16 +31,12 @@ def ancestor_roots(wh_orders: DataFrame) -> DataFrame:
     )
     parents = orders.select(F.col("node").alias("parent"), as_root.alias("parent_as_root"))
     is_linked = F.col("parent_as_root").isNotNull()
-    first_steps = (
-        orders.where(has_parent)
-        .join(parents, "parent", "left")
-        .select(
-            "node",
-            F.col("parent").alias("target"),
-            is_linked.cast("int").alias("depth"),
-            (~is_linked | (F.col("parent_as_root.outcome") == "rooted")).alias("is_final"),
-            F.coalesce("parent_as_root", as_root).alias("root"),
-        )
+    first_steps = lookup(orders.where(has_parent), parents, ["parent"], "node").select(
+        "node",
+        F.col("parent").alias("target"),
+        is_linked.cast("int").alias("depth"),
+        (~is_linked | (F.col("parent_as_root.outcome") == "rooted")).alias("is_final"),
+        F.coalesce("parent_as_root", as_root).alias("root"),
     )
     is_final = F.col("is_final")
     followers = follow_to_roots(first_steps).select(
@@ -73,13 +69,11 @@ def linked_groups(wh_orders: DataFrame, drops: DataFrame) -> DataFrame:
         words(F.col("client_id"), "@", normal_email(F.col("bill_email"))).alias("node"),
         _order_node(F.col("order_id")).alias("other"),
     )
-    links = materialize(
-        stack(ancestry, addresses)
-        .distinct()
-        .join(orders.select(F.col("node").alias("other")), "other")
-    )
+    named = stack(ancestry, addresses).where(all_present("node", "other")).distinct()
+    known = orders.select(F.col("node").alias("other"))
+    links = materialize(lookup(named, known, ["other"], "node", "inner"))
     members = materialize(
-        orders.join(connected_components(links.where(all_present("node"))), "node", "left")
+        orders.join(connected_components(links), "node", "left")
         .distinct()
         .select(*ORDER, "is_test", F.coalesce("component", "node").alias("component"))
     )

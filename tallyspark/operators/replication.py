@@ -130,7 +130,7 @@ def match_loads(events: DataFrame, deadline_seconds: int = COPY_DEADLINE_SECONDS
         )
     )
     is_tangled = F.expr("loaded_at != last_loaded_at OR (next_copy < loaded_at) IS TRUE")
-    tangled = lookup(events, versions.where(is_tangled), LINE_VERSION, "semi")
+    tangled = lookup(events, versions.where(is_tangled), LINE_VERSION, "happened_at", "semi")
     loads = stack(versions.where(~is_tangled), _next_copies(tangled))
 
     next_copy = F.col("next_copy")

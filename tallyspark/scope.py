@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ DEFAULT_RETRIES = 2
 DEFAULT_TRAILING_DAYS = 30
 
 
+def today() -> date:
+    """The current day in UTC."""
+    return datetime.now(timezone.utc).date()
+
+
 @dataclass(frozen=True)
 class DateRange:
     """A span of calendar days that includes both ends."""

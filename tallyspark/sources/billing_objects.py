@@ -42,7 +42,13 @@ def subscription_facts(billing_objects: DataFrame) -> DataFrame:
         F.col("object_id").alias("invoice_id"),
         epoch_date(F.col("body.status_transitions.paid_at")).alias("last_payment_date"),
     )
-    return subscriptions.join(invoices, "invoice_id", "left").drop("invoice_id")
+    # Subscriptions without an invoice match nothing, and need not all go to one task for that.
+    is_named = F.col("invoice_id").isNotNull().alias("is_named")
+    own_key = F.struct(is_named, F.coalesce("invoice_id", "subscription_id").alias("invoice_id"))
+    paid = invoices.where(is_named).select(
+        F.struct(is_named, "invoice_id").alias("key"), "last_payment_date"
+    )
+    return subscriptions.withColumn("key", own_key).join(paid, "key", "left").drop("key", "invoice_id")
 
 
 def unreadable_objects(billing_objects: DataFrame) -> DataFrame:

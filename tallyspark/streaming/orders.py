@@ -1,9 +1,7 @@
 """Streams whose result has a row for every order.
 
-Such a result is its own state, so it is not held in Spark's state store as well. It is a table
-divided by date: a batch rewrites the days that it touches, and other days lie untouched on disk.
-Every merge is idempotent, so a replayed batch changes nothing. Since a rewrite costs the same for a
-small batch as for a large one, these streams suit intervals of an hour better than of a minute.
+Such a result is its own state, so it is not held in Spark's state store as well. Each batch is
+appended to a log, and only now and then are the days that the batches touched rewritten.
 """
 
 from __future__ import annotations
@@ -20,13 +18,17 @@ from tallyspark.sinks.reports import write_together
 from tallyspark.sinks.table import StoredTable, no_rows
 from tallyspark.sources.schemas import LINE_VERSION, ORDER_DAY
 from tallyspark.sources.tables import Tables
+from tallyspark.streaming.batch_log import BatchLog
 from tallyspark.streaming.runner import CATCH_UP, Pace, run_stream
 
+_LOAD = [*LINE_VERSION, "loaded_at"]
+
 
 def keep_drop_orders(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> DataFrame:
     """Maintain `live_drop_orders`, the winning row of every order; set `undated_drops` aside."""
     landing = tables.stream("order_drops", pace.files_per_batch)
-    orders = StoredTable(out / "live_drop_orders", ["sale_date"])
+    table = StoredTable(out / "live_drop_orders", ["sale_date"])
+    orders = BatchLog(table, ORDER_DAY, drops.winners, pace.fold_after)
     quarantine = StoredTable(out / "undated_drops", ["batch_id"])
 
     def winners(rows: DataFrame) -> DataFrame:
@@ -36,11 +38,11 @@ def keep_drop_orders(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> Data
         undated = drops.with_sale_date(batch).where(F.col("sale_date").isNull()).drop("sale_date")
         write_together(
             batch.sparkSession,
-            partial(orders.upsert, winners(batch), ORDER_DAY, drops.winners),
+            partial(orders.add, winners(batch), batch_id),
             partial(quarantine.replace_partitions, undated.withColumn("batch_id", F.lit(batch_id))),
         )
 
-    run_stream(landing, "append", store, orders, pace)
+    run_stream(landing, "append", store, table, pace)
     return orders.read_or(no_rows(tables.spark, winners(landing).schema))
 
 
@@ -54,14 +56,28 @@ def keep_replication_pairs(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -
         tables.stream("wh_orders", pace.files_per_batch),
         tables.stream("an_orders", pace.files_per_batch),
     )
-    events = StoredTable(out / "replication_events", ["start_date"])
-    pairs = StoredTable(out / "replication_pairs", ["start_date"])
+    no_events = no_rows(tables.spark, landing.schema)
+    event_table, pair_table = (
+        StoredTable(out / name, ["start_date"]) for name in ("replication_events", "replication_pairs")
+    )
+    events = BatchLog(event_table, landing.columns, lambda rows: rows.distinct(), pace.fold_after)
+    pairs = BatchLog(pair_table, _LOAD, _earliest_copy_wins, pace.fold_after)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        events.add(batch.distinct(), batch_id)
+        known = events.read_or(no_events)
+        if pair_table.exists():
+            days = [day for (day,) in batch.select("start_date").distinct().collect()]
+            known = known.where(F.col("start_date").isin(days))
+            versions = batch.select(LINE_VERSION).distinct()
+            known = lookup(known, versions, LINE_VERSION, "happened_at", "semi")
+        pairs.add(replication.match_loads(known), batch_id)
+
+    run_stream(landing, "append", store, pair_table, pace)
+    return pairs.read_or(replication.match_loads(no_events))
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        known = events.upsert(batch.distinct(), batch.columns).read_last_write()
-        if pairs.exists():
-            known = lookup(known, batch.select(LINE_VERSION).distinct(), LINE_VERSION, "semi")
-        pairs.upsert(replication.match_loads(known), [*LINE_VERSION, "loaded_at"])
 
-    run_stream(landing, "append", store, pairs, pace)
-    return pairs.read_or(replication.match_loads(no_rows(tables.spark, landing.schema)))
+def _earliest_copy_wins(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(_LOAD).agg(
+        F.min("synced_at").alias("synced_at"), F.bool_or("copied_in_time").alias("copied_in_time")
+    )

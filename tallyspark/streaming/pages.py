@@ -12,6 +12,7 @@ from tallyspark.operators.paging import PAGE, last_fetches
 from tallyspark.sinks.folder import Folder
 from tallyspark.sinks.table import StoredTable, no_rows
 from tallyspark.sources.tables import Tables
+from tallyspark.streaming.batch_log import BatchLog
 from tallyspark.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -19,12 +20,13 @@ def keep_page_facts(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> DataF
     """Maintain `page_facts`: what the last fetch of every page contributes to a count."""
     calls = tables.stream("api_pages", pace.files_per_batch)
     table = StoredTable(out / PAGE_FACTS, ["sale_date"])
+    pages = BatchLog(table, PAGE, _later_fetch_wins, pace.fold_after)
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(counted_pages(batch), PAGE, _later_fetch_wins)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        pages.add(counted_pages(batch), batch_id)
 
     run_stream(calls, "append", store, table, pace)
-    return table.read() if table.exists() else counted_pages(no_rows(tables.spark, calls.schema))
+    return pages.read_or(counted_pages(no_rows(tables.spark, calls.schema)))
 
 
 def with_stored_page_facts(tables: Tables, out: Folder) -> Tables:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -19,14 +20,19 @@ class Pace:
         interval: Keep running and look for new files this often, such as "5 minutes". Without it,
             the stream works off what has landed and then stops.
         files_per_batch: The most files of each table that go into one batch.
+        fold_after: How many batches a result with a row per order or page appends before it
+            rewrites the days that they touched.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    fold_after: int = 100
 
 
 CATCH_UP = Pace()
 
+TICK_SECONDS = 5
+
 
 def run_stream(
     rows: DataFrame,
@@ -35,6 +41,7 @@ def run_stream(
     table: StoredTable,
     pace: Pace,
     settings: Mapping[str, str] | None = None,
+    on_tick: Callable[[], object] = lambda: None,
 ) -> None:
     """Hand every batch to `store_batch`, resuming from a checkpoint in the table's folder.
 
@@ -43,26 +50,37 @@ def run_stream(
 
     Args:
         settings: Spark settings for this stream alone, which copies the session as it starts.
+        on_tick: Called every few seconds while the stream runs, with or without new files, and once
+            when it has ended. It never runs while a batch is being stored.
     """
+    writing = threading.Lock()
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with writing:
+            store_batch(batch, batch_id)
 
     def store_once_computed(batch: DataFrame, batch_id: int) -> None:
         # Computing a stateful batch is what updates the state, so that must happen exactly once.
         batch.persist().count()
         try:
-            store_batch(batch, batch_id)
+            store(batch, batch_id)
         finally:
             batch.unpersist()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(output_mode)
-        .foreachBatch(store_batch if output_mode == "append" else store_once_computed)
+        .foreachBatch(store if output_mode == "append" else store_once_computed)
         .option("checkpointLocation", (table.folder / "_checkpoint").path)
         .trigger(**trigger)
     )
     with session_settings(rows.sparkSession, settings or {}):
         query = writer.start()
     try:
-        query.awaitTermination()
+        has_ended = False
+        while not has_ended:
+            has_ended = query.awaitTermination(TICK_SECONDS)
+            with writing:
+                on_tick()
     finally:
         query.stop()

@@ -7,6 +7,7 @@ than increments, so replaying one does no harm.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -48,26 +49,34 @@ def keep_daily_revenue(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -> Da
     return table.read_or(no_rows(tables.spark, sums.schema))
 
 
-def keep_feed_states(tables: Tables, end: date, out: Folder, pace: Pace = CATCH_UP) -> DataFrame:
+def keep_feed_states(
+    tables: Tables, end: date | Callable[[], date], out: Folder, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Maintain `feed_states`: how long each active tenant's feeds had been silent on `end`.
 
-    The stream may be resumed with a later `end`.
+    The stream may be resumed with a later `end`. One that keeps running should be given a function
+    that tells the day; the states then follow it even if no file lands.
     """
-    days = freshness.delivery_days(tables.stream("dispute_events", pace.files_per_batch), end)
-    deliveries, states = StoredTable(out / "deliveries"), StoredTable(out / "feed_states")
+    current_end = end if callable(end) else lambda: end
+    landing = tables.stream("dispute_events", pace.files_per_batch)
+    days = freshness.delivery_days(landing, current_end())
+    states, table = StoredTable(out / "feed_states"), StoredTable(out / "deliveries")
+    deliveries = BatchLog(table, days.columns, lambda rows: rows.distinct(), pace.fold_after)
 
     def refresh_states() -> None:
-        known = deliveries.read_or(no_rows(tables.spark, days.schema))
-        states.replace(freshness.silence_states(tables["tenants"], known, end), end.isoformat())
+        known, day = deliveries.read_or(no_rows(tables.spark, days.schema)), current_end()
+        states.replace(freshness.silence_states(tables["tenants"], known, day), day.isoformat())
 
-    def store(all_days: DataFrame, _batch_id: int) -> None:
-        deliveries.replace(all_days)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        deliveries.add(changed.distinct(), batch_id)
         refresh_states()
 
-    run_stream(days, "complete", store, states, pace)
-    # Without new files there is no batch, and that is just when the feeds are falling silent.
-    if states.progress() != end.isoformat():
-        refresh_states()
+    def follow_the_calendar() -> None:
+        # Without new files there is no batch, and that is just when the feeds are falling silent.
+        if states.progress() != current_end().isoformat():
+            refresh_states()
+
+    run_stream(days, "update", store, states, pace, on_tick=follow_the_calendar)
     return states.read()
 
 

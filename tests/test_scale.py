@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyspark import Scope, Tables
 from tallyspark.operators import (
-    disputes,
     ratio_checks,
     replication,
     sampling,
@@ -16,7 +15,6 @@ from tallyspark.operators import (
     verdict_summaries,
 )
 from tallyspark.operators.checks import full_verdicts, sync_check
-from tallyspark.operators.frames import lookup
 from tallyspark.operators.roster import narrowed_to_systems
 from tallyspark.plans.period import DEFAULT_PERIOD
 from tallyspark.session import session_settings
@@ -39,10 +37,9 @@ from tests.made_up import (
 
 TRAILING = Scope.trailing(TODAY)
 
-# Thresholds so low that a small table is planned, and found skewed, like a huge one.
+# Thresholds so low that a small table is planned like a huge one.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.shuffle.partitions": "64",
     "spark.sql.maxMetadataStringLength": "5000",
@@ -199,29 +196,6 @@ def test_rankings_are_cut_in_every_task_before_they_are_shuffled(sample, plan_of
     assert all(re.search("WindowGroupLimit .* Partial", plan_of(ranking)) for ranking in rankings)
 
 
-def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(spark, plan_of):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
-    assert len(joined.collect()) == 60_000
-    assert "skew=true" in plan_of(joined)
-
-
-def test_an_order_with_a_third_of_all_disputes_is_split_and_forms_no_pairs(spark, plan_of):
-    number = F.col("id")
-    events = spark.range(120_000, numPartitions=8).select(
-        number.alias("dispute_id"),
-        F.when(number % 2 == 0, "alert").otherwise("chargeback").alias("feed"),
-        (number % 3).alias("client_id"),
-        F.when(number % 3 == 0, "hot").otherwise(F.hex(number)).alias("order_id"),
-        F.date_sub(F.lit(DAY), (number % 3).cast("int")).alias("event_date"),
-        F.lit("provider").alias("source"),
-    )
-    matches = disputes.preceding_alerts(events)
-    assert {row.alert_id for row in matches.collect()} == {None, 119_994}
-    assert "skew=true" in plan_of(matches)
-
-
 def test_a_version_with_very_many_loads_and_copies_is_matched_without_pairs(spark):
     seconds = F.col("id")
     events = spark.range(200_000).select(

@@ -8,16 +8,29 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyspark import Tables
+from tallyspark import StoredTable, Tables
 from tallyspark.operators.api_counts import first_answers
 from tallyspark.streaming import orders, pages, sync, totals
+from tallyspark.streaming.batch_log import BatchLog
 from tallyspark.streaming.runner import Pace
 from tests.compare import assert_matches_sql, column_of, rows_of
 from tests.hostile import hostile_tables
-from tests.made_up import DAY, NOON, TODAY, copied, days_ago, drop, land, notice, stored, tenant
-from tests.outputs import stop_at_commit, table_in
-
-FILE_BY_FILE = Pace(files_per_batch=1)
+from tests.made_up import (
+    DAY,
+    NOON,
+    TODAY,
+    call,
+    copied,
+    days_ago,
+    drop,
+    land,
+    notice,
+    stored,
+    tenant,
+)
+from tests.outputs import Stopped, stop_at_commit, table_in
+
+FILE_BY_FILE = Pace(files_per_batch=1, fold_after=2)
 
 
 def keep_drop_winners(tables, out, pace):
@@ -145,3 +158,55 @@ def test_feed_states_move_on_with_the_calendar_without_new_files(make_tables, ou
     assert alert_state(DAY) == [(4, "quiet")]
     assert alert_state(TODAY) == [(0, "fresh")]
     assert alert_state(TODAY + timedelta(days=7)) == [(7, "silent")]
+
+
+def test_a_running_monitor_sees_a_feed_fall_silent(make_tables, out):
+    tables = make_tables(tenants=[tenant()], dispute_events=[notice()])
+    states, seen = StoredTable(out / "feed_states"), []
+
+    def clock():
+        """Three days pass once the feed has been seen fresh, and the test ends once it is not."""
+        if states.exists():
+            seen.extend(column_of(states.read().where("feed = 'alert'"), "freshness"))
+        if "quiet" in seen or len(seen) > 20:
+            raise Stopped
+        return DAY + timedelta(days=3 if "fresh" in seen else 0)
+
+    with pytest.raises(Stopped):
+        totals.keep_feed_states(tables, clock, out, Pace(interval="1 second"))
+    assert seen[-2:] == ["fresh", "quiet"]
+
+
+@pytest.mark.parametrize(
+    "name, outputs",
+    [
+        ("stream_api_counts", ["page_facts"]),
+        ("stream_drop_dedup", ["live_drop_orders"]),
+        ("stream_replication_match", ["replication_events", "replication_pairs"]),
+    ],
+)
+def test_a_one_row_batch_rewrites_no_day(make_tables, out, name, outputs):
+    def rows(*order_ids):
+        calls = [call("idlist", request, {}) for request in order_ids]
+        made = {"order_drops": map(drop, order_ids), "wh_orders": map(stored, order_ids)}
+        return {"api_pages": calls} | {table: list(each) for table, each in made.items()}
+
+    keep, tables = STREAMS[name][0], make_tables(**rows("a", "b", "c"))
+    keep(tables, out, Pace())
+    before = [StoredTable(out / output).current_folders() for output in outputs]
+    land(tables.folder, **rows("late"))
+    keep(tables, out, Pace())
+    assert [StoredTable(out / output).current_folders() for output in outputs] == before
+    assert all(table_in(out / output / "recent").count() == 1 for output in outputs)
+
+
+def test_a_stop_in_the_middle_of_a_fold_loses_and_doubles_nothing(spark, out, monkeypatch):
+    log = BatchLog(StoredTable(out), ["id"], lambda rows: rows.distinct(), fold_after=2)
+    log.add(spark.range(2), 0)
+    log.add(spark.range(1, 3), 1)
+    stop_at_commit(monkeypatch, 2, after=True)
+    with pytest.raises(Stopped):
+        log.add(spark.range(2, 4), 2)
+    assert column_of(log.read_or(spark.range(0)), "id") == [0, 1, 2, 3]
+    log.add(spark.range(2, 4), 2)
+    assert column_of(table_in(out), "id") == [0, 1, 2, 3] and table_in(out / "recent").isEmpty()
