@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyspark.llm.frames import salted_lookup, shuffle_partitions, stored
+from tallyspark.llm.frames import stored
 from tallyspark.llm.kernels import warc_format
 from tallyspark.llm.kernels.arc_format import ArcReader
 from tallyspark.llm.kernels.files import new_file, open_file
-from tallyspark.operators.frames import keep_best
+from tallyspark.operators.frames import keep_best, lookup, shuffle_partitions
 
 # The columns that describe a record, and the WARC fields that they come from.
 _FIELD_COLUMNS = {
@@ -136,7 +136,7 @@ def _originals_by_file(responses: DataFrame, rank: Column) -> DataFrame:
     shared = best.where(F.col("n") > 1).select("payload_digest", F.struct(*pointer).alias("original"))
     entries = F.collect_list(F.struct("record_id", "original"))
     return (
-        salted_lookup(captures, shared, "payload_digest", "record_id", "inner")
+        lookup(captures, shared, ["payload_digest"], "record_id", "inner")
         .where(F.col("record_id") != F.col("original.record_id"))
         .groupBy("path")
         .agg(F.map_from_entries(entries).alias("originals"))

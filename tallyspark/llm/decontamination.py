@@ -25,13 +25,12 @@ from tallyspark.llm.frames import (
     DOCUMENT_KEY_TYPE,
     document_key,
     map_texts,
-    salted_lookup,
     stored,
     with_total_before,
 )
 from tallyspark.llm.kernels.batches import text_chunks
 from tallyspark.llm.kernels.qgram_search import PassageIndex, normalised
-from tallyspark.operators.frames import stack
+from tallyspark.operators.frames import lookup, stack
 
 _FINDS = f"doc {DOCUMENT_KEY_TYPE}, number bigint, edits bigint"
 
@@ -128,7 +127,7 @@ def _quotations(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFr
     found = stack(*finds) if finds else docs.sparkSession.createDataFrame([], _FINDS)
     items_of_passage = uses.join(passages, "passage").select("number", "item_id")
     return (
-        salted_lookup(found, items_of_passage, "number", "doc", "inner")
+        lookup(found, items_of_passage, ["number"], "doc", "inner")
         .groupBy("doc", "item_id")
         .agg(F.count_distinct("number").alias("n_passages"), F.min("edits").alias("fewest_edits"))
     )

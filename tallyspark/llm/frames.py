@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.kernels.batches import text_chunks
-from tallyspark.operators.frames import allows_broadcasts
+from tallyspark.operators.frames import allows_broadcasts, lookup
 from tallyspark.session import session_settings
 from tallyspark.sinks.folder import materialize
 
@@ -28,10 +28,6 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def document_key(docs: DataFrame) -> Column:
     """What tells documents apart although ids may be null or shared. Repeated rows have one key."""
     return F.struct(
@@ -39,22 +35,8 @@ def document_key(docs: DataFrame) -> Column:
     )
 
 
-def salted_lookup(
-    rows: DataFrame, values: DataFrame, key: str, spread_by: str, how: str = "left"
-) -> DataFrame:
-    """Join rows, any share of which may have one key, to values with one row per key.
-
-    A key's rows are dealt over all partitions by a hash of `spread_by`, and its value is copied once
-    for each salt that occurs with it. A struct key matches on null fields too.
-    """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows)))
-    salted = rows.withColumn("salt", salt.cast("int"))
-    copies = salted.select(key, "salt").distinct().join(values, key)
-    return salted.join(copies, [key, "salt"], how).drop("salt")
-
-
 def with_settings(rows: DataFrame, settings: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """The same left join for values that tend to be few, such as one for each source or host.
+    """A salted `lookup` of values that tend to be few, such as one for each source or host.
 
     If they measure small, they are broadcast, and the rows with their texts are not shuffled at all.
     """
@@ -62,7 +44,7 @@ def with_settings(rows: DataFrame, settings: DataFrame, key: str, spread_by: str
     (size,) = settings.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
     if allows_broadcasts(rows.sparkSession) and size <= MOST_BROADCAST_BYTES:
         return rows.join(F.broadcast(settings), key, "left")
-    return salted_lookup(rows, settings, key, spread_by)
+    return lookup(rows, settings, [key], spread_by)
 
 
 def with_total_before(rows: DataFrame, order: Column, amount: Column, name: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Extract the main text of web pages with a wrapper that is induced for each host.
 
 1. Every page is reduced to its layout and to a fingerprint of the text in each node.
-2. A host's commonest layout becomes its wrapper, and the wrapper's nodes are its slots.
-3. All pages of the host are aligned with it by simple tree matching. A slot whose text stays the
-   same while the articles change, or rotates among a few texts, is template. The others vary.
-4. A page's text is what it has in varying slots and in nodes that the wrapper does not know.
+2. A host's commonest layout becomes its wrapper, and all its pages are aligned with that by simple
+   tree matching. The wrapper's nodes, and the optional parts that hang from them, are the slots.
+3. A slot whose text stays the same while the articles change, or rotates among a few texts, is
+   template. The others vary.
+4. A page's text is what it has in varying slots.
 
 Reader comments and adverts vary as much as articles do, and a host's only page has nothing to be
 compared with. So varying text is also left out where the markup declares it furniture, where it is
@@ -38,6 +39,10 @@ ARTICLES_PER_TEMPLATE_TEXT = 2
 # Inside a marked article, only a slot with one single text beside this many articles is template.
 ARTICLES_PER_CONSTANT = 3
 
+# A slot on a smaller share of a host's pages is no part of its template. This also bounds the
+# template, at a thousand times the nodes of the average page.
+TEMPLATE_SHARE = 0.001
+
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 _REMEMBERED_ALIGNMENTS = 256
 
@@ -48,25 +53,30 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     hosted = _sources(pages).where(F.col("host").isNotNull()).select("host", "page", "text")
     outlines = stored(map_texts(hosted, _outlines, outline_types))
     layouts = outlines.groupBy("host", F.col("layout").alias("wrapper")).count()
-    wrappers = keep_best(layouts, ["host"], ["count", "wrapper"], ["wrapper"])
+    host_pages = F.sum("count").alias("host_pages")
+    wrappers = keep_best(layouts, ["host"], ["count", "wrapper"], ["wrapper"], host_pages)
 
     filled = with_settings(outlines, wrappers, "host", "page").mapInArrow(
-        _filled_slots, "host string, article bigint, slots map<int, bigint>"
+        _filled_slots, "host string, host_pages bigint, article bigint, slots map<bigint, bigint>"
     )
     slots = (
-        filled.select("host", "article", F.explode("slots").alias("slot", "text"))
+        filled.select("*", F.explode("slots").alias("slot", "text"))
         .groupBy("host", "slot")
-        .agg(F.count_distinct("text").alias("texts"), F.count_distinct("article").alias("articles"))
+        .agg(
+            F.count_distinct("text").alias("texts"),
+            F.count_distinct("article").alias("articles"),
+            (F.count("*") / F.max("host_pages")).alias("share"),
+        )
+        .where(F.col("share") >= TEMPLATE_SHARE)
     )
     texts, articles, slot = F.col("texts"), F.col("articles"), F.col("slot")
     rotates = articles >= ARTICLES_PER_TEMPLATE_TEXT * texts
     is_constant = (texts == 1) & (articles >= ARTICLES_PER_CONSTANT)
-    # A host has no more slots than one of its pages has nodes.
     templates = slots.groupBy("host").agg(
         F.collect_list(F.when(rotates, slot)).alias("rotating"),
         F.collect_list(F.when(is_constant, slot)).alias("constant"),
     )
-    return wrappers.join(templates, "host")
+    return wrappers.drop("host_pages").join(templates, "host")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -120,26 +130,25 @@ def _outlines(chunk: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _filled_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    align = functools.lru_cache(_REMEMBERED_ALIGNMENTS)(dom.align)
+    slots_of = functools.lru_cache(_REMEMBERED_ALIGNMENTS)(dom.slots)
 
     def fill(layout: str, wrapper: str, texts: list[int | None]) -> list[tuple[int, int]]:
-        slots = align(layout, wrapper).items()
-        return [(slot, texts[node]) for node, slot in slots if texts[node] is not None]
+        return [pair for pair in zip(slots_of(layout, wrapper), texts) if pair[1] is not None]
 
     for batch in batches:
         filled = [fill(**row) for row in batch.select(["layout", "wrapper", "texts"]).to_pylist()]
-        slots = pa.array(filled, pa.map_(pa.int32(), pa.int64()))
-        yield batch.select(["host", "article"]).append_column("slots", slots)
+        slots = pa.array(filled, pa.map_(pa.int64(), pa.int64()))
+        yield batch.select(["host", "host_pages", "article"]).append_column("slots", slots)
 
 
 def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    align = functools.lru_cache(_REMEMBERED_ALIGNMENTS)(dom.align)
+    slots_of = functools.lru_cache(_REMEMBERED_ALIGNMENTS)(dom.slots)
     for chunk in text_chunks(batches):
         texts, cut = [], []
         for row in chunk.select(["text", "wrapper", "rotating", "constant"]).to_pylist():
             page = dom.Page(row["text"])
-            slots = align(page.layout(), row["wrapper"]) if row["wrapper"] else {}
-            template = {node for node, slot in slots.items() if _is_template(page, node, slot, row)}
+            slots = enumerate(slots_of(page.layout(), row["wrapper"]) if row["wrapper"] else ())
+            template = {node for node, slot in slots if _is_template(page, node, slot, row)}
             varying = [block for block in page.blocks if block.node not in template]
             texts.append(" ".join(block.text for block in _article_among(varying, page.zones)))
             cut.append(len(page.blocks) - len(varying))

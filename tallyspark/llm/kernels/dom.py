@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
@@ -182,6 +183,19 @@ def align(layout: str, wrapper: str) -> dict[int, int]:
     return dict(match(0, 0))
 
 
+def slots(layout: str, wrapper: str) -> list[int]:
+    """The slot of each node: its match in the wrapper or, for an optional part that the wrapper
+    lacks, a negative number that is the same on every page with such a part in that place."""
+    matched, (labels, children) = align(layout, wrapper), _tree(layout)
+    for parent, nodes in enumerate(children):
+        seen: Counter[str] = Counter()
+        for node in (node for node in nodes if node not in matched):
+            seen[labels[node]] += 1
+            place = f"{matched[parent]} {seen[labels[node]]} {labels[node]}"
+            matched[node] = -1 - zlib.crc32(place.encode())
+    return [matched[node] for node in range(len(labels))]
+
+
 def _tree(layout: str) -> tuple[list[str], list[list[int]]]:
     nodes = [line.split(" ", 1) for line in layout.split("\n")]
     children: list[list[int]] = [[] for _ in nodes]

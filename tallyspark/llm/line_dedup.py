@@ -29,9 +29,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.frames import document_key, salted_lookup, stored
+from tallyspark.llm.frames import document_key, stored
 from tallyspark.llm.hash_tables import dense_array, sieve
-from tallyspark.operators.frames import stack
+from tallyspark.operators.frames import lookup, stack
 
 # A token is a word's hash below its level, which is three times the binary logarithm of its count.
 _HASH_BITS = 56
@@ -103,7 +103,7 @@ def _later_matches(texts: DataFrame, join: LineJoin) -> DataFrame:
         .drop("count")
     )
     occurrences = sieve(lines.select("set_id", "place"), repeats, "set_id")
-    later_copies = salted_lookup(occurrences, repeats, "set_id", "place", "inner").where(
+    later_copies = lookup(occurrences, repeats, ["set_id"], "place", "inner").where(
         F.col("place") > F.col("first")
     )
 

@@ -30,11 +30,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.frames import DOCUMENT_KEY_TYPE, document_key, map_texts, salted_lookup, stored
+from tallyspark.llm.frames import DOCUMENT_KEY_TYPE, document_key, map_texts, stored
 from tallyspark.llm.hash_tables import sieve
 from tallyspark.llm.kernels import similarity
 from tallyspark.llm.kernels.arrays import bounds_of, ranges, run_bounds, weighed_slices
 from tallyspark.llm.kernels.batches import binaries, bytes_and_bounds, each_group, whole_groups
+from tallyspark.operators.frames import lookup
 from tallyspark.operators.graph import connected_components
 
 _PAIRS_AT_A_TIME = 1 << 16
@@ -105,7 +106,7 @@ def _classified(docs: DataFrame, join: Join) -> DataFrame:
         .withColumn("text_no", F.monotonically_increasing_id())
     )
     links = stored(_links(stored(_candidates(texts, join)), texts, keyed, join))
-    return salted_lookup(signed.select("doc", "digest"), _classes(texts, links), "digest", "doc").select(
+    return lookup(signed.select("doc", "digest"), _classes(texts, links), ["digest"], "doc").select(
         "doc", F.coalesce("leader", "doc").alias("leader"), F.zeroifnull("n_links").alias("n_links")
     )
 
@@ -126,7 +127,7 @@ def _candidates(texts: DataFrame, join: Join) -> DataFrame:
         .agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
         .where(F.col("size") > 1)
     )
-    members = salted_lookup(sieve(banded, buckets, "bucket"), buckets, "bucket", "text_no", "inner")
+    members = lookup(sieve(banded, buckets, "bucket"), buckets, ["bucket"], "text_no", "inner")
     tiled = (
         members.join(texts.select("text_no", "signature"), "text_no")
         .withColumn("block", F.pmod(F.xxhash64("bucket", "text_no"), F.col("blocks")))
@@ -182,7 +183,7 @@ def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
         .where(F.col("n_links") > 0)
     )
     leaders = labelled.groupBy("component").agg(F.min("first")["doc"].alias("leader"))
-    return salted_lookup(labelled, leaders, "component", "digest").select("digest", "leader", "n_links")
+    return lookup(labelled, leaders, ["component"], "digest").select("digest", "leader", "n_links")
 
 
 def _signed(chunk: pa.RecordBatch, join: Join) -> pa.RecordBatch:

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.logic import once
 from tallyspark.llm import checksums
 
 MIN_SCORE = 50
@@ -143,12 +144,12 @@ def mask_personal_data(
             rest = F.substr(text, F.element_at(reached, -1) + 1)
             return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-        return _let(_running(F.array_prepend(spans["end"], 0), F.greatest), pieces)
+        return once(_running(F.array_prepend(spans["end"], 0), F.greatest), pieces)
 
     by_start = F.array_sort(
         _spans(text, recognizers, min_score), lambda one, other: one["start"] - other["start"]
     )
-    return docs.withColumn("text", _let(by_start, masked))
+    return docs.withColumn("text", once(by_start, masked))
 
 
 def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: int) -> Column:
@@ -162,7 +163,7 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: int) -> C
         ]
         return F.filter(F.concat(*found), lambda span: span["score"] >= min_score)
 
-    return _let(F.array(*(text.rlike(clue) for clue in clues)), of_all_kinds)
+    return once(F.array(*(text.rlike(clue) for clue in clues)), of_all_kinds)
 
 
 def _scored_matches(text: Column, recognizer: Recognizer) -> Column:
@@ -191,7 +192,7 @@ def _scored_matches(text: Column, recognizer: Recognizer) -> Column:
 
     matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
     gaps = F.split(text, recognizer.pattern)
-    return _let(F.struct(matches.alias("matches"), gaps.alias("gaps")), spans).cast(_SPANS_TYPE)
+    return once(F.struct(matches.alias("matches"), gaps.alias("gaps")), spans).cast(_SPANS_TYPE)
 
 
 def _mentions(context: Column, words: Sequence[str]) -> Column:
@@ -201,11 +202,6 @@ def _mentions(context: Column, words: Sequence[str]) -> Column:
     return context.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})").cast("int")
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, and not anew for each element of a loop."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running totals under an operation for which 0 is neutral, by doubling: n log n steps."""
 
@@ -218,4 +214,4 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     def scan(start: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widen)
 
-    return _let(values, scan)
+    return once(values, scan)

@@ -23,15 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm import quantile_sketch
-from tallyspark.llm.frames import (
-    DOCUMENT_KEY_TYPE,
-    document_key,
-    map_texts,
-    salted_lookup,
-    stored,
-    with_settings,
-)
+from tallyspark.llm.frames import DOCUMENT_KEY_TYPE, document_key, map_texts, stored, with_settings
 from tallyspark.llm.kernels.text_counts import COUNTS, count_texts
+from tallyspark.operators.frames import lookup
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -116,7 +110,7 @@ def thresholds(sketches: DataFrame, rules: Rules = Rules()) -> DataFrame:
     of_group = _fences(sketches, ["group", "language"], rules).withColumn("fences", trusted)
     of_language = _fences(sketches, ["language"], rules).select("language", trusted.alias("wider"))
     of_corpus = stored(_fences(sketches, [], rules).select("fences")).scalar()
-    return salted_lookup(stored(of_group), of_language, "language", "group").select(
+    return lookup(stored(of_group), of_language, ["language"], "group").select(
         "group", F.coalesce("fences", "wider", of_corpus).alias("fences")
     )
 

@@ -30,12 +30,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.frames import DOCUMENT_KEY_TYPE, document_key, map_texts, salted_lookup, stored
+from tallyspark.llm.frames import DOCUMENT_KEY_TYPE, document_key, map_texts, stored
 from tallyspark.llm.hash_tables import sieve
 from tallyspark.llm.kernels.arrays import bounds_of, covered, owners_of, ranges, run_bounds
 from tallyspark.llm.kernels.batches import whole_groups
 from tallyspark.llm.kernels.fm_index import FMIndex
 from tallyspark.llm.kernels.words import Words, run_hashes
+from tallyspark.operators.frames import lookup
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def _repeats(texts: DataFrame, passages: Passages, seed_words: int) -> DataFrame
     if seed_words == window or crowded.isEmpty():
         matches = _search_shards(cut, window)
     else:
-        marked = salted_lookup(stored(cut), crowded, "anchor", "piece")
+        marked = lookup(stored(cut), crowded, ["anchor"], "piece")
         matches = _search_shards(marked.where(F.isnull("count")), window).unionByName(
             _search_by_window(marked.where(F.isnotnull("count")), passages)
         )
@@ -92,7 +93,7 @@ def _repeats(texts: DataFrame, passages: Passages, seed_words: int) -> DataFrame
     )
     placed = places.select(F.struct("anchor", "piece").alias("content"), "doc", "start")
     return (
-        salted_lookup(placed, found, "content", "doc", "inner")
+        lookup(placed, found, ["content"], "doc", "inner")
         .select("doc", "first_id", F.col("start").alias("offset"), F.inline("matches"))
         .where(F.col("is_later") == (F.col("doc.doc_id") > F.col("first_id")))
         .select("doc", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end")))
@@ -114,7 +115,7 @@ def _shared_places(texts: DataFrame, window: int, seed_words: int) -> DataFrame:
         .where("is_shared")
         .select("anchor")
     )
-    return stored(salted_lookup(sieve(places, shared, "anchor"), shared, "anchor", "doc", "inner"))
+    return stored(lookup(sieve(places, shared, "anchor"), shared, ["anchor"], "doc", "inner"))
 
 
 def _cut_out(texts: DataFrame, pieces: DataFrame) -> DataFrame:
