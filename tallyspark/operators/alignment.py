@@ -70,7 +70,8 @@ def _api_counts(tables: Tables, scope: Scope) -> DataFrame:
     if PAGE_FACTS in tables.overrides:
         pages = tables[PAGE_FACTS].where(in_scope)
     else:
-        pages = api_counts.counted_pages(tables["api_pages"].where(in_scope), systems)
+        calls = tables["api_pages"].where(in_scope & F.col("attempt").between(0, scope.retries))
+        pages = api_counts.parsed_once(calls, systems)
     counts = api_counts.first_answers(pages, systems, scope.retries)
     return counts.select(*SYSTEM_DAY, "api_count", "api_total")
 

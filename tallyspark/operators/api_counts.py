@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.sql_text import columns, one_of, per_system
 from tallyspark.operators.paging import ATTEMPT, page_facts, walk_requests
 from tallyspark.scope import DEFAULT_RETRIES, FLAGGED, IDLIST, NESTED, SYSTEMS, TOTALS
+from tallyspark.sinks.folder import materialize
 from tallyspark.sources.api_bodies import APIS, ID_LIST_CAP
 from tallyspark.sources.schemas import SYSTEM_DAY
 
@@ -33,6 +34,12 @@ def counted_pages(calls: DataFrame, systems: Sequence[str] = SYSTEMS, **extra: s
     return page_facts(needed, systems, **extra).drop("fetches")
 
 
+def parsed_once(calls: DataFrame, systems: Sequence[str] = SYSTEMS) -> DataFrame:
+    """`counted_pages`, stored if the id lists' count is going to read them more than once."""
+    pages = counted_pages(calls, systems)
+    return materialize(pages) if IDLIST in systems else pages
+
+
 def attempt_counts(
     pages: DataFrame, systems: Sequence[str] = SYSTEMS, id_cap: int = ID_LIST_CAP
 ) -> DataFrame:
@@ -55,7 +62,7 @@ def attempt_counts(
     )
     attempts = requests.groupBy(ATTEMPT).agg(*figures)
     if IDLIST in systems:
-        attempts = attempts.join(_distinct_half_day_ids(pages), ATTEMPT, "left")
+        attempts = attempts.join(_distinct_half_day_ids(pages, id_cap), ATTEMPT, "left")
 
     counts = {
         IDLIST: f"""
@@ -107,7 +114,7 @@ def daily_counts(
     calls: DataFrame, systems: Sequence[str] = SYSTEMS, retries: int = DEFAULT_RETRIES
 ) -> DataFrame:
     """`first_answers`, straight from the landed calls."""
-    return first_answers(counted_pages(calls, systems), systems, retries)
+    return first_answers(parsed_once(calls, systems), systems, retries)
 
 
 def first_answers(
@@ -142,9 +149,13 @@ def _of_request(request: str, column: str) -> str:
 
 
 def _attempts_of(calls: DataFrame, system: str, id_cap: int = ID_LIST_CAP) -> DataFrame:
-    return attempt_counts(counted_pages(calls, [system]), [system], id_cap)
+    return attempt_counts(parsed_once(calls, [system]), [system], id_cap)
 
 
-def _distinct_half_day_ids(pages: DataFrame) -> DataFrame:
-    ids = pages.selectExpr(*ATTEMPT, "explode(half_day_ids) AS order_id")
+def _distinct_half_day_ids(pages: DataFrame, id_cap: int) -> DataFrame:
+    """Only the halves of a day whose full list hit the cap are exploded."""
+    full_lists = pages.where(f"crm_name = '{IDLIST}' AND request = 'FULL'").groupBy(ATTEMPT)
+    split = full_lists.agg(F.sum("entries").alias("listed")).where(F.col("listed") >= id_cap)
+    halves = pages.where(_IS_HALF_DAY).join(split, ATTEMPT, "semi")
+    ids = halves.selectExpr(*ATTEMPT, "explode(half_day_ids) AS order_id")
     return ids.groupBy(ATTEMPT).agg(*columns(distinct_ids="count(DISTINCT order_id)"))

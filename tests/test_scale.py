@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import Scope, Tables
 from tallyspark.operators import (
+    api_counts,
     ratio_checks,
     replication,
     sampling,
@@ -18,6 +19,7 @@ from tallyspark.operators.checks import full_verdicts, sync_check
 from tallyspark.operators.roster import narrowed_to_systems
 from tallyspark.plans.period import DEFAULT_PERIOD
 from tallyspark.session import session_settings
+from tallyspark.sinks.folder import materialize
 from tallyspark.sources.schemas import ORDER
 from tallyspark.sources.tables import read_catalog_table
 from tests.compare import rows_of
@@ -63,6 +65,14 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def stored_pages(monkeypatch):
+    """The DataFrames of page facts that a run stores before its main plan."""
+    frames = []
+    monkeypatch.setattr(api_counts, "materialize", lambda rows: frames.append(rows) or materialize(rows))
+    return frames
+
+
 def scans_of(plan: str, table: str) -> list[str]:
     return re.findall(rf"/{table}\.parquet\].*PushedFilters: (.*)", plan)
 
@@ -97,10 +107,10 @@ def shuffled_rows(frame) -> int:
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
 
 
-def test_each_body_is_parsed_by_one_scan(sample):
-    nodes = executed_nodes(full_verdicts(sample, TRAILING))
-    scans = [node.simpleString(500) for node in nodes if node.nodeName().startswith("Scan")]
-    assert sum("api_pages.parquet" in scan for scan in scans) == 1
+def test_each_body_is_parsed_by_one_scan(sample, plan_of, stored_pages):
+    plan = plan_of(full_verdicts(sample, TRAILING))
+    (pages,) = stored_pages
+    assert len(scans_of(plan_of(pages), "api_pages")) == 1 and not scans_of(plan, "api_pages")
 
 
 def test_old_orders_add_almost_no_shuffled_rows_to_a_one_day_run(make_tables, spark):
@@ -133,8 +143,8 @@ def test_a_one_day_ratio_check_keeps_no_old_transaction_times(make_tables, monke
     assert kept[0].select(F.explode("created")).count() == 3
 
 
-def test_the_days_and_a_single_tenant_reach_the_scans(sample, plan_of):
-    plan = plan_of(full_verdicts(sample, replace(TRAILING, tenant=7)))
+def test_the_days_and_a_single_tenant_reach_the_scans(sample, plan_of, stored_pages):
+    plan = plan_of(full_verdicts(sample, replace(TRAILING, tenant=7))) + plan_of(*stored_pages)
     assert all("EqualTo(client_id,7)" in scan for scan in scans_of(plan, r"\w+"))
     for table in ("api_pages", "order_drops", "wh_transactions", "an_orders", "an_enriched"):
         assert all(",2025-03-02" in scan for scan in scans_of(plan, table))
@@ -161,8 +171,9 @@ def test_tables_bucketed_by_order_are_verified_without_shuffling_them(hostile, p
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-def test_no_body_is_shuffled_to_count_it(spark, data_root, capsys, size):
+def test_no_body_is_shuffled_to_count_it(spark, data_root, capsys, size, stored_pages):
     full_verdicts(Tables(spark, str(data_root / size)), TRAILING).explain("formatted")
+    stored_pages[0].explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
     assert shuffled and not any("body#" in columns for columns in shuffled)
 
