@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.sql_text import columns, one_of, per_system
+from tallyspark.operators.frames import lookup
 from tallyspark.operators.paging import ATTEMPT, page_facts, walk_requests
 from tallyspark.scope import DEFAULT_RETRIES, FLAGGED, IDLIST, NESTED, SYSTEMS, TOTALS
 from tallyspark.sinks.folder import materialize
@@ -156,6 +157,6 @@ def _distinct_half_day_ids(pages: DataFrame, id_cap: int) -> DataFrame:
     """Only the halves of a day whose full list hit the cap are exploded."""
     full_lists = pages.where(f"crm_name = '{IDLIST}' AND request = 'FULL'").groupBy(ATTEMPT)
     split = full_lists.agg(F.sum("entries").alias("listed")).where(F.col("listed") >= id_cap)
-    halves = pages.where(_IS_HALF_DAY).join(split, ATTEMPT, "semi")
+    halves = lookup(pages.where(_IS_HALF_DAY), split, ATTEMPT, "fetch_id", "semi")
     ids = halves.selectExpr(*ATTEMPT, "explode(half_day_ids) AS order_id")
     return ids.groupBy(ATTEMPT).agg(*columns(distinct_ids="count(DISTINCT order_id)"))
