@@ -35,16 +35,16 @@ def document_key(docs: DataFrame) -> Column:
     )
 
 
-def with_settings(rows: DataFrame, settings: DataFrame, key: str, spread_by: str) -> DataFrame:
+def lookup_few(rows: DataFrame, values: DataFrame, key: str, spread_by: str) -> DataFrame:
     """A salted `lookup` of values that tend to be few, such as one for each source or host.
 
-    If they measure small, they are broadcast, and the rows with their texts are not shuffled at all.
+    If they measure small they are broadcast, and the rows with their texts are not shuffled at all.
     """
-    settings = stored(settings)
-    (size,) = settings.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    values = stored(values)
+    (size,) = values.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
     if allows_broadcasts(rows.sparkSession) and size <= MOST_BROADCAST_BYTES:
-        return rows.join(F.broadcast(settings), key, "left")
-    return lookup(rows, settings, [key], spread_by)
+        return rows.join(F.broadcast(values), key, "left")
+    return lookup(rows, values, [key], spread_by)
 
 
 def with_total_before(rows: DataFrame, order: Column, amount: Column, name: str) -> DataFrame:

@@ -37,13 +37,23 @@ def dense_array(entries: DataFrame, size: int) -> Column:
     return stored(parts.join(filled, "part", "left").agg(F.flatten(in_order["values"]))).scalar()
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose key is wanted and a few others, without a shuffle, to thin out a join's input.
+def might_be_in(wanted: DataFrame, key: str) -> Column:
+    """True for every row whose key is wanted, and for a few others.
 
-    This is a Bloom filter with one hash. Beyond its largest size it only lets more rows through.
+    This is a Bloom filter with two bits in one word. Beyond its largest size it only errs more often.
     """
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(F.xxhash64(key), shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
     size = min(wanted.count() // 4 + 1, _MOST_SIEVE_WORDS)
-    slot = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(size)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), 64).cast("int"))
-    words = dense_array(wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("value")), size)
-    return rows.where(words[slot].bitwiseAND(bit) != 0)
+    slot = F.pmod(F.shiftright(F.xxhash64(key), 12), F.lit(size)).cast("int")
+    bits = bit(0).bitwiseOR(bit(6))
+    words = dense_array(wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("value")), size)
+    return words[slot].bitwiseAND(bits) == bits
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Thin out a join's input, without a shuffle and without losing a row that has a partner."""
+    return rows.where(might_be_in(wanted, key))

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.frames import map_texts, stored, with_settings
+from tallyspark.llm.frames import lookup_few, map_texts, stored
 from tallyspark.llm.kernels import dom
 from tallyspark.llm.kernels.batches import text_chunks
 from tallyspark.operators.frames import keep_best
@@ -56,7 +56,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     host_pages = F.sum("count").alias("host_pages")
     wrappers = keep_best(layouts, ["host"], ["count", "wrapper"], ["wrapper"], host_pages)
 
-    filled = with_settings(outlines, wrappers, "host", "page").mapInArrow(
+    filled = lookup_few(outlines, wrappers, "host", "page").mapInArrow(
         _filled_slots, "host string, host_pages bigint, article bigint, slots map<bigint, bigint>"
     )
     slots = (
@@ -86,7 +86,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Pass `wrappers` to apply those of an earlier crawl instead of inducing new ones.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    return with_settings(_sources(pages), wrappers, "host", "page").mapInArrow(
+    return lookup_few(_sources(pages), wrappers, "host", "page").mapInArrow(
         _main_texts, "page_id bigint, url string, text string, n_template_blocks bigint"
     )
 

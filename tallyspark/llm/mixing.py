@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.frames import WORD, stored, with_settings, with_total_before
+from tallyspark.llm.frames import WORD, lookup_few, stored, with_total_before
 
 # A source's documents are dealt at random into this many lots, which are drawn whole. It thus
 # misses its target by less than its smallest lot left over: one document, or a thousandth of it.
@@ -122,7 +122,7 @@ def _with_copies(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFra
         "origin", "source_size", "target", epochs.alias("epochs"), drawn.alias("drawn")
     )
     copies = F.col("epochs") + F.array_contains("drawn", F.col("lot")).cast("int")
-    return with_settings(rows, draws, "origin", "row.doc_id").withColumn(
+    return lookup_few(rows, draws, "origin", "row.doc_id").withColumn(
         "copies", F.when(F.col("row.text").rlike(WORD), copies).otherwise(0).cast("int")
     )
 

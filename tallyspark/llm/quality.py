@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm import quantile_sketch
-from tallyspark.llm.frames import DOCUMENT_KEY_TYPE, document_key, map_texts, stored, with_settings
+from tallyspark.llm.frames import DOCUMENT_KEY_TYPE, document_key, lookup_few, map_texts, stored
 from tallyspark.llm.kernels.text_counts import COUNTS, count_texts
 from tallyspark.operators.frames import lookup
 
@@ -159,7 +159,7 @@ def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
     measured = stored(measure(docs))
     fences = thresholds(sketch_signals(measured, rules), rules)
     return (
-        with_settings(measured, fences, "group", "doc")
+        lookup_few(measured, fences, "group", "doc")
         .withColumn("outliers", F.concat_ws(",", *map(name_if_outside, rules.signals)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("outliers") == ""))
     )
