@@ -28,6 +28,7 @@ from tallyspark.llm.frames import (
     stored,
     with_total_before,
 )
+from tallyspark.llm.hash_tables import without
 from tallyspark.llm.kernels.batches import text_chunks
 from tallyspark.llm.kernels.qgram_search import PassageIndex, normalised
 from tallyspark.operators.frames import lookup, stack
@@ -105,8 +106,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows that quote no item, unchanged."""
-    quoting = stored(_quotations(docs, benchmark, search).select("doc").distinct())
-    return docs.join(quoting, document_key(docs) == quoting["doc"], "left_anti")
+    return without(docs, document_key(docs), _quotations(docs, benchmark, search).select("doc"))
 
 
 def _quotations(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:

@@ -11,6 +11,7 @@ _SLOTS_PER_PART = 4096
 
 # A sieve has 16 bits for each wanted key, but never more than this many words of 64 bits: 32 MiB.
 _MOST_SIEVE_WORDS = 1 << 22
+_MOST_SIEVE_KEYS = 32 * _MOST_SIEVE_WORDS
 
 
 def dense_array(entries: DataFrame, size: int) -> Column:
@@ -40,14 +41,18 @@ def dense_array(entries: DataFrame, size: int) -> Column:
 def might_be_in(wanted: DataFrame, key: str) -> Column:
     """True for every row whose key is wanted, and for a few others.
 
-    This is a Bloom filter with two bits in one word. Beyond its largest size it only errs more often.
+    This is a Bloom filter with two bits in one word. For so many keys that the largest one would be
+    mostly full, it is simply true.
     """
 
     def bit(shift: int) -> Column:
         place = F.shiftright(F.xxhash64(key), shift).bitwiseAND(63).cast("int")
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
-    size = min(wanted.count() // 4 + 1, _MOST_SIEVE_WORDS)
+    keys = wanted.count()
+    if keys > _MOST_SIEVE_KEYS:
+        return F.lit(True)
+    size = min(keys // 4 + 1, _MOST_SIEVE_WORDS)
     slot = F.pmod(F.shiftright(F.xxhash64(key), 12), F.lit(size)).cast("int")
     bits = bit(0).bitwiseOR(bit(6))
     words = dense_array(wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("value")), size)
@@ -57,3 +62,14 @@ def might_be_in(wanted: DataFrame, key: str) -> Column:
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Thin out a join's input, without a shuffle and without losing a row that has a partner."""
     return rows.where(might_be_in(wanted, key))
+
+
+def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows, unchanged, whose key is not in the one column of `unwanted`.
+
+    Rows that a sieve clears pass straight through, so a filter that keeps most texts shuffles few.
+    """
+    keys = stored(unwanted.toDF("key").distinct())
+    keyed, is_suspect = rows.select(key.alias("key"), F.struct("*").alias("row")), might_be_in(keys, "key")
+    acquitted = keyed.where(is_suspect).join(keys, "key", "left_anti")
+    return keyed.where(~is_suspect).unionByName(acquitted).select("row.*")

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.frames import DOCUMENT_KEY_TYPE, document_key, map_texts, stored
-from tallyspark.llm.hash_tables import sieve
+from tallyspark.llm.hash_tables import sieve, without
 from tallyspark.llm.kernels import similarity
 from tallyspark.llm.kernels.arrays import bounds_of, ranges, run_bounds, weighed_slices
 from tallyspark.llm.kernels.batches import binaries, bytes_and_bounds, each_group, whole_groups
@@ -80,10 +80,13 @@ def drop_near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     linked = _classified(docs, join).where(F.col("n_links") > 0)
     rows = stored(linked.groupBy("doc", (F.col("doc") == F.col("leader")).alias("leads")).count())
     is_repeated = F.col("count") > 1
+    single = without(docs, document_key(docs), rows.where(~F.col("leads") | is_repeated).select("doc"))
+    repeated = rows.where(F.col("leads") & is_repeated)
+    if repeated.isEmpty():
+        return single
     keyed = docs.select(document_key(docs).alias("doc"), F.struct("*").alias("row"))
-    single = keyed.join(rows.where(~F.col("leads") | is_repeated), "doc", "left_anti")
-    repeated = keyed.join(stored(rows.where(F.col("leads") & is_repeated)), "doc", "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc"])).select("row.*")
+    one_each = sieve(keyed, repeated, "doc").dropDuplicates(["doc"]).join(repeated, "doc", "semi")
+    return single.union(one_each.select("row.*"))
 
 
 def _classified(docs: DataFrame, join: Join) -> DataFrame:

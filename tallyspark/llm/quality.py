@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm import quantile_sketch
 from tallyspark.llm.frames import DOCUMENT_KEY_TYPE, document_key, lookup_few, map_texts, stored
+from tallyspark.llm.hash_tables import without
 from tallyspark.llm.kernels.text_counts import COUNTS, count_texts
 from tallyspark.operators.frames import lookup
 
@@ -123,9 +124,9 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged."""
-    rejected = stored(_verdicts(docs, rules).where(~F.col("kept")).select("doc", "group").distinct())
-    is_same = (document_key(docs) == rejected["doc"]) & (_group(docs) == rejected["group"])
-    return docs.join(rejected, is_same, "left_anti")
+    rejected = _verdicts(docs, rules).where(~F.col("kept")).select(F.struct("doc", "group"))
+    key = F.struct(document_key(docs).alias("doc"), _group(docs).alias("group"))
+    return without(docs, key, rejected)
 
 
 def _group(docs: DataFrame) -> Column:
