@@ -31,6 +31,7 @@ from tallyspark.llm.kernels import warc_format
 from tallyspark.llm.kernels.arc_format import ArcReader
 from tallyspark.llm.kernels.files import new_file, open_file
 from tallyspark.operators.frames import keep_best, lookup, shuffle_partitions
+from tallyspark.sinks.folder import Folder
 
 # The columns that describe a record, and the WARC fields that they come from.
 _FIELD_COLUMNS = {
@@ -63,7 +64,7 @@ def convert_to_warc(
     min_revisit_bytes: int = 0,
     compression_level: int = 4,
 ) -> DataFrame:
-    """Write a `.warc.gz` into `folder` for the ARC file, plain or gzipped, at each `path`.
+    """Write a `.warc.gz` into a new or empty folder for the ARC file, gzipped or not, at each `path`.
 
     Args:
         rank: Of the responses with one payload, the one for which this is greatest keeps it. It may
@@ -72,7 +73,7 @@ def convert_to_warc(
 
     Returns:
         The new table `folder/manifest`: per file its `path`, `arc_path`, `n_records`, `n_revisits`
-        and `unreadable_bytes`. It is written last, and an existing one is an error.
+        and `unreadable_bytes`. It is written last.
     """
 
     def describe(file: dict) -> Iterator[dict]:
@@ -99,6 +100,8 @@ def convert_to_warc(
             "unreadable_bytes": reader.unreadable_bytes,
         }
 
+    if Folder(arc_files.sparkSession, folder).names():
+        raise FileExistsError(f"{folder} is not empty")
     files = stored(_paths(arc_files))
     responses = _map_files(files, describe, _DESCRIPTION).where(
         (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_revisit_bytes)

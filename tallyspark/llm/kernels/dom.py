@@ -82,7 +82,7 @@ class Page:
 
     def _read(self, source: str) -> None:
         parts = iter(_MARKUP.split(source))
-        self._pending.append(html.unescape(next(parts)))
+        self._pending.append(_decoded(next(parts)))
         in_link = False
         for _, slash, tag, attributes, text in zip(*[parts] * 5):
             tag = tag and tag.lower()
@@ -95,7 +95,7 @@ class Page:
             elif tag and tag not in _WITHOUT_NODE:
                 self._start(tag, attributes)
             if text:
-                text = html.unescape(text)
+                text = _decoded(text)
                 self._pending.append(text)
                 self._link_chars += len(text.strip()) if in_link else 0
         self._finish_block()
@@ -204,6 +204,14 @@ def _tree(layout: str) -> tuple[list[str], list[list[int]]]:
     return [label for _, label in nodes], children
 
 
+def _decoded(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:
+        # A reference with thousands of digits is too long for `int`, and names no character anyway.
+        return html.unescape(re.sub("&#[0-9]{1000,};?", "\N{REPLACEMENT CHARACTER}", text))
+
+
 def _names_and_hiding(attributes: str) -> tuple[str, bool]:
     """An element's class, id and role without their serial numbers, and whether it is hidden."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
