@@ -200,8 +200,9 @@ def test_a_narrowed_run_leaves_the_fleets_reports_alone(run, out, command, narro
         reports = set(out.names()) - {"spot_checks", "tenant_status"}
         return {file for name in reports for file in Path(out.path, name).rglob("*")}
 
-    assert run(command) == FINDINGS
+    run(command)
     before = fleets_files()
+    assert any(file.suffix == ".csv" for file in before)
     assert run(f"{command} {narrowing}") == OK
     assert fleets_files() == before
     assert table_in(out / "spot_checks" / results / "results").count() == 1
