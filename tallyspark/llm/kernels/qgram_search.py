@@ -85,8 +85,8 @@ class PassageIndex:
     def _promising_bands(self, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The passages and first diagonals of the bands that meet the bound, stretch by stretch.
 
-        A stretch is read on for the length of an occurrence, so each one lies whole in some stretch.
-        One with too many hits to hold is halved.
+        A stretch is read on for the length of an occurrence, so each one lies whole in some
+        stretch. One with too many hits to hold is halved.
         """
         overhang = self.longest + int(self.budgets.max())
         stretches = [(start, _STRETCH_CHARS) for start in range(0, len(characters), _STRETCH_CHARS)]
@@ -118,10 +118,16 @@ class PassageIndex:
         self, characters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Edit distances within the bands, starting anywhere: the passage, end and edits of each
-        alignment that keeps to its budget. All bands advance together, a row at a time."""
-        across = np.arange(2 << self.half_band_bits, dtype=np.int32)[:, None]
+        alignment that keeps to its budget. All bands advance together, a row at a time.
+
+        A band begins at a half with a hit, but edits may lead an alignment into the half before.
+        """
+        diagonals = diagonals - (1 << self.half_band_bits)
+        across = np.arange(3 << self.half_band_bits, dtype=np.int32)[:, None]
         lengths = self.lengths[passages]
-        seen = characters.take(diagonals + np.arange(self.longest + len(across))[:, None], mode="clip")
+        seen = characters.take(
+            diagonals + np.arange(self.longest + len(across))[:, None], mode="clip"
+        )
         edits = np.zeros((len(across), len(passages)), dtype=np.int32)
         final = edits.copy()
         for row, wanted in enumerate(self.characters[passages].T):
