@@ -43,7 +43,10 @@ _FIELD_COLUMNS = {
     "refers_to": "WARC-Refers-To",
 }
 _DESCRIPTION = ", ".join(
-    [*(f"{name} string" for name in ("path", *_FIELD_COLUMNS, "http_headers")), "payload_bytes long"]
+    [
+        *(f"{name} string" for name in ("path", *_FIELD_COLUMNS, "http_headers")),
+        "payload_bytes long",
+    ]
 )
 _MANIFEST = "path string, arc_path string, n_records long, n_revisits long, unreadable_bytes long"
 
@@ -53,7 +56,9 @@ _BYTES_PER_BATCH = 1 << 24
 
 def list_archives(spark: SparkSession, folder: str, pattern: str = "*.arc*") -> DataFrame:
     """The `path` of every file at any depth below a folder whose name fits the pattern."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter=pattern
+    )
     return files.load(folder).select("path")
 
 
@@ -64,7 +69,7 @@ def convert_to_warc(
     min_revisit_bytes: int = 0,
     compression_level: int = 4,
 ) -> DataFrame:
-    """Write a `.warc.gz` into a new or empty folder for the ARC file, gzipped or not, at each `path`.
+    """Write a `.warc.gz` into an empty folder for the ARC file, gzipped or not, at each `path`.
 
     Args:
         rank: Of the responses with one payload, the one for which this is greatest keeps it. It may
@@ -115,8 +120,9 @@ def convert_to_warc(
 def read_warc(warc_files: DataFrame, with_payloads: bool = True) -> DataFrame:
     """A row for each record of the files at `path`, after checking its length and block digest.
 
-    The columns are `path`, `record_id`, `record_type`, `url`, `date`, `payload_digest`, `refers_to`,
-    `http_headers`, `payload_bytes` and, unless declined, `payload`. A revisit has no payload.
+    The columns are `path`, `record_id`, `record_type`, `url`, `date`, `payload_digest`,
+    `refers_to`, `http_headers`, `payload_bytes` and, unless declined, `payload`. A revisit has no
+    payload.
     """
 
     def read(file: dict) -> Iterator[dict]:
@@ -136,7 +142,9 @@ def _originals_by_file(responses: DataFrame, rank: Column) -> DataFrame:
     best = keep_best(
         captures, ["payload_digest"], ["priority", "record_id"], pointer, F.count("*").alias("n")
     )
-    shared = best.where(F.col("n") > 1).select("payload_digest", F.struct(*pointer).alias("original"))
+    shared = best.where(F.col("n") > 1).select(
+        "payload_digest", F.struct(*pointer).alias("original")
+    )
     entries = F.collect_list(F.struct("record_id", "original"))
     return (
         lookup(captures, shared, ["payload_digest"], "record_id", "inner")
@@ -150,7 +158,9 @@ def _paths(files: DataFrame) -> DataFrame:
     return files.select("path").dropna().distinct()
 
 
-def _map_files(files: DataFrame, rows_of: Callable[[dict], Iterator[dict]], types: str) -> DataFrame:
+def _map_files(
+    files: DataFrame, rows_of: Callable[[dict], Iterator[dict]], types: str
+) -> DataFrame:
     """Deal the files evenly over tasks, which stream each file's rows out in small batches."""
     schema = to_arrow_schema(StructType.fromDDL(types))
 

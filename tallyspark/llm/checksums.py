@@ -20,7 +20,8 @@ def passes_luhn(digits: Column) -> Column:
 
 def passes_routing_sum(digits: Column) -> Column:
     """The check of American bank routing numbers: digits weigh 3, 7 and 1 in turn."""
-    return _sum_of_digits(digits, lambda digit, place: digit * F.lit([3, 7, 1])[place % 3]) % 10 == 0
+    weights = F.lit([3, 7, 1])
+    return _sum_of_digits(digits, lambda digit, place: digit * weights[place % 3]) % 10 == 0
 
 
 def passes_mod_97(account: Column) -> Column:
@@ -35,5 +36,7 @@ def passes_mod_97(account: Column) -> Column:
 
 
 def _sum_of_digits(digits: Column, worth: Callable[[Column, Column], Column]) -> Column:
-    values = F.transform(F.split(digits, ""), lambda sign, place: worth(sign.try_cast("int"), place))
+    values = F.transform(
+        F.split(digits, ""), lambda sign, place: worth(sign.try_cast("int"), place)
+    )
     return F.aggregate(values, F.lit(0), lambda total, value: total + value)

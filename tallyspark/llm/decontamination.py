@@ -77,7 +77,9 @@ def find_quotations(docs: DataFrame, benchmark: DataFrame, search: Search = Sear
     return quotations.select("doc.doc_id", "item_id", "n_passages", "fewest_edits")
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """Per row: `doc_id`, whether it is `contaminated`, the `n_items` and `n_passages` found in it,
     and their smallest `item_id` and `fewest_edits`, which are null for a clean document."""
     totals = (
@@ -104,7 +106,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows that quote no item, unchanged."""
     return without(docs, document_key(docs), _quotations(docs, benchmark, search).select("doc"))
 

@@ -21,10 +21,9 @@ def dense_array(entries: DataFrame, size: int) -> Column:
     """
     zero = F.lit(0).cast(entries.schema["value"].dataType)
     parts = entries.sparkSession.range(-(-size // _SLOTS_PER_PART)).toDF("part")
+    placed = F.struct((F.col("slot") % _SLOTS_PER_PART).cast("int").alias("at"), "value")
     filled = entries.groupBy((F.col("slot") / _SLOTS_PER_PART).cast("bigint").alias("part")).agg(
-        F.sort_array(
-            F.collect_list(F.struct((F.col("slot") % _SLOTS_PER_PART).cast("int").alias("at"), "value"))
-        ).alias("entries")
+        F.sort_array(F.collect_list(placed)).alias("entries")
     )
 
     def with_gap_before(entry: Column, number: Column) -> Column:
@@ -70,6 +69,7 @@ def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     Rows that a sieve clears pass straight through, so a filter that keeps most texts shuffles few.
     """
     keys = stored(unwanted.toDF("key").distinct())
-    keyed, is_suspect = rows.select(key.alias("key"), F.struct("*").alias("row")), might_be_in(keys, "key")
+    is_suspect = might_be_in(keys, "key")
+    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
     acquitted = keyed.where(is_suspect).join(keys, "key", "left_anti")
     return keyed.where(~is_suspect).unionByName(acquitted).select("row.*")

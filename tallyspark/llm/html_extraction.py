@@ -164,7 +164,7 @@ def _is_template(page: dom.Page, node: int, slot: int, wrapper: dict) -> bool:
 
 
 def _article_among(blocks: list[dom.Block], zones: list[int]) -> list[dom.Block]:
-    """The blocks in the narrowest zone that the page marks; outside articles, without link lists."""
+    """The blocks in the narrowest zone that is marked; outside articles, without link lists."""
     narrowest = max(zone for zone in zones if zone <= dom.ARTICLE)
     inside = [block for block in blocks if zones[block.node] == narrowest]
     if narrowest == dom.ARTICLE:

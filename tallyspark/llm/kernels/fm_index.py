@@ -1,8 +1,9 @@
 """An FM-index over many sequences, and matching statistics by backward search.
 
 The method is that of Ohlebusch, Gog and Kügel (2010). A match grows to the left by backward search,
-and when it cannot, it is shortened from the right by widening its range of suffixes to the enclosing
-one. Here every sequence has an owner, and only sequences of smaller owners count as a match.
+and when it cannot, it is shortened from the right by widening its range of suffixes to the
+enclosing one. Here every sequence has an owner, and only sequences of smaller owners count as a
+match.
 """
 
 from __future__ import annotations
@@ -125,7 +126,7 @@ def _sorted_suffixes(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """The nearest earlier place with a smaller value, by pointer jumping. Both ends must be least."""
+    """The nearest earlier place with a smaller value, by pointer jumping. The ends are least."""
     previous = np.arange(-1, len(values) - 1, dtype=np.int32)
     seeking = np.arange(1, len(values) - 1)
     while len(seeking := seeking[values[previous[seeking]] >= values[seeking]]):

@@ -55,7 +55,7 @@ def chance_of_reaching(threshold: float, matches: int, compared: int) -> float:
 
 
 def pruning_schedule(threshold: float, tolerance: float, length: int, step: int) -> dict[int, int]:
-    """After so many compared values, the fewest matches that leave a pair `tolerance` of a chance."""
+    """After so many compared values, the fewest matches with which a pair goes on."""
     return {
         compared: next(
             (m for m in range(compared) if chance_of_reaching(threshold, m, compared) >= tolerance),
@@ -79,7 +79,7 @@ def surviving_pairs(
 
 
 def overlaps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How many different shingles each two texts share. The diagonal has the sizes of their sets."""
+    """How many different shingles each two texts share. The diagonal has the sets' sizes."""
     count = len(bounds) - 1
     shingle = np.unique(hashes, return_inverse=True)[1]
     cells = np.sort(shingle * count + owners_of(np.diff(bounds)))

@@ -54,7 +54,8 @@ def digest(data: bytes) -> str:
 def from_arc(record: ArcRecord, arc_path: str) -> WarcRecord:
     """The equivalent of an ARC record. Its id follows from its place, so every run gives the same.
 
-    The file's description becomes `warcinfo`, an HTTP or DNS answer `response`, all else `resource`.
+    The file's description becomes `warcinfo`, an HTTP or DNS answer `response`, all else
+    `resource`.
     """
     is_http = record.content.startswith(b"HTTP/")
     is_answer = is_http or record.url.startswith("dns:")

@@ -27,9 +27,10 @@ class BitVector:
 class WaveletTree:
     """A sequence over the symbols 0 to some greatest one above 0, all of which occur in it.
 
-    Each node divides its symbols into a lower and an upper range of about equal frequency, and keeps
-    a bit per occurrence that says which. Frequent symbols thus end near the root, and the sequence
-    takes only a bit or two per symbol more than its entropy. All nodes share one bit vector.
+    Each node divides its symbols into a lower and an upper range of about equal frequency, and
+    keeps a bit per occurrence that says which. Frequent symbols thus end near the root, and the
+    sequence takes only a bit or two per symbol more than its entropy. All nodes share one bit
+    vector.
 
     Attributes:
         smaller: For each symbol, how many elements of the sequence are smaller.
@@ -54,7 +55,7 @@ class WaveletTree:
             splits.append(split)
             children.append(np.where(is_inner, numbers, _LEAF).T.ravel())
 
-            go_on = ~is_upper & np.repeat(is_inner[0], size), is_upper & np.repeat(is_inner[1], size)
+            go_on = np.stack([~is_upper, is_upper]) & np.repeat(is_inner, size, axis=1)
             sequence = np.concatenate([sequence.take(np.flatnonzero(side)) for side in go_on])
             low, high = np.stack([low, split])[is_inner], np.stack([split, high])[is_inner]
 

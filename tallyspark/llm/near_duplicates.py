@@ -7,7 +7,8 @@
    posterior probability that it reaches the threshold falls below the tolerance (BayesLSH-Lite;
    Satuluri and Parthasarathy, 2012). A pair counts only in the first band on which it agrees.
 4. The texts of the surviving pairs are fetched, and their similarity is computed exactly.
-5. A tile reports only each text's number of links and one edge, which is enough to find the classes.
+5. A tile reports only each text's number of links and one edge, which is enough to find the
+   classes.
 
 No link is false. At the defaults, a pair right at the threshold is missed with a probability under
 one in a million, and a more similar one far more rarely. Counting the links within a group of near
@@ -35,7 +36,7 @@ from tallyspark.llm.hash_tables import sieve, without
 from tallyspark.llm.kernels import similarity
 from tallyspark.llm.kernels.arrays import bounds_of, ranges, run_bounds, weighed_slices
 from tallyspark.llm.kernels.batches import binaries, bytes_and_bounds, each_group, whole_groups
-from tallyspark.operators.frames import lookup
+from tallyspark.operators.frames import lookup, with_each
 from tallyspark.operators.graph import connected_components
 
 _PAIRS_AT_A_TIME = 1 << 16
@@ -80,7 +81,9 @@ def drop_near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     linked = _classified(docs, join).where(F.col("n_links") > 0)
     rows = stored(linked.groupBy("doc", (F.col("doc") == F.col("leader")).alias("leads")).count())
     is_repeated = F.col("count") > 1
-    single = without(docs, document_key(docs), rows.where(~F.col("leads") | is_repeated).select("doc"))
+    single = without(
+        docs, document_key(docs), rows.where(~F.col("leads") | is_repeated).select("doc")
+    )
     repeated = rows.where(F.col("leads") & is_repeated)
     if repeated.isEmpty():
         return single
@@ -118,7 +121,7 @@ def _candidates(texts: DataFrame, join: Join) -> DataFrame:
     """The texts of each `tile` that are in a surviving pair, with their `partners` there."""
     width = join.band_values * similarity.SIGNATURE_TYPE.itemsize
     band = F.col("band")
-    banded = texts.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(join.bands - 1)))).select(
+    banded = with_each(texts, band=range(join.bands)).select(
         F.xxhash64(band, F.substring("signature", band * width + 1, width)).alias("bucket"),
         "band",
         "text_no",
@@ -161,14 +164,17 @@ def _links(candidates: DataFrame, texts: DataFrame, keyed: DataFrame, join: Join
         candidates.join(fetched, "text_no")
         .repartition("tile")
         .sortWithinPartitions("tile", "place")
-        .mapInArrow(partial(_verified, join=join), "text_no bigint, tied_to bigint, documents bigint")
+        .mapInArrow(
+            partial(_verified, join=join), "text_no bigint, tied_to bigint, documents bigint"
+        )
     )
 
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
     """The `leader` and `n_links` for the `digest` of each text that has a copy or a link."""
     edges = links.where(F.col("text_no") != F.col("tied_to")).select(
-        F.col("text_no").cast("string").alias("node"), F.col("tied_to").cast("string").alias("other")
+        F.col("text_no").cast("string").alias("node"),
+        F.col("tied_to").cast("string").alias("other"),
     )
     components = connected_components(stored(edges.distinct())).distinct()
     components = components.select(
@@ -218,7 +224,7 @@ def _pruned(
         survivors, kept = [], np.zeros(len(members), dtype=np.int64)
         is_partner = np.zeros(len(members), dtype=bool)
         for part in weighed_slices(bounds_of(partners), _PAIRS_AT_A_TIME):
-            pairs = np.repeat(row[part], partners[part]), ranges(first_partner[part], partners[part])
+            pairs = row[part].repeat(partners[part]), ranges(first_partner[part], partners[part])
             first, second = similarity.surviving_pairs(rows, *pairs, schedule)
             is_first_meeting = (bands[first] == bands[second]).argmax(axis=1) == band[first]
             first, second = first[is_first_meeting], second[is_first_meeting]
@@ -235,7 +241,9 @@ def _verified(batches: Iterator[pa.RecordBatch], join: Join) -> Iterator[pa.Reco
     threshold = Fraction(join.threshold).limit_denominator()
 
     def verify(members: pa.RecordBatch) -> pa.RecordBatch:
-        text_no, place, copies = (members[name].to_numpy() for name in ("text_no", "place", "copies"))
+        text_no, place, copies = (
+            members[name].to_numpy() for name in ("text_no", "place", "copies")
+        )
         first = np.repeat(np.arange(len(members)), members["partners"].value_lengths().to_numpy())
         second = np.searchsorted(place, members["partners"].flatten().to_numpy())
         shared = similarity.overlaps(*similarity.shingles(members["text"], join.shingle_words))

@@ -178,7 +178,9 @@ def _scored_matches(text: Column, recognizer: Recognizer) -> Column:
 
         def span(end: Column, number: Column) -> Column:
             reach = F.lit(CONTEXT_CHARS)
-            context = F.concat_ws(" ", F.right(gaps[number], reach), F.left(gaps[number + 1], reach))
+            context = F.concat_ws(
+                " ", F.right(gaps[number], reach), F.left(gaps[number + 1], reach)
+            )
             score = (
                 recognizer.score
                 + CONTEXT_BONUS * _mentions(context, recognizer.context)
@@ -208,10 +210,13 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     def widen(totals: Column, level: Column) -> Column:
         distance = F.pow(F.lit(2), level).cast("int")
         return F.transform(
-            totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - distance), F.lit(0)))
+            totals,
+            lambda total, at: combine(total, F.coalesce(F.get(totals, at - distance), F.lit(0))),
         )
 
     def scan(start: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widen)
+        return F.aggregate(
+            F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widen
+        )
 
     return once(values, scan)

@@ -24,7 +24,8 @@ _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 def sketch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the `count` of values in each `bucket`. Nulls are left out; none may be negative."""
     steps = F.log(F.greatest(F.col(value) / SMALLEST, F.lit(1.0))) / math.log(_GROWTH)
-    return rows.where(F.col(value).isNotNull()).groupBy(*keys, F.ceil(steps).alias("bucket")).count()
+    known = rows.where(F.col(value).isNotNull())
+    return known.groupBy(*keys, F.ceil(steps).alias("bucket")).count()
 
 
 def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -37,7 +37,8 @@ WITH split AS (
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 placed AS (
-    SELECT row_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+    SELECT row_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM split),
 windows AS (
     SELECT *, count(*) OVER ahead = 50 AS is_whole, string_agg(word, ' ') OVER ahead AS passage
     FROM placed
@@ -50,7 +51,8 @@ marked AS (
         bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 49 PRECEDING) AS is_removed
     FROM judged)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_removed,
-    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+        AS kept_sha256
 FROM split LEFT JOIN marked USING (row_no)
 GROUP BY row_no, doc_id
 """
@@ -113,7 +115,9 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

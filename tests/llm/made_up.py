@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 SYLLABLES = "ka lo mi tu ren sha vol é ñu dri pe zo 語".split()
 
 # Names that the operators use for their own working columns and results.
-CLASHING = "doc row salt group size count lot copies spans place words origin kept host page".split()
+CLASHING = "doc row salt group size count lot copies spans place words origin host key".split()
 
 
 def words_of(text: str | None) -> list[str]:

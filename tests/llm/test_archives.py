@@ -21,8 +21,8 @@ def arc(version, *records):
     description = ("filedesc://old.arc", "19960923142103", b"%d 0 Crawler\nfields\n" % version)
     more = " 200 c0ffee - 0 old.arc" if version == 2 else ""
     return b"".join(
-        f"{url} 192.0.2.7 {date} text/html; charset=x{more} {len(content)}\n".encode() + content + b"\n"
-        for url, date, content in (description, *records)
+        f"{url} 192.0.2.7 {date} text/html; charset=x{more} {len(body)}\n".encode() + body + b"\n"
+        for url, date, body in (description, *records)
     )
 
 
@@ -93,7 +93,7 @@ def crawl(spark, tmp_path):
 def test_the_earliest_capture_keeps_a_payload_and_the_others_revisit_it(crawl, tmp_path):
     paths = crawl.union(crawl).union(crawl.select(F.lit(None))).withColumn("originals", F.lit(1))
     manifest = convert_to_warc(paths, str(tmp_path / "warc"))
-    assert rows_of(manifest, "n_records", "n_revisits", "unreadable_bytes") == [(4, 1, 0), (6, 3, 0)]
+    assert rows_of(manifest.drop("path", "arc_path")) == [(4, 1, 0), (6, 3, 0)]
     records = read_warc(manifest).collect()
     urls = {record.record_id: record.url for record in records}
     assert len(urls) == 10

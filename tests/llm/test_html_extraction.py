@@ -40,9 +40,11 @@ def test_the_wrapper_alone_tells_template_from_content(spark, broadcast_limit):
     numbers = [*range(12), *[5] * 30]
     rows = [(n, f"https://News.example/{n}", unlabelled_page(n)[0]) for n in numbers]
     rows += [(20 + n, "http://copies.example/", "<div>One story</div>") for n in range(3)]
-    expected = [(n, unlabelled_page(n)[1]) for n in numbers] + [(n, "One story") for n in (20, 21, 22)]
+    expected = [(n, unlabelled_page(n)[1]) for n in numbers]
+    expected += [(n, "One story") for n in (20, 21, 22)]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == in_order(expected)
+        found = rows_of(extract_main_text(pages(spark, rows)), "page_id", "text")
+    assert found == in_order(expected)
 
 
 def test_a_wrapper_serves_pages_that_it_has_not_seen(spark):
@@ -58,7 +60,8 @@ def test_pages_without_a_host_are_judged_by_their_markup(spark):
         None: "",
         "": "",
         "1 < 2 &amp;&nbsp;caf&eacute; &#x1F600;": "1 < 2 & café 😀",
-        "<title>t</title><style>p{}</style><SCRIPT>'</p>'</SCRIPT><!-- <p>c -->a<b>b</b><br>c": "ab c",
+        "<title>t</title><style>p{}</style><SCRIPT>'</p>'</SCRIPT><!-- <p>c -->a": "a",
+        "a<b>b</b><br>c": "ab c",
         "<header>h</header><nav>n</nav><p title='a>b'>one<p>two<form>f</form><footer>f": "one two",
         "<ul><li><a href=/>Home</a><li><a>Shop</a></ul><p>See <a>it</a> today": "See it today",
         '<p>teaser<article><header><h1>T</h1></header><p>x<span class="ad">buy</span>y'

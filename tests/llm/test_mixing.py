@@ -32,7 +32,9 @@ ROWS = [
 def test_the_excess_of_capped_sources_is_shared_until_none_is_above(spark, share, targets):
     rows = list(zip(range(6), [50, 300, 100, 0, 100, 50], [3.0, 1.0, 2.0, 3.0, 0.0, None]))
     sources = spark.createDataFrame(rows, "source int, source_size long, weight double")
-    filled = rows_of(water_fill(sources.coalesce(1), Recipe(budget_share=share)), "source", "target")
+    filled = rows_of(
+        water_fill(sources.coalesce(1), Recipe(budget_share=share)), "source", "target"
+    )
     assert [target for _, target in filled] == pytest.approx(targets)
 
 

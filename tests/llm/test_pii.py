@@ -20,7 +20,9 @@ def passes_luhn(digits):
 BASE_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda text, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text, digits: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 16 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda _, digits: 16 <= len(digits) <= 19 and passes_luhn(digits)
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text, digits: 8 <= len(digits) <= 15),
 }
 

@@ -16,7 +16,10 @@ ROWS = [
     (11, f"before {' '.join(PASSAGE[7:56])} after"),
     (12, f"before {' '.join(PASSAGE[60:110])} after"),
     (13, "\n\t".join(PASSAGE[:70])),
-    *[(20 + n, f"{prose(n, n)} {' '.join(PASSAGE[n : n + 60])} {prose(-n, 30)}") for n in range(20)],
+    *[
+        (20 + n, f"{prose(n, n)} {' '.join(PASSAGE[n : n + 60])} {prose(-n, 30)}")
+        for n in range(20)
+    ],
     (50, f"{prose('self', 60)} {prose('self', 60)}"),
     *[(51, "la " * 400), (52, "la " * 49), (53, "la " * 3000 + "end")],
     *[(60, None), (61, ""), (62, " \r ")],
