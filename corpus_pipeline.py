@@ -1,7 +1,7 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
-Every stage takes a session, the documents that the stage before it kept, and the folder of the input
-tables. Its result is written as Parquet to the shared directory and read again by the next one.
+Every stage takes a session, the documents that the stage before it kept, and the folder of the
+input tables. Its result is written as Parquet to the shared directory and read back for the next.
 """
 
 from __future__ import annotations
