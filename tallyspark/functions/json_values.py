@@ -29,8 +29,9 @@ def parse_object(text: Column | str, schema: str) -> Column:
     """Read a JSON object by a declared schema; null unless the whole text is one valid object.
 
     Absent and wrongly typed fields are null, and so is an element of a list of objects that is no
-    object. The parser complains of a wrong type as it does of broken syntax, and gives up a list over
-    one such element. So after a complaint, and only then, the text is gone over again with more care.
+    object. The parser complains of a wrong type as it does of broken syntax, and gives up a list
+    over one such element. So after a complaint, and only then, the text is gone over again with
+    more care.
     """
     declared = StructType.fromDDL(schema)
 
@@ -78,7 +79,9 @@ def _element_by_element(text: Column | str, declared: StructType) -> Column:
 
 def _with_lists_as_text(kind: DataType) -> DataType:
     if isinstance(kind, StructType):
-        return StructType([StructField(each.name, _with_lists_as_text(each.dataType)) for each in kind])
+        return StructType(
+            [StructField(each.name, _with_lists_as_text(each.dataType)) for each in kind]
+        )
     is_list_of_objects = isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
     return ArrayType(StringType()) if is_list_of_objects else kind
 
@@ -87,8 +90,11 @@ def _with_lists_parsed(value: Column, kind: DataType) -> Column:
     if _with_lists_as_text(kind) == kind:
         return value
     if isinstance(kind, StructType):
-        fields = [_with_lists_parsed(value[each.name], each.dataType).alias(each.name) for each in kind]
+        fields = [
+            _with_lists_parsed(value[each.name], each.dataType).alias(each.name) for each in kind
+        ]
         return F.when(value.isNotNull(), F.struct(fields))
     return F.transform(
-        value, lambda text: F.when(text.startswith("{"), _element_by_element(text, kind.elementType))
+        value,
+        lambda text: F.when(text.startswith("{"), _element_by_element(text, kind.elementType)),
     )

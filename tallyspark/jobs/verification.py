@@ -57,7 +57,7 @@ def run_trailing(tables: Tables, scope: Scope, out: Folder, export: bool = False
 
 
 def stored_verdicts(out: Folder, scope: Scope) -> DataFrame:
-    """What `run_trailing` last wrote for the scope. It must cover all the days of every system in it."""
+    """What `run_trailing` last wrote for the scope. Each stored system must have all its days."""
     results = StoredTable(report_folder(out, scope) / "trailing" / "results")
     verdicts = results.read().where(scope.covers_verdicts())
     days = verdicts.groupBy("crm_name").agg(F.count_distinct("sale_date").alias("days"))

@@ -24,13 +24,15 @@ _REASON = """
 def reasons(calls: DataFrame) -> DataFrame:
     """Per tenant, system and day without a count, where its last attempt broke and the `reason`.
 
-    That is in the first of the day's requests that failed, at the page where its walk stopped. Pages
-    beyond that are never blamed. An id list has no walk, so its lowest bad page is named, if any.
-    An 'unusable_answer' is readable and no refusal, but gives no count that can be trusted.
+    That is in the first of the day's requests that failed, at the page where its walk stopped.
+    Pages beyond that are never blamed. An id list has no walk, so its lowest bad page is named, if
+    any. An 'unusable_answer' is readable and no refusal, but gives no count that can be trusted.
     """
     facts = api_counts.counted_pages(calls, http_status="http_status", is_refusal="refused")
     pages = materialize(facts)
-    in_turn = case_of("crm_name", {name: F.lit([*api.order_requests]) for name, api in APIS.items()})
+    in_turn = case_of(
+        "crm_name", {name: F.lit([*api.order_requests]) for name, api in APIS.items()}
+    )
     asked = (
         api_counts.first_answers(pages)
         .where(F.col("api_count").isNull())

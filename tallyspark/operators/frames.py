@@ -54,9 +54,9 @@ def lookup(
 ) -> DataFrame:
     """Join rows, any share of which may have one key or a null one, to values with a row per key.
 
-    A key's rows are dealt over all partitions by a hash of `spread_by`, and its value is copied once
-    for each salt that occurs with it. That takes a second, narrow look at the rows, but works in any
-    session, adaptive or not, and does not multiply the values of ordinary keys.
+    A key's rows are dealt over all partitions by a hash of `spread_by`, and its value is copied
+    once for each salt that occurs with it. That takes a second, narrow look at the rows, but works
+    in any session, adaptive or not, and does not multiply the values of ordinary keys.
     """
     salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows)))
     salted = rows.withColumn("salt", salt.cast("int"))

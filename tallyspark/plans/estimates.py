@@ -24,7 +24,8 @@ def approx_distinct_orders(
     Given the folder in which such sketches are `kept`, it reads no input table.
     """
     if kept is None:
-        kept, days = new_run_folder(spark), DateRange.ending(period.report_day, sketches.LONGEST_SPAN)
+        kept = new_run_folder(spark)
+        days = DateRange.ending(period.report_day, sketches.LONGEST_SPAN)
         jobs.sketch_orders(Tables(spark, data_dir), days, kept)
     return jobs.estimate_distinct_orders(kept, period.report_day)
 

@@ -48,7 +48,8 @@ def subscription_facts(billing_objects: DataFrame) -> DataFrame:
     paid = invoices.where(is_named).select(
         F.struct(is_named, "invoice_id").alias("key"), "last_payment_date"
     )
-    return subscriptions.withColumn("key", own_key).join(paid, "key", "left").drop("key", "invoice_id")
+    keyed = subscriptions.withColumn("key", own_key)
+    return keyed.join(paid, "key", "left").drop("key", "invoice_id")
 
 
 def unreadable_objects(billing_objects: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Order drops as the commerce system leaves them in object storage.
 
-Each feed has a root of its own, and a day's files lie at any depth below `<tenant>/<yyyy>/<MM>/<dd>/`
-in it. Filters on the tenant and the snapshot day are decided from a file's path, before it is opened.
+Each feed has a root of its own, and a day's files lie at any depth below
+`<tenant>/<yyyy>/<MM>/<dd>/` in it. Filters on the tenant and the snapshot day are decided from a
+file's path, before it is opened.
 
 The exporter types each file's columns by what they happen to hold, whereas a Parquet scan needs one
-type per column. So tasks decode the files one by one with Arrow, and each must be smaller than 2 GB.
+type per column. So tasks decode the files one by one with Arrow, and each must be under 2 GB.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def read_drop_files(
 
 
 def misplaced_drop_files(spark: SparkSession, root_of_feed: Mapping[str, str]) -> DataFrame:
-    """The `feed` and `path` of the files whose place names no tenant and day, so that none counts."""
+    """The `feed` and `path` of files that cannot count, as their place names no tenant and day."""
     feeds = [
         _placed_files(Folder(spark, root), "")
         .where(~all_present("client_id", "snapshot_date"))
@@ -91,7 +92,7 @@ def _placed_files(root: Folder, folders: str) -> DataFrame:
 
 
 def _rows_as_text(content: Column, default_date: Column) -> Column:
-    """A Parquet file's rows. As closures the steps travel whole, so executors need not import them."""
+    """A Parquet file's rows. The steps are closures, so executors need not import them."""
 
     def as_text(name: str, values: pa.ChunkedArray) -> pa.Array:
         if name == "date_of_sale" and pa.types.is_timestamp(values.type):

@@ -57,9 +57,8 @@ def keep_replication_pairs(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -
         tables.stream("an_orders", pace.files_per_batch),
     )
     no_events = no_rows(tables.spark, landing.schema)
-    event_table, pair_table = (
-        StoredTable(out / name, ["start_date"]) for name in ("replication_events", "replication_pairs")
-    )
+    event_table = StoredTable(out / "replication_events", ["start_date"])
+    pair_table = StoredTable(out / "replication_pairs", ["start_date"])
     events = BatchLog(event_table, landing.columns, lambda rows: rows.distinct(), pace.fold_after)
     pairs = BatchLog(pair_table, _LOAD, _earliest_copy_wins, pace.fold_after)
 

@@ -58,7 +58,8 @@ def test_an_order_with_a_third_of_all_disputes_is_spread_and_forms_no_pairs(numb
 
 def test_the_orders_of_the_largest_tenant_are_scored_in_all_tasks(numbers):
     orders = numbers.select(
-        F.when(numbers.id % 3 == 0, 0).otherwise(numbers.id).alias("client_id"), F.hex(numbers.id).alias("order_id")
+        F.when(numbers.id % 3 == 0, 0).otherwise(numbers.id).alias("client_id"),
+        F.hex(numbers.id).alias("order_id"),
     ).selectExpr("*", "null sale_date", "false is_rebill", "1 price_step", "false charged_back")
     tenants = numbers.selectExpr("id client_id", "1 usual_step", "0d tenant_effect")
     scored = chargeback_risk.score(orders, chargeback_risk.Coefficients(-3, 0, 0), tenants)
@@ -67,7 +68,10 @@ def test_the_orders_of_the_largest_tenant_are_scored_in_all_tasks(numbers):
 
 def test_subscriptions_without_an_invoice_do_not_meet_in_one_task(numbers):
     objects = numbers.selectExpr(
-        "hex(id) object_id", "'subscription' object_type", "id client_id", "if(id < 0, '', '{}') body"
+        "hex(id) object_id",
+        "'subscription' object_type",
+        "id client_id",
+        "to_json(struct(id)) body",
     )
     invoice = numbers.selectExpr("hex(id)", "'invoice'", "id", "'{}'").where("id = 1")
     assert busiest_task(subscription_facts(objects.union(invoice))) < FAIR_SHARE * ROWS
@@ -81,7 +85,7 @@ def test_a_popular_ancestor_is_spread_in_every_pass(numbers, monkeypatch):
         return materialize(rows)
 
     monkeypatch.setattr(graph, "materialize", measured)
-    ancestor = F.when(numbers.id % 3 == 0, "4").when(numbers.id == 4, "2").when(numbers.id == 2, "1")
+    ancestor = F.expr("CASE WHEN id % 3 = 0 THEN '4' WHEN id = 4 THEN '2' WHEN id = 2 THEN '1' END")
     orders = numbers.selectExpr("1L client_id", "string(id) order_id", "false is_test", "id")
     orders = orders.withColumns({"ancestor_order_id": ancestor, "end_date": F.lit(OPEN_END)})
     assert lineage.ancestor_roots(orders).where("depth = 3").count() == ROWS / 3

@@ -24,7 +24,9 @@ def test_a_stray_element_costs_no_good_entry(make_tables):
         api_pages=[
             *answers("nested", 0),
             call("nested", "1", {"total": 4, "transactions": [order, "x", order, test_order]}),
-            call("flagged", "ALL", {"transactions": [3, sale, {"alertSource": ""}], "success": True}),
+            call(
+                "flagged", "ALL", {"transactions": [3, sale, {"alertSource": ""}], "success": True}
+            ),
             call("totals", "SALE", {"message": {"data": [sale, [], "", sale], "totalResults": 4}}),
         ]
     )["api_pages"]

@@ -69,7 +69,9 @@ def plan_of(capsys):
 def stored_pages(monkeypatch):
     """The DataFrames of page facts that a run stores before its main plan."""
     frames = []
-    monkeypatch.setattr(api_counts, "materialize", lambda rows: frames.append(rows) or materialize(rows))
+    monkeypatch.setattr(
+        api_counts, "materialize", lambda rows: frames.append(rows) or materialize(rows)
+    )
     return frames
 
 
@@ -96,7 +98,9 @@ def executed_nodes(frame) -> list:
         if kind.endswith("QueryStageExec"):
             return below(node.plan())
         children = node.children()
-        return [node, *(each for at in range(children.size()) for each in below(children.apply(at)))]
+        return [
+            node, *(each for at in range(children.size()) for each in below(children.apply(at)))
+        ]
 
     frame.collect()
     return below(frame._jdf.queryExecution().executedPlan())
