@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.frames import WORD, lookup_few, stored, with_total_before
 
 # A source's documents are dealt at random into this many lots, which are drawn whole. It thus
-# misses its target by less than its smallest lot left over: one document, or a thousandth of it.
+# misses its target by half a lot at most, and a lot is one document or a thousandth of the source.
 LOTS = 1024
 
 
@@ -132,15 +132,23 @@ def _size(text: Column) -> Column:
 
 
 def _draw(lots: Column, words: Column) -> Column:
-    """The lots that are taken when each in turn is taken if it still fits into `words`."""
+    """The lots to take: each in turn that still fits into `words`, and then the smallest of the
+    others if that comes nearer than stopping short."""
+
+    def state_of(left: Column, drawn: Column, spare: Column) -> Column:
+        return F.struct(left.alias("left"), drawn.alias("drawn"), spare.alias("spare"))
 
     def consider(state: Column, lot: Column) -> Column:
-        after = F.struct(
-            (state["left"] - lot["size"]).alias("left"),
-            F.array_append(state["drawn"], lot["lot"]).alias("drawn"),
-        )
-        return F.when(lot["size"] <= state["left"], after).otherwise(state)
-
-    nothing = F.array().cast("array<bigint>")
-    start = F.struct(F.round(words).cast("bigint").alias("left"), nothing.alias("drawn"))
-    return F.aggregate(lots, start, consider, lambda state: state["drawn"])
+        left, drawn, spare = state["left"], state["drawn"], state["spare"]
+        taken = state_of(left - lot["size"], F.array_append(drawn, lot["lot"]), spare)
+        passed = state_of(left, drawn, F.when(spare["size"] <= lot["size"], spare).otherwise(lot))
+        return F.when(lot["size"] <= left, taken).otherwise(passed)
+
+    def round_off(state: Column) -> Column:
+        is_nearer = state["spare"]["size"] < 2 * state["left"]
+        with_spare = F.array_append(state["drawn"], state["spare"]["lot"])
+        return F.when(is_nearer, with_spare).otherwise(state["drawn"])
+
+    no_lot = F.lit(None).cast("struct<lot: bigint, size: bigint>")
+    start = state_of(F.round(words).cast("bigint"), F.array().cast("array<bigint>"), no_lot)
+    return F.aggregate(lots, start, consider, round_off)
