@@ -9,7 +9,8 @@
 
 Reader comments and adverts vary as much as articles do, and a host's only page has nothing to be
 compared with. So varying text is also left out where the markup declares it furniture, where it is
-mostly links, or where it lies outside the article that the page marks.
+mostly links, or where it lies outside the article: the element that the page marks as such, or else
+the smallest one that holds both the headline and the longest text.
 
 Copies of an article count as one, so that no amount of them makes it look like template. Null or
 empty HTML gives an empty text, and broken or cut-off HTML gives what it holds. A page whose URL is
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -150,7 +151,7 @@ def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slots = enumerate(slots_of(page.layout(), row["wrapper"]) if row["wrapper"] else ())
             template = {node for node, slot in slots if _is_template(page, node, slot, row)}
             varying = [block for block in page.blocks if block.node not in template]
-            texts.append(" ".join(block.text for block in _article_among(varying, page.zones)))
+            texts.append(" ".join(block.text for block in _article_among(varying, page)))
             cut.append(len(page.blocks) - len(varying))
         found = {"text": texts, "n_template_blocks": cut}
         yield pa.record_batch({"page_id": chunk["page_id"], "url": chunk["url"]} | found)
@@ -160,13 +161,23 @@ def _is_template(page: dom.Page, node: int, slot: int, wrapper: dict) -> bool:
     if page.zones[node] != dom.ARTICLE:
         return slot in wrapper["rotating"]
     # Revisions of one article share their headline.
-    return slot in wrapper["constant"] and not page.labels[node].startswith("h1")
+    return slot in wrapper["constant"] and not page.is_headline(node)
 
 
-def _article_among(blocks: list[dom.Block], zones: list[int]) -> list[dom.Block]:
-    """The blocks in the narrowest zone that is marked; outside articles, without link lists."""
-    narrowest = max(zone for zone in zones if zone <= dom.ARTICLE)
-    inside = [block for block in blocks if zones[block.node] == narrowest]
+def _article_among(blocks: list[dom.Block], page: dom.Page) -> list[dom.Block]:
+    """The blocks of the marked article, or else the prose that goes with the headline."""
+    narrowest = max(zone for zone in page.zones if zone <= dom.ARTICLE)
+    inside = [block for block in blocks if page.zones[block.node] == narrowest]
     if narrowest == dom.ARTICLE:
         return inside
-    return [block for block in inside if 2 * block.link_chars <= len(block.text)]
+
+    prose = [block for block in inside if 2 * block.link_chars <= len(block.text)]
+    lengths: Counter[int] = Counter()
+    for block in prose:
+        lengths[block.node] += len(block.text)
+    headlines = [node for node in lengths if page.is_headline(node)]
+    body = [node for node, _ in lengths.most_common() if not page.is_headline(node)]
+    if not (headlines and body):
+        return prose
+    container = max(set.intersection(*map(page.ancestors, [*headlines, body[0]])))
+    return [block for block in prose if container in page.ancestors(block.node)]

@@ -80,6 +80,13 @@ class Page:
         """The tree without its text: a line for each node, with its parent and its label."""
         return "\n".join(f"{parent} {label}" for parent, label in zip(self.parents, self.labels))
 
+    def is_headline(self, node: int) -> bool:
+        return self.labels[node].startswith("h1")
+
+    def ancestors(self, node: int) -> set[int]:
+        """The node and all nodes above it."""
+        return {node} | self.ancestors(self.parents[node]) if node else {0}
+
     def _read(self, source: str) -> None:
         parts = iter(_MARKUP.split(source))
         self._pending.append(_decoded(next(parts)))

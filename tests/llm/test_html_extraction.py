@@ -68,6 +68,7 @@ def test_pages_without_a_host_are_judged_by_their_markup(spark):
         '<div id="comments"><article>rude</article></div><p hidden>no</article>': "T x y",
         '<form><div class="has-sidebar"><article>in a form</article></div></form>': "in a form",
         "&#" + "9" * 5000 + ";": "\N{REPLACEMENT CHARACTER}",
+        "<p>hi<div><h1>T</h1><div><p>the story</div><p>ends</div><p>reply": "T the story ends",
         "<article><p>cut off</p><di": "cut off",
         "<div>" * 5000 + "deep": "deep",
         "<div>w</div>" * 50_000: " ".join("w" * 50_000),
