@@ -30,28 +30,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.frames import document_key, stored
-from tallyspark.llm.hash_tables import dense_array, sieve
-from tallyspark.operators.frames import lookup, stack
+from tallyspark.llm.hash_tables import dense_array, sieve, without
+from tallyspark.operators.frames import lookup, shuffle_partitions, stack
 
 # A token is a word's hash below its level, which is three times the binary logarithm of its count.
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 3
 
+# Sets that agree in these 128 bits are taken to be equal.
+_SET = ["set_id", "bitmap"]
+
+# Larger sets may differ in so many words that they need a second 64 bits to be told apart.
+_SMALL_SET = 64
+
+# A common word's lines are joined in parts of about this many.
+_LINES_PER_PART = 10_000
+
 
 @dataclass(frozen=True)
 class LineJoin:
     """What is similar, and how the work is arranged. Only the threshold affects the result.
 
     Attributes:
-        counters: Words are counted by their hash in this many counters, a byte each on every
-            executor. Words that share a counter merely look less rare than they are.
+        counter_bits: Words are counted by this many bits of their hash, at a byte for each counter
+            on every executor. Words that share a counter merely look less rare than they are.
         rare_count: The lines of a word with no higher count all meet in the first wave.
         first_wave: About how many of a commoner word's lines are met in the first wave.
         wave_growth: By which factor that number grows from wave to wave.
     """
 
     threshold: float = 0.8
-    counters: int = 1 << 22
+    counter_bits: int = 22
     rare_count: int = 256
     first_wave: int = 8
     wave_growth: int = 64
@@ -60,18 +69,25 @@ class LineJoin:
         if not 0 < self.threshold <= 1 or self.wave_growth < 2:
             raise ValueError("the threshold must be above 0 and at most 1, and waves must grow")
 
-    def reaches(self, part: Column, whole: Column) -> Column:
-        """Whether part / whole is at least the threshold, free of rounding."""
-        share = Fraction(self.threshold).limit_denominator()
-        return part.cast("bigint") * share.denominator >= whole.cast("bigint") * share.numerator
+    def suffices(self, common: Column, sizes: Column) -> Column:
+        """Whether two sets with these summed sizes are similar if they have so much in common."""
+        above, below = Fraction(self.threshold).limit_denominator().as_integer_ratio()
+        return common.cast("bigint") * (above + below) >= sizes.cast("bigint") * above
+
+    def counter(self, hashed: Column) -> Column:
+        return F.shiftrightunsigned(hashed, 64 - self.counter_bits).cast("int")
+
+    def lines_met(self, wave: int) -> int:
+        """About how many of a common word's lines have been met at the end of a wave."""
+        return self.first_wave * self.wave_growth**wave
 
     def prefix_length(self, size: Column) -> Column:
         return (size - F.ceil(size * self.threshold - 1e-6) + 1).cast("int")
 
 
 def remove_similar_lines(docs: DataFrame, join: LineJoin = LineJoin()) -> DataFrame:
-    """Per row: `doc_id`, `n_lines`, `n_removed`, the `removed` lines' numbers from 0, and the `text`
-    of the other lines."""
+    """Per row: `doc_id`, `n_lines`, `n_removed`, the `removed` lines' numbers from 0, and the
+    `text` of the other lines."""
     texts = docs.select(document_key(docs).alias("doc"), "text")
     # A document has no more of these numbers than lines.
     numbers = F.sort_array(F.collect_set("place.line_no")).alias("removed")
@@ -95,19 +111,18 @@ def remove_similar_lines(docs: DataFrame, join: LineJoin = LineJoin()) -> DataFr
 
 def _later_matches(texts: DataFrame, join: LineJoin) -> DataFrame:
     """The `place` of every line that an earlier line matches."""
-    lines = stored(_summarised(texts, _levels(texts, join.counters), join))
-    repeats = stored(
-        lines.groupBy("set_id")
-        .agg(F.min("place").alias("first"), F.count("*").alias("count"))
-        .where(F.col("count") > 1)
-        .drop("count")
+    lines = stored(_summarised(texts, _levels(texts, join), join))
+    sets = stored(
+        lines.groupBy(lines.drop("place").columns).agg(
+            F.min("place").alias("place"), (F.count("*") > 1).alias("is_repeated")
+        )
     )
-    occurrences = sieve(lines.select("set_id", "place"), repeats, "set_id")
-    later_copies = lookup(occurrences, repeats, ["set_id"], "place", "inner").where(
+    repeats = sets.where("is_repeated").select(*_SET, F.col("place").alias("first"))
+    occurrences = sieve(lines.select(*_SET, "place"), repeats, "set_id")
+    later_copies = lookup(occurrences, repeats, _SET, "place", "inner").where(
         F.col("place") > F.col("first")
     )
 
-    sets = stored(lines.groupBy("set_id", "size", "bitmap", "prefix").agg(F.min("place").alias("place")))
     entries = _entries(sets, join)
     matched: list[DataFrame] = []
     for wave in itertools.count():
@@ -119,7 +134,8 @@ def _later_matches(texts: DataFrame, join: LineJoin) -> DataFrame:
 
 def _lines(texts: DataFrame) -> DataFrame:
     """Each line's `place`, which sorts as lines do, and its `words`, among them empty strings."""
-    lines = texts.select("doc", F.posexplode(F.split(_spaced("text"), "\n")).alias("line_no", "line"))
+    numbered = F.posexplode(F.split(_spaced("text"), "\n")).alias("line_no", "line")
+    lines = texts.select("doc", numbered)
     place = F.struct(F.isnull("doc.doc_id").alias("has_no_id"), "doc", "line_no")
     return lines.select(place.alias("place"), F.split("line", " ").alias("words"))
 
@@ -131,19 +147,23 @@ def _spaced(text: Column | str) -> Column:
     return text
 
 
-def _levels(texts: DataFrame, counters: int) -> Column:
+def _levels(texts: DataFrame, join: LineJoin) -> Column:
     """For each counter, a level that is at least that of each of its words."""
     words = _lines(texts).select(F.explode("words").alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("slot")).count()
+    counts = words.groupBy(join.counter(F.xxhash64("word")).alias("slot")).count()
     level = F.least(F.ceil(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127)).cast("tinyint")
-    return dense_array(counts.where(F.col("count") > 1).select("slot", level.alias("value")), counters)
+    levels = counts.where(F.col("count") > 1).select("slot", level.alias("value"))
+    return dense_array(levels, 1 << join.counter_bits)
 
 
 def _summarised(texts: DataFrame, levels: Column, join: LineJoin) -> DataFrame:
-    """Per line with a word: its `place`, and its set's `set_id`, `size`, `bitmap` and `prefix`."""
+    """Per line with a word: its `place`, and its set's `set_id`, `size`, `bitmap` and `prefix`.
+
+    A large set also has the `half_bitmap` of those of its words that a further bit selects.
+    """
 
     def token(hashed: Column) -> Column:
-        level = F.col("levels")[F.pmod(hashed, F.lit(join.counters)).cast("int")].cast("bigint")
+        level = F.col("levels")[join.counter(hashed)].cast("bigint")
         ranked = F.shiftleft(level, _HASH_BITS) + F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
         # Spark sorts an array much faster if it knows that there is no null in it.
         return F.coalesce(ranked, F.lit(0))
@@ -152,33 +172,45 @@ def _summarised(texts: DataFrame, levels: Column, join: LineJoin) -> DataFrame:
         bit = each.bitwiseAND(63).cast("int")
         return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
 
+    def bitmap_of(some_tokens: Column) -> Column:
+        return F.aggregate(some_tokens, F.lit(0).cast("bigint"), flip)
+
+    half = F.filter("tokens", lambda each: each.bitwiseAND(64) == 0)
     hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
     tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
+    # A lambda may not name a subquery. Spark merges the two projections, so no row carries the
+    # levels, whereas the explode keeps it from computing the tokens anew for each of their uses.
     sets = (
         _lines(texts)
         .withColumn("levels", levels)
-        .select("place", F.explode(F.array(tokens)).alias("tokens"))
+        .select("place", tokens.alias("tokens"))
+        .select("place", F.explode(F.array("tokens")).alias("tokens"))
         .where(F.size("tokens") > 0)
     )
     return sets.select(
         "place",
         F.xxhash64("tokens").alias("set_id"),
         F.size("tokens").alias("size"),
-        F.aggregate("tokens", F.lit(0).cast("bigint"), flip).alias("bitmap"),
+        bitmap_of(F.col("tokens")).alias("bitmap"),
+        F.when(F.size("tokens") > _SMALL_SET, bitmap_of(half)).alias("half_bitmap"),
         F.slice("tokens", 1, join.prefix_length(F.size("tokens"))).alias("prefix"),
     )
 
 
+def _token_count() -> Column:
+    """A bound on how often the word of a `token` occurs."""
+    return F.pow(F.lit(2.0), F.shiftright("token", _HASH_BITS) / _LEVELS_PER_DOUBLING)
+
+
 def _entries(sets: DataFrame, join: LineJoin) -> DataFrame:
     """A row for each prefix `token`, with the number of words `left` from it on and its `wave`."""
-    level = F.shiftright("token", _HASH_BITS)
-    count = F.pow(F.lit(2.0), level / _LEVELS_PER_DOUBLING)
+    count = _token_count()
     # Where the line would stand if its token's lines were shuffled.
     turn = count * F.pmod(F.xxhash64("token", "set_id"), F.lit(1 << 48)) / (1 << 48)
     wave = F.ceil(F.log(float(join.wave_growth), F.greatest(turn / join.first_wave, F.lit(1.0))))
     return (
         sets.select("*", F.posexplode("prefix").alias("position", "token"))
-        .where(level > 0)
+        .where(count > 1)
         .withColumn("left", F.col("size") - F.col("position"))
         .withColumn("wave", F.when(count > join.rare_count, wave))
         .drop("prefix", "position")
@@ -189,14 +221,23 @@ def _candidates(
     entries: DataFrame, sets: DataFrame, matched: list[DataFrame], wave: int, join: LineJoin
 ) -> DataFrame:
     """The `place` of a line and an `earlier` one, for the pairs of a wave that pass all filters."""
-    seeking = entries.where(F.col("wave").isNotNull())
-    if matched:
-        seeking = seeking.join(stack(*matched), "place", "left_anti")
-    met = entries.where(F.col("wave") == wave)
-    pairs = _filtered_pairs(seeking, met, F.col("one.place") > F.col("other.place"), join).select(
-        "one.place", F.col("other.place").alias("earlier")
+    seeking, met = entries.where(F.col("wave").isNotNull()), entries.where(F.col("wave") == wave)
+    if wave:
+        unmet = seeking.where(_token_count() > join.lines_met(wave - 1))
+        seeking = without(unmet, F.col("place"), stack(*matched))
+
+    # The larger side is dealt into parts, and the other copied to each: at first the few lines met.
+    parts = F.least(F.ceil(_token_count() / _LINES_PER_PART), F.lit(shuffle_partitions(entries)))
+    ways = [F.pmod("set_id", parts), F.explode(F.sequence(F.lit(0), parts - 1))]
+    if join.lines_met(wave) > _LINES_PER_PART:
+        ways.reverse()
+    one, other = (
+        side.withColumn("part", way).withColumn("token", F.xxhash64("token", "part"))
+        for side, way in zip((seeking, met), ways)
     )
-    return (pairs.union(_pairs_of_rare_words(entries, sets, join)) if wave == 0 else pairs).distinct()
+    pairs = _filtered_pairs(one, other, F.col("one.place") > F.col("other.place"), join)
+    pairs = pairs.select("one.place", F.col("other.place").alias("earlier"))
+    return (pairs if wave else pairs.union(_pairs_of_rare_words(entries, sets, join))).distinct()
 
 
 def _pairs_of_rare_words(entries: DataFrame, sets: DataFrame, join: LineJoin) -> DataFrame:
@@ -210,17 +251,22 @@ def _pairs_of_rare_words(entries: DataFrame, sets: DataFrame, join: LineJoin) ->
     return pairs.select(F.greatest(*places).alias("place"), F.least(*places).alias("earlier"))
 
 
-def _filtered_pairs(one: DataFrame, other: DataFrame, in_order: Column, join: LineJoin) -> DataFrame:
+def _filtered_pairs(
+    one: DataFrame, other: DataFrame, in_order: Column, join: LineJoin
+) -> DataFrame:
     sizes = F.col("one.size") + F.col("other.size")
     shorter = F.least("one.size", "other.size")
     remaining = F.least("one.left", "other.left")
-    differing = F.bit_count(F.col("one.bitmap").bitwiseXOR(F.col("other.bitmap")))
+    whole, half = (F.expr(f"one.{name} ^ other.{name}") for name in ("bitmap", "half_bitmap"))
+    differing = F.coalesce(
+        F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half)), F.bit_count(whole)
+    )
     return one.alias("one").join(
         other.alias("other"),
         (F.col("one.token") == F.col("other.token"))
-        & join.reaches(shorter, sizes - shorter)
-        & join.reaches(remaining, sizes - remaining)
-        & join.reaches(sizes - differing, sizes + differing)
+        & join.suffices(shorter, sizes)
+        & join.suffices(remaining, sizes)
+        & join.suffices(sizes - differing, 2 * sizes)
         & in_order,
     )
 
@@ -230,20 +276,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, join: LineJoin) -> DataFrame:
     places = pairs.select(F.explode(F.array("place", "earlier")).alias("place"))
     wanted = stored(places.groupBy("place.doc").agg(F.collect_set("place").alias("places")))
     line = F.col("lines")[F.col("place.line_no")]
+    words = F.array_distinct(F.array_remove(F.split(_spaced(line), " "), ""))
     lines = stored(
         sieve(texts, wanted, "doc")
+        .dropDuplicates(["doc"])
         .join(wanted, "doc")
         .select("places", F.split("text", "\n").alias("lines"))
         .select("lines", F.explode("places").alias("place"))
-        .select("place", line.alias("line"))
-        .distinct()
+        .select("place", words.alias("words"))
+        .select("place", F.size("words").alias("size"), F.array_join("words", " ").alias("words"))
     )
-
-    def words(name: str) -> Column:
-        return F.array_distinct(F.array_remove(F.split(_spaced(name), " "), "")).alias(name)
-
-    both = pairs.join(lines, "place").join(lines.toDF("earlier", "earlier_line"), "earlier")
-    sets = both.select("place", F.inline(F.array(F.struct(words("line"), words("earlier_line")))))
-    common = F.size(F.array_intersect("line", "earlier_line"))
-    is_match = join.reaches(common, F.size("line") + F.size("earlier_line") - common)
-    return sets.where(is_match).select("place").distinct()
+    earlier = lines.toDF("earlier", "earlier_size", "earlier_words")
+    common = F.size(F.array_intersect(F.split("words", " "), F.split("earlier_words", " ")))
+    is_match = join.suffices(common, F.col("size") + F.col("earlier_size"))
+    both = lookup(pairs, earlier, ["earlier"], "place", "inner").join(lines, "place")
+    return both.where(is_match).select("place").distinct()

@@ -1,9 +1,12 @@
 import random
+import re
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.llm import line_dedup
+from tallyspark.llm.frames import stored
 from tallyspark.llm.line_dedup import LineJoin, remove_similar_lines
 from tests.compare import in_order, rows_of
 from tests.llm.made_up import documents, edited, prose, words_of
@@ -44,9 +47,11 @@ def brute_force(docs, threshold):
 
 
 @pytest.mark.parametrize(
-    "join", [LineJoin(), LineJoin(0.6, counters=5000, rare_count=6, first_wave=1, wave_growth=16)]
+    "join", [LineJoin(), LineJoin(0.6, counter_bits=12, rare_count=6, first_wave=1, wave_growth=16)]
 )
-def test_a_line_goes_if_any_earlier_line_is_similar(spark, join):
+def test_a_line_goes_if_any_earlier_line_is_similar(spark, monkeypatch, join):
+    if join != LineJoin():
+        monkeypatch.setattr(line_dedup, "_LINES_PER_PART", 20)
     docs = documents(spark, ROWS)
     found = rows_of(remove_similar_lines(docs, join))
     assert found == brute_force(docs, Fraction(str(join.threshold)))
@@ -54,5 +59,8 @@ def test_a_line_goes_if_any_earlier_line_is_similar(spark, join):
     assert (2, 3, 2, [1, 2], "1 2 3 4 5 6 7 8 9") in found
 
 
-def test_no_documents_give_no_rows(spark):
+def test_no_documents_give_no_rows_and_no_row_carries_the_word_counts(spark, monkeypatch, capsys):
+    monkeypatch.setattr(line_dedup, "stored", lambda rows: rows.explain() or stored(rows))
     assert remove_similar_lines(documents(spark, [])).isEmpty()
+    plans = capsys.readouterr().out
+    assert "Subquery" in plans and not re.search("levels#|Python|Arrow", plans)
