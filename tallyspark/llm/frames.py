@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.kernels.batches import text_chunks
+from tallyspark.llm.kernels.batches import releasing_memory, text_chunks
 from tallyspark.operators.frames import allows_broadcasts, lookup
 from tallyspark.session import session_settings
 from tallyspark.sinks.folder import materialize
@@ -19,12 +19,17 @@ DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 MOST_BROADCAST_BYTES = 16 << 20
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # The shuffles that made a table free their disk as soon as it is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch lies in memory several times over, outside the heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """The rows as a table in the shared directory. The shuffles that made it free their disk."""
-    with session_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    """Compute the rows once, into a table in the shared directory that outlives any executor."""
+    with session_settings(rows.sparkSession, _WHILE_STORING):
         return materialize(rows)
 
 
@@ -70,6 +75,7 @@ def map_texts(
 ) -> DataFrame:
     """Run a kernel over the rows, in chunks that hold a bounded amount of the column `text`."""
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(kernel, text_chunks(batches))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +14,19 @@ from tallyspark.llm.kernels.arrays import bounds_of, run_bounds, weighed_slices
 # The working arrays for this much text still fit in a processor's cache.
 CHUNK_BYTES = 1 << 20
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def releasing_memory(task: Task) -> Task:
+    """Hand freed memory back to the system when the task ends, since its worker lives on."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
 
 def text_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES

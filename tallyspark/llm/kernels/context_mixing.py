@@ -4,9 +4,9 @@
 * Order 1 predicts the id that last followed the previous one.
 * Order 2 predicts the id that last followed the previous two.
 
-The probability of an id is the weighted sum of the three. The weights are learnt from how often each
-order has been right, separately for situations: whether orders 1 and 2 agree, and whether order 2
-was right the last two times. In a repeated passage nearly all weight thus goes to order 2.
+The probability of an id is the weighted sum of the three. The weights are learnt from how often
+each order has been right, separately for situations: whether orders 1 and 2 agree, and whether
+order 2 was right the last two times. In a repeated passage nearly all weight thus goes to order 2.
 
 Every block starts from nothing, so it can be decoded alone. It consists of the number of ids, their
 CRC-32, the length of the alphabet, the alphabet (its different ids) and the code.
@@ -18,6 +18,7 @@ import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -32,29 +33,35 @@ _COUNT_BITS = 4
 _GREATEST_ODDS = 255
 
 _HEADER = "<III"
+_HEADER_BYTES = struct.calcsize(_HEADER)
 _CONTEXT_SLOTS = 1 << 12
-_CONTEXT_FACTOR = 2533
-_SITUATIONS = 8
-# An outcome has a bit for each of orders 1 and 2 that was right.
-_OUTCOMES = 4
+_CONTEXT_MASK, _CONTEXT_FACTOR = np.uint16(_CONTEXT_SLOTS - 1), np.uint16(2533)
+
+# An event is a situation times 4 plus an outcome. From the lowest bit up: order 1 is right, order 2
+# is right, order 2 was right the last time, it was right the time before, and the two orders agree.
+_SITUATIONS, _OUTCOMES = 8, 4
+_STREAK_BITS, _AGREEMENT_BIT = np.uint8(0b01100), np.uint8(0b10000)
+_THIS_AND_NEXT = np.array([[0], [1]], dtype=np.uint16)
+_STEPS_PER_TRANSPOSE = 256
 
 
 class _Mixture:
     """The models of many blocks, whose symbols are the places of ids in their alphabets.
 
     Symbols lie in order on a line, each as wide as its count. A predicted symbol is widened by its
-    order's weight. Predictions adapt at once; counts and weights whenever a block has grown by half.
+    order's weight. Predictions adapt at once; counts and weights whenever a block has grown by
+    half.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray, steps: int):
         lanes, self._width = np.arange(len(alphabet_sizes)), int(alphabet_sizes.max()) + 1
         self._symbol_base, self._context_base = lanes * self._width, lanes * _CONTEXT_SLOTS
-        self._situation_base = lanes * _SITUATIONS
+        self._event_base = lanes * _SITUATIONS * _OUTCOMES
         self._counts = (np.arange(self._width) < alphabet_sizes[:, None]).astype(np.int32)
         self._tallies = np.zeros((len(lanes) * _SITUATIONS, _OUTCOMES), dtype=np.int64)
         self._after_one = np.zeros(self._counts.size, dtype=np.uint16)
         self._after_two = np.zeros(len(lanes) * _CONTEXT_SLOTS, dtype=np.uint16)
-        self._previous = np.zeros_like(lanes)
+        self._previous = np.zeros(len(lanes), dtype=np.uint16)
         self._one, self._two = self._symbol_base, self._context_base
         self._streak = np.zeros(len(lanes), dtype=np.uint8)
         self.history = np.zeros((steps, len(lanes)), dtype=np.uint16)
@@ -66,35 +73,37 @@ class _Mixture:
         if self._step == self._next_refresh:
             self._refresh()
         self._first, self._second = self._after_one.take(self._one), self._after_two.take(self._two)
-        self._situation = self._streak + self._streak + (self._first == self._second)
-        at = self._situation_base + self._situation
-        self._first_weight, self._second_weight, total = self._weights.take(at, axis=1)
-        return total
+        agree = (self._first == self._second).view(np.uint8)
+        self._situation = self._streak + agree * _AGREEMENT_BIT
+        self._row = self._event_base + self._situation
+        return self._totals[_OUTCOMES - 1 :].take(self._row)
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """Take the two widenings out of the line, the lower one first, and look the points up."""
-        lower = np.where(self._first < self._second, self._first_weight, self._second_weight)
-        upper = self._first_weight + self._second_weight - lower
-        for choose, weight in ((np.minimum, lower), (np.maximum, upper)):
+        if self._line is None:
+            alphabets = np.tile(np.arange(self._width, dtype=np.uint16), len(self._counts))
+            self._line = alphabets.repeat(self._counts.ravel())
+        second_is_lower = (self._second < self._first).astype(np.int64)
+        lower, upper = self._row + second_is_lower, self._row - second_is_lower
+        widenings = self._weights[1:].take(lower), self._weights[1:].take(upper + 1)
+        for choose, weight in zip((np.minimum, np.maximum), widenings):
             start = self._starts.take(self._symbol_base + choose(self._first, self._second))
             points = np.minimum(points, np.maximum(points - weight, start))
         return self._line.take(self._line_base + (points >> _COUNT_BITS))
 
-    def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def observe(self, symbols: np.ndarray) -> np.ndarray:
         """Learn from the symbols that came, and return where each starts and ends on its line."""
-        at = self._symbol_base + symbols
-        is_first, is_second = self._first == symbols, self._second == symbols
-        before = self._first_weight * (self._first < symbols)
-        before += self._second_weight * (self._second < symbols)
-        widening = self._first_weight * is_first + self._second_weight * is_second
-        interval = before + self._starts.take(at), before + widening + self._starts[1:].take(at)
+        edges = symbols + _THIS_AND_NEXT
+        past_second = (self._second < edges).view(np.uint8)
+        passed = (self._first < edges).view(np.uint8) + past_second + past_second
+        at = self._symbol_base + edges.astype(np.int64)
+        interval = self._weights.take(self._row + passed.astype(np.int64)) + self._starts.take(at)
 
         self._after_one[self._one] = self._after_two[self._two] = self.history[self._step] = symbols
-        self._events[self._step] = self._situation * _OUTCOMES + is_second + is_second + is_first
-        self._streak = (self._streak + self._streak + is_second) & 3
-        context = (self._previous * _CONTEXT_FACTOR + symbols) & (_CONTEXT_SLOTS - 1)
-        self._one, self._two = at, self._context_base + context
-        self._previous = symbols.astype(np.int64)
+        event = np.add(self._situation, passed[1] - passed[0], out=self._events[self._step])
+        self._streak = (event + event) & _STREAK_BITS
+        context = (self._previous * _CONTEXT_FACTOR + symbols) & _CONTEXT_MASK
+        self._one, self._two, self._previous = at[0], self._context_base + context, symbols
         self._step += 1
         return interval
 
@@ -108,13 +117,11 @@ class _Mixture:
 
         ends = np.cumsum(self._counts, axis=1, dtype=np.int32)
         self._starts = (ends - self._counts).ravel() << _COUNT_BITS
-        symbols = np.arange(self._width, dtype=np.uint16)
-        self._line = np.concatenate([symbols.repeat(counts) for counts in self._counts])
-        self._line_base = bounds_of(ends[:, -1])[:-1]
+        self._line, self._line_base = None, bounds_of(ends[:, -1])[:-1]
         self._reweigh(ends[:, -1].astype(np.int64))
 
     def _reweigh(self, counted: np.ndarray) -> None:
-        """Weigh orders 1 and 2 by their hits, less those that a draw from order 0 would have had."""
+        """Weigh orders 1 and 2 by their hits, less those that order 0 would have had by luck."""
         squares = np.einsum("ij,ij->i", self._counts, self._counts, dtype=np.int64)
         counted, squares = counted.repeat(_SITUATIONS), squares.repeat(_SITUATIONS)
         misses, hits = self._tallies[:, 0], self._tallies[:, 1:].T
@@ -125,11 +132,13 @@ class _Mixture:
 
         length = counted << _COUNT_BITS
         weights = np.minimum(length * credit // rest, length * _GREATEST_ODDS)
-        self._weights = np.vstack([weights, length + weights.sum(axis=0)])
+        # By event, the summed weight of the orders whose bits are set.
+        self._weights = np.column_stack([0 * length, *weights, weights.sum(axis=0)]).ravel()
+        self._totals = self._weights + length.repeat(_OUTCOMES)
 
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
-    """Compress blocks of 1 to `LONGEST_BLOCK` ids. A block's bytes depend on nothing but its ids."""
+    """Compress blocks of 1 to `LONGEST_BLOCK` ids. A block's bytes depend on its ids alone."""
     steps = max(map(len, blocks))
     symbols = np.zeros((len(blocks), steps), dtype=np.uint16)
     alphabets, lanes_ending = [], defaultdict(list)
@@ -140,7 +149,8 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
 
     model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]), steps)
     coders, encoded = RangeEncoders(len(blocks), steps), [b""] * len(blocks)
-    for step, column in enumerate(np.ascontiguousarray(symbols.T), start=1):
+    slabs = np.split(symbols, range(_STEPS_PER_TRANSPOSE, steps, _STEPS_PER_TRANSPOSE), axis=1)
+    for step, column in enumerate(chain.from_iterable(slab.T.copy() for slab in slabs), start=1):
         total = model.predict()
         coders.encode(*model.observe(column), total)
         for lane in lanes_ending.get(step, ()):
@@ -186,8 +196,8 @@ def _packed(alphabet: np.ndarray) -> bytes:
 def _parts(block: bytes) -> tuple[int, int, np.ndarray, bytes]:
     try:
         length, checksum, alphabet_bytes = struct.unpack_from(_HEADER, block)
-        code_start = struct.calcsize(_HEADER) + alphabet_bytes
-        planes = np.frombuffer(zlib.decompress(block[struct.calcsize(_HEADER) : code_start]), dtype=np.uint8)
+        code_start = _HEADER_BYTES + alphabet_bytes
+        planes = np.frombuffer(zlib.decompress(block[_HEADER_BYTES:code_start]), dtype=np.uint8)
     except (struct.error, zlib.error) as error:
         raise ValueError("a block of token ids is damaged") from error
     code = block[code_start:]

@@ -22,6 +22,7 @@ class RangeEncoders:
         self._lanes = lanes
         self._low = np.zeros(lanes, dtype=np.uint64)
         self._range = np.full(lanes, _WIDEST)
+        self._carry = np.zeros(lanes, dtype=bool)
         # Word k of a lane lies at k * lanes + lane. Carries into the word before are added last.
         self._next = np.arange(lanes)
         self._words = np.zeros((most_symbols + 1) * lanes, dtype=np.uint32)
@@ -31,18 +32,21 @@ class RangeEncoders:
         unit = self._range // total.view(np.uint64)
         low = self._low + unit * start.view(np.uint64)
         width = unit * (end - start).view(np.uint64)
-        self._carries[self._next[low < self._low]] = True
-        self._words[self._next] = low >> _WORD_BITS
-        is_narrow = width < _NARROWEST
-        shift = is_narrow * _WORD_BITS
-        self._low, self._range = low << shift, width << shift
-        self._next += is_narrow * self._lanes
+        self._carry |= low < self._low
+        self._low, self._range = low, width
+
+        (narrow,) = (width < _NARROWEST).nonzero()
+        at, settled = self._next[narrow], low[narrow]
+        self._words[at], self._carries[at] = settled >> _WORD_BITS, self._carry[narrow]
+        self._next[narrow], self._carry[narrow] = at + self._lanes, False
+        low[narrow] = settled << _WORD_BITS
+        width[narrow] <<= _WORD_BITS
 
     def output(self, lane: int) -> bytes:
         """The code for all the symbols that a lane has been given so far."""
         written = slice(lane, self._next[lane], self._lanes)
         words = self._words[written].astype(">u4").tobytes()
-        carries = self._carries[self._lanes :][written].astype(">u4").tobytes()
+        carries = np.append(self._carries[written], self._carry[lane]).astype(">u4").tobytes()
         carried = int.from_bytes(words, "big") + int.from_bytes(carries, "big")
         return carried.to_bytes(len(words), "big") + int(self._low[lane]).to_bytes(8, "big")
 
@@ -64,10 +68,13 @@ class RangeDecoders:
         return np.minimum(self._offset // self._unit, total - np.uint64(1)).view(np.int64)
 
     def consume(self, start: np.ndarray, end: np.ndarray) -> None:
-        offset = self._offset - self._unit * start.view(np.uint64)
-        width = self._unit * (end - start).view(np.uint64)
-        is_narrow = width < _NARROWEST
-        shift = is_narrow * _WORD_BITS
-        self._offset = offset << shift | self._words.take(self._next, mode="clip") * is_narrow
-        self._range = width << shift
-        self._next += is_narrow
+        self._offset -= self._unit * start.view(np.uint64)
+        self._range = self._unit * (end - start).view(np.uint64)
+
+        (narrow,) = (self._range < _NARROWEST).nonzero()
+        at = self._next[narrow]
+        self._offset[narrow] = self._offset[narrow] << _WORD_BITS | self._words.take(
+            at, mode="clip"
+        )
+        self._range[narrow] <<= _WORD_BITS
+        self._next[narrow] = at + 1

@@ -1,8 +1,8 @@
 """A file of compressed token ids.
 
-The ids of all its documents, end to end, are cut into blocks of equal length. The blocks come first,
-each after its size in 4 bytes. An index follows with an entry per document, and then a trailer with
-the index's offset and CRC-32 and the format's name. All numbers are little-endian.
+The ids of all its documents, end to end, are cut into blocks of equal length. The blocks come
+first, each after its size in 4 bytes. An index follows with an entry per document, and then a
+trailer with the index's offset and CRC-32 and the format's name. All numbers are little-endian.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tallyspark.llm.kernels.context_mixing import ID_TYPE, decode_blocks, encode
 BLOCK_IDS = 8192
 
 # How many blocks are coded side by side. It affects speed and memory, but no byte of a file.
-LANES = 768
+LANES = 1024
 
 _NAME = b"TOKMIX01"
 _TRAILER = "<QI8s"
@@ -61,7 +61,8 @@ class TokenWriter:
 
     def _write_blocks(self) -> None:
         ids, self._filled = self._pending[: self._filled], 0
-        for block in encode_blocks(np.split(ids, range(self._block_ids, len(ids), self._block_ids))):
+        cuts = range(self._block_ids, len(ids), self._block_ids)
+        for block in encode_blocks(np.split(ids, cuts)):
             self._write(len(block).to_bytes(4, "little") + block)
 
     def _write(self, data: bytes) -> None:

@@ -2,77 +2,119 @@
 
 from __future__ import annotations
 
-from itertools import chain
+import os
+import re
+from array import array
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tallyspark.llm.kernels.arrays import bounds_of, ranges, sums
 from tallyspark.llm.kernels.batches import bytes_and_bounds, strings
+from tallyspark.llm.kernels.words import hash_bytes
 
-_PIECES_PER_CALL = 256
+# A piece that the splitter leaves whole: Latin or Cyrillic letters, after a space or not.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
 
 
 class Encoder:
-    """Encodes whole texts exactly as `Tokenizer.encode(text, add_special_tokens=False)` does.
+    """Encodes whole texts as `Tokenizer.encode(text, add_special_tokens=False)` does.
 
-    A byte-level BPE never merges a character with the white space after it, so such a tokenizer's
-    texts are cut there and the ids of the pieces are remembered. Others are given the whole texts.
+    A byte-level BPE never merges across the end of a word. Such a tokenizer's texts are cut there,
+    and the ids of the pieces are kept in a table of `slots` under 64-bit hashes. The table starts
+    afresh when it fills up. Other tokenizers are given the whole texts.
     """
 
-    def __init__(self, definition: str, most_remembered_ids: int = 1 << 22):
-        self._most_ids = most_remembered_ids
+    def __init__(self, definition: str, slots: int = 1 << 21):
+        # A task has one core, and a pool of threads would only hold on to memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_pieces = _is_plain_byte_level(self._tokenizer)
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(token or "") for token in tokens])
-        self._known = pa.array([], pa.string())
-        self._known_ids, self._known_bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._sign_of_byte = _byte_signs()
+        # A slot holds a piece's hash, and the start and the length of its ids among the known ones.
+        self._hashes, self._spans = np.zeros(slots, np.uint64), np.zeros((slots, 2), np.uint32)
+        self._known_ids, self._known_pieces = array("I"), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each has. A null text has none."""
         texts = texts.fill_null("")
         if not self._by_pieces:
-            encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.uint32)
-            return ids, np.array([len(each) for each in encodings], dtype=np.int64)
-
+            return self._tokenized(texts)
         data, text_bounds = bytes_and_bounds(texts)
-        cuts = _cuts(data, text_bounds)
-        pieces = self._look_up(strings(data, cuts))
-        starts = self._known_bounds.take(pieces)
-        lengths = self._known_bounds[1:].take(pieces) - starts
-        counts = sums(lengths, np.searchsorted(cuts, text_bounds))
-        return self._known_ids.take(ranges(starts, lengths)), counts
-
-    def _look_up(self, pieces: pa.Array) -> np.ndarray:
-        """The numbers of the pieces among the known ones, after learning those that are new."""
-        if len(self._known_ids) > self._most_ids:
-            # What was met first is most likely to be frequent.
-            kept = int(np.searchsorted(self._known_bounds, self._most_ids // 2))
-            self._known, self._known_bounds = self._known[:kept], self._known_bounds[: kept + 1]
-            self._known_ids = self._known_ids[: self._known_bounds[-1]]
-
-        known = len(self._known)
-        numbered = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        self._known, new = numbered.dictionary, numbered.dictionary[known:]
-        groups = (new[at : at + _PIECES_PER_CALL] for at in range(0, len(new), _PIECES_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(self._ids_of, groups)), np.uint32)
-        # Tokens and pieces cover the same bytes, which tells where each piece's ids end.
-        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), bytes_and_bounds(new)[1][1:])
-        self._known_bounds = np.concatenate([self._known_bounds, len(self._known_ids) + ends])
-        self._known_ids = np.concatenate([self._known_ids, ids])
-        return numbered.indices.to_numpy()[known:].astype(np.int64)
-
-    def _ids_of(self, pieces: pa.Array) -> list[int]:
-        words = pieces.to_numpy(zero_copy_only=False).tolist()
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [words], is_pretokenized=True, add_special_tokens=False
-        )
-        return encoding.ids
+        is_cut = _safe_cuts(data)
+        is_cut[text_bounds] = True
+        cuts, step = np.flatnonzero(is_cut), len(self._hashes) // 8
+        portions = [
+            self._recall(data, cuts[at : at + step + 1]) for at in range(0, len(cuts), step)
+        ]
+        ids, lengths = map(np.concatenate, zip(*portions))
+        return ids, sums(lengths, np.searchsorted(cuts, text_bounds))
+
+    def _tokenized(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = array("I"), array("q")
+        for text in texts.to_pylist():
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            counts.append(len(encoding))
+        return np.asarray(ids), np.asarray(counts)
+
+    def _recall(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces between the cuts and how many each has, after learning new ones."""
+        if max(self._known_pieces, len(self._known_ids) // 6) > len(self._hashes) * 2 // 3:
+            self._hashes[:] = self._spans[:] = 0
+            self._known_ids, self._known_pieces = array("I"), 0
+
+        data, cuts = data[cuts[0] : cuts[-1]], cuts - cuts[0]
+        slots = self._claim_slots(np.maximum(hash_bytes(data, cuts[:-1], np.diff(cuts)), 1))
+        spans = self._spans.take(slots, axis=0)
+        unknown = np.flatnonzero(spans[:, 1] == 0)
+        new_slots, first = np.unique(slots[unknown], return_index=True)
+        self._learn(strings(data, cuts).take(unknown[first]), new_slots)
+        spans[unknown] = self._spans[slots[unknown]]
+        starts, lengths = spans.T.astype(np.int64)
+        return np.asarray(self._known_ids).take(ranges(starts, lengths)), lengths
+
+    def _claim_slots(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot of each hash by linear probing. A new hash takes the first free one."""
+        slots = (hashes % np.uint64(len(self._hashes))).astype(np.int64)
+        seeking = np.flatnonzero(self._hashes.take(slots) != hashes)
+        while len(seeking):
+            taking = seeking[self._hashes[slots[seeking]] == 0]
+            self._hashes[slots[taking]] = hashes[taking]
+            seeking = seeking[self._hashes[slots[seeking]] != hashes[seeking]]
+            slots[seeking] = (slots[seeking] + 1) % len(self._hashes)
+        return slots
+
+    def _learn(self, pieces: pa.Array, slots: np.ndarray) -> None:
+        is_word = pc.match_substring_regex(pieces, _ONE_WORD).to_numpy(zero_copy_only=False)
+        for chosen, tokenize in ((is_word, self._merged), (~is_word, self._tokenized)):
+            ids, counts = tokenize(pieces.filter(chosen))
+            starts = len(self._known_ids) + bounds_of(counts)[:-1]
+            self._spans[slots[chosen]] = np.column_stack([starts, counts])
+            self._known_ids.frombytes(ids.tobytes())
+        self._known_pieces += len(slots)
+
+    def _merged(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Single words go straight to the tokenizer's model, which takes half the time."""
+        data, bounds = bytes_and_bounds(words)
+        signs = self._sign_of_byte.take(data).tobytes().decode("utf-16-le")
+        tokenize, ids, counts = self._tokenizer.model.tokenize, [], []
+        for start, end in pairwise(bounds.tolist()):
+            tokens = tokenize(signs[start:end])
+            ids += [token.id for token in tokens]
+            counts.append(len(tokens))
+        return np.array(ids, dtype=np.uint32), np.array(counts, dtype=np.int64)
+
+
+def _byte_signs() -> np.ndarray:
+    """How the vocabulary spells each byte: a printable one as itself, others from 256 on."""
+    is_printable = np.isin(np.arange(256), list(map(ord, pre_tokenizers.ByteLevel.alphabet())))
+    return np.where(is_printable, np.arange(256), 255 + np.cumsum(~is_printable)).astype("<u2")
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
@@ -86,22 +128,27 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(sign) is not None for sign in splitter.alphabet())
         and all(
-            token.content.isascii()
-            and token.content.split() == [token.content]
+            re.fullmatch("<[A-Za-z0-9_|/]+>", token.content)
             and not (token.lstrip or token.rstrip or token.single_word)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
-def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of texts, and each space or line feed whose predecessor is surely not white space.
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place, whether the splitter surely cuts there, whatever else the text holds.
 
-    All white space beyond ASCII begins with the byte C2, E1, E2 or E3 in UTF-8.
+    It does between a letter and some marks of punctuation, before a space or line feed that follows
+    no white space, and between such a line feed and a letter. All white space beyond ASCII begins
+    with the byte C2, E1, E2 or E3 in UTF-8.
     """
+    is_letter, is_line_feed = (data | 0x20) - np.uint8(ord("a")) < 26, data == ord("\n")
     is_cut = np.zeros(len(data) + 1, dtype=bool)
-    is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
+    is_cut[1:-1] = ((data[1:] == ord(" ")) | is_line_feed[1:]) & (data[:-1] > ord(" "))
     is_cut[np.flatnonzero(data == 0xC2) + 2] = False
     is_cut[np.flatnonzero((data >= 0xE1) & (data <= 0xE3)) + 3] = False
-    is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+    is_cut[1:-1] |= is_cut[:-2] & is_line_feed[:-1] & is_letter[1:]
+    # The marks from ! to the full stop. After the byte C3, only × and ÷ are no letters.
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    is_cut[1:-1] |= is_letter[:-1] & (data[1:] >= ord("!")) & (data[1:] <= ord("."))
+    return is_cut

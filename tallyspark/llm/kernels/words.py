@@ -42,18 +42,7 @@ class Words:
         return strings(self.data[~self._is_blank], bounds_of(self.lengths))
 
     def hashes(self) -> np.ndarray:
-        """A hash of each word, from all its bytes, eight at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        hashes = scrambled(eights[self.starts] & _LOW_BYTES[np.minimum(self.lengths, 8)])
-
-        long = np.flatnonzero(self.lengths > 8)
-        more = (self.lengths[long] - 1) >> 3
-        word, offset = np.repeat(long, more), 8 * ranges(1, more)
-        mask = _LOW_BYTES[np.minimum(self.lengths[word] - offset, 8)]
-        parts = scrambled((eights[self.starts[word] + offset] & mask) ^ scrambled(offset))
-        hashes[long] += sums(parts, bounds_of(more))
-        return hashes ^ self.lengths.astype(np.uint64)
+        return hash_bytes(self.data, self.starts, self.lengths)
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of `size` words that lies within one text."""
@@ -66,6 +55,21 @@ class Words:
         return pc.binary_join(lists, " ")
 
 
+def hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of the data, from all its bytes, eight at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    hashes = scrambled(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+
+    long = np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) >> 3
+    stretch, offset = np.repeat(long, more), 8 * ranges(1, more)
+    mask = _LOW_BYTES[np.minimum(lengths[stretch] - offset, 8)]
+    parts = scrambled((eights[starts[stretch] + offset] & mask) ^ scrambled(offset))
+    hashes[long] += sums(parts, bounds_of(more))
+    return hashes ^ lengths.astype(np.uint64)
+
+
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of the `size` values from each place on, for all places that have as many left."""
     count = max(len(hashes) - size + 1, 0)

@@ -1,8 +1,8 @@
 """Tokenize documents into compressed binary files for training, and read such files back.
 
 The documents are dealt into ranges of ids. Each task streams one range through the tokenizer and a
-context-mixing range coder into one file, so the files in the order of their names hold the corpus in
-the order of `doc_id`. A manifest, written last, says where in the whole each file starts.
+context-mixing range coder into one file, so the files in the order of their names hold the corpus
+in the order of `doc_id`. A manifest, written last, says where in the whole each file starts.
 
 A null or empty text is just the end id. Every row is written, repeated ones as often as they occur.
 Null ids come last, and equal ids in the order of a hash of their texts. No rows give an empty
@@ -25,15 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.frames import stored, with_total_before
-from tallyspark.llm.kernels.batches import text_chunks
+from tallyspark.llm.kernels.batches import releasing_memory, text_chunks
 from tallyspark.llm.kernels.context_mixing import LONGEST_BLOCK
 from tallyspark.llm.kernels.files import new_file, open_file
 from tallyspark.llm.kernels.token_format import BLOCK_IDS, TokenWriter, read_documents
 from tallyspark.llm.kernels.tokenization import Encoder
 from tallyspark.sinks.folder import Folder
 
-# Every call of the encoder goes through all the words it knows, which calls for large chunks.
-_CHUNK_BYTES = 4 << 20
+# Less text than this is not worth a file and a task of its own.
+_LEAST_FILE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -60,15 +60,17 @@ class TokenFormat:
 def write_token_files(docs: DataFrame, folder: str, form: TokenFormat) -> DataFrame:
     """Write the documents into a folder, which must be new or empty, and return its manifest.
 
-    That has each file's `name`, `n_documents`, `n_tokens`, `n_bytes`, and the ids before its `start`.
+    That has each file's `name`, `n_documents`, `n_tokens`, `n_bytes`, and the ids before its
+    `start`.
     """
     spark = docs.sparkSession
     if Folder(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
     definition = spark.sparkContext.broadcast(Path(form.tokenizer_file).read_text("utf-8"))
 
+    @releasing_memory
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = text_chunks(batches, _CHUNK_BYTES)
+        chunks = text_chunks(batches)
         if (first := next(chunks, None)) is None:
             return
         encoder, name = Encoder(definition.value), f"part-{TaskContext.get().partitionId():08d}.tok"
@@ -76,14 +78,16 @@ def write_token_files(docs: DataFrame, folder: str, form: TokenFormat) -> DataFr
             writer = TokenWriter(stream, form.block_ids)
             for chunk in chain([first], chunks):
                 ids, counts = encoder.encode(chunk["text"])
-                writer.add(chunk["doc_id"], np.insert(ids, counts.cumsum(), form.end_id), counts + 1)
+                writer.add(
+                    chunk["doc_id"], np.insert(ids, counts.cumsum(), form.end_id), counts + 1
+                )
             writer.finish()
         totals = {name: [getattr(writer, name)] for name in ("n_documents", "n_tokens", "n_bytes")}
         yield pa.record_batch({"name": [name]} | totals)
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     (text_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    cores_to_use = min(spark.sparkContext.defaultParallelism, text_bytes // _CHUNK_BYTES + 1)
+    cores_to_use = min(spark.sparkContext.defaultParallelism, text_bytes // _LEAST_FILE_BYTES + 1)
     order = [F.asc_nulls_last("doc_id"), F.asc("tie")]
     files = (
         texts.withColumn("tie", F.xxhash64("text"))
@@ -97,9 +101,10 @@ def write_token_files(docs: DataFrame, folder: str, form: TokenFormat) -> DataFr
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: `doc_id`, the number of ids before its `start`, its `n_tokens`, and its `ids` as
-    little-endian unsigned 32-bit integers. A damaged file stops the job."""
+    """Per document: `doc_id`, the number of ids before its `start`, its `n_tokens`, and its `ids`
+    as little-endian unsigned 32-bit integers. A damaged file stops the job."""
 
+    @releasing_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_file(f"{folder}/{entry['name']}") as file:

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -24,7 +24,7 @@ from tests.llm.made_up import prose, words_of
 
 thorough = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
-odd_texts = st.lists(st.none() | st.text(" \t\n\v\r\x00\x1c\x85\xa0　ab'sé語😀.1", max_size=40))
+odd_texts = st.lists(st.none() | st.text(" \t\n\v\r\x00\x1c\x85\xa0　ab'sé×Ж語😀.,!1", max_size=40))
 
 
 def laid_out(sequences):
@@ -44,7 +44,8 @@ def test_words_are_split_at_ascii_white_space_and_hashed_by_content(texts):
 
 
 def test_chunks_and_groups_keep_every_row():
-    batch = pa.record_batch({"key": [1, 1, 2, 2, 2, 3], "text": ["ab", None, "x" * 9, "", "c", "de"]})
+    texts = ["ab", None, "x" * 9, "", "c", "de"]
+    batch = pa.record_batch({"key": [1, 1, 2, 2, 2, 3], "text": texts})
     assert [len(chunk) for chunk in text_chunks([batch], 4)] == [2, 1, 3]
     groups = each_group([batch[:1], batch[1:3], batch[3:4], batch[4:]], "key")
     assert [group["key"].to_pylist() for group in groups] == [[1, 1], [2, 2, 2], [3]]
@@ -94,6 +95,7 @@ def fewest_edits(passage, text):
     st.lists(st.text("abé", min_size=3, max_size=16), min_size=1, max_size=4),
     st.lists(st.text("abé", max_size=60), min_size=1, max_size=4),
 )
+@example(["bbabab", "bbaa"], [""])
 def test_the_qgram_filter_finds_what_a_full_alignment_does(passages, texts):
     texts = [*texts, passages[0][1:], texts[0] + passages[-1][:4] + "b" + passages[-1][4:]]
     index = PassageIndex(passages, q=3, edit_rate=0.25)
@@ -130,7 +132,7 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, sur
     rows = similarity.signatures(sets.ravel(), np.arange(601) * size, 128)
     assert (rows[::2] == rows[1::2]).mean() == pytest.approx(shared / 200, abs=0.01)
     schedule = similarity.pruning_schedule(0.8, 1e-7, 128, 16)
-    first, _ = similarity.surviving_pairs(rows, np.arange(0, 600, 2), np.arange(1, 600, 2), schedule)
+    first, _ = similarity.surviving_pairs(rows, *np.arange(600).reshape(-1, 2).T, schedule)
     assert len(first) == survivors
 
 
@@ -145,12 +147,13 @@ def test_blocks_decode_to_their_ids_and_do_not_depend_on_each_other(blocks):
 
 def test_each_order_earns_its_share_of_the_compression():
     chance = np.random.default_rng(4)
+    # Every id has many successors here, but every pair of ids has just one.
+    strides = [at * step % 17 for step in range(1, 17) for at in range(17)]
     bits_allowed = [
         (np.zeros(LONGEST_BLOCK), 0.02),
         (chance.geometric(0.5, LONGEST_BLOCK), 2.1),
         (np.resize(chance.permutation(500), LONGEST_BLOCK), 0.5),
-        # Every id has many successors here, but every pair of ids has just one.
-        (np.resize([at * step % 17 for step in range(1, 17) for at in range(17)], LONGEST_BLOCK), 0.5),
+        (np.resize(strides, LONGEST_BLOCK), 0.5),
         (chance.integers(0, 50_000, LONGEST_BLOCK), 17.5),
     ]
     blocks = [ids.astype(np.uint32) for ids, _ in bits_allowed]
@@ -187,7 +190,7 @@ def test_no_damaged_byte_of_a_token_file_gives_wrong_ids():
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     definition = (Path(os.environ["TOKENIZER_DIR"]) / request.param).read_text("utf-8")
-    return Encoder(definition, most_remembered_ids=60), Tokenizer.from_str(definition)
+    return Encoder(definition, slots=64), Tokenizer.from_str(definition)
 
 
 @thorough
