@@ -66,7 +66,9 @@ def keep_replication_pairs(tables: Tables, out: Folder, pace: Pace = CATCH_UP) -
         events.add(batch.distinct(), batch_id)
         known = events.read_or(no_events)
         if pair_table.exists():
-            days = [day for (day,) in batch.select("start_date").distinct().collect()]
+            # Days travel as numbers, since a garbled one may lie beyond Python's calendar.
+            numbers = batch.select(F.unix_date("start_date")).distinct().collect()
+            days = [F.date_from_unix_date(F.lit(number)) for (number,) in numbers]
             known = known.where(F.col("start_date").isin(days))
             versions = batch.select(LINE_VERSION).distinct()
             known = lookup(known, versions, LINE_VERSION, "happened_at", "semi")
