@@ -4,8 +4,8 @@ A word goes if it lies in a window of 50 words that also occurs in a document wi
 Streaming every document past every shard would take time in the square of the corpus, so the shards
 are made by content, such that equal windows always meet in one:
 
-1. A window's anchor is the least hash among its runs of half its length. Neighbouring windows mostly
-   have the same anchor, and together they make a piece. Only hashes of pieces are shuffled.
+1. A window's anchor is the least hash among its runs of half its length. Neighbouring windows
+   mostly have the same anchor, and together they make a piece. Only hashes of pieces are shuffled.
 2. Pieces whose anchor no other document has can match nothing. Of the others, one copy of each is
    cut out of its text and sent to the shard of its anchor.
 3. Each shard builds an FM-index over its pieces and streams them through it, once on behalf of
@@ -30,13 +30,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.frames import DOCUMENT_KEY_TYPE, document_key, map_texts, stored
-from tallyspark.llm.hash_tables import sieve
+from tallyspark.llm.frames import DOCUMENT_KEY_TYPE, document_key, lookup_few, map_texts, stored
+from tallyspark.llm.hash_tables import might_be_in, sieve
 from tallyspark.llm.kernels.arrays import bounds_of, covered, owners_of, ranges, run_bounds
-from tallyspark.llm.kernels.batches import whole_groups
+from tallyspark.llm.kernels.batches import releasing_memory, whole_groups
 from tallyspark.llm.kernels.fm_index import FMIndex
 from tallyspark.llm.kernels.words import Words, run_hashes
-from tallyspark.operators.frames import lookup
+from tallyspark.operators.frames import lookup, stack
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,8 @@ class Passages:
 
     Attributes:
         window_words: The shortest passage that is removed.
-        most_pieces: An anchor with more different pieces is split by window. No result depends on it.
+        most_pieces: An anchor with more different pieces is split by window. No result depends on
+            it.
     """
 
     window_words: int = 50
@@ -59,9 +60,12 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     seed_words = (passages.window_words + 1) // 2
     repeats = _repeats(texts.where(F.col("doc.doc_id").isNotNull()), passages, seed_words)
     # A document has fewer intervals than words.
-    spans = repeats.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    span = F.struct("start", "end")
+    spans = stored(repeats.groupBy("doc").agg(F.collect_set(span).alias("spans")))
+    is_affected = might_be_in(spans, "doc")
+    marked = stack(texts.where(is_affected).join(spans, "doc", "left"), texts.where(~is_affected))
     return map_texts(
-        texts.join(stored(spans), "doc", "left").select("doc.doc_id", "text", "spans"),
+        marked.select("doc.doc_id", "text", "spans"),
         _without_spans,
         "doc_id bigint, n_words bigint, n_removed bigint, text string,"
         " removed array<struct<start: bigint, end: bigint>>",
@@ -74,19 +78,18 @@ def _repeats(texts: DataFrame, passages: Passages, seed_words: int) -> DataFrame
     places = _shared_places(texts, window, seed_words)
     pieces = stored(
         places.groupBy("anchor", "piece").agg(
-            F.min(F.struct("doc", "start", "end")).alias("first"), F.max("doc.doc_id").alias("last_id")
+            F.min(F.struct("doc", "start", "end")).alias("first"),
+            F.max("doc.doc_id").alias("last_id"),
         )
     )
-    cut = _cut_out(texts, pieces)
-
     crowded = stored(pieces.groupBy("anchor").count().where(F.col("count") > passages.most_pieces))
     if seed_words == window or crowded.isEmpty():
-        matches = _search_shards(cut, window)
+        matches = _search_shards(_cut_out(texts, pieces), window)
     else:
-        marked = lookup(stored(cut), crowded, ["anchor"], "piece")
-        matches = _search_shards(marked.where(F.isnull("count")), window).unionByName(
-            _search_by_window(marked.where(F.isnotnull("count")), passages)
-        )
+        marked = lookup_few(pieces, crowded, "anchor", "piece")
+        ordinary = _cut_out(texts, marked.where(F.isnull("count")))
+        in_crowds = stored(_cut_out(texts, marked.where(F.isnotnull("count"))))
+        matches = stack(_search_shards(ordinary, window), _search_by_window(in_crowds, passages))
 
     found = matches.groupBy(F.struct("anchor", "piece").alias("content"), "first_id").agg(
         F.collect_list(F.struct("is_later", "start", "end")).alias("matches")
@@ -130,27 +133,22 @@ def _cut_out(texts: DataFrame, pieces: DataFrame) -> DataFrame:
 
 
 def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
-    """The matching intervals of each piece, for its first document or, if `is_later`, the others."""
+    """Each piece's matching intervals, for its first document or, if `is_later`, the others."""
 
+    @releasing_memory
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_matching_intervals(shard, window) for shard in whole_groups(batches, "anchor"))
 
-    return (
-        pieces.repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(
-            search,
-            "anchor bigint, piece bigint, first_id bigint, is_later boolean, start bigint, end bigint",
-        )
-    )
+    matches = "anchor long, piece long, first_id long, is_later boolean, start long, end long"
+    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, matches)
 
 
 def _search_by_window(pieces: DataFrame, passages: Passages) -> DataFrame:
     """The same as `_search_shards`, by treating the pieces as documents of their own."""
     doc = F.struct("doc_id", F.xxhash64("anchor", "piece").alias("text_hash"))
-    as_documents = (
-        pieces.withColumn("doc_id", F.explode(F.array_distinct(F.array("first_id", "last_id"))))
-        .withColumns({"doc": doc, "is_later": F.col("doc_id") > F.col("first_id")})
+    owners = F.explode(F.array_distinct(F.array("first_id", "last_id")))
+    as_documents = pieces.withColumn("doc_id", owners).withColumns(
+        {"doc": doc, "is_later": F.col("doc_id") > F.col("first_id")}
     )
     repeats = _repeats(as_documents.select("doc", "text"), passages, passages.window_words)
     return repeats.join(as_documents, "doc").select(
