@@ -29,7 +29,7 @@ from tallyspark.llm.frames import (
     with_total_before,
 )
 from tallyspark.llm.hash_tables import without
-from tallyspark.llm.kernels.batches import text_chunks
+from tallyspark.llm.kernels.batches import releasing_memory, text_chunks
 from tallyspark.llm.kernels.qgram_search import PassageIndex, normalised
 from tallyspark.operators.frames import lookup, stack
 
@@ -46,7 +46,7 @@ class Search:
         min_chars: Shorter items, such as "yes", occur by chance and are evidence of nothing.
         edit_rate: The edits allowed per character of a passage; always fewer than one per q.
         q: The length of the q-grams.
-        block_passages: The most passages that the driver and a task hold at a time.
+        block_passages: The most passages that are collected and sent to the tasks at a time.
     """
 
     passage_chars: int = 100
@@ -143,6 +143,7 @@ def _search_block(texts: DataFrame, passages: DataFrame, first: int, search: Sea
     in_order = [passage for _, passage in sorted(block.select("number", "passage").collect())]
     shipped = texts.sparkSession.sparkContext.broadcast(in_order)
 
+    @releasing_memory
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = PassageIndex(shipped.value, search.q, search.edit_rate)
         for chunk in text_chunks(batches):

@@ -35,7 +35,13 @@ from tallyspark.llm.frames import DOCUMENT_KEY_TYPE, document_key, map_texts, st
 from tallyspark.llm.hash_tables import sieve, without
 from tallyspark.llm.kernels import similarity
 from tallyspark.llm.kernels.arrays import bounds_of, ranges, run_bounds, weighed_slices
-from tallyspark.llm.kernels.batches import binaries, bytes_and_bounds, each_group, whole_groups
+from tallyspark.llm.kernels.batches import (
+    binaries,
+    bytes_and_bounds,
+    each_group,
+    releasing_memory,
+    whole_groups,
+)
 from tallyspark.operators.frames import lookup, with_each
 from tallyspark.operators.graph import connected_components
 
@@ -148,7 +154,7 @@ def _candidates(texts: DataFrame, join: Join) -> DataFrame:
         .repartition("tile")
         .sortWithinPartitions("tile", "block", "text_no")
         .mapInArrow(
-            partial(_pruned, join=join, schedule=schedule),
+            releasing_memory(partial(_pruned, join=join, schedule=schedule)),
             "tile bigint, text_no bigint, place int, partners array<int>",
         )
     )
@@ -156,17 +162,16 @@ def _candidates(texts: DataFrame, join: Join) -> DataFrame:
 
 def _links(candidates: DataFrame, texts: DataFrame, keyed: DataFrame, join: Join) -> DataFrame:
     """Per tile and linked text: how many `documents` it links to, and one text it is `tied_to`."""
-    needed = stored(
-        texts.join(candidates, "text_no", "left_semi").select("text_no", "copies", "first.doc")
-    )
-    fetched = sieve(keyed, needed, "doc").dropDuplicates(["doc"]).join(needed, "doc").drop("doc")
+    needed = stored(candidates.join(texts.select("text_no", "copies", "first.doc"), "text_no"))
+    verify = releasing_memory(partial(_verified, join=join))
     return (
-        candidates.join(fetched, "text_no")
+        sieve(keyed, needed, "doc")
+        .dropDuplicates(["doc"])
+        .join(needed, "doc")
+        .drop("doc")
         .repartition("tile")
         .sortWithinPartitions("tile", "place")
-        .mapInArrow(
-            partial(_verified, join=join), "text_no bigint, tied_to bigint, documents bigint"
-        )
+        .mapInArrow(verify, "text_no bigint, tied_to bigint, documents bigint")
     )
 
 
