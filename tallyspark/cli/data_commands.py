@@ -43,6 +43,12 @@ def register(commands) -> None:
     add_command(commands, "snapshot", snapshot)
     add_command(commands, "repair", repair)
 
+    parser = add_command(commands, "gather-drops", gather_drops, other_inputs=False)
+    parser.add_argument("landing", help="the folder that holds feed/tenant/yyyy/MM/dd")
+    add_range(parser, iso_date)
+    parser = add_command(commands, "gather-exports", gather_exports)
+    parser.add_argument("exports", help="the folder that holds orders_<client_id>")
+
     parser = add_command(commands, "stream", stream, other_inputs=False)
     parser.add_argument("name", choices=[*STREAMS, FEED_STATES])
     parser.add_argument("--interval", help="keep running, such as '5 minutes' (default: catch up)")
@@ -85,6 +91,24 @@ def load_drops(args: Namespace, tables: Tables, out: Folder) -> int:
     return OK
 
 
+def gather_drops(args: Namespace, tables: Tables, out: Folder) -> int:
+    """Read the drop files of some or all snapshot days, whatever their types, into one table."""
+    landing = Folder(tables.spark, args.landing)
+    rows = ingest.gather_drop_files(landing, args.report_day, out, given_range(args))
+    print(f"{rows.count()} row(s) gathered")
+    return OK
+
+
+def gather_exports(args: Namespace, tables: Tables, out: Folder) -> int:
+    """Gather the tenants' separate order tables into one, and list the tenants without any."""
+    exports = Folder(tables.spark, args.exports)
+    per_tenant = maintenance.gather_exports(tables["tenants"], exports, out)
+    stored = StoredTable(out / "export_totals").replace(per_tenant).read()
+    missing = stored.where("NOT available").count()
+    print(f"{missing} tenant(s) without an export")
+    return FINDINGS if missing else OK
+
+
 def merge_drops(args: Namespace, tables: Tables, out: Folder) -> int:
     """Merge new snapshots into the orders. Those of the report day are read again next time."""
     ingest.merge_drop_snapshots(tables["order_drops"], args.report_day, out, is_open=True)

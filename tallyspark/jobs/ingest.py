@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import api_entries, drops
 from tallyspark.operators.paging import validated_pages
-from tallyspark.scope import FLAGGED, NESTED, SYSTEMS, TOTALS, today
+from tallyspark.scope import FLAGGED, NESTED, SYSTEMS, TOTALS, DateRange, today
 from tallyspark.sinks.folder import Folder, materialize
 from tallyspark.sinks.reports import write_together
 from tallyspark.sinks.table import StoredTable
+from tallyspark.sources.drop_files import read_file_rows
 from tallyspark.sources.schemas import INITIAL, ORDER_DAY, UPDATED
 
 # Per system, the table that its entries go to and how they are unpacked.
@@ -69,6 +70,31 @@ def load_drops(rows: DataFrame, out: Folder) -> DataFrame:
     return drops.snapshot_report(_as_landed(stored, "feed"))
 
 
+def gather_drop_files(
+    landing: Folder, through: date, out: Folder, snapshot_days: DateRange | None = None
+) -> DataFrame:
+    """Write the files below `<feed>/<tenant>/<yyyy>/<MM>/<dd>` to `landed_drops`; return the rows.
+
+    Whatever their types, the files' columns become text. Each row also has its `subfolder` within
+    the day, and the `sale_date` for which it counts with the updates up to `through`. If
+    `snapshot_days` are given, only they are read and replaced.
+    """
+    if not landing.exists():
+        raise FileNotFoundError(f"there is no folder {landing.path}")
+    roots = {feed: (landing / feed).path for feed in landing.subfolders()}
+    file_rows = materialize(read_file_rows(landing.spark, roots, snapshot_days))
+    rows = drops.with_counting_day(file_rows, through).withColumns(
+        {
+            "file_name": F.substring_index("file_name", "/", -1),
+            "subfolder": F.regexp_extract("file_name", "(?s)(.*)/", 1),
+        }
+    )
+    table = StoredTable(out / "landed_drops", ["snapshot_date"])
+    if snapshot_days:
+        return table.replace_partitions(rows, also=snapshot_days.dates()).read_last_write()
+    return table.replace(rows).read()
+
+
 def drop_orders_table(out: Folder) -> StoredTable:
     """The winning drop row of every order. Its progress mark is the last snapshot day merged."""
     return StoredTable(out / "drop_orders", ["sale_date"])

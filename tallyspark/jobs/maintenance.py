@@ -3,13 +3,41 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallyspark.operators import replication, stores
 from tallyspark.sinks.folder import Folder
-from tallyspark.sinks.reports import write_together
-from tallyspark.sinks.table import StoredTable
-from tallyspark.sources.schemas import LINE
+from tallyspark.sinks.reports import csv_report, write_together
+from tallyspark.sinks.table import StoredTable, no_rows
+from tallyspark.sources.schemas import LINE, SCHEMAS
 from tallyspark.sources.tables import Tables
+from tallyspark.sources.tenant_tables import read_tenant_tables, with_availability
+
+# A tenant's orders are exported to a folder of this name, followed by its id.
+EXPORT_PREFIX = "orders_"
+
+
+def gather_exports(tenants: DataFrame, exports: Folder, out: Folder) -> DataFrame:
+    """Replace `gathered_orders` by the rows of all tenants' exports, and sum it up per tenant.
+
+    Tenants without an export are listed in `missing_exports`, and their totals are null.
+    """
+    if not exports.exists():
+        raise FileNotFoundError(f"there is no folder {exports.path}")
+    spark, prefix = exports.spark, (exports / EXPORT_PREFIX).path
+    if exports.has_match(f"{EXPORT_PREFIX}[0-9]*"):
+        rows = read_tenant_tables(spark, "wh_orders", prefix)
+    else:
+        rows = no_rows(spark, StructType.fromDDL(SCHEMAS["wh_orders"]))
+    roster = with_availability(tenants.select("client_id", "client_name"), prefix)
+    missing = roster.where("NOT available").drop("available").orderBy("client_id")
+    table = StoredTable(out / "gathered_orders", ["date_of_sale"])
+    write_together(
+        spark,
+        partial(table.replace, rows),
+        partial(csv_report(out / "missing_exports").replace, missing),
+    )
+    return stores.export_totals(roster, table.read())
 
 
 def publish_snapshot(tables: Tables, out: Folder) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyspark.functions import rules
 from tallyspark.functions.dates import strict_date
 from tallyspark.functions.logic import case_of, or_zero
 from tallyspark.functions.sql_text import columns, with_sql
-from tallyspark.operators.frames import keep_best
+from tallyspark.operators.frames import keep_best, lookup, stack
 from tallyspark.scope import DateRange
 from tallyspark.sources.schemas import INITIAL, ORDER, ORDER_DAY, TENANT_DAY, UPDATED
 
@@ -51,6 +51,27 @@ def candidates(drops: DataFrame, through: date | None = None) -> DataFrame:
     return filed.withColumn("is_test", rules.is_test_drop()).select(*ORDER_DAY, *WINNER_COLUMNS)
 
 
+def with_counting_day(file_rows: DataFrame, through: date) -> DataFrame:
+    """Add the `sale_date` for which each row of the drop files counts, or null if there is none.
+
+    Updates after `through` do not count yet. An initial snapshot in which no row's file
+    `has_date_column` holds the sales of its own day. Only the rows of such files are shuffled.
+    """
+    is_initial, day = F.col("feed") == INITIAL, F.col("snapshot_date")
+    lacks_dates = is_initial & ~F.col("has_date_column")
+    counts = _is_filed_right() & (is_initial | (day <= through))
+    self_dated = with_sale_date(file_rows.where(~lacks_dates))
+    folder_days = (
+        file_rows.where(is_initial)
+        .groupBy(*SNAPSHOT)
+        .agg(F.when(~F.bool_or("has_date_column"), day).alias("sale_date"))
+    )
+    return stack(
+        self_dated.withColumn("sale_date", F.when(counts, F.col("sale_date"))),
+        lookup(file_rows.where(lacks_dates), folder_days, SNAPSHOT, "row_no"),
+    ).drop("has_date_column")
+
+
 def winners(rows: DataFrame, kept: Sequence[str] = WINNER_COLUMNS) -> DataFrame:
     """One candidate per order and sale date: a real transaction id wins, then the latest row.
 

@@ -12,7 +12,7 @@ from tallyspark.functions.logic import all_present
 from tallyspark.functions.sql_text import columns
 from tallyspark.operators.frames import keep_best, stack
 from tallyspark.scope import DateRange
-from tallyspark.sources.schemas import LINE, ORDER_DAY, SYSTEM_DAY, TENANT_DAY
+from tallyspark.sources.schemas import LINE, MONEY_SUM, ORDER_DAY, SYSTEM_DAY, TENANT_DAY
 
 # The columns of an order line that a copy has to reproduce.
 LINE_VALUES = ["date_of_sale", "order_total"]
@@ -100,6 +100,21 @@ def unkeyed_current_rows(orders: DataFrame) -> DataFrame:
     return orders.where(rules.is_current() & ~all_present(*LINE))
 
 
+def export_totals(tenants: DataFrame, wh_orders: DataFrame) -> DataFrame:
+    """Sum up all versions of each tenant's rows: 0 without any, and null unless `available`."""
+    totals = wh_orders.groupBy("client_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(rules.is_current()).alias("current_rows"),
+        F.count_if(F.isnull("date_of_sale")).alias("undated_rows"),
+        F.count_distinct("date_of_sale").alias("sale_days"),
+        F.max("date_of_sale").alias("last_sale_date"),
+        F.sum("order_total").cast(MONEY_SUM).alias("amount"),
+    )
+    known = [F.when(F.col("available"), F.col(name)).alias(name) for name in totals.columns[1:]]
+    filled = tenants.join(totals, "client_id", "left").fillna(0, totals.columns[1:])
+    return filled.select("client_id", "available", *known)
+
+
 def _count_current_rows(wh_orders: DataFrame, grain: list[str], *more: Column) -> DataFrame:
     dated = wh_orders.where(rules.is_current() & all_present("date_of_sale"))
     return (

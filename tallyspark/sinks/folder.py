@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -38,11 +39,11 @@ class Folder:
 
     def names(self) -> list[str]:
         """The visible entries, sorted; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return _visible_names(self._entries())
+
+    def subfolders(self) -> list[str]:
+        """Those of the `names` that are folders."""
+        return _visible_names(entry for entry in self._entries() if entry.isDirectory())
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open((self / name)._hadoop_path)
@@ -63,6 +64,9 @@ class Folder:
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise FileExistsError(f"another writer has created {self.path}/{name}")
 
+    def _entries(self) -> Iterable:
+        return self._file_system.listStatus(self._hadoop_path) if self.exists() else ()
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -72,6 +76,11 @@ class Folder:
         return self._hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _visible_names(entries: Iterable) -> list[str]:
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def new_run_folder(spark: SparkSession) -> Folder:
     """An unused folder under the shared directory that the cluster names for checkpoints.
 

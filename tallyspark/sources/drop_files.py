@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from tallyspark.sources.schemas import INITIAL, SCHEMAS
 # The exporter writes these columns in capitals. One that a file lacks reads as null.
 FILE_COLUMNS = ("order_id", "transaction_id", "date_of_sale", "is_test", "bill_email")
 
+_FILE_ROWS = f"{SCHEMAS['order_drops']}, has_date_column boolean"
+
 
 def read_drop_files(
     spark: SparkSession,
@@ -43,12 +46,25 @@ def read_drop_files(
     between otherwise equal rows. An initial file without a date column holds the sales of its
     folder's day. If `snapshot_days` or a `tenant` are given, no other folder's files are listed.
     """
+    rows = read_file_rows(spark, root_of_feed, snapshot_days, tenant)
+    is_undated = (F.col("feed") == INITIAL) & ~F.col("has_date_column")
+    day = F.when(is_undated, F.col("snapshot_date").cast("string")).otherwise(F.col("date_of_sale"))
+    return rows.withColumn("date_of_sale", day).drop("has_date_column")
+
+
+def read_file_rows(
+    spark: SparkSession,
+    root_of_feed: Mapping[str, str],
+    snapshot_days: DateRange | None = None,
+    tenant: int | None = None,
+) -> DataFrame:
+    """Like `read_drop_files`, but dates stay empty: a row says if its file `has_date_column`."""
     days = "*/*/*"
     if snapshot_days:
         days = "{" + ",".join(f"{day:%Y/%m/%d}" for day in snapshot_days.dates()) + "}"
     folders = f"{'*' if tenant is None else tenant}/{days}"
     feeds = [_read_feed(Folder(spark, root), feed, folders) for feed, root in root_of_feed.items()]
-    return reduce(DataFrame.unionByName, feeds)
+    return reduce(DataFrame.unionByName, feeds or [no_rows(spark, StructType.fromDDL(_FILE_ROWS))])
 
 
 def misplaced_drop_files(spark: SparkSession, root_of_feed: Mapping[str, str]) -> DataFrame:
@@ -66,19 +82,22 @@ def _read_feed(root: Folder, feed: str, folders: str) -> DataFrame:
     if not root.exists():
         raise FileNotFoundError(f"there is no folder {root.path}")
     if not root.has_match(folders):
-        return no_rows(root.spark, StructType.fromDDL(SCHEMAS["order_drops"]))
+        return no_rows(root.spark, StructType.fromDDL(_FILE_ROWS))
     files = _placed_files(root, folders).where(all_present("client_id", "snapshot_date"))
-    folder_day = F.col("snapshot_date") if feed == INITIAL else F.lit(None)
-    rows = F.posexplode(_rows_as_text(F.col("content"), folder_day.cast("string")))
+    rows = F.posexplode(_rows_as_text(F.col("content")))
     return files.select("*", rows.alias("row_no", "row")).select(
         "client_id", F.lit(feed).alias("feed"), "snapshot_date", "file_name", "row_no", "row.*"
     )
 
 
 def _placed_files(root: Folder, folders: str) -> DataFrame:
-    """The Parquet files below the matching folders, with what their paths say from the root on."""
-    reader = root.spark.read.format("binaryFile")
-    files = reader.load((root / folders).path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    """The Parquet files below the matching folders, with what their paths say from the root on.
+
+    A file is taken for Parquet by the end of its name or by its first bytes.
+    """
+    files = root.spark.read.load((root / folders).path, "binaryFile", recursiveFileLookup=True)
+    has_signature = F.substring("content", 1, 4) == F.lit(b"PAR1")
+    files = files.where(F.col("path").endswith(".parquet") | has_signature)
     path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", "")
     steps = F.slice(F.split(path, "/", root.depth() + 5), root.depth() + 1, 5)
     tenant, year, month, day, name = (F.get(steps, step) for step in range(5))
@@ -91,25 +110,27 @@ def _placed_files(root: Folder, folders: str) -> DataFrame:
     )
 
 
-def _rows_as_text(content: Column, default_date: Column) -> Column:
+def _rows_as_text(content: Column) -> Column:
     """A Parquet file's rows. The steps are closures, so executors need not import them."""
 
     def as_text(name: str, values: pa.ChunkedArray) -> pa.Array:
         if name == "date_of_sale" and pa.types.is_timestamp(values.type):
             values = values.cast(pa.date32())
+        if pa.types.is_boolean(values.type):
+            values = pc.if_else(values, "True", "False")
         return values.cast(pa.string()).combine_chunks()
 
-    def rows_of(file: pa.Scalar, day: pa.Scalar) -> pa.ListArray:
+    def rows_of(file: pa.Scalar) -> pa.ListArray:
         parquet = pq.ParquetFile(pa.BufferReader(file.as_buffer()))
         wanted = [name for name in parquet.schema_arrow.names if name.lower() in FILE_COLUMNS]
         table, count = parquet.read(wanted, use_threads=False), parquet.metadata.num_rows
-        columns = dict.fromkeys(FILE_COLUMNS, pa.nulls(count, pa.string()))
-        columns["date_of_sale"] = pa.repeat(day.cast(pa.string()), count)
-        columns |= {name.lower(): as_text(name.lower(), table[name]) for name in wanted}
+        given = {name.lower(): as_text(name.lower(), table[name]) for name in wanted}
+        columns = dict.fromkeys(FILE_COLUMNS, pa.nulls(count, pa.string())) | given
+        columns["has_date_column"] = pa.repeat("date_of_sale" in given, count)
         return pa.ListArray.from_arrays([0, count], pa.record_batch(columns).to_struct_array())
 
-    def decode(files: pa.Array, days: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(map(rows_of, files, days)))
+    def decode(files: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(rows_of, files)))
 
-    row_type = ", ".join(f"{name}: string" for name in FILE_COLUMNS)
-    return F.arrow_udf(decode, f"array<struct<{row_type}>>")(content, default_date)
+    texts = ", ".join(f"{name}: string" for name in FILE_COLUMNS)
+    return F.arrow_udf(decode, f"array<struct<{texts}, has_date_column: boolean>>")(content)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyspark.functions.text import unescaped
+from tallyspark.sinks.folder import Folder
 from tallyspark.sinks.table import NULL_PARTITION
 from tallyspark.sources.schemas import SCHEMAS
 
@@ -37,18 +38,27 @@ def read_tenant_tables(spark: SparkSession, table: str, prefix: str) -> DataFram
     return owned.where(F.col("client_id").isNotNull())
 
 
+def with_availability(tenants: DataFrame, prefix: str) -> DataFrame:
+    """Add `available`: whether the tenant's folder exists, even if it holds no file.
+
+    Only the folder above the exports is listed for that.
+    """
+    spark, (above, slash, stem) = tenants.sparkSession, prefix.rpartition("/")
+    names = [(name,) for name in Folder(spark, above + slash or ".").subfolders()]
+    owner = F.regexp_extract("name", f"^{re.escape(stem)}([0-9]+)$", 1).try_cast("bigint")
+    owners = spark.createDataFrame(names, "name string").select(owner.alias("client_id")).distinct()
+    marked = tenants.join(owners.withColumn("available", F.lit(True)), "client_id", "left")
+    return marked.fillna(False, "available")
+
+
 def mark_missing_tables(tenants: DataFrame, table: str, prefix: str) -> DataFrame:
     """Add the table to `offline_tables` of every tenant that has no export of it.
 
     Such a tenant's counts then read as unavailable. An export without rows reads as 0.
     """
-    reader = tenants.sparkSession.read.format("binaryFile")
-    files = reader.load(f"{prefix}[0-9]*", recursiveFileLookup=True)
-    exported = files.groupBy(_owner(F.col("path"), prefix).alias("client_id")).count()
     offline = F.array_union(F.coalesce("offline_tables", F.array()), F.array(F.lit(table)))
-    marked = F.when(F.col("count").isNull(), offline).otherwise(F.col("offline_tables"))
-    counted = tenants.join(exported, "client_id", "left")
-    return counted.withColumn("offline_tables", marked).drop("count")
+    marked = F.when(F.col("available"), F.col("offline_tables")).otherwise(offline)
+    return with_availability(tenants, prefix).withColumn("offline_tables", marked).drop("available")
 
 
 def _owner(file_path: Column, prefix: str) -> Column:

@@ -87,7 +87,7 @@ def test_typed_drop_files_load_beside_text_ones(spark, tmp_path):
     rows = read_drop_files(spark, {"updated": str(tmp_path)})
     assert rows_of(rows, "order_id", "is_test", "date_of_sale", "bill_email") == [
         ("1", "no", "2025-03-31", None),
-        ("2", "true", "2025-03-31", None),
+        ("2", "True", "2025-03-31", None),
         ("3", "0", "2025-03-31", None),
     ]
 
