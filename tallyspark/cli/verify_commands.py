@@ -47,7 +47,7 @@ ALL_SYSTEMS = "all"
 
 
 def register(commands) -> None:
-    for name, run in (("trailing", trailing), ("scheduled", scheduled)):
+    for name, run in (("trailing", trailing), ("scheduled", scheduled), ("report", report)):
         parser = _reporting_command(commands, name, run)
         parser.add_argument(
             "--days",
@@ -89,6 +89,13 @@ def scheduled(args: Namespace, tables: Tables, out: Folder) -> int:
     return outcomes.agg(F.max("exit_code")).first()[0]
 
 
+def report(args: Namespace, tables: Tables, out: Folder) -> int:
+    """Do the trailing run, for the fleet or one tenant, into a numbered report that is kept."""
+    scope = _with_tenants(tables, _reporting_scope(args))
+    verdicts = verification.run_report(_caught_up(args, tables, out), scope, out)
+    return _summarise_stages(verdicts, args.show)
+
+
 def backfill(args: Namespace, tables: Tables, out: Folder) -> int:
     """Verify a range of past days into the table that keeps one verdict per tenant and day."""
     scope = _with_tenants(tables, _reporting_scope(args))
@@ -227,8 +234,8 @@ def _with_tenants(tables: Tables, scope: Scope) -> Scope:
 
 
 def _summarise_stages(verdicts: DataFrame, rows_to_show: int) -> int:
-    report = stage_report(verdicts, with_staging=True, decimals=CONSOLE_DECIMALS)
-    return _summarise(report, rows_to_show)
+    stages = stage_report(verdicts, with_staging=True, decimals=CONSOLE_DECIMALS)
+    return _summarise(stages, rows_to_show)
 
 
 def _summarise(verdicts: DataFrame, rows_to_show: int) -> int:

@@ -20,7 +20,7 @@ from tallyspark.operators import flags, sheets, verdict_reports
 from tallyspark.operators.checks import ERROR, PASS, full_verdicts
 from tallyspark.operators.frames import stack
 from tallyspark.operators.ratio_checks import RATIO_CHECKS
-from tallyspark.operators.roster import enrolled_tenants, on_local_yesterday
+from tallyspark.operators.roster import checked_tenants, enrolled_tenants, on_local_yesterday
 from tallyspark.operators.verdict_summaries import system_outcomes
 from tallyspark.scope import Scope
 from tallyspark.sinks.folder import Folder
@@ -31,6 +31,9 @@ from tallyspark.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# The file that a numbered report gets once all its parts are written. It states the run's scope.
+FINISHED = "_SCOPE"
+
 
 def report_folder(out: Folder, scope: Scope, *further_limits: str) -> Folder:
     """`out` itself, or for a narrowed run a folder such as `spot_checks/tenant-7` within it."""
@@ -46,16 +49,39 @@ def run_trailing(tables: Tables, scope: Scope, out: Folder, export: bool = False
     Writes `results`, `digest` and on request `export` under `trailing`. Each is divided by system,
     and only the systems in scope are replaced.
     """
-    systems, out = scope.supported_systems, report_folder(out, scope) / "trailing"
-    results = StoredTable(out / "results", ["crm_name"])
-    results.replace_partitions(full_verdicts(tables, scope), also=systems)
-    verdicts = results.read_last_write()
-    digests = partial(write_digests, verdict_reports.digests(verdicts, scope.days), scope, out)
-    exports = [partial(write_stage_export, verdicts, scope, out)] if export else []
-    write_together(tables.spark, digests, *exports)
+    return _write_report(tables, scope, report_folder(out, scope) / "trailing", export)
+
+
+def run_report(
+    tables: Tables, scope: Scope, out: Folder, run_no: int | None = None
+) -> DataFrame | None:
+    """Verify a span of days into `reports/<run_no>`, which no later run replaces.
+
+    Writes `results`, `digest` and `export`, and leaves the flags alone. The number defaults to the
+    next one, and a used one is refused. A scope that selects nobody writes and returns nothing.
+    """
+    tables = tables.of_tenant(scope.tenant)
+    if checked_tenants(tables["tenants"], tables["crm_credentials"], scope).isEmpty():
+        return None
+    if run_no is None:
+        run_no = max(_report_folders(out), default=0) + 1
+    folder = out / "reports" / str(run_no)
+    # Of two runs that take one number, the second fails here.
+    folder.add_text("_BEGUN", "")
+    verdicts = _write_report(tables, scope, folder, export=True)
+    folder.add_text(FINISHED, f"{scope}\n")
     return verdicts
 
 
+def stored_reports(out: Folder) -> list[DataFrame]:
+    """The verdicts of every finished `run_report`, each with its `run_no`."""
+    return [
+        StoredTable(folder / "results").read().select(F.lit(run_no).alias("run_no"), "*")
+        for run_no, folder in sorted(_report_folders(out).items())
+        if folder.has_file(FINISHED)
+    ]
+
+
 def stored_verdicts(out: Folder, scope: Scope) -> DataFrame:
     """What `run_trailing` last wrote for the scope. Each stored system must have all its days."""
     results = StoredTable(report_folder(out, scope) / "trailing" / "results")
@@ -181,3 +207,18 @@ def write_digests(digests: DataFrame, scope: Scope, out: Folder) -> None:
 def write_stage_export(verdicts: DataFrame, scope: Scope, out: Folder) -> None:
     export = csv_report(out / "export", ["crm_name"])
     export.replace_partitions(sheets.stage_sheet(verdicts), also=scope.supported_systems)
+
+
+def _write_report(tables: Tables, scope: Scope, out: Folder, export: bool) -> DataFrame:
+    results = StoredTable(out / "results", ["crm_name"])
+    results.replace_partitions(full_verdicts(tables, scope), also=scope.supported_systems)
+    verdicts = results.read_last_write()
+    digests = partial(write_digests, verdict_reports.digests(verdicts, scope.days), scope, out)
+    exports = [partial(write_stage_export, verdicts, scope, out)] if export else []
+    write_together(tables.spark, digests, *exports)
+    return verdicts
+
+
+def _report_folders(out: Folder) -> dict[int, Folder]:
+    store = out / "reports"
+    return {int(name): store / name for name in store.subfolders() if name.isdecimal()}

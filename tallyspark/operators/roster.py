@@ -66,6 +66,15 @@ def checked_tenants(tenants: DataFrame, credentials: DataFrame, scope: Scope) ->
     return enrolled.where(~F.col("client_id").isin(*scope.excluded)) if scope.excluded else enrolled
 
 
+def first_dormant_tenant(
+    tenants: DataFrame, credentials: DataFrame, systems: Sequence[str]
+) -> int | None:
+    """The least id among the tenants that are not active but have a login for such a system."""
+    logins = credentials.where(F.col("crm_name").isin(*systems))
+    dormant = tenants.where(~is_active().eqNullSafe(True)).join(logins, "client_id", "semi")
+    return dormant.agg(F.min("client_id")).first()[0]
+
+
 def tenant_days(tenants: DataFrame, credentials: DataFrame, scope: Scope) -> DataFrame:
     """The grid of a run: one row per tenant, system and sale date that needs a verdict."""
     return with_days(checked_tenants(tenants, credentials, scope), scope.days)

@@ -8,14 +8,18 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyspark.jobs import verification as jobs
 from tallyspark.models import failure_causes
 from tallyspark.operators import flags, sheets, steps, verdict_reports, verdict_summaries
 from tallyspark.operators.checks import VERDICT_COLUMNS, full_verdicts
+from tallyspark.operators.frames import stack
+from tallyspark.operators.roster import first_dormant_tenant
 from tallyspark.plans.period import DEFAULT_PERIOD, Period
-from tallyspark.scope import FLAGGED, NESTED, TOTALS, DateRange, Scope
+from tallyspark.scope import DEMO_TENANTS, FLAGGED, NESTED, SYSTEMS, TOTALS, DateRange, Scope
 from tallyspark.sinks.folder import Folder, materialize, new_run_folder
+from tallyspark.sinks.table import no_rows
 from tallyspark.sources.tables import Tables
 
 # A backfill first passes quickly, without retries, over all but the period's last days. A full pass
@@ -23,6 +27,15 @@ from tallyspark.sources.tables import Tables
 QUICK_PASS_SKIPS = 17
 FULL_PASS_DAYS = 23
 
+# The largest tenant is checked again for a fortnight that reaches back past the trailing days.
+LARGEST_TENANT = 10013
+SPOT_CHECK_DAYS = 14
+SPOT_CHECK_ENDS_DAYS_AGO = 23
+
+_REPORT_ROW = """
+    run_no int, client_id bigint, crm_name string, sale_date date, status string, error string,
+    api_count bigint, db_count bigint, wh_count bigint, an_count bigint, enriched_count bigint"""
+
 
 def trailing_verification_run(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
@@ -58,6 +71,29 @@ def range_backfill_run(
     return jobs.run_backfill(tables, full, out, run_no=2)
 
 
+def tenant_spot_check_run(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    tenant: int = LARGEST_TENANT,
+) -> DataFrame:
+    """Check single tenants after the fleet's run, and keep every run as a report of its own.
+
+    Run 1 covers the fleet, 2 an earlier fortnight of one tenant, and 3 the first tenant that is not
+    active, if there is one. Run 4 names a demo account, and so leaves no report.
+    """
+    tables, out, fleet = Tables(spark, data_dir), new_run_folder(spark), period.trailing
+    fortnight = DateRange.ending(period.days_ago(SPOT_CHECK_ENDS_DAYS_AGO), SPOT_CHECK_DAYS)
+    dormant = first_dormant_tenant(tables["tenants"], tables["crm_credentials"], SYSTEMS)
+    jobs.run_report(tables, fleet, out, run_no=1)
+    jobs.run_report(tables, replace(fleet, tenant=tenant, days=fortnight), out, run_no=2)
+    if dormant is not None:
+        jobs.run_report(tables, replace(fleet, tenant=dormant), out, run_no=3)
+    jobs.run_report(tables, replace(fleet, tenant=DEMO_TENANTS[0]), out, run_no=4)
+    header = no_rows(spark, StructType.fromDDL(_REPORT_ROW))
+    return stack(header, *jobs.stored_reports(out)).select(header.columns)
+
+
 def verified_flag_update(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:

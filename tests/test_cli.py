@@ -208,6 +208,21 @@ def test_a_narrowed_run_leaves_the_fleets_reports_alone(run, out, command, narro
     assert table_in(out / "spot_checks" / results / "results").count() == 1
 
 
+def test_every_report_takes_the_next_number_and_sets_no_flag(run, out):
+    tenants = ("", "--tenant 10000", "--tenant 1")
+    assert [run(f"report --days 1 {tenant}") for tenant in tenants] == [FINDINGS, REJECTED, OK]
+    assert out.names() == ["reports"] and (out / "reports").names() == ["1", "2"]
+    assert [len(sheet_in(out / f"reports/{number}/export")) for number in (1, 2)] == [4, 1]
+
+
+def test_gathering_reports_missing_exports_and_refuses_a_missing_folder(run, out, tmp_path):
+    (tmp_path / "empty").mkdir()
+    assert run(f"gather-drops {tmp_path}/empty") == OK
+    assert run(f"gather-exports {tmp_path}/empty") == FINDINGS
+    assert len(sheet_in(out / "missing_exports")) == 5
+    assert {run(f"gather-{what} {tmp_path}/absent") for what in ("drops", "exports")} == {CRASHED}
+
+
 def test_an_incremental_run_takes_in_new_calls_and_reads_no_old_ones(run, tables):
     assert run("trailing --days 1 --incremental") == FINDINGS
     for parsed in (Path(tables.folder) / "api_pages.parquet").iterdir():
