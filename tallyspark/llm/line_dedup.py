@@ -10,8 +10,8 @@ with it of at least the threshold. The join is PPJoin (Xiao, Wang, Lin and Yu, 2
 * Each set also has a bitmap of its words' parities, and bitmaps differ no more than their sets do.
 * What is left is verified on the words themselves.
 
-Equal sets are folded before the join. A line needs only one earlier match, so the lines that have a
-common word in their prefix are not all paired. They meet that word's other lines in waves, first a
+Equal sets are folded before the join. A line needs only one earlier match, so the lines of a word
+that very many prefixes hold are not all paired. They meet that word's other lines in waves, first a
 few and then ever more, and leave as soon as one matches. A large group of near copies thus costs
 little more than its size, while a line without a match still meets every line that it might match.
 
@@ -22,7 +22,7 @@ and come out alike. No rows give no rows. Further columns play no part.
 
 from __future__ import annotations
 
-import itertools
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -30,8 +30,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.frames import document_key, stored
-from tallyspark.llm.hash_tables import dense_array, sieve, without
+from tallyspark.llm.hash_tables import dense_array, might_be_in, sieve, without
 from tallyspark.operators.frames import lookup, shuffle_partitions, stack
+from tallyspark.session import session_settings
 
 # A token is a word's hash below its level, which is three times the binary logarithm of its count.
 _HASH_BITS = 56
@@ -43,9 +44,12 @@ _SET = ["set_id", "bitmap"]
 # Larger sets may differ in so many words that they need a second 64 bits to be told apart.
 _SMALL_SET = 64
 
-# A common word's lines are joined in parts of about this many.
+# A crowded word's lines are joined in parts of about this many.
 _LINES_PER_PART = 10_000
 
+# A task sees some hundred thousand different words, far more than Spark's quick hash map expects.
+_WHILE_COUNTING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+
 
 @dataclass(frozen=True)
 class LineJoin:
@@ -54,8 +58,8 @@ class LineJoin:
     Attributes:
         counter_bits: Words are counted by this many bits of their hash, at a byte for each counter
             on every executor. Words that share a counter merely look less rare than they are.
-        rare_count: The lines of a word with no higher count all meet in the first wave.
-        first_wave: About how many of a commoner word's lines are met in the first wave.
+        rare_count: The lines of a word in no more prefixes all meet at once. Others are crowded.
+        first_wave: About how many of a crowded word's lines are met in the first wave.
         wave_growth: By which factor that number grows from wave to wave.
     """
 
@@ -75,10 +79,10 @@ class LineJoin:
         return common.cast("bigint") * (above + below) >= sizes.cast("bigint") * above
 
     def counter(self, hashed: Column) -> Column:
-        return F.shiftrightunsigned(hashed, 64 - self.counter_bits).cast("int")
+        return F.shiftrightunsigned(hashed, 64 - self.counter_bits)
 
     def lines_met(self, wave: int) -> int:
-        """About how many of a common word's lines have been met at the end of a wave."""
+        """About how many of a crowded word's lines have been met at the end of a wave."""
         return self.first_wave * self.wave_growth**wave
 
     def prefix_length(self, size: Column) -> Column:
@@ -111,49 +115,63 @@ def remove_similar_lines(docs: DataFrame, join: LineJoin = LineJoin()) -> DataFr
 
 def _later_matches(texts: DataFrame, join: LineJoin) -> DataFrame:
     """The `place` of every line that an earlier line matches."""
-    lines = stored(_summarised(texts, _levels(texts, join), join))
-    sets = stored(
-        lines.groupBy(lines.drop("place").columns).agg(
-            F.min("place").alias("place"), (F.count("*") > 1).alias("is_repeated")
-        )
-    )
-    repeats = sets.where("is_repeated").select(*_SET, F.col("place").alias("first"))
-    occurrences = sieve(lines.select(*_SET, "place"), repeats, "set_id")
-    later_copies = lookup(occurrences, repeats, _SET, "place", "inner").where(
-        F.col("place") > F.col("first")
-    )
-
-    entries = _entries(sets, join)
+    sets, later_copies = _folded(stored(_summarised(texts, _levels(texts, join), join)))
+    rare, crowded = _by_crowding(sets, join)
+    (last_wave,) = crowded.agg(F.zeroifnull(F.max("wave"))).first()
     matched: list[DataFrame] = []
-    for wave in itertools.count():
-        pairs = stored(_candidates(entries, sets, matched, wave, join))
-        matched.append(stored(_verified(pairs, texts, join)))
-        if entries.where(F.col("wave") > wave).isEmpty():
-            return stack(later_copies.select("place"), *matched)
+    for wave in range(last_wave + 1):
+        pairs = _pairs_of_wave(crowded, matched, wave, join)
+        if not wave:
+            pairs = pairs.union(_pairs_of_rare_words(rare, sets, join))
+        matched.append(stored(_verified(stored(pairs.distinct()), texts, join)))
+    return stack(later_copies, *matched)
+
+
+def _folded(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first line with each set, and the `place` of all others.
+
+    Most sets occur once. Their ids are counted, but their prefixes are not shuffled.
+    """
+    repeated_ids = stored(lines.groupBy("set_id").count().where(F.col("count") > 1))
+    may_repeat = might_be_in(repeated_ids, "set_id")
+    suspects = lines.where(may_repeat)
+    alike = [F.first(name).alias(name) for name in lines.drop("place", *_SET).columns]
+    firsts = stored(suspects.groupBy(*_SET).agg(F.min("place").alias("place"), *alike))
+    first_places = firsts.select(*_SET, F.col("place").alias("first"))
+    copies = lookup(suspects.select(*_SET, "place"), first_places, _SET, "place", "inner")
+    later_copies = copies.where(F.col("place") > F.col("first")).select("place")
+    return stack(lines.where(~may_repeat), firsts), later_copies
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Each line's `place`, which sorts as lines do, and its `words`, among them empty strings."""
-    numbered = F.posexplode(F.split(_spaced("text"), "\n")).alias("line_no", "line")
+    """Each line's `place`, which sorts as lines do, and the `line` with spaces between words."""
+    numbered = F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line")
     lines = texts.select("doc", numbered)
     place = F.struct(F.isnull("doc.doc_id").alias("has_no_id"), "doc", "line_no")
-    return lines.select(place.alias("place"), F.split("line", " ").alias("words"))
+    return lines.select(place.alias("place"), "line")
+
 
+def _spaced(text: Column) -> Column:
+    """With spaces for all white space but line feeds. Splitting at one character needs no regex.
 
-def _spaced(text: Column | str) -> Column:
-    """With spaces for all white space but line feeds. Splitting at one character needs no regex."""
+    Few texts have such characters, and `contains` finds that out much faster than `replace`.
+    """
+    spaced, has_any = text, F.lit(False)
     for blank in "\t\v\f\r":
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return text
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+        has_any |= text.contains(blank)
+    return F.when(has_any, spaced).otherwise(text)
 
 
 def _levels(texts: DataFrame, join: LineJoin) -> Column:
     """For each counter, a level that is at least that of each of its words."""
-    words = _lines(texts).select(F.explode("words").alias("word"))
+    # To explode a named column, Spark would first split each line just to see that it has words.
+    words = _lines(texts).select(F.explode(F.split("line", " ")).alias("word"))
     counts = words.groupBy(join.counter(F.xxhash64("word")).alias("slot")).count()
     level = F.least(F.ceil(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127)).cast("tinyint")
     levels = counts.where(F.col("count") > 1).select("slot", level.alias("value"))
-    return dense_array(levels, 1 << join.counter_bits)
+    with session_settings(texts.sparkSession, _WHILE_COUNTING):
+        return dense_array(levels, 1 << join.counter_bits)
 
 
 def _summarised(texts: DataFrame, levels: Column, join: LineJoin) -> DataFrame:
@@ -162,22 +180,24 @@ def _summarised(texts: DataFrame, levels: Column, join: LineJoin) -> DataFrame:
     A large set also has the `half_bitmap` of those of its words that a further bit selects.
     """
 
-    def token(hashed: Column) -> Column:
-        level = F.col("levels")[join.counter(hashed)].cast("bigint")
-        ranked = F.shiftleft(level, _HASH_BITS) + F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
+    def token(word: Column, level_of: Column) -> Column:
+        level = level_of[join.counter(F.xxhash64(word))].cast("bigint")
+        hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
         # Spark sorts an array much faster if it knows that there is no null in it.
-        return F.coalesce(ranked, F.lit(0))
-
-    def flip(bitmap: Column, each: Column) -> Column:
-        bit = each.bitwiseAND(63).cast("int")
-        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-
-    def bitmap_of(some_tokens: Column) -> Column:
-        return F.aggregate(some_tokens, F.lit(0).cast("bigint"), flip)
+        return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed), F.lit(0))
+
+    def parities(classes: int) -> Column:
+        """A bit for each of the first 64 classes of tokens, set if the set has an odd number."""
+        bits = F.lit([*(1 << bit for bit in range(63)), -1 << 63, *[0] * (classes - 64)])
+        return F.aggregate(
+            "tokens",
+            F.lit(0).cast("bigint"),
+            lambda bitmap, each: bitmap.bitwiseXOR(bits[each.bitwiseAND(classes - 1)]),
+        )
 
-    half = F.filter("tokens", lambda each: each.bitwiseAND(64) == 0)
-    hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
-    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
+    # Whatever feeds a lambda is interpreted, so there is one, and all else comes after it.
+    ranked = F.transform(F.split("line", " "), lambda word: token(word, F.col("levels")))
+    tokens = F.sort_array(F.array_remove(F.array_distinct(ranked), token(F.lit(""), levels)))
     # A lambda may not name a subquery. Spark merges the two projections, so no row carries the
     # levels, whereas the explode keeps it from computing the tokens anew for each of their uses.
     sets = (
@@ -191,43 +211,57 @@ def _summarised(texts: DataFrame, levels: Column, join: LineJoin) -> DataFrame:
         "place",
         F.xxhash64("tokens").alias("set_id"),
         F.size("tokens").alias("size"),
-        bitmap_of(F.col("tokens")).alias("bitmap"),
-        F.when(F.size("tokens") > _SMALL_SET, bitmap_of(half)).alias("half_bitmap"),
+        parities(64).alias("bitmap"),
+        F.when(F.size("tokens") > _SMALL_SET, parities(128)).alias("half_bitmap"),
         F.slice("tokens", 1, join.prefix_length(F.size("tokens"))).alias("prefix"),
     )
 
 
-def _token_count() -> Column:
-    """A bound on how often the word of a `token` occurs."""
-    return F.pow(F.lit(2.0), F.shiftright("token", _HASH_BITS) / _LEVELS_PER_DOUBLING)
+def _least_token(count: int) -> int:
+    """No word that occurs so often has a smaller token."""
+    return math.ceil(math.log2(count) * _LEVELS_PER_DOUBLING) << _HASH_BITS
 
 
-def _entries(sets: DataFrame, join: LineJoin) -> DataFrame:
-    """A row for each prefix `token`, with the number of words `left` from it on and its `wave`."""
-    count = _token_count()
-    # Where the line would stand if its token's lines were shuffled.
-    turn = count * F.pmod(F.xxhash64("token", "set_id"), F.lit(1 << 48)) / (1 << 48)
-    wave = F.ceil(F.log(float(join.wave_growth), F.greatest(turn / join.first_wave, F.lit(1.0))))
+def _entries(sets: DataFrame, least_token: int) -> DataFrame:
+    """A row for each prefix `token` from the least one on, with the number of words `left`."""
     return (
-        sets.select("*", F.posexplode("prefix").alias("position", "token"))
-        .where(count > 1)
+        sets.where(F.element_at("prefix", -1) >= least_token)
+        .select("*", F.posexplode("prefix").alias("position", "token"))
+        .where(F.col("token") >= least_token)
         .withColumn("left", F.col("size") - F.col("position"))
-        .withColumn("wave", F.when(count > join.rare_count, wave))
         .drop("prefix", "position")
     )
 
 
-def _candidates(
-    entries: DataFrame, sets: DataFrame, matched: list[DataFrame], wave: int, join: LineJoin
+def _by_crowding(sets: DataFrame, join: LineJoin) -> tuple[DataFrame, DataFrame]:
+    """The entries of rare tokens, and the others with their token's `count` and their `wave`.
+
+    What counts is how many prefixes hold a token, since even a common word is in few of them.
+    """
+    least_common = _least_token(join.rare_count + 1)
+    common = _entries(sets, least_common)
+    crowds = stored(common.groupBy("token").count().where(F.col("count") > join.rare_count))
+    is_crowded = (F.col("token") >= least_common) & might_be_in(crowds, "token")
+    rare = _entries(sets, _least_token(2)).where(~is_crowded)
+    # A rare token that slips through the sieve has all its lines in the first wave.
+    counted = lookup(stored(common.where(is_crowded)), crowds, ["token"], "set_id")
+    # Where the line would stand if its token's lines were shuffled.
+    turn = F.col("count") * (F.pmod(F.xxhash64("token", "set_id"), F.lit(1 << 48)) / (1 << 48))
+    wave = F.ceil(F.log(float(join.wave_growth), F.greatest(turn / join.first_wave, F.lit(1.0))))
+    return rare, stored(counted.fillna(1, "count").withColumn("wave", wave))
+
+
+def _pairs_of_wave(
+    crowded: DataFrame, matched: list[DataFrame], wave: int, join: LineJoin
 ) -> DataFrame:
     """The `place` of a line and an `earlier` one, for the pairs of a wave that pass all filters."""
-    seeking, met = entries.where(F.col("wave").isNotNull()), entries.where(F.col("wave") == wave)
+    seeking, met = crowded, crowded.where(F.col("wave") == wave)
     if wave:
-        unmet = seeking.where(_token_count() > join.lines_met(wave - 1))
+        unmet = crowded.where(F.col("count") > join.lines_met(wave - 1))
         seeking = without(unmet, F.col("place"), stack(*matched))
 
     # The larger side is dealt into parts, and the other copied to each: at first the few lines met.
-    parts = F.least(F.ceil(_token_count() / _LINES_PER_PART), F.lit(shuffle_partitions(entries)))
+    parts = F.least(F.ceil(F.col("count") / _LINES_PER_PART), F.lit(shuffle_partitions(crowded)))
     ways = [F.pmod("set_id", parts), F.explode(F.sequence(F.lit(0), parts - 1))]
     if join.lines_met(wave) > _LINES_PER_PART:
         ways.reverse()
@@ -236,17 +270,27 @@ def _candidates(
         for side, way in zip((seeking, met), ways)
     )
     pairs = _filtered_pairs(one, other, F.col("one.place") > F.col("other.place"), join)
-    pairs = pairs.select("one.place", F.col("other.place").alias("earlier"))
-    return (pairs if wave else pairs.union(_pairs_of_rare_words(entries, sets, join))).distinct()
+    return pairs.select("one.place", F.col("other.place").alias("earlier"))
+
 
+def _pairs_of_rare_words(rare: DataFrame, sets: DataFrame, join: LineJoin) -> DataFrame:
+    """Most entries are such, so they are shuffled once for both sides, and without their places.
 
-def _pairs_of_rare_words(entries: DataFrame, sets: DataFrame, join: LineJoin) -> DataFrame:
-    """Most entries are such, so they are shuffled once for both sides, and without their places."""
-    rare = entries.where(F.col("wave").isNull())
-    pairs = _filtered_pairs(rare, rare, F.col("one.set_id") < F.col("other.set_id"), join)
-    pairs = pairs.select("one.set_id", "other.set_id").toDF("one", "other").distinct()
+    The smaller set of a pair has its first shared word within a prefix of about half the length.
+    """
+    probing = rare.drop("place").repartition("token")
+    is_early = join.suffices(F.col("left"), 2 * F.col("size"))
+    # Spark would move a plain filter ahead of the shuffle, which the sides could then not share.
+    indexed = probing.select("*", F.explode(F.when(is_early, F.lit([True]))))
+    one_size, other_size = F.col("one.size"), F.col("other.size")
+    by_id = (one_size == other_size) & (F.col("one.set_id") > F.col("other.set_id"))
+    pairs = _filtered_pairs(probing, indexed, (one_size > other_size) | by_id, join)
+    pairs = stored(pairs.select("one.set_id", "other.set_id").toDF("one", "other").distinct())
+
+    paired = pairs.select(F.explode(F.array("one", "other")).alias("set_id"))
+    placed = sieve(sets.select("set_id", "place"), paired, "set_id")
     for side in ("one", "other"):
-        pairs = pairs.join(sets.select("set_id", "place").toDF(side, f"{side}_place"), side)
+        pairs = pairs.join(placed.toDF(side, f"{side}_place"), side)
     places = ("one_place", "other_place")
     return pairs.select(F.greatest(*places).alias("place"), F.least(*places).alias("earlier"))
 
@@ -264,9 +308,9 @@ def _filtered_pairs(
     return one.alias("one").join(
         other.alias("other"),
         (F.col("one.token") == F.col("other.token"))
+        & join.suffices(sizes - differing, 2 * sizes)
         & join.suffices(shorter, sizes)
         & join.suffices(remaining, sizes)
-        & join.suffices(sizes - differing, 2 * sizes)
         & in_order,
     )
 
