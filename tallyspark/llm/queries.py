@@ -57,6 +57,28 @@ FROM split LEFT JOIN marked USING (row_no)
 GROUP BY row_no, doc_id
 """
 
+# The same for `deduplicated_lines`, where ids are unique. It counts what any two lines share.
+DEDUPLICATED_LINES_SQL = r"""
+WITH split AS (SELECT doc_id, text, string_split(text, chr(10)) AS parts FROM documents),
+lines AS (
+    SELECT *, row_number() OVER (ORDER BY doc_id, line_no) AS place,
+        list_distinct(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS words
+    FROM (
+        SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no FROM split)),
+members AS (SELECT place, len(words) AS size, unnest(words) AS word FROM lines),
+matched AS (
+    SELECT DISTINCT later.place, true AS is_removed
+    FROM members AS later JOIN members AS earlier USING (word)
+    WHERE earlier.place < later.place
+    GROUP BY later.place, earlier.place
+    HAVING 9 * count(*) >= 4 * min(later.size + earlier.size))
+SELECT doc_id, count(line) AS n_lines, count(is_removed) AS n_removed,
+    CASE WHEN count(line) > 0 THEN coalesce(
+        string_agg(line, chr(10) ORDER BY line_no) FILTER (is_removed IS NULL), '') END AS text
+FROM split LEFT JOIN lines USING (doc_id) LEFT JOIN matched USING (place)
+GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -2,10 +2,11 @@ import random
 import re
 from fractions import Fraction
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm import line_dedup
+from tallyspark.llm import line_dedup, queries
 from tallyspark.llm.frames import stored
 from tallyspark.llm.line_dedup import LineJoin, remove_similar_lines
 from tests.compare import in_order, rows_of
@@ -64,3 +65,22 @@ def test_no_documents_give_no_rows_and_no_row_carries_the_word_counts(spark, mon
     assert remove_similar_lines(documents(spark, [])).isEmpty()
     plans = capsys.readouterr().out
     assert "Subquery" in plans and not re.search("levels#|Python|Arrow", plans)
+
+
+def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
+    def counting(pairs, *others):
+        verified.append(pairs.count())
+        return verify(pairs, *others)
+
+    verified, verify, copies = [], line_dedup._verified, 500
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    docs = documents(spark, [(number, f"{LINE} own{number}") for number in range(copies)])
+    assert rows_of(remove_similar_lines(docs).where("n_removed = 0"), "doc_id") == [(0,)]
+    assert sum(verified) < copies * (copies - 1) / 2 / 5
+
+
+def test_the_query_returns_what_its_statement_does(spark, data_root):
+    folder, database = data_root / "sf0.001", duckdb.connect()
+    database.sql(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+    expected = database.sql(queries.DEDUPLICATED_LINES_SQL).fetchall()
+    assert rows_of(queries.deduplicated_lines(spark, str(folder))) == in_order(expected)
