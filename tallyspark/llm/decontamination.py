@@ -1,10 +1,10 @@
 """Find the documents that quote a benchmark, even with a few characters changed.
 
-Benchmark items are cut into passages that overlap by half. A document is contaminated if it holds
-a passage within the edit budget, once case and white space are normalised. The search filters by
-the q-gram lemma and verifies by banded alignment, so it finds exactly what a full alignment would.
+A document is contaminated if it holds a long enough excerpt of an item, from any offset, within the
+edit budget, once case and white space are normalised. The search filters by the q-gram lemma and
+verifies by banded alignment, so it finds exactly what a full alignment of every excerpt would.
 
-Documents are never shuffled for it. The passages go to the tasks in blocks of a fixed size, and a
+Documents are never shuffled for it. The items go to the tasks whole, in blocks of a set size, and a
 benchmark with more than one block costs one scan of the documents for each.
 
 Null and empty documents are clean, and a null item has no passage. A null `item_id` or `doc_id` is
@@ -33,7 +33,7 @@ from tallyspark.llm.kernels.batches import releasing_memory, text_chunks
 from tallyspark.llm.kernels.qgram_search import PassageIndex, normalised
 from tallyspark.operators.frames import lookup, stack
 
-_FINDS = f"doc {DOCUMENT_KEY_TYPE}, number bigint, edits bigint"
+_FINDS = f"doc {DOCUMENT_KEY_TYPE}, number bigint, edits bigint, is_partial boolean, offsets bigint"
 
 
 @dataclass(frozen=True)
@@ -41,12 +41,15 @@ class Search:
     """What counts as a quotation.
 
     Attributes:
-        passage_chars: The length of a passage. A shorter item is one passage. Any excerpt of one
-            and a half times this length holds a whole passage.
+        passage_chars: The length of a full passage, over which edits are reported if a document
+            holds one. A shorter item is one full passage.
         min_chars: Shorter items, such as "yes", occur by chance and are evidence of nothing.
-        edit_rate: The edits allowed per character of a passage; always fewer than one per q.
+        edit_rate: The edits allowed per character of an excerpt; always fewer than one per q.
         q: The length of the q-grams.
-        block_passages: The most passages that are collected and sent to the tasks at a time.
+        block_passages: How much text, in full passages, is collected and sent to the tasks at a
+            time. A block's last item may run over.
+        excerpt_chars: The shortest excerpt that counts, which is a little under 13 usual words.
+            A shorter item or full passage counts as a whole.
     """
 
     passage_chars: int = 100
@@ -54,25 +57,25 @@ class Search:
     edit_rate: float = 0.1
     q: int = 8
     block_passages: int = 20_000
+    excerpt_chars: int = 60
 
     def __post_init__(self) -> None:
         if not 2 <= self.q <= self.min_chars <= self.passage_chars:
             raise ValueError("2 <= q <= min_chars <= passage_chars must hold")
+        if self.excerpt_chars < self.q:
+            raise ValueError("q <= excerpt_chars must hold")
         if not 0 <= self.edit_rate * self.q < 1:
             raise ValueError("the q-gram lemma needs an edit rate from 0 to below 1 / q")
 
-    def passages(self, item: str | None) -> list[str]:
-        text = normalised(item)
-        if len(text) < self.min_chars:
-            return []
-        last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, self.passage_chars // 2), last]
-        return [text[start : start + self.passage_chars] for start in starts]
+    def index(self, items: list[str]) -> PassageIndex:
+        shortest = min(max(self.excerpt_chars, self.min_chars), self.passage_chars)
+        return PassageIndex(items, self.q, self.edit_rate, shortest, self.passage_chars)
 
 
 def find_quotations(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """One row per document and item that it quotes: `doc_id`, `item_id`, how many different
-    passages of the item it holds as `n_passages`, and the `fewest_edits` of any of them."""
+    """One row per document and item that it quotes: `doc_id`, `item_id`, at how many offsets of
+    the item a quoted excerpt begins as `n_passages`, and the `fewest_edits` of any full passage
+    that it holds or, failing that, of any excerpt."""
     quotations = _quotations(docs, benchmark, search)
     return quotations.select("doc.doc_id", "item_id", "n_passages", "fewest_edits")
 
@@ -114,42 +117,45 @@ def drop_contaminated(
 
 
 def _quotations(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    def cut(items: pa.RecordBatch) -> pa.RecordBatch:
-        passages = pa.array(map(search.passages, items["text"].to_pylist()), pa.list_(pa.string()))
-        return pa.record_batch({"item_id": items["item_id"], "passages": passages})
-
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
-    items = benchmark.select("item_id", "text")
-    cuts = map_texts(items, cut, f"item_id {id_type}, passages array<string>")
-    uses = stored(cuts.select("item_id", F.explode("passages").alias("passage")).distinct())
-    distinct = uses.select("passage").distinct()
-    passages = stored(with_total_before(distinct, F.col("passage"), F.lit(1), "number"))
+    def normalise(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        items = pa.array(map(normalised, chunk["text"].to_pylist()), pa.string())
+        return pa.record_batch({"item_id": chunk["item_id"], "item": items})
+
+    schema = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, item string"
+    normal = map_texts(benchmark.select("item_id", "text"), normalise, schema)
+    uses = stored(normal.where(F.length("item") >= search.min_chars).distinct())
+    distinct = uses.select("item").distinct()
+    numbered = with_total_before(distinct, F.col("item"), F.length("item"), "number")
+    block_chars = search.block_passages * search.passage_chars
+    items = stored(numbered.withColumn("block", F.floor(F.col("number") / block_chars)))
 
     texts = docs.select(document_key(docs).alias("doc"), "text")
-    blocks = range(0, passages.count(), search.block_passages)
-    finds = [_search_block(texts, passages, first, search) for first in blocks]
+    blocks = sorted(items.select("block").distinct().collect())
+    finds = [_search_block(texts, items.where(F.col("block") == at), search) for (at,) in blocks]
     found = stack(*finds) if finds else docs.sparkSession.createDataFrame([], _FINDS)
-    items_of_passage = uses.join(passages, "passage").select("number", "item_id")
+    ids_of_item = uses.join(items, "item").select("number", "item_id")
+    fewest_edits = F.min(F.struct("is_partial", "edits"))["edits"]
     return (
-        lookup(found, items_of_passage, ["number"], "doc", "inner")
+        lookup(found.distinct(), ids_of_item, ["number"], "doc", "inner")
         .groupBy("doc", "item_id")
-        .agg(F.count_distinct("number").alias("n_passages"), F.min("edits").alias("fewest_edits"))
+        .agg(F.sum("offsets").alias("n_passages"), fewest_edits.alias("fewest_edits"))
     )
 
 
-def _search_block(texts: DataFrame, passages: DataFrame, first: int, search: Search) -> DataFrame:
-    """Search all texts for the block of passages whose numbers begin at `first`."""
-    block = passages.where(F.col("number").between(first, first + search.block_passages - 1))
-    in_order = [passage for _, passage in sorted(block.select("number", "passage").collect())]
-    shipped = texts.sparkSession.sparkContext.broadcast(in_order)
+def _search_block(texts: DataFrame, block: DataFrame, search: Search) -> DataFrame:
+    """Search all texts for one block of items."""
+    shipped = texts.sparkSession.sparkContext.broadcast(
+        dict(sorted(block.select("number", "item").collect()))
+    )
 
     @releasing_memory
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(shipped.value, search.q, search.edit_rate)
+        numbers, index = pa.array(list(shipped.value)), search.index(list(shipped.value.values()))
         for chunk in text_chunks(batches):
-            row, passage, edits = index.search(list(map(normalised, chunk["text"].to_pylist())))
-            found = {"doc": chunk["doc"].take(row), "number": first + passage, "edits": edits}
-            yield pa.record_batch(found)
+            normal = list(map(normalised, chunk["text"].to_pylist()))
+            row, item, *measures = index.counted_search(normal)
+            found = {"doc": chunk["doc"].take(row), "number": numbers.take(item)}
+            yield pa.record_batch(found | dict(zip(("edits", "is_partial", "offsets"), measures)))
 
     finds = stored(texts.mapInArrow(scan, _FINDS))
     shipped.unpersist()

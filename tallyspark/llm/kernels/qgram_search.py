@@ -1,9 +1,9 @@
-"""Search texts for passages within an edit budget (after Rasmussen, Stoye and Myers, 2006).
+"""Search texts for excerpts within an edit budget (after Rasmussen, Stoye and Myers, 2006).
 
-One edit spoils at most q of a passage's q-grams. So an occurrence of m characters with at most k
+One edit spoils at most q of an excerpt's q-grams. So an occurrence of m characters with at most k
 edits shares at least m + 1 - q (k + 1) of them, and these lie on at most k + 1 neighbouring
-diagonals of the comparison matrix. Bands of diagonals that overlap by half therefore miss nothing,
-and only the few bands with enough shared q-grams have to be aligned.
+diagonals of the comparison matrix. A window that slides along bands of diagonals which overlap by
+half therefore misses nothing, and only the few offsets with enough shared q-grams are aligned.
 """
 
 from __future__ import annotations
@@ -11,17 +11,23 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyspark.llm.kernels.arrays import bounds_of, owners_of, ranges, run_bounds
 
 # Neither is left in a normalised text, so they match nothing, not even each other.
-_BETWEEN_TEXTS, _AFTER_PASSAGE = "\n", "\t"
+_BETWEEN_TEXTS, _AROUND_ITEMS = "\n", "\t"
 
 _STRETCH_CHARS = 1 << 17
 _MOST_HITS = 1 << 21
+_TILE_BITS = 5
+_TILES_PER_COUNT = 1 << 9
 _BANDS_PER_ALIGNMENT = 1 << 12
 _ODD_FACTOR = np.uint32(0x9E3779B1)
 
+# A cell of the matrix is one number: its diagonal and, in these bits, its place in the items.
+_ROW = 0xFFFFFFFF
+
 
 def normalised(text: str | None) -> str:
     """The text with its case folded and one space for each run of white space."""
@@ -29,115 +35,195 @@ def normalised(text: str | None) -> str:
 
 
 class PassageIndex:
-    """The q-grams of normalised passages, none shorter than q, in a hash table.
+    """The q-grams of normalised items, none shorter than q, each once in a hash table.
+
+    Excerpts of `excerpt_chars` or more are sought at every offset, and a shorter item as a whole.
+    From twice that length on, one half of an excerpt keeps to the edit rate if the whole does, so
+    longer ones need no search of their own. An excerpt of `passage_chars`, or all of a shorter
+    item, is a full passage. Without these two lengths, only whole items are sought.
 
-    Q-grams that share a slot count as equal, which can only add bands to align.
+    Q-grams that share a slot count as equal, which can only add offsets to align.
     """
 
-    def __init__(self, passages: Sequence[str], q: int, edit_rate: float):
-        self.q = q
-        self.lengths = np.array([len(passage) for passage in passages])
-        self.longest = int(self.lengths.max())
-        padded = "".join(passage.ljust(self.longest, _AFTER_PASSAGE) for passage in passages)
-        self.characters = _code_points(padded).reshape(len(passages), self.longest)
+    def __init__(
+        self,
+        items: Sequence[str],
+        q: int,
+        edit_rate: float,
+        excerpt_chars: int | None = None,
+        passage_chars: int | None = None,
+    ):
+        self.q, self.short_q = q, (q + 1) // 2
+        lengths = np.array([len(item) for item in items])
+        most = int(lengths.max())
+        excerpt_chars, passage_chars = excerpt_chars or most, passage_chars or most
+        self.shortest = np.minimum(lengths, excerpt_chars)
+        self.full = np.minimum(lengths, passage_chars)
+        self.longest = min(max(2 * excerpt_chars - 1, passage_chars), most)
 
         # More edits than this could spoil every q-gram, and the lemma would promise nothing.
-        allowed = np.floor(self.lengths * edit_rate + 1e-9).astype(np.int64)
-        self.budgets = np.minimum(allowed, self.lengths // q - 1)
-        self.least_shared = self.lengths + 1 - q * (self.budgets + 1)
-        self.half_band_bits = int(self.budgets.max()).bit_length()
-
-        grams = self.lengths - q + 1
-        passage, offset = owners_of(grams), ranges(0, grams)
-        self.slot_bits = min(len(passage).bit_length() + 4, 24)
-        slots = self._slots(self.characters.ravel())[passage * self.longest + offset]
+        spans = np.arange(self.longest + 1)
+        allowed = np.floor(spans * edit_rate + 1e-9).astype(np.int64)
+        self.budgets = np.minimum(allowed, spans // q - 1)
+        shared = spans + 1 - q * (self.budgets + 1)
+        least = [shared[first : last + 1].min() for first, last in zip(self.shortest, lengths)]
+        self.half_band = 1 << int(self.budgets.max()).bit_length()
+        # An excerpt begins with the shortest one that has the same budget.
+        self.windows = excerpt_chars + np.unique(self.budgets[excerpt_chars:], return_index=True)[1]
+
+        self.margin = self.longest + (1 << _TILE_BITS) + 2 * self.half_band
+        margin = _AROUND_ITEMS * self.margin
+        self.characters = _code_points(margin + "".join(items) + margin)
+        self.short_grams = _hashes(self.characters, self.short_q, 16).astype(np.uint16)
+        self.ends = self.margin + np.cumsum(lengths)
+        starts = self.ends - lengths
+        self.is_start, self.is_short_item = np.zeros((2, len(self.characters)), dtype=bool)
+        self.is_start[ranges(starts, lengths - self.shortest + 1)] = True
+        self.is_short_item[starts[lengths < excerpt_chars]] = True
+
+        rows = ranges(starts, lengths - q + 1)
+        self.least_shared = np.ones(len(self.characters), dtype=np.int32)
+        self.least_shared[rows] = np.take(least, owners_of(lengths - q + 1))
+        self.slot_bits = min(len(rows).bit_length() + 4, 24)
+        slots = _hashes(self.characters, q, self.slot_bits)[rows]
         sizes = np.bincount(slots, minlength=1 << self.slot_bits)
         self.is_used, self.slot_bounds = sizes > 0, bounds_of(sizes).astype(np.int32)
-        # Adding a place in the text to an entry gives the passage and, below it, the diagonal.
-        self.entries = ((passage << 32) - offset)[np.argsort(slots)]
+        # Adding a place in the text to the diagonal of an entry gives the cell of their hit.
+        self.entries = (rows - (rows << 32))[np.argsort(slots)]
 
-    def search(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The number of the text, the number of the passage and the fewest edits of each find."""
-        margin = _BETWEEN_TEXTS * (self.longest + (2 << self.half_band_bits))
-        gap = _BETWEEN_TEXTS * (1 << self.half_band_bits)
+    def search(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+        """The number of the text, the number of the item and the fewest edits of each find."""
+        return self.counted_search(texts)[:3]
+
+    def counted_search(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+        """Like `search`, with whether a find lacks a full passage, and at how many offsets its
+        excerpts begin. The edits are those of a full passage if there is one."""
+        margin, gap = _BETWEEN_TEXTS * self.margin, _BETWEEN_TEXTS * (3 * self.half_band)
         characters = _code_points(margin + gap.join(texts) + margin)
+        short_grams = _hashes(characters, self.short_q, 16).astype(np.uint16)
         text_ends = len(margin) + np.cumsum([len(text) + len(gap) for text in texts])
 
-        finds = [np.empty((0, 3), dtype=np.int64)]
-        for passages, diagonals in self._promising_bands(characters):
-            for first in range(0, len(passages), _BANDS_PER_ALIGNMENT):
-                part = slice(first, first + _BANDS_PER_ALIGNMENT)
-                passage, end, edits = self._align(characters, passages[part], diagonals[part])
-                text = np.searchsorted(text_ends, end)
-                finds.append(np.unique(np.column_stack([text, passage, edits]), axis=0))
-        text, passage, edits = np.unique(np.concatenate(finds), axis=0).T
-        best = run_bounds(text, passage)[:-1]
-        return text[best], passage[best], edits[best]
-
-    def _slots(self, characters: np.ndarray) -> np.ndarray:
-        count = max(len(characters) - self.q + 1, 0)
-        hashes = np.zeros(count, dtype=np.uint32)
-        for step in range(self.q):
-            hashes += characters[step : step + count]
-            hashes *= _ODD_FACTOR
-        return (hashes >> np.uint32(32 - self.slot_bits)).astype(np.int64)
-
-    def _promising_bands(self, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and first diagonals of the bands that meet the bound, stretch by stretch.
+        finds, unfinished = [], np.empty((4, 0), dtype=np.int64)
+        for done, hits in self._hits(characters):
+            cells = self._promising_starts(short_grams, self._promising_tiles(hits))
+            parts = [unfinished]
+            for first in range(0, len(cells), _BANDS_PER_ALIGNMENT):
+                end, *rest = self._align(characters, cells[first : first + _BANDS_PER_ALIGNMENT])
+                parts.append(np.stack([np.searchsorted(text_ends, end), *rest]))
+            excerpts = _best_of_pairs(np.hstack(parts))[:4]
+            is_finished = text_ends[excerpts[0]] <= done
+            finished, unfinished = excerpts[:, is_finished], excerpts[:, ~is_finished]
+            finished[1] = np.searchsorted(self.ends, finished[1], side="right")
+            finds.append(_best_of_pairs(finished))
+        text, item, is_partial, edits, offsets = np.hstack(finds)
+        return text, item, edits, is_partial.astype(bool), offsets
+
+    def _hits(self, characters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The end of one stretch after another, and the cells in which it shares a q-gram.
 
         A stretch is read on for the length of an occurrence, so each one lies whole in some
         stretch. One with too many hits to hold is halved.
         """
         overhang = self.longest + int(self.budgets.max())
         stretches = [(start, _STRETCH_CHARS) for start in range(0, len(characters), _STRETCH_CHARS)]
+        stretches.reverse()
         while stretches:
             start, size = stretches.pop()
-            slots = self._slots(characters[start : start + size + overhang])
+            slots = _hashes(characters[start : start + size + overhang], self.q, self.slot_bits)
             places = np.flatnonzero(self.is_used.take(slots))
             used = slots[places]
             first = self.slot_bounds.take(used)
             hits = self.slot_bounds.take(used + 1) - first
             if hits.sum() > _MOST_HITS and size > overhang:
-                stretches += [(start, size // 2), (start + size // 2, size // 2)]
+                stretches += [(start + size // 2, size // 2), (start, size // 2)]
                 continue
-            diagonals = self.entries.take(ranges(first, hits)) + np.repeat(places + start, hits)
-            yield self._bands_with_enough(diagonals)
-
-    def _bands_with_enough(self, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        halves = np.sort(diagonals >> self.half_band_bits)
-        bounds = run_bounds(halves)
-        halves, shared = halves[bounds[:-1]], np.diff(bounds)
-        shared[:-1] += shared[1:] * (np.diff(halves) == 1)
-        bands = halves << self.half_band_bits
-        bands = bands[shared >= self.least_shared.take(bands >> 32, mode="clip")]
-        # A chance hit in the leading margin has a negative diagonal and shows as a huge one.
-        bands = bands[bands & 0x80000000 == 0]
-        return bands >> 32, bands & 0xFFFFFFFF
-
-    def _align(
-        self, characters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Edit distances within the bands, starting anywhere: the passage, end and edits of each
-        alignment that keeps to its budget. All bands advance together, a row at a time.
-
-        A band begins at a half with a hit, but edits may lead an alignment into the half before.
+            entries = self.entries.take(ranges(first, hits))
+            yield start + size, entries + np.repeat((places + start) << 32, hits)
+
+    def _promising_tiles(self, hits: np.ndarray) -> np.ndarray:
+        """The first cells of the tiles, each a few rows of a band, in which some hit is the first
+        of enough within the length of an excerpt."""
+        tiles = []
+        for shift in (0, self.half_band << 32):
+            cells = np.sort((hits + shift) & ~((2 * self.half_band - 1) << 32)) - shift
+            last = np.arange(len(cells)) + self.least_shared.take(cells & _ROW) - 1
+            is_near = cells.take(last, mode="clip") - cells <= self.longest - self.q
+            tiles.append(cells[is_near & (last < len(cells))] >> _TILE_BITS)
+        return np.unique(np.concatenate(tiles)) << _TILE_BITS
+
+    def _promising_starts(self, short_grams: np.ndarray, tiles: np.ndarray) -> np.ndarray:
+        """The cells at which an excerpt with its first hit in one of the tiles may begin.
+
+        Two common words can meet the bound for q, but hardly that for grams of half the length.
+        """
+        lead, width = self.longest - self.q, 2 * self.half_band
+        offsets = lead + (1 << _TILE_BITS)
+        height = offsets + self.longest - self.short_q
+        starts = [np.empty(0, dtype=np.int64)]
+        for first in range(0, len(tiles), _TILES_PER_COUNT):
+            cells = tiles[first : first + _TILES_PER_COUNT] - lead
+            rows = cells & _ROW
+            wanted = _columns(self.short_grams, rows, height)
+            seen = _columns(short_grams, rows + (cells >> 32), height + width - 1)
+            is_shared = np.zeros(wanted.shape, dtype=bool)
+            for across in range(width):
+                is_shared |= seen[across : across + height] == wanted
+            before = np.zeros((height + 1, len(cells)), dtype=np.min_scalar_type(height))
+            np.cumsum(is_shared, axis=0, dtype=before.dtype, out=before[1:])
+
+            has_enough = _columns(self.is_short_item, rows, offsets)
+            for length in self.windows.tolist():
+                grams = length + 1 - self.short_q
+                least = grams - self.short_q * int(self.budgets[length])
+                has_enough |= before[grams : grams + offsets] - before[:offsets] >= least
+            offset, tile = np.divmod(np.flatnonzero(has_enough), len(cells))
+            starts.append(cells[tile] + offset)
+        cells = np.unique(np.concatenate(starts))
+        return cells[self.is_start[cells & _ROW]]
+
+    def _align(self, characters: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Edit distances within the bands, starting anywhere in the text: the end, first row, lack
+        of a full passage and edits of the best excerpt from each cell that keeps to its budget.
+
+        All bands advance together, a row at a time.
         """
-        diagonals = diagonals - (1 << self.half_band_bits)
-        across = np.arange(3 << self.half_band_bits, dtype=np.int32)[:, None]
-        lengths = self.lengths[passages]
-        seen = characters.take(
-            diagonals + np.arange(self.longest + len(across))[:, None], mode="clip"
-        )
-        edits = np.zeros((len(across), len(passages)), dtype=np.int32)
-        final = edits.copy()
-        for row, wanted in enumerate(self.characters[passages].T):
-            step = edits + (seen[row : row + len(across)] != wanted)
+        rows, width = cells & _ROW, 2 * self.half_band
+        places, items = rows + (cells >> 32), np.searchsorted(self.ends, rows, side="right")
+        shortest, full, room = self.shortest[items], self.full[items], self.ends[items] - rows
+        seen = _columns(characters, places, self.longest + width - 1)
+        edits = np.zeros((width, len(cells)), dtype=np.min_scalar_type(self.longest + width))
+        ends, lengths, fewest = np.zeros((3, len(cells)), dtype=np.int64)
+        for length, wanted in enumerate(_columns(self.characters, rows, self.longest), start=1):
+            step = edits + (seen[length - 1 : length - 1 + width] != wanted)
             np.minimum(step[:-1], edits[1:] + 1, out=step[:-1])
-            edits = np.minimum.accumulate(step - across) + across
-            ending = lengths == row + 1
-            final[:, ending] = edits[:, ending]
-        shift, band = np.nonzero(final <= self.budgets[passages])
-        return passages[band], diagonals[band] + shift + lengths[band], final[shift, band]
+            for skip in (1 << bit for bit in range(self.half_band.bit_length() - 1)):
+                np.minimum(step[skip:], step[:-skip] + skip, out=step[skip:])
+            edits, least = step, step.min(axis=0)
+            fits = (least <= self.budgets[length]) & (shortest <= length) & (length <= room)
+            better = np.flatnonzero(fits & ((lengths == 0) | (full == length)))
+            ends[better] = places[better] + edits[:, better].argmin(axis=0) + length
+            lengths[better], fewest[better] = length, least[better]
+        return np.stack([ends, rows, lengths != full, fewest])[:, lengths > 0]
+
+
+def _best_of_pairs(finds: np.ndarray) -> np.ndarray:
+    """Of the columns that agree in their first two values, the smallest and their count."""
+    finds = finds[:, np.lexsort(finds[::-1])]
+    bounds = run_bounds(*finds[:2])
+    return np.vstack([finds[:, bounds[:-1]], np.diff(bounds)])
+
+
+def _columns(values: np.ndarray, starts: np.ndarray, height: int) -> np.ndarray:
+    return sliding_window_view(values, height)[starts].T.copy()
+
+
+def _hashes(characters: np.ndarray, q: int, bits: int) -> np.ndarray:
+    count = max(len(characters) - q + 1, 0)
+    hashes = np.zeros(count, dtype=np.uint32)
+    for step in range(q):
+        hashes += characters[step : step + count]
+        hashes *= _ODD_FACTOR
+    return hashes >> np.uint32(32 - bits)
 
 
 def _code_points(text: str) -> np.ndarray:

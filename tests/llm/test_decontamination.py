@@ -51,6 +51,20 @@ def test_quotations_are_found_within_the_edit_budget(tables, search):
     ]
 
 
+def test_excerpts_are_found_at_every_offset(spark, tables):
+    excerpts = [ESSAY[at : at + n] for n in (60, 100, 110) for at in range(len(ESSAY) - n + 1)]
+    rows = [(n, f"{prose(n, 9)} {text} {prose(-n, 9)}") for n, text in enumerate(excerpts)]
+    found = find_quotations(documents(spark, rows), tables[1])
+    assert rows_of(found, "doc_id", "item_id", "fewest_edits") == [(n, 2, 0) for n, _ in rows]
+
+
+def test_a_longer_excerpt_may_spend_its_edits_in_one_place(spark, tables):
+    # Made up for the test: the middle tenth of each excerpt is blotted out.
+    excerpts = {n: ESSAY[25 : 25 + 20 * n] for n in (4, 5)}
+    rows = [(n, text[: 9 * n] + "##" * n + text[11 * n :]) for n, text in excerpts.items()]
+    assert drop_contaminated(documents(spark, rows), tables[1]).isEmpty()
+
+
 def test_every_row_is_judged_by_its_own_text(tables):
     flags = rows_of(flag_contaminated(*tables), "doc_id", "contaminated", "n_items")
     assert len(flags) == len(ROWS) and flags[-3:] == [(13, False, 0), (13, True, 2), (13, True, 2)]

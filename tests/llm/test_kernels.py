@@ -108,6 +108,30 @@ def test_the_qgram_filter_finds_what_a_full_alignment_does(passages, texts):
     assert list(zip(*(column.tolist() for column in index.search(texts)))) == expected
 
 
+@thorough
+@given(
+    st.lists(st.text("abé", min_size=3, max_size=26), min_size=1, max_size=3),
+    st.lists(st.text("abé", max_size=30), min_size=1, max_size=2),
+)
+@example(["abébbaéaébabbééabaaébéébab"], ["bbaéaéaabbééabébééb"])
+def test_the_sliding_window_finds_what_aligning_every_excerpt_does(items, texts):
+    texts = [*texts, items[0][3:], texts[0] + items[-1][:7] + "bb" + items[-1][8:]]
+    expected = []
+    for row, text in enumerate(texts):
+        for number, item in enumerate(items):
+            excerpts = [
+                (n != min(len(item), 14), edits, at)
+                for n in range(min(len(item), 10), len(item) + 1)
+                for at in range(len(item) - n + 1)
+                if (edits := fewest_edits(item[at : at + n], text)) <= min(n // 5, n // 3 - 1)
+            ]
+            if excerpts:
+                is_partial, edits, _ = min(excerpts)
+                expected.append((row, number, edits, is_partial, len({at for *_, at in excerpts})))
+    index = PassageIndex(items, q=3, edit_rate=0.2, excerpt_chars=10, passage_chars=14)
+    assert list(zip(*(column.tolist() for column in index.counted_search(texts)))) == expected
+
+
 def test_a_passage_is_found_across_stretches_and_among_a_flood_of_hits():
     passage = prose("passage", 30)[:100]
     index = PassageIndex([passage, "x" * 60 + passage[:40]], q=8, edit_rate=0.1)
