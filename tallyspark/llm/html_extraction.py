@@ -26,13 +26,13 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.frames import lookup_few, map_texts, stored
 from tallyspark.llm.kernels import dom
 from tallyspark.llm.kernels.batches import text_chunks
-from tallyspark.operators.frames import keep_best
+from tallyspark.operators.frames import keep_best, lookup, stack
 
 # A slot rotates if, on average, each of its texts stands beside at least this many articles.
 ARTICLES_PER_TEMPLATE_TEXT = 2
@@ -40,56 +40,79 @@ ARTICLES_PER_TEMPLATE_TEXT = 2
 # Inside a marked article, only a slot with one single text beside this many articles is template.
 ARTICLES_PER_CONSTANT = 3
 
-# A slot on a smaller share of a host's pages is no part of its template. This also bounds the
-# template, at a thousand times the nodes of the average page.
-TEMPLATE_SHARE = 0.001
-
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 _REMEMBERED_ALIGNMENTS = 256
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """Per `host`: the layout that is its `wrapper`, and its `rotating` and `constant` slots."""
+    """Per `host`: a row with the layout that is its `wrapper`, and a row for each `slot` of its
+    template, which rotates or even `is_constant`."""
+    return _wrappers(_stored_outlines(pages))
+
+
+def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+    """Per row: `page_id`, `url`, its main `text`, and the `n_template_blocks` that the wrapper cut.
+
+    Character references are decoded, white space is made single, and blocks are joined by a space.
+    Pass `wrappers` to apply those of an earlier crawl instead of inducing new ones.
+    """
+    outlines = _stored_outlines(pages)
+    nodes = _template_nodes(outlines, _wrappers(outlines) if wrappers is None else wrappers)
+    # Reading a page's layout again is cheaper than shuffling the page to meet its outline.
+    sources = _sources(pages)
+    laid_out = map_texts(sources, _with_layouts, f"{sources.schema.toDDL()}, layout string")
+    keyed = laid_out.withColumn("layout_key", _layout_key()).drop("layout")
+    return lookup_few(keyed, nodes, "layout_key", "page").mapInArrow(
+        _main_texts, "page_id bigint, url string, text string, n_template_blocks bigint"
+    )
+
+
+def _stored_outlines(pages: DataFrame) -> DataFrame:
     outline_types = "host string, page bigint, layout string, article bigint, texts array<bigint>"
     hosted = _sources(pages).where(F.col("host").isNotNull()).select("host", "page", "text")
-    outlines = stored(map_texts(hosted, _outlines, outline_types))
+    return stored(map_texts(hosted, _outlines, outline_types))
+
+
+def _wrappers(outlines: DataFrame) -> DataFrame:
     layouts = outlines.groupBy("host", F.col("layout").alias("wrapper")).count()
-    host_pages = F.sum("count").alias("host_pages")
-    wrappers = keep_best(layouts, ["host"], ["count", "wrapper"], ["wrapper"], host_pages)
+    wrappers = keep_best(layouts, ["host"], ["count", "wrapper"], ["wrapper"])
 
     filled = lookup_few(outlines, wrappers, "host", "page").mapInArrow(
-        _filled_slots, "host string, host_pages bigint, article bigint, slots map<bigint, bigint>"
+        _filled_slots, "host string, article bigint, slots map<bigint, bigint>"
     )
+    texts, articles = F.col("texts"), F.col("articles")
+    is_constant = (texts == 1) & (articles >= ARTICLES_PER_CONSTANT)
     slots = (
         filled.select("*", F.explode("slots").alias("slot", "text"))
         .groupBy("host", "slot")
+        .agg(F.count_distinct("text").alias("texts"), F.count_distinct("article").alias("articles"))
+        .where(articles >= ARTICLES_PER_TEMPLATE_TEXT * texts)
+        .select("host", "slot", is_constant.alias("is_constant"))
+    )
+    return stored(stack(wrappers, slots))
+
+
+def _template_nodes(outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Per `layout_key`: its `rotating` and `constant` nodes. No list is longer than its layout."""
+    layouts = outlines.select("host", "layout").distinct().withColumn("layout_key", _layout_key())
+    trees = wrappers.where(F.isnull("slot")).select("host", "wrapper")
+    slots = wrappers.where(F.isnotnull("slot")).select("host", "slot", "is_constant")
+    aligned = lookup_few(layouts, trees, "host", "layout_key").mapInArrow(
+        _node_slots, "host string, layout_key string, slots array<bigint>"
+    )
+    nodes = stored(aligned).select("*", F.posexplode("slots").alias("node", "slot")).drop("slots")
+    return (
+        lookup(nodes, slots, ["host", "slot"], "layout_key", "inner")
+        .groupBy("layout_key")
         .agg(
-            F.count_distinct("text").alias("texts"),
-            F.count_distinct("article").alias("articles"),
-            (F.count("*") / F.max("host_pages")).alias("share"),
+            F.collect_list("node").alias("rotating"),
+            F.collect_list(F.when(F.col("is_constant"), F.col("node"))).alias("constant"),
         )
-        .where(F.col("share") >= TEMPLATE_SHARE)
     )
-    texts, articles, slot = F.col("texts"), F.col("articles"), F.col("slot")
-    rotates = articles >= ARTICLES_PER_TEMPLATE_TEXT * texts
-    is_constant = (texts == 1) & (articles >= ARTICLES_PER_CONSTANT)
-    templates = slots.groupBy("host").agg(
-        F.collect_list(F.when(rotates, slot)).alias("rotating"),
-        F.collect_list(F.when(is_constant, slot)).alias("constant"),
-    )
-    return wrappers.drop("host_pages").join(templates, "host")
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
-    """Per row: `page_id`, `url`, its main `text`, and the `n_template_blocks` that the wrapper cut.
-
-    Character references are decoded, white space is made single, and blocks are joined by a space.
-    Pass `wrappers` to apply those of an earlier crawl instead of inducing new ones.
-    """
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    return lookup_few(_sources(pages), wrappers, "host", "page").mapInArrow(
-        _main_texts, "page_id bigint, url string, text string, n_template_blocks bigint"
-    )
+def _layout_key() -> Column:
+    return F.sha2(F.concat("host", F.lit("/"), "layout"), 256)
 
 
 def _sources(pages: DataFrame) -> DataFrame:
@@ -139,17 +162,29 @@ def _filled_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         filled = [fill(**row) for row in batch.select(["layout", "wrapper", "texts"]).to_pylist()]
         slots = pa.array(filled, pa.map_(pa.int64(), pa.int64()))
-        yield batch.select(["host", "host_pages", "article"]).append_column("slots", slots)
+        yield batch.select(["host", "article"]).append_column("slots", slots)
+
+
+def _node_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = batch.select(["layout", "wrapper"]).to_pylist()
+        aligned = [dom.slots(**row) if row["wrapper"] else [] for row in rows]
+        slots = pa.array(aligned, pa.list_(pa.int64()))
+        yield batch.select(["host", "layout_key"]).append_column("slots", slots)
+
+
+def _with_layouts(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    layouts = [dom.Page(source).layout() for source in chunk["text"].to_pylist()]
+    return chunk.append_column("layout", pa.array(layouts, pa.string()))
 
 
 def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    slots_of = functools.lru_cache(_REMEMBERED_ALIGNMENTS)(dom.slots)
     for chunk in text_chunks(batches):
         texts, cut = [], []
-        for row in chunk.select(["text", "wrapper", "rotating", "constant"]).to_pylist():
+        for row in chunk.select(["text", "rotating", "constant"]).to_pylist():
             page = dom.Page(row["text"])
-            slots = enumerate(slots_of(page.layout(), row["wrapper"]) if row["wrapper"] else ())
-            template = {node for node, slot in slots if _is_template(page, node, slot, row)}
+            rotating, constant = row["rotating"] or (), set(row["constant"] or ())
+            template = {node for node in rotating if _is_template(page, node, constant)}
             varying = [block for block in page.blocks if block.node not in template]
             texts.append(" ".join(block.text for block in _article_among(varying, page)))
             cut.append(len(page.blocks) - len(varying))
@@ -157,11 +192,11 @@ def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"page_id": chunk["page_id"], "url": chunk["url"]} | found)
 
 
-def _is_template(page: dom.Page, node: int, slot: int, wrapper: dict) -> bool:
-    if page.zones[node] != dom.ARTICLE:
-        return slot in wrapper["rotating"]
+def _is_template(page: dom.Page, rotating_node: int, constant: set[int]) -> bool:
+    if page.zones[rotating_node] != dom.ARTICLE:
+        return True
     # Revisions of one article share their headline.
-    return slot in wrapper["constant"] and not page.is_headline(node)
+    return rotating_node in constant and not page.is_headline(rotating_node)
 
 
 def _article_among(blocks: list[dom.Block], page: dom.Page) -> list[dom.Block]:

@@ -47,6 +47,18 @@ def test_the_wrapper_alone_tells_template_from_content(spark, broadcast_limit):
     assert found == in_order(expected)
 
 
+def test_a_small_section_of_a_large_host_has_its_template_cut(spark):
+    stories = {n: prose(n, 12) for n in range(3)}
+    notice = "<div>Printed in the archive</div>"
+    rows = [
+        (n, "//news.example/archive", f"<article><p>{story}</p>{notice}</article>")
+        for n, story in stories.items()
+    ]
+    rows += [(3, "//news.example/", "<article><p>A popular story</article>")] * 4000
+    found = rows_of(extract_main_text(pages(spark, rows)), "page_id", "text")
+    assert found == [*stories.items(), *[(3, "A popular story")] * 4000]
+
+
 def test_a_wrapper_serves_pages_that_it_has_not_seen(spark):
     seen = pages(spark, [(n, "//news.example/", unlabelled_page(n)[0]) for n in range(9)])
     source, text = unlabelled_page(101)
