@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -52,6 +53,21 @@ class Folder:
         finally:
             stream.close()
 
+    @contextmanager
+    def opened(self, name: str) -> Iterator[tuple[int, Callable[[int, int], bytes]]]:
+        """A file's size, and a function that reads so many of its bytes from an offset."""
+        path = (self / name)._hadoop_path
+        stream = self._file_system.open(path)
+
+        def read_at(length: int, offset: int) -> bytes:
+            stream.seek(offset)
+            return bytes(stream.readNBytes(length))
+
+        try:
+            yield self._file_system.getFileStatus(path).getLen(), read_at
+        finally:
+            stream.close()
+
     def add_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         draft = (self / f"_draft-{uuid.uuid4().hex}")._hadoop_path

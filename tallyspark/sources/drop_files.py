@@ -2,20 +2,20 @@
 
 Each feed has a root of its own, and a day's files lie at any depth below
 `<tenant>/<yyyy>/<MM>/<dd>/` in it. Filters on the tenant and the snapshot day are decided from a
-file's path, before it is opened.
+file's path, before its rows are read.
 
 The exporter types each file's columns by what they happen to hold, whereas a Parquet scan needs one
-type per column. So tasks decode the files one by one with Arrow, and each must be under 2 GB.
+type per column. So the footers of the listed files are read first, and the files that agree share a
+scan, which splits large ones between tasks.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from functools import reduce
 
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,14 +24,17 @@ from tallyspark.functions.dates import strict_date
 from tallyspark.functions.logic import all_present
 from tallyspark.functions.text import unescaped
 from tallyspark.scope import DateRange
+from tallyspark.session import session_settings
 from tallyspark.sinks.folder import Folder
 from tallyspark.sinks.table import no_rows
+from tallyspark.sources.parquet_text import as_text, paths_by_columns, scan_type
 from tallyspark.sources.schemas import INITIAL, SCHEMAS
 
 # The exporter writes these columns in capitals. One that a file lacks reads as null.
 FILE_COLUMNS = ("order_id", "transaction_id", "date_of_sale", "is_test", "bill_email")
 
 _FILE_ROWS = f"{SCHEMAS['order_drops']}, has_date_column boolean"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_drop_files(
@@ -64,73 +67,69 @@ def read_file_rows(
         days = "{" + ",".join(f"{day:%Y/%m/%d}" for day in snapshot_days.dates()) + "}"
     folders = f"{'*' if tenant is None else tenant}/{days}"
     feeds = [_read_feed(Folder(spark, root), feed, folders) for feed, root in root_of_feed.items()]
-    return reduce(DataFrame.unionByName, feeds or [no_rows(spark, StructType.fromDDL(_FILE_ROWS))])
+    return _all_rows(spark, feeds)
 
 
 def misplaced_drop_files(spark: SparkSession, root_of_feed: Mapping[str, str]) -> DataFrame:
     """The `feed` and `path` of files that cannot count, as their place names no tenant and day."""
-    feeds = [
-        _placed_files(Folder(spark, root), "")
-        .where(~all_present("client_id", "snapshot_date"))
-        .select(F.lit(feed).alias("feed"), "path")
+    misplaced = [
+        (feed, re.sub("^file:///", "file:/", path))
         for feed, root in root_of_feed.items()
+        for _, paths in _parquet_files(Folder(spark, root), "", are_placed=False)
+        for path in paths
     ]
-    return reduce(DataFrame.unionByName, feeds)
+    return spark.createDataFrame(misplaced, "feed string, path string")
 
 
 def _read_feed(root: Folder, feed: str, folders: str) -> DataFrame:
     if not root.exists():
         raise FileNotFoundError(f"there is no folder {root.path}")
-    if not root.has_match(folders):
-        return no_rows(root.spark, StructType.fromDDL(_FILE_ROWS))
-    files = _placed_files(root, folders).where(all_present("client_id", "snapshot_date"))
-    rows = F.posexplode(_rows_as_text(F.col("content")))
-    return files.select("*", rows.alias("row_no", "row")).select(
-        "client_id", F.lit(feed).alias("feed"), "snapshot_date", "file_name", "row_no", "row.*"
+    groups = _parquet_files(root, folders, are_placed=True) if root.has_match(folders) else []
+    # Spark would otherwise start a task for every single file, only to look up its size.
+    tasks = str(root.spark.sparkContext.defaultParallelism)
+    with session_settings(root.spark, {_LISTING_TASKS: tasks}):
+        return _all_rows(root.spark, [_scan(root, feed, *group) for group in groups])
+
+
+def _all_rows(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts or [no_rows(spark, StructType.fromDDL(_FILE_ROWS))])
+
+
+def _parquet_files(root: Folder, folders: str, are_placed: bool) -> list[tuple[pa.Schema, list]]:
+    """The files below the matching folders whose paths do, or do not, name a tenant and a day."""
+    listed = root.spark.read.load((root / folders).path, "binaryFile", recursiveFileLookup=True)
+    files = listed.select(F.col("_metadata.file_path").alias("uri"), *_place(root))
+    is_placed = all_present("client_id", "snapshot_date")
+    return paths_by_columns(files.where(is_placed if are_placed else ~is_placed), FILE_COLUMNS)
+
+
+def _scan(root: Folder, feed: str, columns: pa.Schema, paths: list[str]) -> DataFrame:
+    """The rows of files that have the same columns."""
+    schema = ", ".join(f"{field.name} {scan_type(field)}" for field in columns)
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    rows = root.spark.read.schema(schema or StructType()).parquet(*literal_paths)
+    texts = dict.fromkeys(FILE_COLUMNS, F.lit(None).cast("string"))
+    for field in columns:
+        texts[field.name.lower()] = as_text(field, is_day=field.name.lower() == "date_of_sale")
+    tenant, day, file_name = _place(root)
+    return rows.select(
+        tenant,
+        F.lit(feed).alias("feed"),
+        day,
+        file_name,
+        F.col("_metadata.row_index").cast("int").alias("row_no"),
+        *(text.alias(name) for name, text in texts.items()),
+        F.lit("date_of_sale" in map(str.lower, columns.names)).alias("has_date_column"),
     )
 
 
-def _placed_files(root: Folder, folders: str) -> DataFrame:
-    """The Parquet files below the matching folders, with what their paths say from the root on.
-
-    A file is taken for Parquet by the end of its name or by its first bytes.
-    """
-    files = root.spark.read.load((root / folders).path, "binaryFile", recursiveFileLookup=True)
-    has_signature = F.substring("content", 1, 4) == F.lit(b"PAR1")
-    files = files.where(F.col("path").endswith(".parquet") | has_signature)
+def _place(root: Folder) -> tuple[Column, Column, Column]:
+    """What the path of a scanned file says from the root on."""
     path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", "")
     steps = F.slice(F.split(path, "/", root.depth() + 5), root.depth() + 1, 5)
     tenant, year, month, day, name = (F.get(steps, step) for step in range(5))
-    return files.withColumns(
-        {
-            "client_id": F.when(name.isNotNull(), tenant.try_cast("bigint")),
-            "snapshot_date": strict_date(F.concat_ws("-", year, month, day)),
-            "file_name": unescaped(name),
-        }
+    return (
+        F.when(name.isNotNull(), tenant.try_cast("bigint")).alias("client_id"),
+        strict_date(F.concat_ws("-", year, month, day)).alias("snapshot_date"),
+        unescaped(name).alias("file_name"),
     )
-
-
-def _rows_as_text(content: Column) -> Column:
-    """A Parquet file's rows. The steps are closures, so executors need not import them."""
-
-    def as_text(name: str, values: pa.ChunkedArray) -> pa.Array:
-        if name == "date_of_sale" and pa.types.is_timestamp(values.type):
-            values = values.cast(pa.date32())
-        if pa.types.is_boolean(values.type):
-            values = pc.if_else(values, "True", "False")
-        return values.cast(pa.string()).combine_chunks()
-
-    def rows_of(file: pa.Scalar) -> pa.ListArray:
-        parquet = pq.ParquetFile(pa.BufferReader(file.as_buffer()))
-        wanted = [name for name in parquet.schema_arrow.names if name.lower() in FILE_COLUMNS]
-        table, count = parquet.read(wanted, use_threads=False), parquet.metadata.num_rows
-        given = {name.lower(): as_text(name.lower(), table[name]) for name in wanted}
-        columns = dict.fromkeys(FILE_COLUMNS, pa.nulls(count, pa.string())) | given
-        columns["has_date_column"] = pa.repeat("date_of_sale" in given, count)
-        return pa.ListArray.from_arrays([0, count], pa.record_batch(columns).to_struct_array())
-
-    def decode(files: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(map(rows_of, files)))
-
-    texts = ", ".join(f"{name}: string" for name in FILE_COLUMNS)
-    return F.arrow_udf(decode, f"array<struct<{texts}, has_date_column: boolean>>")(content)

@@ -7,10 +7,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark import DateRange, Tables
 from tallyspark.jobs import ingest, maintenance
 from tallyspark.operators import drops
+from tallyspark.session import session_settings
 from tallyspark.sources.drop_files import misplaced_drop_files, read_drop_files
 from tallyspark.sources.tenant_tables import mark_missing_tables, read_tenant_tables
 from tests.compare import column_of, rows_of
@@ -92,6 +94,44 @@ def test_typed_drop_files_load_beside_text_ones(spark, tmp_path):
     ]
 
 
+def test_a_large_drop_file_is_split_between_tasks_and_keeps_its_positions(spark, tmp_path):
+    folder, ids = tmp_path / "7/2025/03/31", range(20_000)
+    folder.mkdir(parents=True)
+    pq.write_table(pa.table({"ORDER_ID": ids}), folder / "a.parquet", row_group_size=2000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        rows = read_drop_files(spark, {"updated": str(tmp_path)})
+        found = rows_of(rows.select("row_no", "order_id", F.spark_partition_id().alias("task")))
+    assert [row[:2] for row in found] == [(n, str(n)) for n in ids]
+    assert len({task for *_, task in found}) > 1
+
+
+@pytest.mark.parametrize("is_mounted", [False, True])
+def test_drop_files_of_odd_names_and_types_load_from_any_store(spark, tmp_path, is_mounted):
+    folder, late = tmp_path / "7/2025/03/31", datetime(2025, 3, 31, 23)
+    write_file(folder / "other columns", OTHER=["x"])
+    files = {
+        "a[1]{2}*%41 é": ([12345678901.0], pa.timestamp("ns")),
+        "b": ([float("nan")], pa.timestamp("ms", "Asia/Tokyo")),
+        "c": (pa.array([2**64 - 1], pa.uint64()), pa.timestamp("us")),
+        "int96": (pa.array(["x"]).dictionary_encode(), pa.timestamp("ns")),
+    }
+    for name, (ids, time_type) in files.items():
+        table = pa.table({"ORDER_ID": ids, "DATE_OF_SALE": pa.array([late], time_type)})
+        pq.write_table(table, folder / name, use_deprecated_int96_timestamps=name == "int96")
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.landing.link./drops", tmp_path.as_uri())
+    root = "viewfs://landing/drops" if is_mounted else str(tmp_path)
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Dubai"}):
+        rows = read_drop_files(spark, {"updated": root})
+        assert rows_of(rows, "file_name", "order_id", "date_of_sale") == [
+            ("a[1]{2}*%41 é", "12345678901", "2025-03-31"),
+            ("b", "nan", "2025-04-01"),
+            ("c", str(2**64 - 1), "2025-03-31"),
+            ("int96", "x", "2025-03-31"),
+            ("other columns", None, None),
+        ]
+
+
 def test_only_the_drop_files_that_a_run_needs_are_listed(spark, tmp_path):
     for folder in ("7/2025/03/30", "7/2025/03/31", "7/2025/04/01", "8/2025/03/31"):
         write_file(tmp_path / folder / "a.parquet", ORDER_ID=["x"])
