@@ -1,18 +1,18 @@
 """Order drops as the commerce system leaves them in object storage.
 
 Each feed has a root of its own, and a day's files lie at any depth below
-`<tenant>/<yyyy>/<MM>/<dd>/` in it. Filters on the tenant and the snapshot day are decided from a
-file's path, before its rows are read.
+`<tenant>/<yyyy>/<MM>/<dd>/` in it. Tasks list them, and read the small ones unless those are few.
 
-The exporter types each file's columns by what they happen to hold, whereas a Parquet scan needs one
-type per column. So the footers of the listed files are read first, and the files that agree share a
-scan, which splits large ones between tasks.
+All other files are scanned. The exporter types each file's columns by what they happen to hold,
+whereas a Parquet scan needs one type per column. So their footers are read first, and the files
+that agree share a scan, which splits large ones between tasks and decides filters on the tenant and
+the snapshot day from a file's path.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -24,17 +24,16 @@ from tallyspark.functions.dates import strict_date
 from tallyspark.functions.logic import all_present
 from tallyspark.functions.text import unescaped
 from tallyspark.scope import DateRange
-from tallyspark.session import session_settings
-from tallyspark.sinks.folder import Folder
+from tallyspark.sinks.folder import Folder, materialize
 from tallyspark.sinks.table import no_rows
-from tallyspark.sources.parquet_text import as_text, paths_by_columns, scan_type
+from tallyspark.sources import file_trees
+from tallyspark.sources.parquet_text import as_text, paths_by_columns, scan_type, text_converter
 from tallyspark.sources.schemas import INITIAL, SCHEMAS
 
 # The exporter writes these columns in capitals. One that a file lacks reads as null.
 FILE_COLUMNS = ("order_id", "transaction_id", "date_of_sale", "is_test", "bill_email")
 
 _FILE_ROWS = f"{SCHEMAS['order_drops']}, has_date_column boolean"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_drop_files(
@@ -62,11 +61,11 @@ def read_file_rows(
     tenant: int | None = None,
 ) -> DataFrame:
     """Like `read_drop_files`, but dates stay empty: a row says if its file `has_date_column`."""
-    days = "*/*/*"
-    if snapshot_days:
-        days = "{" + ",".join(f"{day:%Y/%m/%d}" for day in snapshot_days.dates()) + "}"
-    folders = f"{'*' if tenant is None else tenant}/{days}"
-    feeds = [_read_feed(Folder(spark, root), feed, folders) for feed, root in root_of_feed.items()]
+    tenants = ["*" if tenant is None else str(tenant)]
+    days = [f"{day:%Y/%m/%d}" for day in snapshot_days.dates()] if snapshot_days else ["*/*/*"]
+    feeds = [
+        _read_feed(Folder(spark, root), feed, tenants, days) for feed, root in root_of_feed.items()
+    ]
     return _all_rows(spark, feeds)
 
 
@@ -75,43 +74,59 @@ def misplaced_drop_files(spark: SparkSession, root_of_feed: Mapping[str, str]) -
     misplaced = [
         (feed, re.sub("^file:///", "file:/", path))
         for feed, root in root_of_feed.items()
-        for _, paths in _parquet_files(Folder(spark, root), "", are_placed=False)
-        for path in paths
+        for path in _misplaced_paths(Folder(spark, root))
     ]
     return spark.createDataFrame(misplaced, "feed string, path string")
 
 
-def _read_feed(root: Folder, feed: str, folders: str) -> DataFrame:
-    if not root.exists():
-        raise FileNotFoundError(f"there is no folder {root.path}")
-    groups = _parquet_files(root, folders, are_placed=True) if root.has_match(folders) else []
-    # Spark would otherwise start a task for every single file, only to look up its size.
-    tasks = str(root.spark.sparkContext.defaultParallelism)
-    with session_settings(root.spark, {_LISTING_TASKS: tasks}):
-        return _all_rows(root.spark, [_scan(root, feed, *group) for group in groups])
+def _misplaced_paths(root: Folder) -> list[str]:
+    files = _listed(root, ["*"]).where(~all_present("client_id", "snapshot_date"))
+    return [path for _, paths in paths_by_columns(files, FILE_COLUMNS) for path in paths]
+
+
+def _read_feed(root: Folder, feed: str, tenants: list[str], days: list[str]) -> DataFrame:
+    files = _listed(root, tenants, days).where(all_present("client_id", "snapshot_date"))
+    scanned, small = file_trees.split_off_small_files(root, files)
+    parts = [_scan(root, feed, *group) for group in paths_by_columns(scanned, FILE_COLUMNS)]
+    if small is not None:
+        parts.append(_read_small(root, feed, small))
+    return _all_rows(root.spark, parts)
 
 
 def _all_rows(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts or [no_rows(spark, StructType.fromDDL(_FILE_ROWS))])
 
 
-def _parquet_files(root: Folder, folders: str, are_placed: bool) -> list[tuple[pa.Schema, list]]:
-    """The files below the matching folders whose paths do, or do not, name a tenant and a day."""
-    listed = root.spark.read.load((root / folders).path, "binaryFile", recursiveFileLookup=True)
-    files = listed.select(F.col("_metadata.file_path").alias("uri"), *_place(root))
-    is_placed = all_present("client_id", "snapshot_date")
-    return paths_by_columns(files.where(is_placed if are_placed else ~is_placed), FILE_COLUMNS)
+def _listed(root: Folder, *levels: Sequence[str]) -> DataFrame:
+    """The files below the matching folders, with the tenant and day that their paths may name."""
+    if not root.exists():
+        raise FileNotFoundError(f"there is no folder {root.path}")
+    return materialize(file_trees.list_files(root, *levels).select("*", *_place(root, "uri")))
+
+
+def _read_small(root: Folder, feed: str, files: DataFrame) -> DataFrame:
+    """The rows of small files, whatever their columns."""
+    schema, convert, texts = text_converter(FILE_COLUMNS, day="date_of_sale")
+    rows = file_trees.read_small_files(root, files, schema, convert, skip_other_formats=True)
+    return rows.select(
+        "client_id",
+        F.lit(feed).alias("feed"),
+        "snapshot_date",
+        "file_name",
+        "row_no",
+        *texts,
+        F.col("date_of_sale.is_given").alias("has_date_column"),
+    )
 
 
 def _scan(root: Folder, feed: str, columns: pa.Schema, paths: list[str]) -> DataFrame:
     """The rows of files that have the same columns."""
     schema = ", ".join(f"{field.name} {scan_type(field)}" for field in columns)
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    rows = root.spark.read.schema(schema or StructType()).parquet(*literal_paths)
+    rows = file_trees.scan_files(root.spark, schema or StructType(), paths)
     texts = dict.fromkeys(FILE_COLUMNS, F.lit(None).cast("string"))
     for field in columns:
         texts[field.name.lower()] = as_text(field, is_day=field.name.lower() == "date_of_sale")
-    tenant, day, file_name = _place(root)
+    tenant, day, file_name = _place(root, "_metadata.file_path")
     return rows.select(
         tenant,
         F.lit(feed).alias("feed"),
@@ -123,9 +138,9 @@ def _scan(root: Folder, feed: str, columns: pa.Schema, paths: list[str]) -> Data
     )
 
 
-def _place(root: Folder) -> tuple[Column, Column, Column]:
-    """What the path of a scanned file says from the root on."""
-    path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", "")
+def _place(root: Folder, uri: str) -> tuple[Column, Column, Column]:
+    """What the address of a file says from the root on."""
+    path = F.regexp_replace(uri, "^[^/]*(//[^/]*)?/", "")
     steps = F.slice(F.split(path, "/", root.depth() + 5), root.depth() + 1, 5)
     tenant, year, month, day, name = (F.get(steps, step) for step in range(5))
     return (

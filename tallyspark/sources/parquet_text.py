@@ -5,19 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from tallyspark.functions.text import unescaped
 from tallyspark.sinks.folder import Folder
 
-_SIGNATURE = b"PAR1"
+SIGNATURE = b"PAR1"
 _UNREACHED = "unreached"
 _DIGITS_OF_UNIT = {"s": 0, "ms": 3, "us": 6, "ns": 9}
 _UNSIGNED = {8: "smallint", 16: "int", 32: "bigint", 64: "decimal(20,0)"}
+_FLOATS = {"single": pa.float32(), "double": pa.float64()}
+_CONVERTED = "struct<text: string, single: float, double: double, is_given: boolean>"
 
 
 def paths_by_columns(files: DataFrame, names: Sequence[str]) -> list[tuple[pa.Schema, list[str]]]:
@@ -84,6 +88,51 @@ def as_text(field: pa.Field, is_day: bool = False) -> Column:
     return values.cast("string")
 
 
+def text_converter(
+    names: Sequence[str], day: str
+) -> tuple[StructType, Callable[[pa.Table], pa.Table], list[Column]]:
+    """`as_text` for files that tasks read themselves: a schema, a step for them, and the texts.
+
+    The step makes a struct of each named column, which also says if the column `is_given`. Floats
+    stay numbers in it, so that it is Spark that writes them, as it does those of scanned files.
+    """
+
+    def written(name: str, values: pa.Array) -> pa.Array:
+        kind = values.type
+        if pa.types.is_boolean(kind):
+            return pc.if_else(values, "True", "False")
+        if pa.types.is_decimal(kind):
+            digits = [None if value is None else f"{value:f}" for value in values.to_pylist()]
+            return pa.array(digits, pa.string())
+        if pa.types.is_timestamp(kind) and name == day:
+            values = values.cast(pa.date32())
+        elif pa.types.is_timestamp(kind) and kind.tz:
+            values = values.cast(pa.timestamp(kind.unit, "UTC"))
+        return values.cast(pa.string(), safe=False)
+
+    def converted(name: str, values: pa.Array, is_given: bool) -> pa.Array:
+        if pa.types.is_dictionary(values.type):
+            values = values.dictionary_decode()
+        values, count = getattr(values, "storage", values), len(values)
+        is_float = values.type in _FLOATS.values()
+        fields = {"text": pa.nulls(count, pa.string()) if is_float else written(name, values)}
+        for field, kind in _FLOATS.items():
+            fields[field] = values if values.type == kind else pa.nulls(count, kind)
+        return pa.record_batch(fields | {"is_given": pa.repeat(is_given, count)}).to_struct_array()
+
+    def convert(rows: pa.Table) -> pa.Table:
+        given = {name.lower(): rows[name].combine_chunks() for name in rows.column_names}
+        columns = dict.fromkeys(names, pa.nulls(len(rows))) | given
+        return pa.table({name: converted(name, columns[name], name in given) for name in names})
+
+    def text(name: str) -> Column:
+        floats = (as_text(pa.field(f"{name}.{field}", kind)) for field, kind in _FLOATS.items())
+        return F.coalesce(f"{name}.text", *floats).alias(name)
+
+    schema = StructType.fromDDL(", ".join(f"{name} {_CONVERTED}" for name in names))
+    return schema, convert, [text(name) for name in names]
+
+
 def _time_as_text(ticks: Column, kind: pa.DataType, is_day: bool) -> Column:
     digits, zone = _DIGITS_OF_UNIT[kind.unit], getattr(kind, "tz", None)
     fraction = F.pmod(ticks, F.lit(10**digits))
@@ -111,10 +160,10 @@ def _describer(names: Sequence[str]) -> Callable[..., str | None]:
         return pa.field(field.name, pa.string() if is_text else getattr(kind, "storage_type", kind))
 
     def describe(path: str, size: int, read_at: Callable[[int, int], bytes]) -> str | None:
-        if not path.endswith(".parquet") and read_at(min(size, 4), 0) != _SIGNATURE:
+        if not path.endswith(".parquet") and read_at(min(size, 4), 0) != SIGNATURE:
             return None
         length = int.from_bytes(read_at(4, size - 8), "little") if size >= 8 else size
-        is_whole = length + 8 <= size and read_at(4, size - 4) == _SIGNATURE
+        is_whole = length + 8 <= size and read_at(4, size - 4) == SIGNATURE
         footer = read_at(length + 8, size - length - 8) if is_whole else b""
         try:
             parquet = pq.ParquetFile(pa.BufferReader(footer))
