@@ -3,13 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from tallyspark.operators import replication, stores
 from tallyspark.sinks.folder import Folder
 from tallyspark.sinks.reports import csv_report, write_together
-from tallyspark.sinks.table import StoredTable, no_rows
-from tallyspark.sources.schemas import LINE, SCHEMAS
+from tallyspark.sinks.table import StoredTable
+from tallyspark.sources.schemas import LINE
 from tallyspark.sources.tables import Tables
 from tallyspark.sources.tenant_tables import read_tenant_tables, with_availability
 
@@ -25,10 +24,7 @@ def gather_exports(tenants: DataFrame, exports: Folder, out: Folder) -> DataFram
     if not exports.exists():
         raise FileNotFoundError(f"there is no folder {exports.path}")
     spark, prefix = exports.spark, (exports / EXPORT_PREFIX).path
-    if exports.has_match(f"{EXPORT_PREFIX}[0-9]*"):
-        rows = read_tenant_tables(spark, "wh_orders", prefix)
-    else:
-        rows = no_rows(spark, StructType.fromDDL(SCHEMAS["wh_orders"]))
+    rows = read_tenant_tables(spark, "wh_orders", prefix, may_be_absent=True)
     roster = with_availability(tenants.select("client_id", "client_name"), prefix)
     missing = roster.where("NOT available").drop("available").orderBy("client_id")
     table = StoredTable(out / "gathered_orders", ["date_of_sale"])

@@ -1,41 +1,60 @@
 """Stores that keep one table per tenant, exported as folders such as `orders_10013/`."""
 
 import re
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from tallyspark.functions.text import unescaped
-from tallyspark.sinks.folder import Folder
-from tallyspark.sinks.table import NULL_PARTITION
+from tallyspark.sinks.folder import Folder, materialize
+from tallyspark.sinks.table import NULL_PARTITION, no_rows
+from tallyspark.sources import file_trees
 from tallyspark.sources.schemas import SCHEMAS
 
 
-def read_tenant_tables(spark: SparkSession, table: str, prefix: str) -> DataFrame:
-    """Read every folder `<prefix><client_id>` as one of the input tables, in a single scan.
+def read_tenant_tables(
+    spark: SparkSession, table: str, prefix: str, may_be_absent: bool = False
+) -> DataFrame:
+    """Read every folder `<prefix><client_id>` as one of the input tables.
 
     Files may lie at any depth, and each tenant's export may be divided in its own way into folders
-    such as `date_of_sale=2025-03-01/`. A filter on a column by which all are divided skips files.
+    such as `date_of_sale=2025-03-01/`. Tasks list the files, and read the small ones unless those
+    are few. The others share a scan, in which a filter on a column by which all are divided skips
+    files. A prefix that no folder has is an error, unless the exports `may_be_absent`.
     """
     declared = StructType.fromDDL(SCHEMAS[table])
-    columns = [column for column in declared if column.name != "client_id"]
-    reader = spark.read.schema(StructType(columns))
-    rows = reader.parquet(f"{prefix}[0-9]*", recursiveFileLookup=True)
-    files, path = rows.inputFiles(), F.col("_metadata.file_path")
-
-    def recovered(column: StructField) -> Column:
-        divider = f"{_folder_pattern(prefix)}(?:.*/)?{column.name}=([^/]*)/"
-        is_divided = {bool(re.search(divider, file)) for file in files}
-        if True not in is_divided:
+    columns = StructType([column for column in declared if column.name != "client_id"])
+    root, stem = _root_and_stem(spark, prefix)
+    listed = file_trees.list_files(root, [f"{stem}[0-9]*"])
+    files = materialize(listed.select("*", *_named_by(F.col("uri"), prefix, columns)))
+    files = files.where(F.col("client_id").isNotNull())
+    count, *named = files.agg(F.count("*"), *(F.count(_in_path(each)) for each in columns)).first()
+    if not (count or may_be_absent or root.has_match(f"{stem}[0-9]*")):
+        raise FileNotFoundError(f"there is no folder {prefix}<client_id>")
+    divided = [column for column, files_named in zip(columns, named) if files_named]
+
+    def recovered(column: StructField, files_named: int) -> Column:
+        if not files_named:
             return F.col(column.name)
-        named = _partition_value(F.regexp_extract(path, divider, 2)).cast(column.dataType)
-        if False in is_divided:
-            named = F.when(path.rlike(divider), named).otherwise(F.col(column.name))
-        return named.alias(column.name)
-
-    owned = rows.select(_owner(path, prefix).alias("client_id"), *map(recovered, columns))
-    return owned.where(F.col("client_id").isNotNull())
+        value = F.col(_in_path(column))["value"]
+        if files_named < count:
+            value = F.when(F.isnotnull(_in_path(column)), value).otherwise(F.col(column.name))
+        return value.alias(column.name)
+
+    files = files.select("uri", "size", "client_id", *map(_in_path, divided))
+    scanned, small = file_trees.split_off_small_files(root, files)
+    parts = [] if small is None else [_read_small(root, small, columns)]
+    if paths := [path for (path,) in scanned.select(unescaped(F.col("uri"))).collect()]:
+        from_path = _named_by(F.col("_metadata.file_path"), prefix, divided)
+        parts.append(file_trees.scan_files(spark, columns, paths).select("*", *from_path))
+    rows = no_rows(spark, StructType([declared["client_id"], *columns]))
+    for part in parts:
+        rows = rows.union(part.select("client_id", *map(recovered, columns, named)))
+    return rows
 
 
 def with_availability(tenants: DataFrame, prefix: str) -> DataFrame:
@@ -43,10 +62,9 @@ def with_availability(tenants: DataFrame, prefix: str) -> DataFrame:
 
     Only the folder above the exports is listed for that.
     """
-    spark, (above, slash, stem) = tenants.sparkSession, prefix.rpartition("/")
-    names = [(name,) for name in Folder(spark, above + slash or ".").subfolders()]
+    root, stem = _root_and_stem(tenants.sparkSession, prefix)
     owner = F.regexp_extract("name", f"^{re.escape(stem)}([0-9]+)$", 1).try_cast("bigint")
-    owners = spark.createDataFrame(names, "name string").select(owner.alias("client_id")).distinct()
+    owners = file_trees.list_subfolders(root).select(owner.alias("client_id")).distinct()
     marked = tenants.join(owners.withColumn("available", F.lit(True)), "client_id", "left")
     return marked.fillna(False, "available")
 
@@ -61,6 +79,39 @@ def mark_missing_tables(tenants: DataFrame, table: str, prefix: str) -> DataFram
     return with_availability(tenants, prefix).withColumn("offline_tables", marked).drop("available")
 
 
+def _root_and_stem(spark: SparkSession, prefix: str) -> tuple[Folder, str]:
+    above, slash, stem = prefix.rpartition("/")
+    return Folder(spark, above + slash or "."), stem
+
+
+def _read_small(root: Folder, files: DataFrame, columns: StructType) -> DataFrame:
+    """As in a scan, a column is found whatever its case, and is null if a file lacks it."""
+    schema = to_arrow_schema(columns)
+
+    def as_declared(rows: pa.Table) -> pa.Table:
+        given = dict(zip(map(str.lower, rows.column_names), rows.columns))
+        values = [given.get(field.name, pa.nulls(len(rows))).cast(field.type) for field in schema]
+        return pa.table(values, schema=schema)
+
+    return file_trees.read_small_files(root, files, columns, as_declared)
+
+
+def _named_by(file_path: Column, prefix: str, columns: Sequence[StructField]) -> list[Column]:
+    """The file's tenant, and for each column by which it is divided a struct with the `value`."""
+
+    def named(column: StructField) -> Column:
+        divider = f"{_folder_pattern(prefix)}(?:.*/)?{column.name}=([^/]*)/"
+        value = _partition_value(F.regexp_extract(file_path, divider, 2)).cast(column.dataType)
+        is_divided = file_path.contains(f"/{column.name}=") & file_path.rlike(divider)
+        return F.when(is_divided, F.struct(value.alias("value"))).alias(_in_path(column))
+
+    return [_owner(file_path, prefix).alias("client_id"), *map(named, columns)]
+
+
+def _in_path(column: StructField) -> str:
+    return f"{column.name}_in_path"
+
+
 def _owner(file_path: Column, prefix: str) -> Column:
     """The tenant whose folder holds the file; null for a folder that only begins like one."""
     return F.regexp_extract(file_path, f".*{_folder_pattern(prefix)}", 1).try_cast("bigint")
