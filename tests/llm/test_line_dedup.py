@@ -79,6 +79,24 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert sum(verified) < copies * (copies - 1) / 2 / 5
 
 
+def test_one_pass_over_the_texts_serves_for_counting_and_ranking(spark, monkeypatch):
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def noting(lines):
+        read_before_folding.append(read.value)
+        return fold(lines)
+
+    read, read_before_folding, fold = spark.sparkContext.accumulator(0), [], line_dedup._folded
+    monkeypatch.setattr(line_dedup, "_folded", noting)
+    docs = documents(spark, [(1, "a b c d"), (2, "e e e\na b c d f")])
+    cleaned = remove_similar_lines(docs.mapInArrow(counted, docs.schema))
+    assert read_before_folding == [2]
+    assert rows_of(cleaned, "text") == [("a b c d",), ("e e e",)]
+
+
 def test_the_query_returns_what_its_statement_does(spark, data_root):
     folder, database = data_root / "sf0.001", duckdb.connect()
     database.sql(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
