@@ -17,7 +17,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -50,10 +50,10 @@ class _Mixture:
 
     Symbols lie in order on a line, each as wide as its count. A predicted symbol is widened by its
     order's weight. Predictions adapt at once; counts and weights whenever a block has grown by
-    half.
+    half. `symbols` has a row for each block, into which `settle` puts those observed so far.
     """
 
-    def __init__(self, alphabet_sizes: np.ndarray, steps: int):
+    def __init__(self, alphabet_sizes: np.ndarray, symbols: np.ndarray):
         lanes, self._width = np.arange(len(alphabet_sizes)), int(alphabet_sizes.max()) + 1
         self._symbol_base, self._context_base = lanes * self._width, lanes * _CONTEXT_SLOTS
         self._event_base = lanes * _SITUATIONS * _OUTCOMES
@@ -64,14 +64,17 @@ class _Mixture:
         self._previous = np.zeros(len(lanes), dtype=np.uint16)
         self._one, self._two = self._symbol_base, self._context_base
         self._streak = np.zeros(len(lanes), dtype=np.uint8)
-        self.history = np.zeros((steps, len(lanes)), dtype=np.uint16)
-        self._events = np.zeros((steps, len(lanes)), dtype=np.uint8)
-        self._step = self._counted = self._next_refresh = 0
+        self._symbols = symbols
+        self._latest = np.zeros((_STEPS_PER_TRANSPOSE, len(lanes)), dtype=np.uint16)
+        self._events = np.zeros(self._latest.shape, dtype=np.uint8)
+        self._step = self._settled = self._counted = self._next_refresh = 0
 
     def predict(self) -> np.ndarray:
         """Make the predictions for the next symbols, and return the length of each lane's line."""
         if self._step == self._next_refresh:
             self._refresh()
+        elif self._step - self._settled == len(self._latest):
+            self.settle()
         self._first, self._second = self._after_one.take(self._one), self._after_two.take(self._two)
         agree = (self._first == self._second).view(np.uint8)
         self._situation = self._streak + agree * _AGREEMENT_BIT
@@ -99,26 +102,36 @@ class _Mixture:
         at = self._symbol_base + edges.astype(np.int64)
         interval = self._weights.take(self._row + passed.astype(np.int64)) + self._starts.take(at)
 
-        self._after_one[self._one] = self._after_two[self._two] = self.history[self._step] = symbols
-        event = np.add(self._situation, passed[1] - passed[0], out=self._events[self._step])
+        row = self._step - self._settled
+        self._after_one[self._one] = self._after_two[self._two] = self._latest[row] = symbols
+        event = np.add(self._situation, passed[1] - passed[0], out=self._events[row])
         self._streak = (event + event) & _STREAK_BITS
         context = (self._previous * _CONTEXT_FACTOR + symbols) & _CONTEXT_MASK
         self._one, self._two, self._previous = at[0], self._context_base + context, symbols
         self._step += 1
         return interval
 
+    def settle(self) -> None:
+        """Move the latest symbols to their blocks' rows, and tally their events."""
+        steps = self._step - self._settled
+        self._symbols[:, self._settled : self._step] = self._latest[:steps].T
+        events = (self._event_base + self._events[:steps]).ravel()
+        self._tallies += np.bincount(events, minlength=self._tallies.size).reshape(-1, _OUTCOMES)
+        self._settled = self._step
+
     def _refresh(self) -> None:
-        recent = slice(self._counted, self._step)
+        self.settle()
+        self._line = self._starts = None
+        for counts, seen in zip(self._counts, self._symbols[:, self._counted : self._step]):
+            counts += np.bincount(seen, minlength=self._width)
         self._counted, self._next_refresh = self._step, self._step * 3 // 2 + 64
-        tallies = self._tallies.reshape(len(self._counts), -1)
-        for table, seen in ((self._counts, self.history), (tallies, self._events)):
-            for row, values in zip(table, np.ascontiguousarray(seen[recent].T)):
-                row += np.bincount(values, minlength=len(row))
 
-        ends = np.cumsum(self._counts, axis=1, dtype=np.int32)
-        self._starts = (ends - self._counts).ravel() << _COUNT_BITS
-        self._line, self._line_base = None, bounds_of(ends[:, -1])[:-1]
-        self._reweigh(ends[:, -1].astype(np.int64))
+        edges = np.cumsum(self._counts, axis=1, dtype=np.int32)
+        counted = edges[:, -1].astype(np.int64)
+        edges -= self._counts
+        edges <<= _COUNT_BITS
+        self._starts, self._line_base = edges.ravel(), bounds_of(counted)[:-1]
+        self._reweigh(counted)
 
     def _reweigh(self, counted: np.ndarray) -> None:
         """Weigh orders 1 and 2 by their hits, less those that order 0 would have had by luck."""
@@ -137,44 +150,75 @@ class _Mixture:
         self._totals = self._weights + length.repeat(_OUTCOMES)
 
 
+class BlockGroup:
+    """Up to `lanes` blocks that wait to be coded side by side, at two bytes for each id."""
+
+    def __init__(self, lanes: int, longest: int):
+        self._symbols = np.empty((lanes, longest), dtype=np.uint16)
+        self._blocks: list[tuple[int, int, bytes]] = []
+
+    def __len__(self) -> int:
+        return len(self._blocks)
+
+    def add(self, ids: np.ndarray) -> None:
+        symbols = self._symbols[len(self)]
+        alphabet, symbols[: len(ids)] = _numbered(ids)
+        symbols[len(ids) :] = 0
+        packed = _packed(alphabet)
+        header = struct.pack(_HEADER, len(ids), zlib.crc32(ids.astype(ID_TYPE)), len(packed))
+        self._blocks.append((len(ids), len(alphabet), header + packed))
+
+    def encode(self) -> list[bytes]:
+        """Compress the blocks, which leaves the group empty."""
+        lengths, alphabet_sizes, encoded = map(list, zip(*self._blocks))
+        self._blocks, steps, lanes_ending = [], max(lengths), defaultdict(list)
+        for lane, length in enumerate(lengths):
+            lanes_ending[length].append(lane)
+
+        symbols = self._symbols[: len(lengths), :steps]
+        model, coders = _Mixture(np.array(alphabet_sizes), symbols), RangeEncoders(len(lengths))
+        slabs = np.split(symbols, range(_STEPS_PER_TRANSPOSE, steps, _STEPS_PER_TRANSPOSE), axis=1)
+        columns = chain.from_iterable(slab.T.copy() for slab in slabs)
+        for step, column in enumerate(columns, start=1):
+            total = model.predict()
+            coders.encode(*model.observe(column), total)
+            for lane in lanes_ending.get(step, ()):
+                encoded[lane] += coders.output(lane)
+        return encoded
+
+
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Compress blocks of 1 to `LONGEST_BLOCK` ids. A block's bytes depend on its ids alone."""
-    steps = max(map(len, blocks))
-    symbols = np.zeros((len(blocks), steps), dtype=np.uint16)
-    alphabets, lanes_ending = [], defaultdict(list)
-    for lane, ids in enumerate(blocks):
-        alphabet, symbols[lane, : len(ids)] = _numbered(ids)
-        alphabets.append(alphabet)
-        lanes_ending[len(ids)].append(lane)
-
-    model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]), steps)
-    coders, encoded = RangeEncoders(len(blocks), steps), [b""] * len(blocks)
-    slabs = np.split(symbols, range(_STEPS_PER_TRANSPOSE, steps, _STEPS_PER_TRANSPOSE), axis=1)
-    for step, column in enumerate(chain.from_iterable(slab.T.copy() for slab in slabs), start=1):
-        total = model.predict()
-        coders.encode(*model.observe(column), total)
-        for lane in lanes_ending.get(step, ()):
-            alphabet = _packed(alphabets[lane])
-            checksum = zlib.crc32(blocks[lane].astype(ID_TYPE))
-            header = struct.pack(_HEADER, step, checksum, len(alphabet))
-            encoded[lane] = header + alphabet + coders.output(lane)
-    return encoded
-
-
-def decode_blocks(encoded: Sequence[bytes]) -> list[np.ndarray]:
+    group = BlockGroup(len(blocks), max(map(len, blocks)))
+    for ids in blocks:
+        group.add(ids)
+    return group.encode()
+
+
+def decode_blocks(encoded: Iterable[bytes]) -> list[np.ndarray]:
     """The ids of each block. A block that does not give its checksum raises a `ValueError`."""
+    return list(each_decoded(encoded))
+
+
+def each_decoded(encoded: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """The same one by one. The blocks are decoded side by side, and wait at two bytes an id."""
     lengths, checksums, alphabets, codes = zip(*map(_parts, encoded))
-    model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]), max(lengths))
-    coders = RangeDecoders(codes)
-    for _ in range(max(lengths)):
-        symbols = model.symbols_at(coders.point(model.predict()))
-        coders.consume(*model.observe(symbols))
-
-    by_lane = zip(alphabets, np.ascontiguousarray(model.history.T), lengths)
-    blocks = [alphabet.take(symbols[:length]) for alphabet, symbols, length in by_lane]
-    if tuple(map(zlib.crc32, blocks)) != checksums:
-        raise ValueError("a block of token ids is damaged")
-    return blocks
+    symbols = _decoded_symbols(codes, np.array(list(map(len, alphabets))), max(lengths))
+    for length, checksum, alphabet, places in zip(lengths, checksums, alphabets, symbols):
+        ids = alphabet.take(places[:length])
+        if zlib.crc32(ids) != checksum:
+            raise ValueError("a block of token ids is damaged")
+        yield ids
+
+
+def _decoded_symbols(codes: Sequence[bytes], alphabet_sizes: np.ndarray, steps: int) -> np.ndarray:
+    symbols = np.empty((len(codes), steps), dtype=np.uint16)
+    model, coders = _Mixture(alphabet_sizes, symbols), RangeDecoders(codes)
+    for _ in range(steps):
+        column = model.symbols_at(coders.point(model.predict()))
+        coders.consume(*model.observe(column))
+    model.settle()
+    return symbols
 
 
 def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

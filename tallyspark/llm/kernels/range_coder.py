@@ -16,19 +16,27 @@ _WORD_BITS = np.uint64(32)
 _NARROWEST = np.uint64(1 << 32)
 _WIDEST = np.uint64((1 << 64) - 1)
 
+# A symbol gives a word at most, and mostly far less, so room is made for this many at a time.
+_SYMBOLS_AHEAD = 256
+
 
 class RangeEncoders:
-    def __init__(self, lanes: int, most_symbols: int):
-        self._lanes = lanes
+    def __init__(self, lanes: int):
+        self._lanes, self._symbols = lanes, 0
         self._low = np.zeros(lanes, dtype=np.uint64)
         self._range = np.full(lanes, _WIDEST)
         self._carry = np.zeros(lanes, dtype=bool)
         # Word k of a lane lies at k * lanes + lane. Carries into the word before are added last.
         self._next = np.arange(lanes)
-        self._words = np.zeros((most_symbols + 1) * lanes, dtype=np.uint32)
-        self._carries = np.zeros(len(self._words), dtype=bool)
+        self._words, self._carries = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=bool)
 
     def encode(self, start: np.ndarray, end: np.ndarray, total: np.ndarray) -> None:
+        if self._symbols % _SYMBOLS_AHEAD == 0:
+            room = int(self._next.max()) + _SYMBOLS_AHEAD * self._lanes
+            self._words.resize(room, refcheck=False)
+            self._carries.resize(room, refcheck=False)
+        self._symbols += 1
+
         unit = self._range // total.view(np.uint64)
         low = self._low + unit * start.view(np.uint64)
         width = unit * (end - start).view(np.uint64)

@@ -10,14 +10,14 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 
-from tallyspark.llm.kernels.arrays import bounds_of
-from tallyspark.llm.kernels.batches import binaries
-from tallyspark.llm.kernels.context_mixing import ID_TYPE, decode_blocks, encode_blocks
+from tallyspark.llm.kernels.arrays import bounds_of, weighed_slices
+from tallyspark.llm.kernels.batches import CHUNK_BYTES, binaries
+from tallyspark.llm.kernels.context_mixing import ID_TYPE, BlockGroup, each_decoded
 
 BLOCK_IDS = 8192
 
@@ -34,8 +34,8 @@ class TokenWriter:
     """Writes documents to a stream as they come. `finish` completes the file."""
 
     def __init__(self, stream: pa.NativeFile, block_ids: int = BLOCK_IDS, lanes: int = LANES):
-        self._stream, self._block_ids = stream, block_ids
-        self._pending, self._filled = np.empty(block_ids * lanes, dtype=ID_TYPE), 0
+        self._stream, self._lanes, self._group = stream, lanes, BlockGroup(lanes, block_ids)
+        self._pending, self._filled = np.empty(block_ids, dtype=ID_TYPE), 0
         self._index = bytearray()
         self.n_documents = self.n_tokens = self.n_bytes = 0
 
@@ -51,18 +51,24 @@ class TokenWriter:
             self._pending[self._filled : self._filled + len(fitting)] = fitting
             self._filled, ids = self._filled + len(fitting), ids[len(fitting) :]
             if self._filled == len(self._pending):
-                self._write_blocks()
+                self._end_block()
 
     def finish(self) -> None:
         if self._filled:
+            self._end_block()
+        if len(self._group):
             self._write_blocks()
         trailer = struct.pack(_TRAILER, self.n_bytes, zlib.crc32(self._index), _NAME)
         self._write(self._index + trailer)
 
+    def _end_block(self) -> None:
+        self._group.add(self._pending[: self._filled])
+        self._filled = 0
+        if len(self._group) == self._lanes:
+            self._write_blocks()
+
     def _write_blocks(self) -> None:
-        ids, self._filled = self._pending[: self._filled], 0
-        cuts = range(self._block_ids, len(ids), self._block_ids)
-        for block in encode_blocks(np.split(ids, cuts)):
+        for block in self._group.encode():
             self._write(len(block).to_bytes(4, "little") + block)
 
     def _write(self, data: bytes) -> None:
@@ -70,28 +76,39 @@ class TokenWriter:
 
 
 def read_documents(file: pa.NativeFile, lanes: int = LANES) -> Iterator[pa.RecordBatch]:
-    """Batches of `doc_id`, `start` within the file, `n_tokens`, and `ids` as 32-bit integers."""
+    """Batches of `doc_id`, `start` within the file, `n_tokens`, and `ids` as 32-bit integers.
+
+    A batch has at most `CHUNK_BYTES` of ids. A longer document comes alone, whole.
+    """
     index_offset, index = _read_index(file)
     bounds = bounds_of(index["n_tokens"])
-    blocks = _blocks(file, index_offset)
-    first, ids = 0, np.zeros(0, dtype=ID_TYPE)
-    while group := list(islice(blocks, lanes)):
-        ids = np.concatenate([ids, *decode_blocks(group)])
-        last = int(np.searchsorted(bounds, bounds[first] + len(ids), side="right")) - 1
-        whole, ends = index[first:last], bounds[first : last + 1] - bounds[first]
+    blocks, rest = _decoded(_blocks(file, index_offset), lanes), np.zeros(0, dtype=ID_TYPE)
+    for rows in weighed_slices(bounds, CHUNK_BYTES // ID_TYPE.itemsize):
+        entries, ends = index[rows], bounds_of(index["n_tokens"][rows])
+        parts, missing = [rest], ends[-1] - len(rest)
+        while missing > 0:
+            if (block := next(blocks, None)) is None:
+                raise ValueError("a token file's blocks do not add up to its index")
+            parts.append(block)
+            missing -= len(block)
+        ids, rest = np.split(np.concatenate(parts), [ends[-1]])
         yield pa.record_batch(
             {
-                "doc_id": pa.array(whole["doc_id"].copy(), mask=~whole["has_id"]),
-                "start": bounds[first:last],
+                "doc_id": pa.array(entries["doc_id"].copy(), mask=~entries["has_id"]),
+                "start": bounds[rows],
                 "n_tokens": np.diff(ends),
                 "ids": binaries(ids, ends),
             }
         )
-        first, ids = last, ids[ends[-1] :].copy()
-    if first < len(index) or len(ids):
+    if len(rest) or next(blocks, None) is not None:
         raise ValueError("a token file's blocks do not add up to its index")
 
 
+def _decoded(blocks: Iterator[bytes], lanes: int) -> Iterator[np.ndarray]:
+    for first in blocks:
+        yield from each_decoded(chain([first], islice(blocks, lanes - 1)))
+
+
 def _read_index(file: pa.NativeFile) -> tuple[int, np.ndarray]:
     end = file.size() - _TRAILER_BYTES
     if end >= 0:

@@ -35,6 +35,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_pieces = _is_plain_byte_level(self._tokenizer)
+        if self._by_pieces and hasattr(self._tokenizer.model, "_resize_cache"):
+            # The table below replaces the model's cache of words, which is never freed.
+            self._tokenizer.model._resize_cache(0)
         self._sign_of_byte = _byte_signs()
         # A slot holds a piece's hash, and the start and the length of its ids among the known ones.
         self._hashes, self._spans = np.zeros(slots, np.uint64), np.zeros((slots, 2), np.uint32)

@@ -73,10 +73,13 @@ def write_token_files(docs: DataFrame, folder: str, form: TokenFormat) -> DataFr
         chunks = text_chunks(batches)
         if (first := next(chunks, None)) is None:
             return
+        # A chunk keeps its whole batch in memory, so none may be held after its turn.
+        chunks = chain(iter([first]), chunks)
+        del first
         encoder, name = Encoder(definition.value), f"part-{TaskContext.get().partitionId():08d}.tok"
         with new_file(f"{folder}/{name}") as stream:
             writer = TokenWriter(stream, form.block_ids)
-            for chunk in chain([first], chunks):
+            for chunk in chunks:
                 ids, counts = encoder.encode(chunk["text"])
                 writer.add(
                     chunk["doc_id"], np.insert(ids, counts.cumsum(), form.end_id), counts + 1

@@ -1,11 +1,16 @@
 import os
-from itertools import accumulate
+import tracemalloc
+import zlib
+from itertools import accumulate, chain
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tallyspark.llm.kernels.batches import CHUNK_BYTES
 from tallyspark.llm.kernels.files import new_file
+from tallyspark.llm.kernels.token_format import BLOCK_IDS, LANES, TokenWriter, read_documents
 from tallyspark.llm.queries import TOKENIZER_FILE
 from tallyspark.llm.token_files import TokenFormat, read_token_files, write_token_files
 from tests.compare import in_order
@@ -56,3 +61,44 @@ def test_a_task_that_dies_while_writing_leaves_no_file_and_can_be_repeated(tmp_p
         with new_file(f"file:{path}") as stream:
             stream.write(b"whole")
     assert path.read_bytes() == b"whole"
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_writing_and_reading_take_less_than_two_copies_of_the_ids_coded_together(tmp_path):
+    def write():
+        with pa.OSFile(path, "wb") as stream:
+            writer = TokenWriter(stream)
+            writer.add(doc_ids, ids, np.full(LANES, BLOCK_IDS))
+            writer.finish()
+
+    def read():
+        for batch in read_documents(pa.OSFile(path)):
+            checksums.extend(map(zlib.crc32, batch["ids"].to_pylist()))
+
+    path, doc_ids, checksums = str(tmp_path / "ids.tok"), pa.array(range(LANES)), []
+    ids = np.random.default_rng(6).integers(0, 16, LANES * BLOCK_IDS, dtype=np.uint32)
+    assert peak_bytes(write) < 1.5 * ids.nbytes
+    assert peak_bytes(read) < 2 * ids.nbytes
+    assert checksums == list(map(zlib.crc32, np.split(ids, LANES)))
+
+
+def test_documents_are_read_in_small_batches_and_a_long_one_alone_and_whole():
+    counts = np.array([*[1000] * 600, 400_000, *[1000] * 10])
+    ids = np.random.default_rng(7).integers(0, 500, counts.sum(), dtype=np.uint32)
+    stream = pa.BufferOutputStream()
+    writer = TokenWriter(stream, block_ids=700)
+    writer.add(pa.array(range(len(counts))), ids, counts)
+    writer.finish()
+
+    file = pa.BufferReader(stream.getvalue())
+    read = [batch["ids"].to_pylist() for batch in read_documents(file)]
+    assert all(len(batch) == 1 or sum(map(len, batch)) <= CHUNK_BYTES for batch in read)
+    assert list(chain(*read)) == [part.tobytes() for part in np.split(ids, counts.cumsum()[:-1])]
