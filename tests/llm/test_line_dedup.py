@@ -79,6 +79,17 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert sum(verified) < copies * (copies - 1) / 2 / 5
 
 
+def test_a_line_is_not_compared_further_after_its_first_match(spark, monkeypatch):
+    def guarded(words, earlier):
+        is_needless = F.array_contains(earlier, "second")
+        return F.when(is_needless, F.raise_error("needless")).otherwise(intersect(words, earlier))
+
+    intersect = F.array_intersect
+    monkeypatch.setattr(F, "array_intersect", guarded)
+    docs = documents(spark, [(1, LINE), (2, f"{LINE} second"), (3, f"{LINE} third")])
+    assert rows_of(remove_similar_lines(docs), "doc_id", "n_removed") == [(1, 0), (2, 1), (3, 1)]
+
+
 def test_one_pass_over_the_texts_serves_for_counting_and_ranking(spark, monkeypatch):
     def counted(batches):
         for batch in batches:
