@@ -108,6 +108,32 @@ def test_one_pass_over_the_texts_serves_for_counting_and_ranking(spark, monkeypa
     assert rows_of(cleaned, "text") == [("a b c d",), ("e e e",)]
 
 
+def test_all_waves_share_one_further_pass_over_the_texts(spark, monkeypatch):
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    read, waves, verify = spark.sparkContext.accumulator(0), [], line_dedup._verified
+    monkeypatch.setattr(line_dedup, "_verified", lambda *args: waves.append(args) or verify(*args))
+    docs = documents(spark, [(number, f"{LINE} own{number}") for number in range(12)])
+    join = LineJoin(counter_bits=12, rare_count=2, first_wave=1, wave_growth=16)
+    cleaned = remove_similar_lines(docs.mapInArrow(counted, docs.schema), join)
+    assert (len(waves), read.value) == (2, 2 * 12)
+    assert rows_of(cleaned.where("n_removed = 0"), "doc_id") == [(0,)]
+
+
+def test_the_threshold_is_exact_for_short_and_long_lines(spark):
+    def part_and_whole(part, whole):
+        words = [f"{part}-{whole}-{number}" for number in range(whole)]
+        return " ".join(words[:part]) + "\n" + "\t ".join(words * 2)
+
+    cases = [(whole, lacking) for whole in range(5, 300, 5) for lacking in (0, 1)]
+    rows = [(n + lacking, part_and_whole(n * 4 // 5 - lacking, n)) for n, lacking in cases]
+    found = rows_of(remove_similar_lines(documents(spark, rows)), "doc_id", "n_removed")
+    assert found == in_order((n + lacking, 1 - lacking) for n, lacking in cases)
+
+
 def test_the_query_returns_what_its_statement_does(spark, data_root):
     folder, database = data_root / "sf0.001", duckdb.connect()
     database.sql(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
